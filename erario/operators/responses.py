@@ -134,9 +134,10 @@ def kept_cells(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES)
     """The cells that a load keeps, in the columns of the fact, account and period tables.
 
     Amounts are not filtered yet: a cell of zero still names an account and still displaces totals.
-    ``valor_informado`` is the amount as the city wrote it.
+    ``has_amount`` says whether the cell holds a number other than zero. ``valor`` is that number in
+    cents, so 0.004 becomes 0.00, and null if it is too large to store.
     """
-    label = strip(F.col("conta"))
+    label, amount = strip(F.col("conta")), F.col("valor")
     return (
         report_cells(responses, kept=selection)
         .where("kept")
@@ -148,15 +149,12 @@ def kept_cells(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES)
             label.alias("nome_conta"),
             F.lit(selection.annex or budget.EDUCATION_ANNEX).alias("anexo_origem"),
             strip(F.col("coluna")).alias("estagio_orcamentario"),
-            F.col("valor").alias("valor_informado"),
+            is_nonzero_number(amount).alias("has_amount"),
+            to_amount(amount).alias("valor"),
         )
     )
 
 
 def facts_of(cells: DataFrame, *extra: str) -> DataFrame:
-    """The kept cells whose amount is a number other than zero, as facts with any ``extra`` columns.
-
-    Negative amounts stay, 0.004 becomes 0.00, and an amount too large to store becomes null.
-    """
-    amount = F.col("valor_informado")
-    return cells.where(is_nonzero_number(amount)).withColumn("valor", to_amount(amount)).select(*FACT_COLUMNS, *extra)
+    """The kept cells that have an amount, negative ones included, as facts with any ``extra`` columns."""
+    return cells.where("has_amount").select(*FACT_COLUMNS, *extra)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from erario.functions import budget
 from erario.operators.calendar import for_each_period
-from erario.operators.groups import first_per_key
+from erario.operators.groups import first_per_key, union_all
 from erario.operators.ordering import number_rows
 from erario.operators.responses import REQUEST, item_count, succeeded
 from erario.scratch import new_folder
 from erario.sources import json_lines
 from erario.sources.exports import read_tables
+from erario.sources.service import TreasuryService
 from erario.tables import FISCAL_FACTS, PERIODS, REPORT_RESPONSES, TARGET_CITIES
 
 NOT_FOUND = 404
@@ -53,11 +54,29 @@ def land_reports(requests: DataFrame, source: ReportSource, landing: str, first_
     return folder
 
 
+def land_from_service(service: TreasuryService, requests: DataFrame, landing: str) -> DataFrame:
+    """Land the whole registry and the requested reports from the live service, and list what came back."""
+    spark, first_seq = requests.sparkSession, next_load_seq()
+    registry_folder = f"{landing}/{json_lines.REGISTRY_FEED}/{first_seq}"
+    json_lines.land_responses(service.registry(spark, first_seq), registry_folder)
+    folders = {
+        json_lines.REGISTRY_FEED: registry_folder,
+        json_lines.REPORT_FEED: land_reports(requests, service.reports, landing, first_seq),
+    }
+    return union_all(
+        _read_answers(spark, folder).select(F.lit(feed).alias("feed"), *REQUEST, "status", item_count().alias("n_items"))
+        for feed, folder in folders.items()
+    )
+
+
+def _read_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(REPORT_RESPONSES.schema).json(folder, mode="FAILFAST")
+
+
 def summarise_answers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed report: its status, its items, and how many of them carry an amount."""
     amounts = F.zeroifnull(F.array_size(F.array_compact("body.items.valor"))).cast("bigint")
-    landed = spark.read.schema(REPORT_RESPONSES.schema).json(folder, mode="FAILFAST")
-    return landed.select(
+    return _read_answers(spark, folder).select(
         *REQUEST,
         "status",
         F.when(succeeded(), item_count()).otherwise(0).alias("n_items"),

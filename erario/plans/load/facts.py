@@ -36,9 +36,9 @@ def append_facts(
 ) -> None:
     """Append the valid facts under new ids, in the order in which they were reported, and reject the rest."""
     checked = validate_facts(facts, transaction.read(CITIES) if check_cities else None, table)
-    transaction.append(REJECTS, checked.rejects())
     numbered, count = transaction.with_new_ids(table, checked.accepted(), ["load_seq", "item_pos"])
-    if count:
+    if count or not facts.isEmpty():
+        transaction.append(REJECTS, checked.rejects())
         transaction.append(table, numbered)
 
 

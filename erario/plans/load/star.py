@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +79,14 @@ def load_star(
         load_reports(transaction, reports, mode, selection)
 
 
+@contextmanager
+def usable_responses(transaction: Transaction, lines: DataFrame, item_fields: tuple[str, ...]) -> Iterator[DataFrame]:
+    """Parse landed lines once, quarantine the broken ones, and offer each response's first delivery."""
+    with staged(json_lines.without_valid_text(json_lines.parse_lines(lines, item_fields))) as parsed:
+        transaction.append(QUARANTINE, json_lines.quarantined(parsed))
+        yield first_deliveries(parsed)
+
+
 def load_landing(
     store: Store,
     landing: str,
@@ -85,19 +95,12 @@ def load_landing(
     selection: Selection = EDUCATION_EXPENSES,
 ) -> None:
     """Like ``load_star``, from a landing folder. Broken lines are quarantined and redeliveries ignored."""
-
-    def parsed(feed: str, item_fields: tuple[str, ...]) -> DataFrame:
-        lines = json_lines.read_lines(store.spark, landing, feed)
-        return json_lines.without_valid_text(json_lines.parse_lines(lines, item_fields))
-
-    with (
-        store.transaction() as transaction,
-        staged(parsed(REGISTRY_FEED, REGISTRY_ITEM_FIELDS)) as registry,
-        staged(parsed(REPORT_FEED, REPORT_ITEM_FIELDS)) as reports,
-    ):
-        transaction.append(QUARANTINE, json_lines.quarantined(registry).unionByName(json_lines.quarantined(reports)))
-        upsert_cities(transaction, first_deliveries(registry), targets)
-        load_reports(transaction, first_deliveries(reports), mode, selection)
+    registry_lines, report_lines = (json_lines.read_lines(store.spark, landing, f) for f in (REGISTRY_FEED, REPORT_FEED))
+    with store.transaction() as transaction:
+        with usable_responses(transaction, registry_lines, REGISTRY_ITEM_FIELDS) as registry:
+            upsert_cities(transaction, registry, targets)
+        with usable_responses(transaction, report_lines, REPORT_ITEM_FIELDS) as reports:
+            load_reports(transaction, reports, mode, selection)
 
 
 def summarise_slices(snapshot: Snapshot) -> DataFrame:

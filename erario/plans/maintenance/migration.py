@@ -33,6 +33,11 @@ def import_tables(store: Store, sources: Mapping[Table, DataFrame]) -> None:
             raise MigrationError(f"wrote {written} rows instead of {expected}")
 
 
+def import_export(store: Store, data_dir: str) -> None:
+    """Write all six tables of an exported star to a store."""
+    import_tables(store, dict(zip(STAR_TABLES, read_tables(store.spark, data_dir, *STAR_TABLES))))
+
+
 def control_totals(facts: DataFrame) -> DataFrame:
     """Figures per period that two copies of a fact table must agree on."""
     return facts.groupBy("id_tempo").agg(
@@ -48,7 +53,7 @@ def control_totals(facts: DataFrame) -> DataFrame:
 def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the exported star into a new store partitioned by period, and return its control totals."""
     store = empty_store(spark)
-    import_tables(store, dict(zip(STAR_TABLES, read_tables(spark, data_dir, *STAR_TABLES))))
+    import_export(store, data_dir)
     return union_all(
         control_totals(store.read(table)).select(F.lit(table.name).alias("table_name"), "*")
         for table in (FISCAL_FACTS, COMPLEMENTARY_FACTS)

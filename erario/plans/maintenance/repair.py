@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.scratch import checkpoint
 from erario.sources.exports import working_copy
 from erario.sources.store import Store
-from erario.tables import FISCAL_FACTS, Table
+from erario.tables import FISCAL_FACTS, Field, Table
 
 
 def distinct_facts(facts: DataFrame) -> DataFrame:
@@ -28,10 +29,11 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
 
 def deduplicate_facts(store: Store, table: Table = FISCAL_FACTS) -> DataFrame:
     """Rewrite a fact table without its copies. Returns the surviving facts with their ``n_copies``."""
+    # The counts are written beside the facts, where readers of the declared columns don't see them.
+    counted = replace(table, lineage=(*table.lineage, Field("n_copies", "bigint")))
     with store.transaction() as transaction:
-        survivors = checkpoint(distinct_facts(transaction.read(table, table.traced_columns)))
-        transaction.overwrite(table, survivors)
-    return survivors.select(*table.columns, "n_copies")
+        transaction.overwrite(counted, distinct_facts(transaction.read(table, table.traced_columns)))
+    return store.read(counted, [*table.columns, "n_copies"])
 
 
 def remove_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:

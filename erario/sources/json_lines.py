@@ -7,8 +7,9 @@ because Spark's JSON reader would drop blank lines and forget the text of incomp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from erario.tables import body_type
 
@@ -36,18 +37,35 @@ def land_lines(lines: DataFrame, landing: str, feed: str, in_order: bool = False
     lines.select("raw_line").write.text(f"{landing}/{feed}")
 
 
-def read_lines(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """A feed's files as rows of ``line_id``, ``feed``, ``file_name`` and ``raw_line``.
-
-    ``line_id`` sorts in delivery order: by file, with ``part-9`` before ``part-10``, then by position.
-    """
+def _lines(reader: DataFrameReader | DataStreamReader, landing: str, feed: str) -> DataFrame:
     path = F.col("_metadata.file_path")
-    line_id = F.struct(F.length(path), path, "_metadata.file_block_start", F.monotonically_increasing_id())
-    return spark.read.text(f"{landing}/{feed}", lineSep="\n", recursiveFileLookup=True).select(
-        line_id.alias("line_id"), F.lit(feed).alias("feed"), "_metadata.file_name", F.col("value").alias("raw_line")
+    folder = F.regexp_replace(path, "[^/]*$", "")
+    return reader.text(f"{landing}/{feed}", lineSep="\n", recursiveFileLookup=True).select(
+        F.struct(folder, F.length(path), path, "_metadata.file_block_start").alias("block"),
+        F.lit(feed).alias("feed"),
+        "_metadata.file_name",
+        F.col("value").alias("raw_line"),
     )
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines a ``line_id`` that sorts in delivery order.
+
+    That is by folder, then by file with ``part-9`` before ``part-10``, then by position in the file.
+    """
+    return lines.withColumn("line_id", F.struct("block", F.monotonically_increasing_id())).drop("block")
+
+
+def read_lines(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """A feed's files as rows of ``feed``, ``file_name``, ``raw_line`` and ``line_id``."""
+    return with_line_ids(_lines(spark.read, landing, feed))
+
+
+def stream_lines(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """A feed's files as a stream. Each micro-batch gets its ``line_id`` from ``with_line_ids``."""
+    return _lines(spark.readStream, landing, feed)
+
+
 def _is_one_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object.
 

@@ -17,6 +17,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ class _Contents:
     folders: list[str] = field(default_factory=list)
     linked: str | None = None
     unlinked_partitions: list[int] = field(default_factory=list)
-    last_id: int | None = None
+    last_id: int | None = field(default=None, compare=False)
 
 
 class Snapshot:
@@ -75,6 +76,10 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that nobody else sees until they are committed. Its own reads include them."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._marks_before, self._tables_before = deepcopy((self.marks, self._tables))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -135,7 +140,9 @@ class Transaction(Snapshot):
         return numbered, count
 
     def commit(self) -> None:
-        """Publish the changes. Raises ``FileExistsError`` if another job has committed meanwhile."""
+        """Publish the changes, if any. Raises ``FileExistsError`` if another job has committed meanwhile."""
+        if self.marks == self._marks_before and all(self._tables_before[n] == c for n, c in self._tables.items()):
+            return
         version = self.version + 1
         tables = {name: asdict(contents) for name, contents in self._tables.items()}
         manifest = json.dumps({"version": version, "marks": self.marks, "tables": tables}, indent=1)

@@ -7,14 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario import files
 from erario.functions.numbers import total
 from erario.operators.responses import EDUCATION_EXPENSES, Selection
 from erario.plans.load.dimensions import upsert_cities
-from erario.plans.load.star import load_reports
+from erario.plans.load.star import load_reports, usable_responses
 from erario.sources.exports import read_table, working_copy
-from erario.sources.store import Store
+from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED, stream_lines, with_line_ids
+from erario.sources.store import Store, Transaction
 from erario.streaming.batches import replay_table, run_into_store
-from erario.tables import CITIES, FISCAL_FACTS, REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES
+from erario.tables import (
+    CITIES,
+    FISCAL_FACTS,
+    REGISTRY_ITEM_FIELDS,
+    REGISTRY_RESPONSES,
+    REPORT_ITEM_FIELDS,
+    REPORT_RESPONSES,
+    TARGET_CITIES,
+)
 
 
 def refresh_cities(store: Store, registry: DataFrame, targets: DataFrame | None = None) -> None:
@@ -27,6 +37,24 @@ def refresh_facts(store: Store, reports: DataFrame, selection: Selection = EDUCA
     run_into_store(reports, store, "facts", partial(load_reports, mode="replace", selection=selection))
 
 
+def refresh_from_landing(
+    store: Store, landing: str, targets: DataFrame | None = None, selection: Selection = EDUCATION_EXPENSES
+) -> None:
+    """Load the JSON Lines files that have landed since the last refresh: the registry first, then the reports."""
+
+    def load_registry_lines(transaction: Transaction, lines: DataFrame) -> None:
+        with usable_responses(transaction, with_line_ids(lines), REGISTRY_ITEM_FIELDS) as registry:
+            upsert_cities(transaction, registry, targets)
+
+    def load_report_lines(transaction: Transaction, lines: DataFrame) -> None:
+        with usable_responses(transaction, with_line_ids(lines), REPORT_ITEM_FIELDS) as reports:
+            load_reports(transaction, reports, "replace", selection)
+
+    for feed, load_lines in ((REGISTRY_FEED, load_registry_lines), (REPORT_FEED, load_report_lines)):
+        if files.exists(store.spark, f"{landing}/{feed}"):
+            run_into_store(stream_lines(store.spark, landing, feed), store, f"landed_{feed}", load_lines)
+
+
 def stream_municipality_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registry into a copy of the city dimension; ``load_seq`` is the page that each row is from."""
     store, targets = working_copy(spark, data_dir), read_table(spark, data_dir, TARGET_CITIES)

@@ -1,6 +1,8 @@
 """Running SQL over a data folder with DuckDB, and comparing a job's result with it."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -9,12 +11,17 @@ import pyarrow as pa
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement that sees each of the folder's tables as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The same result as tuples."""
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)]
     return list(zip(*(column.to_pylist() for column in table.sort_by(exact).columns)))
@@ -26,9 +33,8 @@ def _same(found, expected) -> bool:
     return found == expected
 
 
-def assert_matches_sql(result, sql: str, data_dir: str) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    found, expected = result.toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
@@ -39,3 +45,10 @@ def rows_of(result, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(result) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
