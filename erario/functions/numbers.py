@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from erario.functions.text import matches
+
 AMOUNT = "decimal(20,2)"
 TOTAL = "decimal(30,2)"
 
@@ -16,12 +18,12 @@ _NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 def is_number(text: Column) -> Column:
     """Whether the text is a number, with optional sign, point, exponent and outer spaces."""
-    return text.isNotNull() & text.rlike(rf"\A{_NUMBER}")
+    return matches(text, rf"\A{_NUMBER}")
 
 
 def is_nonzero_number(text: Column) -> Column:
     """Whether the text is a number other than zero, however small, before any rounding."""
-    return text.isNotNull() & text.rlike(rf"\A(?=[ +\-0.]*+[1-9]){_NUMBER}")
+    return matches(text, rf"\A(?=[ +\-0.]*+[1-9]){_NUMBER}")
 
 
 def _to_decimal(text: Column, decimal_type: str) -> Column:

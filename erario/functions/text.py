@@ -18,16 +18,19 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether a regular expression finds anything in the text. Null gives false, so the test can be negated."""
+    return F.coalesce(F.rlike(text, F.lit(pattern)), F.lit(False))
+
+
 def mentions(text: Column, *phrases: str) -> Column:
     """Whether the text contains any phrase, ignoring case but not accents. Null gives false."""
-    if not phrases:
-        return F.lit(False)
-    return text.isNotNull() & text.rlike("(?iu)" + "|".join(map(re.escape, phrases)))
+    return matches(text, "(?iu)" + "|".join(map(re.escape, phrases))) if phrases else F.lit(False)
 
 
 def is_one_of(text: Column, values: tuple[str, ...]) -> Column:
-    """Whether the text equals any value exactly. Null gives false, so the test can be negated."""
-    return text.isNotNull() & text.isin(*values)
+    """Whether the text equals any value exactly. Null gives false."""
+    return F.coalesce(text.isin(*values), F.lit(False))
 
 
 @cache

@@ -1,39 +1,78 @@
-"""An exact join on edit distance that never compares every text with every other."""
+"""An exact join on edit distance that never compares every text with every other.
+
+Two strings within d edits become equal once at most d characters are deleted from each, so the join
+is on those remainders. It pairs only strings within 2d edits of each other, however many of them
+share a long stock phrase, which is where joins on prefixes or n-grams turn quadratic.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.scratch import checkpoint
+
+# A string has up to a few thousand remainders, so a task gets far fewer strings than its size suggests.
+_STRINGS_PER_TASK = 20_000
+
+
+def _with_shared_ending(strings: DataFrame) -> DataFrame:
+    """Add ``ending``: no other string has more than that many final characters in common with this one.
 
-def _signatures(texts: DataFrame, column: str, max_distance: int) -> DataFrame:
-    """The hash of every string left after deleting up to ``max_distance`` characters from a text."""
-    rests = texts.select(column, F.col(column).alias("rest"), F.lit(1).alias("position"))
-    for _ in range(max_distance):
+    When strings are sorted backwards, the longest common ending is with a direct neighbour. A string
+    at the edge of its partition can't see both neighbours, and gets its full length.
+    """
+    string = F.col("string")
+    stretch = Window.partitionBy("stretch").orderBy(F.reverse(string))
+
+    def in_common(neighbour: str) -> Column:
+        lengths = F.sequence(F.lit(0), F.length(string))
+        shared = F.array_max(F.filter(lengths, lambda n: F.endswith(neighbour, F.right(string, n))))
+        return F.coalesce(shared, F.length(string))
+
+    return (
+        strings.repartitionByRange(F.reverse(string))
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumns({"before": F.lag(string).over(stretch), "after": F.lead(string).over(stretch)})
+        .select(*strings.columns, F.greatest(in_common("before"), in_common("after")).alias("ending"))
+    )
+
+
+def _signatures(strings: DataFrame, name: str, max_distance: int) -> DataFrame:
+    """The hashes of each string's remainders, beside the hash of the string itself as ``name``.
+
+    If a string gives up a character for every edit, all that follows the last one must equal the end
+    of its match. So the last deletion is only tried within reach of the shared ending.
+    """
+    tasks = max(strings.sparkSession.sparkContext.defaultParallelism, strings.count() // _STRINGS_PER_TASK)
+    rests = strings.repartition(tasks).withColumns({name: F.xxhash64("string"), "position": F.lit(1)})
+    for deletion in range(1, max_distance + 1):
+        first = F.col("position")
+        if deletion == max_distance:
+            first = F.greatest(first, F.length("string") - F.col("ending"))
         # The position just past the end deletes nothing.
-        positions = F.explode(F.sequence("position", F.length("rest") + 1))
-        rests = rests.select(column, "rest", positions.alias("position"))
-        rests = rests.withColumn("rest", F.overlay("rest", F.lit(""), "position", 1))
-    return rests.select(column, F.xxhash64("rest").alias("signature"))
+        rests = rests.withColumn("position", F.explode(F.sequence(first, F.length("string") + 1)))
+        rests = rests.withColumn("string", F.overlay("string", F.lit(""), "position", 1))
+    return rests.select(name, F.xxhash64("string").alias("signature"))
 
 
 def closest_matches(texts: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
     """Each text's closest candidate within ``max_distance`` edits, and that ``distance``.
 
     Both inputs have one column of distinct strings. Ties go to the smallest candidate, and a text
-    without a match has no row.
-
-    Two strings within d edits become equal once at most d characters are deleted from each, so the
-    join is on those remainders. It pairs only strings within 2d edits of each other, however many
-    share a long stock phrase, which is where joins on prefixes or n-grams turn quadratic.
+    without a match has no row. Hashes only propose pairs; every pair is then measured exactly.
     """
     (text,), (candidate,) = texts.columns, candidates.columns
+    both = texts.withColumn("is_text", F.lit(True)).union(candidates.withColumn("is_text", F.lit(False)))
+    strings = checkpoint(_with_shared_ending(both.toDF("string", "is_text")))
+    wanted = _signatures(strings.where("is_text"), "text_hash", max_distance)
+    offered = _signatures(strings.where(~F.col("is_text")), "candidate_hash", max_distance)
     # The optimiser doesn't see how much the explosions enlarge a side, so it is told not to broadcast.
-    near = _signatures(texts, text, max_distance).join(
-        _signatures(candidates, candidate, max_distance).hint("merge"), "signature"
-    )
+    pairs = wanted.join(offered.hint("merge"), "signature").select("text_hash", "candidate_hash").distinct()
     return (
-        near.withColumn("distance", F.levenshtein(text, candidate, max_distance))
+        pairs.join(texts.hint("merge"), F.col("text_hash") == F.xxhash64(text))
+        .join(candidates.hint("merge"), F.col("candidate_hash") == F.xxhash64(candidate))
+        .withColumn("distance", F.levenshtein(text, candidate, max_distance))
         .where(F.col("distance") >= 0)
         .groupBy(text)
         .agg(F.min(F.struct("distance", candidate)).alias("best"))

@@ -1,6 +1,6 @@
 """What the compliance jobs return, in DuckDB SQL."""
 
-from erario.functions.sql import CUMULATIVE
+from erario.functions.sql import CUMULATIVE, cents_each
 from erario.plans.outcomes.sql import COST_PER_STUDENT_SQL
 
 
@@ -69,3 +69,27 @@ SCORE_GAINS_BY_COMPLIANCE_SQL = f"""
     JOIN verdicts USING (id_ibge, ano)
     JOIN (SELECT id_ibge, ano + 1 AS ano, met AS met_before FROM verdicts) USING (id_ibge, ano)
     WHERE ideb - start IS NOT NULL AND years_compliant IS NOT NULL GROUP BY ano, years_compliant"""
+
+
+def _per_head(amount: str, heads: str) -> str:
+    return f"CASE WHEN {heads} > 0 THEN {cents_each(amount, heads)} END"
+
+
+SERVICE_UNIT_COSTS_SQL = f"""
+    SELECT id_ibge, ano, {_per_head("health", "populacao")} AS health_per_inhabitant, cobertura_atencao_basica,
+           {_per_head("assistance", "familias_cadastro_unico")} AS assistance_per_family,
+           {_per_head("payroll", "total_servidores_ativos")} AS payroll_per_employee
+    FROM ({_amounts(health="is_despesa_saude", assistance="is_bloco_assistencia", payroll="is_gasto_pessoal")})
+    JOIN dim_municipio USING (id_ibge) LEFT JOIN fato_indicadores_desempenho USING (id_ibge, ano)
+    WHERE periodo_cod = 6"""
+
+TEACHER_COSTS_SQL = f"""
+    WITH staffing AS (
+        SELECT id_ibge, ano, CAST(sum(docentes) AS BIGINT) AS n_teachers,
+               sum(matriculas) / sum(docentes) AS pupils_per_teacher
+        FROM (SELECT DISTINCT * FROM censo_escolas)
+        WHERE id_ibge IS NOT NULL AND lower(trim(rede, ' ')) = 'municipal' AND docentes > 0 AND matriculas >= 0
+        GROUP BY id_ibge, ano)
+    SELECT staffing.*, teacher_pay, {_per_head("teacher_pay", "n_teachers")} AS pay_per_teacher
+    FROM staffing
+    LEFT JOIN (FROM ({_amounts(teacher_pay="is_fundeb_70")}) WHERE periodo_cod = 6) USING (id_ibge, ano)"""

@@ -19,7 +19,8 @@ from erario.operators.responses import (
     latest_pulls,
 )
 from erario.operators.upsert import upsert
-from erario.scratch import checkpoint, staged
+from erario.plans.load.dimensions import upsert_accounts, upsert_periods
+from erario.scratch import staged
 from erario.sources.exports import empty_store, read_table, working_copy
 from erario.sources.store import Store, Transaction
 from erario.tables import CITIES, COMPLEMENTARY_FACTS, FISCAL_FACTS, REJECTS, REPORT_RESPONSES, Table, current_pulls
@@ -52,27 +53,33 @@ def replace_facts(
     are rewritten.
     """
     loaded = transaction.read(current_pulls(table))
-    pulls = checkpoint(
+    not_outdated = (
         latest_pulls(responses)
         .join(loaded.withColumnRenamed("load_seq", "loaded_seq"), list(REQUEST), "left")
         .where(F.col("loaded_seq").isNull() | (F.col("load_seq") >= F.col("loaded_seq")))
         .select(*PULL, period_key(F.col("ano"), F.col("periodo")).alias("id_tempo"))
     )
-    periods = [row.id_tempo for row in calendar_entries(pulls.select("id_tempo"))]
-    if not periods:
-        return
-    # Settled before any fact is removed, so that the id of a replaced fact is never given out again.
-    transaction.last_id(table)
-    stored = transaction.read(table, table.traced_columns).where(F.col("id_tempo").isin(periods))
-    transaction.replace_partitions(table, periods, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti"))
-    append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table)
-    transaction.overwrite(current_pulls(table), upsert(loaded, pulls, REQUEST))
+    with staged(not_outdated) as pulls:
+        periods = [row.id_tempo for row in calendar_entries(pulls.select("id_tempo"))]
+        if not periods:
+            return
+        # Settled before any fact is removed, so that the id of a replaced fact is never given out again.
+        transaction.last_id(table)
+        stored = transaction.read(table, table.traced_columns).where(F.col("id_tempo").isin(periods))
+        transaction.replace_partitions(table, periods, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti"))
+        append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table)
+        transaction.overwrite(current_pulls(table), upsert(loaded, pulls, REQUEST))
 
 
 def store_revenue(store: Store, responses: DataFrame, selection: Selection = FUNDING_REVENUE) -> None:
-    """Append the selected revenue of all cities to the complementary facts, away from education spending."""
-    with store.transaction() as transaction, staged(facts_of(kept_cells(responses, selection))) as facts:
-        append_facts(transaction, facts, COMPLEMENTARY_FACTS, check_cities=False)
+    """Append the selected revenue of all cities to the complementary facts, away from education spending.
+
+    Its accounts and periods are upserted too, so that the accounts can be flagged for the audits.
+    """
+    with store.transaction() as transaction, staged(kept_cells(responses, selection)) as cells:
+        upsert_accounts(transaction, cells)
+        upsert_periods(transaction, cells)
+        append_facts(transaction, facts_of(cells), COMPLEMENTARY_FACTS, check_cities=False)
 
 
 def build_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:

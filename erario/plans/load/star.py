@@ -47,7 +47,8 @@ def load_reports(
 ) -> None:
     """Upsert the reports' accounts and periods, then write their facts.
 
-    Accounts and periods come from the same cells as the facts, so every accepted fact finds both.
+    The star's keys hold by construction: a dimension gets one row per key, facts get fresh ids, and
+    accounts and periods come from the same cells as the facts. That leaves the city to be looked up.
     """
     if mode not in get_args(LoadMode):
         raise ValueError(f"mode must be one of {get_args(LoadMode)}, not {mode!r}")
@@ -79,6 +80,12 @@ def load_star(
         load_reports(transaction, reports, mode, selection)
 
 
+def load_export(store: Store, data_dir: str, mode: LoadMode = "append") -> Snapshot:
+    """Run ``load_star`` on a data folder's response and target tables. Returns the store as loaded."""
+    load_star(store, *read_tables(store.spark, data_dir, REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES), mode)
+    return store.snapshot()
+
+
 @contextmanager
 def usable_responses(transaction: Transaction, lines: DataFrame, item_fields: tuple[str, ...]) -> Iterator[DataFrame]:
     """Parse landed lines once, quarantine the broken ones, and offer each response's first delivery."""
@@ -117,19 +124,14 @@ def summarise_slices(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _load_responses(store: Store, data_dir: str, mode: LoadMode) -> Snapshot:
-    load_star(store, *read_tables(store.spark, data_dir, REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES), mode)
-    return store.snapshot()
-
-
 def load_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses into a copy of the star, appending every pull, and summarise the result."""
-    return summarise_slices(_load_responses(working_copy(spark, data_dir), data_dir, "append"))
+    return summarise_slices(load_export(working_copy(spark, data_dir), data_dir, "append"))
 
 
 def load_star_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses into a copy of the star, replacing reloaded reports, and summarise the result."""
-    return summarise_slices(_load_responses(working_copy(spark, data_dir), data_dir, "replace"))
+    return summarise_slices(load_export(working_copy(spark, data_dir), data_dir, "replace"))
 
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = working_copy(spark, data_dir)
     before = headlines(store.snapshot(), "before")
-    after = headlines(_load_responses(store, data_dir, "append"), "after")
+    after = headlines(load_export(store, data_dir, "append"), "after")
     return before.join(after, "nome_municipio", "full_outer")
 
 

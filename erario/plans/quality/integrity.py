@@ -1,4 +1,4 @@
-"""Reports on what would break the star's column limits, keys and foreign keys."""
+"""Reports on what would break the star's column limits, keys and foreign keys, and on its gaps."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from erario.sources.exports import read_table, read_tables
 from erario.tables import (
     CITIES,
     INDICATOR_LINES,
+    INDICATORS,
     REGISTRY_RESPONSES,
     REPORT_RESPONSES,
     SCHOOL_CENSUS,
@@ -70,3 +71,20 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
         for dimension in table.dimensions
         for key in dimension.key
     )
+
+
+def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of cities that have each indicator in each year, to see which sheets are still to download."""
+    indicators, cities = read_tables(spark, data_dir, INDICATORS, CITIES)
+    counts = (
+        F.struct(F.lit(dataset).alias("dataset"), F.lit(measure).alias("measure"), F.count(measure).alias("n_cities"))
+        for dataset, measures in sheets.LAYOUTS.items()
+        for measure in measures
+    )
+    return (
+        indicators.join(cities, "id_ibge", "left_semi")
+        .groupBy("ano")
+        .agg(F.array(*counts).alias("counts"))
+        .select("ano", F.inline("counts"))
+        .withColumn("coverage", F.col("n_cities") / cities.agg(F.count("*")).scalar())
+    )

@@ -78,7 +78,7 @@ def restatements(responses: DataFrame) -> DataFrame:
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        explode_items(bodies.join(sides.hint("shuffle_hash"), "side_seq"), ["conta", "coluna", "valor"])
+        explode_items(bodies.join(sides, "side_seq"), ["conta", "coluna", "valor"])
         .dropna(subset=["conta", "coluna"])
         .withColumn("amount", to_amount(F.col("valor")))
         .groupBy(*PULL, "previous_seq", strip(F.col("conta")).alias("conta"), strip(F.col("coluna")).alias("coluna"))

@@ -4,6 +4,7 @@ from erario.functions.sql import CUMULATIVE, EDUCATION_LABEL, TOTAL_LINE, headli
 from erario.operators.sql import EDUCATION_EXPENSE, LATEST_PULLS_SQL, cells, facts, items, kept_cells
 from erario.plans.ingest.sql import SHEET_MEASUREMENTS_SQL
 from erario.plans.load.sql import registry_entries
+from erario.sources.sheets import LAYOUTS
 
 CITY_VIOLATIONS_SQL = f"""
     SELECT load_seq, item_pos, column_name, id_ibge, rule
@@ -150,3 +151,12 @@ ANNEX_FILTER_EFFECT_SQL = f"""
            CAST(coalesce(sum(valor) FILTER (filtered), 0) AS DECIMAL(30,2)) AS total_annex
     FROM (SELECT *, false AS filtered FROM ({facts()}) UNION ALL SELECT *, true FROM ({facts(_ANNEX_EXPENSE)}))
     JOIN report_responses pull USING (load_seq) GROUP BY ALL"""
+
+INDICATOR_COVERAGE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT ano, '{dataset}' AS dataset, '{measure}' AS measure, count({measure}) AS n_cities,
+           count({measure}) / (SELECT count(*) FROM dim_municipio) AS coverage
+    FROM fato_indicadores_desempenho SEMI JOIN dim_municipio USING (id_ibge) GROUP BY ano"""
+    for dataset, measures in LAYOUTS.items()
+    for measure in measures
+)
