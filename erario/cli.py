@@ -18,18 +18,20 @@ from erario import plans, streaming
 from erario.operators.responses import EDUCATION_EXPENSES, Selection
 from erario.plans.dashboard.pages import publish_pages
 from erario.plans.ingest.fetch import land_from_service, report_requests
+from erario.plans.load.backfill import backfill_star
 from erario.plans.load.indicators import load_sheets
-from erario.plans.load.star import LoadMode, load_landing
+from erario.plans.load.star import LoadMode, load_export, load_landing
 from erario.plans.maintenance.database_sync import differences, pull_star, push_star
 from erario.plans.maintenance.migration import import_export
 from erario.session import build_session
 from erario.sources.database import Database
+from erario.sources.exports import read_tables
 from erario.sources.http import PagedClient
 from erario.sources.service import TreasuryService
 from erario.sources.sheets import read_sheet_lines
 from erario.sources.store import Store
 from erario.streaming.refresh import refresh_from_landing
-from erario.tables import TARGET_CITIES
+from erario.tables import REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,6 +78,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     load_landing(store, options.landing, _targets(spark, options), options.mode, _selection(options))
 
 
+def _load_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a data folder's response tables into a store, for its target cities."""
+    load_export(Store(spark, options.store), options.data, options.mode)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append a data folder's response tables period by period. Repeat the command to resume."""
+    inputs = read_tables(spark, options.data, REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES)
+    backfill_star(Store(spark, options.store), *inputs, name=options.name)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load only the files that have landed since the last refresh, replacing reloaded reports."""
     refresh_from_landing(Store(spark, options.store), options.landing, _targets(spark, options), _selection(options))
@@ -124,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"help": "a store, or an export with one <table>.parquet per table"},
         "store": {"help": "folder of the store"},
         "landing": {"help": "folder with the JSON Lines feeds entes/ and rreo/"},
+        "name": {"help": "name under which the store records this backfill's progress"},
         "sheets": {"help": "folder of <dataset>_*.csv files"},
         "pages": {"help": "new folder for the published tables"},
         "database": {"help": "JSON file with the JDBC url and, optionally, properties and table_names"},
@@ -143,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         "fetch": (_fetch, "base_url", "landing", "targets", "periods", "--connections"),
         "load": (_load, "landing", "store", "--mode", *load_options),
         "refresh": (_refresh, "landing", "store", *load_options),
+        "load-export": (_load_export, "data", "store", "--mode"),
+        "backfill": (_backfill, "data", "store", "name"),
         "load-sheets": (_load_sheets, "sheets", "store"),
         "migrate": (_migrate, "data", "store"),
         "pull": (_pull, "database", "store"),

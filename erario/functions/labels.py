@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ SIZE_BANDS = ((20_000, "Muito Pequeno"), (100_000, "Pequeno"), (750_000, "Médio
 LARGEST_SIZE_BAND = "Grande"
 
 
-def size_band(population: Column) -> Column:
+def size_band(population: Column, bands: Sequence[tuple[int, str]] = SIZE_BANDS) -> Column:
     """The size band of a city."""
-    return F.coalesce(*(F.when(population < limit, band) for limit, band in SIZE_BANDS), F.lit(LARGEST_SIZE_BAND))
+    return F.coalesce(*(F.when(population < limit, band) for limit, band in bands), F.lit(LARGEST_SIZE_BAND))
 
 
 def social_band(index: Column) -> Column:

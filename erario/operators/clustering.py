@@ -21,7 +21,8 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
             for value in (F.col(name).cast("double") for name in features)
         )
     ).first()
-    return F.array(*((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(features, scales)))
+    scaled = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(features, scales))
+    return F.array(*scaled)
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

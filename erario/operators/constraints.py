@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +21,22 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     if missing:
         raise ValueError(f"{table.name} needs the columns {missing}")
     fields = table.fields + tuple(field for field in table.lineage if field.name in present)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(field.default)).cast(field.type).alias(field.name)
-            for field in fields
-        )
-    )
+    values = {field: field.name if field.name in present else field.default for field in fields}
+    return rows.selectExpr(*(f"CAST({value} AS {field.type}) AS {field.name}" for field, value in values.items()))
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One way in which a column can be unfit for its table. ``broken`` is never null."""
+    """One way in which a column can be unfit for its table: the SQL condition ``broken`` is true."""
 
     column: str
     name: str
-    broken: Column
+    broken: str
 
-    def violation(self) -> Column:
-        found_length = F.length(self.column) if self.name == "too_long" else F.lit(None).cast("int")
-        description = F.struct(
-            F.lit(self.column).alias("column_name"), F.lit(self.name).alias("rule"), found_length.alias("found_length")
-        )
-        return F.when(self.broken, description)
+    def violation(self) -> str:
+        length = f"length({self.column})" if self.name == "too_long" else "CAST(NULL AS int)"
+        described = f"struct('{self.column}' AS column_name, '{self.name}' AS rule, {length} AS found_length)"
+        return f"CASE WHEN {self.broken} THEN {described} END"
 
 
 @dataclass(frozen=True)
@@ -63,8 +55,8 @@ class Validation:
     def referring_to(self, dimension: DataFrame, key: str) -> Validation:
         """Also require that a non-null ``key`` is in ``dimension``."""
         found = f"_found_{key}"
-        rows = self.rows.join(dimension.select(key, F.lit(True).alias(found)), key, "left")
-        rule = Rule(key, "unknown_reference", F.col(key).isNotNull() & F.col(found).isNull())
+        rows = self.rows.join(dimension.selectExpr(key, f"true AS {found}"), key, "left")
+        rule = Rule(key, "unknown_reference", f"{key} IS NOT NULL AND {found} IS NULL")
         return replace(self, rows=rows).requiring(rule)
 
     def accepted(self) -> DataFrame:
@@ -85,10 +77,10 @@ class Validation:
         return conform(self.rows.where(self._any_broken()).withColumns(described), REJECTS)
 
     def _any_broken(self) -> Column:
-        return reduce(or_, (rule.broken for rule in self.rules))
+        return F.expr(" OR ".join(f"({rule.broken}) IS TRUE" for rule in self.rules))
 
     def _reasons(self) -> Column:
-        return F.array_compact(F.array(*(rule.violation() for rule in self.rules)))
+        return F.array_compact(F.array(*(F.expr(rule.violation()) for rule in self.rules)))
 
 
 def validate(rows: DataFrame, table: Table, null_on_overflow: Sequence[str] = ()) -> Validation:
@@ -97,15 +89,14 @@ def validate(rows: DataFrame, table: Table, null_on_overflow: Sequence[str] = ()
     ``null_on_overflow`` names the numeric columns in which null stands for a value too large.
     """
     columns = tuple(rows.columns)
-    rules = [Rule(name, "out_of_range", F.col(name).isNull()) for name in null_on_overflow]
+    rules = [Rule(name, "out_of_range", f"{name} IS NULL") for name in null_on_overflow]
     for field in table.fields:
         if field.name not in columns or field.name in null_on_overflow:
             continue
-        value = F.col(field.name)
         if field.required:
-            rules.append(Rule(field.name, "not_null", value.isNull()))
+            rules.append(Rule(field.name, "not_null", f"{field.name} IS NULL"))
         if field.max_length:
-            rules.append(Rule(field.name, "too_long", value.isNotNull() & (F.length(value) > field.max_length)))
+            rules.append(Rule(field.name, "too_long", f"length({field.name}) > {field.max_length}"))
     return Validation(table, rows, columns, tuple(rules))
 
 

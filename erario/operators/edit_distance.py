@@ -3,75 +3,83 @@
 Two strings within d edits become equal once at most d characters are deleted from each, so the join
 is on those remainders. It pairs only strings within 2d edits of each other, however many of them
 share a long stock phrase, which is where joins on prefixes or n-grams turn quadratic.
+
+Few of the possible remainders have to be made. An edit can always be placed where two strings first
+differ, so a deletion is only tried where a string parts from one of the other side, which its
+neighbours in sorted order reveal. Strings are read backwards for this, because names tend to end
+with their most distinctive word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.scratch import checkpoint
 
-# A string has up to a few thousand remainders, so a task gets far fewer strings than its size suggests.
-_STRINGS_PER_TASK = 20_000
+_NEIGHBOURS = 3
+_WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _with_shared_ending(strings: DataFrame) -> DataFrame:
-    """Add ``ending``: no other string has more than that many final characters in common with this one.
+def _opposite_neighbours(step: str, edge: str) -> dict[str, Column]:
+    """The nearest remainders of the other side in one direction. The partition's last stands in for any beyond it."""
 
-    When strings are sorted backwards, the longest common ending is with a direct neighbour. A string
-    at the edge of its partition can't see both neighbours, and gets its full length.
-    """
-    string = F.col("string")
-    stretch = Window.partitionBy("stretch").orderBy(F.reverse(string))
+    def nearest(side: str, n: int) -> str:
+        return f"{step}(IF({side}, rest, NULL), {n}) IGNORE NULLS OVER (PARTITION BY stretch ORDER BY rest)"
 
-    def in_common(neighbour: str) -> Column:
-        lengths = F.sequence(F.lit(0), F.length(string))
-        shared = F.array_max(F.filter(lengths, lambda n: F.endswith(neighbour, F.right(string, n))))
-        return F.coalesce(shared, F.length(string))
+    last = f"{edge}(rest) OVER (PARTITION BY stretch ORDER BY rest {_WHOLE_PARTITION})"
+    return {
+        f"{step}_{n}": F.expr(f"coalesce(IF(is_text, {nearest('NOT is_text', n)}, {nearest('is_text', n)}), {last})")
+        for n in range(1, _NEIGHBOURS + 1)
+    }
 
-    return (
-        strings.repartitionByRange(F.reverse(string))
-        .withColumn("stretch", F.spark_partition_id())
-        .withColumns({"before": F.lag(string).over(stretch), "after": F.lead(string).over(stretch)})
-        .select(*strings.columns, F.greatest(in_common("before"), in_common("after")).alias("ending"))
-    )
 
+def _may_part_here(neighbours: Sequence[str]) -> Column:
+    """Whether one of the neighbours, or any remainder beyond them, can first differ from this at ``position``."""
+    before, through = F.expr("left(rest, position - 1)"), F.expr("left(rest, position)")
+    *nearer, farthest = neighbours
+    parts = F.startswith(farthest, before)
+    for neighbour in reversed(nearer):
+        parts = F.startswith(neighbour, before) & (~F.startswith(neighbour, through) | parts)
+    return parts
 
-def _signatures(strings: DataFrame, name: str, max_distance: int) -> DataFrame:
-    """The hashes of each string's remainders, beside the hash of the string itself as ``name``.
 
-    If a string gives up a character for every edit, all that follows the last one must equal the end
-    of its match. So the last deletion is only tried within reach of the shared ending.
-    """
-    tasks = max(strings.sparkSession.sparkContext.defaultParallelism, strings.count() // _STRINGS_PER_TASK)
-    rests = strings.repartition(tasks).withColumns({name: F.xxhash64("string"), "position": F.lit(1)})
-    for deletion in range(1, max_distance + 1):
-        first = F.col("position")
-        if deletion == max_distance:
-            first = F.greatest(first, F.length("string") - F.col("ending"))
-        # The position just past the end deletes nothing.
-        rests = rests.withColumn("position", F.explode(F.sequence(first, F.length("string") + 1)))
-        rests = rests.withColumn("string", F.overlay("string", F.lit(""), "position", 1))
-    return rests.select(name, F.xxhash64("string").alias("signature"))
+def _one_more_deletion(rests: DataFrame) -> DataFrame:
+    """Keep each remainder, and add those that lack one more character at or after its last ``gap``."""
+    below, above = _opposite_neighbours("lag", "first"), _opposite_neighbours("lead", "last")
+    position, gap = F.col("position"), F.col("gap")
+    unchanged = position < gap
+    return (
+        rests.repartitionByRange("rest")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumns(below | above)
+        .withColumn("position", F.explode(F.sequence(gap - 1, F.length("rest"))))
+        .where(unchanged | _may_part_here(list(below)) | _may_part_here(list(above)))
+        .withColumn("rest", F.when(unchanged, F.col("rest")).otherwise(F.overlay("rest", F.lit(""), position, 1)))
+        .withColumn("gap", F.greatest(position, gap))
+        .select(*rests.columns)
+    )
 
 
 def closest_matches(texts: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
     """Each text's closest candidate within ``max_distance`` edits, and that ``distance``.
 
     Both inputs have one column of distinct strings. Ties go to the smallest candidate, and a text
-    without a match has no row. Hashes only propose pairs; every pair is then measured exactly.
+    without a match has no row.
     """
     (text,), (candidate,) = texts.columns, candidates.columns
     both = texts.withColumn("is_text", F.lit(True)).union(candidates.withColumn("is_text", F.lit(False)))
-    strings = checkpoint(_with_shared_ending(both.toDF("string", "is_text")))
-    wanted = _signatures(strings.where("is_text"), "text_hash", max_distance)
-    offered = _signatures(strings.where(~F.col("is_text")), "candidate_hash", max_distance)
+    rests = both.toDF("string", "is_text").withColumns({"rest": F.reverse("string"), "gap": F.lit(1)})
+    for _ in range(max_distance):
+        rests = _one_more_deletion(rests)
+    signatures = checkpoint(rests.select("is_text", "string", F.xxhash64("rest").alias("signature")))
+    wanted = signatures.where("is_text").select("signature", F.col("string").alias(text))
+    offered = signatures.where("NOT is_text").select("signature", F.col("string").alias(candidate))
     # The optimiser doesn't see how much the explosions enlarge a side, so it is told not to broadcast.
-    pairs = wanted.join(offered.hint("merge"), "signature").select("text_hash", "candidate_hash").distinct()
     return (
-        pairs.join(texts.hint("merge"), F.col("text_hash") == F.xxhash64(text))
-        .join(candidates.hint("merge"), F.col("candidate_hash") == F.xxhash64(candidate))
+        wanted.join(offered.hint("merge"), "signature")
         .withColumn("distance", F.levenshtein(text, candidate, max_distance))
         .where(F.col("distance") >= 0)
         .groupBy(text)

@@ -105,5 +105,6 @@ def nearest_neighbours(points: DataFrame, identity: str, by: Sequence[str], k: i
     return (
         with_summary(points, nearest, position)
         .select(*points.columns, F.posexplode(others).alias("index", "entry"))
-        .select(*points.columns, (F.col("index") + 1).alias("neighbour_order"), "entry.squared_distance", "entry.neighbour")
+        .withColumn("neighbour_order", F.col("index") + 1)
+        .select(*points.columns, "neighbour_order", "entry.squared_distance", "entry.neighbour")
     )

@@ -47,8 +47,8 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], first
     """Number all rows consecutively in ``order``, which must have no ties. Also returns their count."""
     sliced = _sliced(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first))
-    number = F.get(F.lit(starts).cast("array<bigint>"), F.col("_slice")) + F.col("_index")
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
+    number = F.expr(f"array({', '.join(map(str, starts))})[_slice] + _index")
     return sliced.withColumn(name, number).drop("_slice", "_index"), sum(sizes.values())
 
 

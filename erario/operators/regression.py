@@ -18,7 +18,9 @@ _COLLINEAR = 1e-12
 _CONSTANT = 1e-22
 
 
-def with_fitted_values(rows: DataFrame, name: str, target: str, predictors: Sequence[str], by: Sequence[str]) -> DataFrame:
+def with_fitted_values(
+    rows: DataFrame, name: str, target: str, predictors: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Fit ``target`` on ``predictors`` and an intercept in each group; add the fitted value and ``n_rows``.
 
     The normal equations are solved by elimination on each group's row of covariances. A predictor
@@ -50,6 +52,28 @@ def with_fitted_values(rows: DataFrame, name: str, target: str, predictors: Sequ
     return with_summary(rows, moments, by).select(*rows.columns, "n_rows", fitted.alias(name))
 
 
+def _cells_within_units(panel: DataFrame) -> DataFrame:
+    """One row per unit and period, with its means less the unit's, and each period's share of the unit.
+
+    Aggregating first is what limits a unit's window to one row per period.
+    """
+    unit, n, share = Window.partitionBy("group", "unit"), F.col("n"), F.col("share")
+    cells = panel.groupBy("group", "unit", "period").agg(
+        F.count("*").alias("n"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        F.var_pop("x").alias("x_variance"),
+        F.covar_pop("x", "y").alias("covariance"),
+    )
+    return cells.withColumn("share", n / F.sum(n).over(unit)).withColumns(
+        {
+            "x_within": F.col("x") - F.sum(share * F.col("x")).over(unit),
+            "y_within": F.col("y") - F.sum(share * F.col("y")).over(unit),
+            "periods": F.collect_list(F.struct(F.col("period").alias("other"), share)).over(unit),
+        }
+    )
+
+
 def _period_effects(links: Sequence[Row]) -> Column:
     """Solve one group's period intercepts from its (period, other, weight, x) sums, as a literal map."""
     index = {period: n for n, period in enumerate(sorted({link.period for link in links}))}
@@ -63,6 +87,21 @@ def _period_effects(links: Sequence[Row]) -> Column:
     return F.map_from_arrays(F.lit(list(index)), F.lit(effects.tolist()))
 
 
+def _effects_by_group(cells: DataFrame) -> Column:
+    """For a cell's group, the map from each period to its intercept in the fit of ``x`` on units and periods."""
+    weight = F.col("n") * F.col("share")
+    links = (
+        cells.select("group", "period", "n", "x_within", F.inline("periods"))
+        .groupBy("group", "period", "other")
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("x_within")).alias("x"))
+    )
+    solved = (
+        F.when(F.col("group") == group, _period_effects(list(entries)))
+        for group, entries in groupby(calendar_entries(links), key=lambda link: link.group)
+    )
+    return F.coalesce(*solved, F.lit(None).cast("map<int,double>"))
+
+
 def two_way_fixed_effects(panel: DataFrame) -> DataFrame:
     """Per ``group``, the slope of ``y`` on ``x`` in a fit with one intercept per ``unit`` and per ``period``.
 
@@ -70,39 +109,20 @@ def two_way_fixed_effects(panel: DataFrame) -> DataFrame:
     intercepts alone explain ``x``. Units may miss periods. Their intercepts are removed by
     subtracting unit means, which leaves a system with one equation per period to solve.
     """
-    unit = Window.partitionBy("group", "unit")
-    within = checkpoint(
-        panel.withColumns(
-            {
-                "x_within": F.col("x") - F.avg("x").over(unit),
-                "y_within": F.col("y") - F.avg("y").over(unit),
-                "periods": F.collect_list("period").over(unit),
-            }
-        )
-    )
-    share = 1 / F.array_size("periods")
-    links = (
-        within.withColumn("other", F.explode("periods"))
-        .groupBy("group", "period", "other")
-        .agg(F.sum(share).alias("weight"), F.sum(F.col("x_within") * share).alias("x"))
-    )
-    effects = F.coalesce(
-        *(
-            F.when(F.col("group") == group, _period_effects(list(entries)))
-            for group, entries in groupby(calendar_entries(links), key=lambda link: link.group)
-        ),
-        F.lit(None).cast("map<int,double>"),
-    )
-    unit_mean = F.aggregate("periods", F.lit(0.0), lambda mean, period: mean + effects[period] * share)
-    residual = F.col("residual")
-    is_identified = F.sum(residual * residual) > _CONSTANT * F.sum(F.col("x") * F.col("x"))
+    cells = checkpoint(_cells_within_units(panel))
+    effects = _effects_by_group(cells)
+    unit_mean = F.aggregate("periods", F.lit(0.0), lambda mean, p: mean + effects[p["other"]] * p["share"])
+    residual, n = F.col("residual"), F.col("n")
+    variation = F.sum(n * (residual * residual + F.col("x_variance")))
+    covariation = F.sum(n * (residual * F.col("y_within") + F.col("covariance")))
+    is_identified = variation > _CONSTANT * F.sum(n * F.col("x") * F.col("x"))
     return (
-        within.withColumn("residual", F.col("x_within") - (effects[F.col("period")] - unit_mean))
+        cells.withColumn("residual", F.col("x_within") - (effects[F.col("period")] - unit_mean))
         .groupBy("group")
         .agg(
-            F.count("*").alias("n_observations"),
+            F.sum(n).alias("n_observations"),
             F.count_distinct("unit").alias("n_units"),
             F.count_distinct("period").alias("n_periods"),
-            F.when(is_identified, F.sum(residual * F.col("y_within")) / F.sum(residual * residual)).alias("effect"),
+            F.when(is_identified, covariation / variation).alias("effect"),
         )
     )

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def upsert(
@@ -13,30 +12,30 @@ def upsert(
     updates: DataFrame,
     keys: Sequence[str],
     *,
-    defaults: Mapping[str, object] | None = None,
+    defaults: Mapping[str, str] | None = None,
     version: str | None = None,
     skip_nulls: bool = False,
 ) -> DataFrame:
     """``stored`` after inserting or updating ``updates``, which hold one row per key.
 
-    Only the columns that ``updates`` has are changed; a new row takes ``defaults`` or null for the
-    others. A supplied null overwrites unless ``skip_nulls`` is set. With ``version``, an update
-    loses to a stored row of a higher version, so batches may arrive in any order. Stored rows with
-    a null key match nothing and stay.
+    Only the columns that ``updates`` has are changed; for the others a new row takes the SQL
+    literals in ``defaults``, or null. A supplied null overwrites unless ``skip_nulls`` is set. With
+    ``version``, an update loses to a stored row of a higher version, so batches may arrive in any
+    order. Stored rows with a null key match nothing and stay.
     """
-    old = stored.withColumn("_present", F.lit(True)).alias("old")
-    new = updates.withColumn("_present", F.lit(True)).alias("new")
-    applies = F.col("new._present").isNotNull()
+    applies = "new._present"
     if version:
-        applies &= F.col(f"old.{version}").isNull() | (F.col(f"new.{version}") >= F.col(f"old.{version}"))
+        applies += f" AND (old.{version} IS NULL OR new.{version} >= old.{version})"
 
-    def merged(name: str) -> Column:
+    def merged(name: str) -> str:
         if name in keys:
-            return F.col(name)
-        kept = F.when(F.col("old._present"), F.col(f"old.{name}")).otherwise(F.lit((defaults or {}).get(name)))
-        if name not in updates.columns:
-            return kept
-        supplied = F.col(f"new.{name}")
-        return F.when(applies & supplied.isNotNull() if skip_nulls else applies, supplied).otherwise(kept)
-
-    return old.join(new, list(keys), "full_outer").select(*(merged(name).alias(name) for name in stored.columns))
+            return name
+        value = f"IF(old._present, old.{name}, {(defaults or {}).get(name, 'NULL')})"
+        if name in updates.columns:
+            supplied = f"{applies} AND new.{name} IS NOT NULL" if skip_nulls else applies
+            value = f"IF({supplied}, new.{name}, {value})"
+        return f"{value} AS {name}"
+
+    old = stored.selectExpr("*", "true AS _present").alias("old")
+    new = updates.selectExpr("*", "true AS _present").alias("new")
+    return old.join(new, list(keys), "full_outer").selectExpr(*map(merged, stored.columns))

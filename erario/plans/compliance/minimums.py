@@ -61,7 +61,8 @@ def flagged_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFr
     }
     pooled = bimester_facts(fiscal.unionByName(complementary).where(budget.is_cumulative(stage)), periods)
     flagged = pooled.join(accounts.select("cod_conta", *LEGAL_FLAGS), "cod_conta", "left")
-    return of_latest_bimester(flagged, **{name: total_or_zero(F.col("valor"), test) for name, test in conditions.items()})
+    amounts = {name: total_or_zero(F.col("valor"), condition) for name, condition in conditions.items()}
+    return of_latest_bimester(flagged, **amounts)
 
 
 def audit(amounts: DataFrame, minimum: Minimum) -> DataFrame:

@@ -30,7 +30,7 @@ def scorecard(
     School scores come every other year, so each row shows the latest one up to its year.
     """
     verdicts = amounts.select(*CITY_YEAR, *(minimum.is_met().alias(name) for name, minimum in _AUDITS.items()))
-    histories = _scores(indicators).groupBy("id_ibge").agg(F.collect_list(F.struct("ano", "ideb")).alias("scores"))
+    histories = _scores(indicators).groupBy("id_ibge").agg(F.collect_set(F.struct("ano", "ideb")).alias("scores"))
     latest_score = F.array_max(F.filter("scores", lambda score: score["ano"] <= F.col("ano")))
     return (
         for_each_period(cities.join(histories, "id_ibge", "left"), periods.select("ano"))

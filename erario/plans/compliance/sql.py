@@ -33,7 +33,9 @@ FUNDEB_MINIMUM_SQL = _audit(
 HEALTH_MINIMUM_SQL = _audit("is_despesa_saude", "is_base_receita_25", "0.15")
 
 SPEND_BY_FLAG_SQL = _amounts(
-    assistance="is_bloco_assistencia", payroll="is_gasto_pessoal", education_payroll="is_gasto_pessoal AND is_despesa_mde"
+    assistance="is_bloco_assistencia",
+    payroll="is_gasto_pessoal",
+    education_payroll="is_gasto_pessoal AND is_despesa_mde",
 )
 
 SHORTFALL_STREAKS_SQL = f"""
@@ -62,7 +64,8 @@ SCORECARD_SQL = f"""
 
 SCORE_GAINS_BY_COMPLIANCE_SQL = f"""
     WITH scores AS (SELECT id_ibge, ano, nota_ideb_anos_iniciais AS ideb FROM fato_indicadores_desempenho),
-    verdicts AS (SELECT id_ibge, ano, CAST(compliant AS INTEGER) AS met FROM ({EDUCATION_MINIMUM_SQL}) WHERE periodo_cod = 6)
+    verdicts AS (
+        SELECT id_ibge, ano, CAST(compliant AS INTEGER) AS met FROM ({EDUCATION_MINIMUM_SQL}) WHERE periodo_cod = 6)
     SELECT ano, met + met_before AS years_compliant, count(*) AS n_cities, count(*) FILTER (ideb > start) AS n_improved,
            avg(start) AS mean_start, avg(ideb - start) AS mean_gain
     FROM scores JOIN (SELECT id_ibge, ano + 2 AS ano, ideb AS start FROM scores) USING (id_ibge, ano)

@@ -2,7 +2,8 @@
 
 from erario.functions.sql import CUMULATIVE, PARENT, headline
 
-_CITY_FACTS = f"(SELECT *, {CUMULATIVE} AND NOT {PARENT} AS is_detail FROM fato_fiscal JOIN dim_municipio USING (id_ibge))"
+_CITY_FACTS = f"""(
+    SELECT *, {CUMULATIVE} AND NOT {PARENT} AS is_detail FROM fato_fiscal JOIN dim_municipio USING (id_ibge))"""
 _HEADLINE = headline(CUMULATIVE, PARENT, "basis", "total_mde")
 
 

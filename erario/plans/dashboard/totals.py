@@ -112,15 +112,17 @@ def compared_totals(sums: DataFrame, by: Sequence[str] = BY_NAME, scope: Sequenc
 def profiles(sums: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
     """The population, size band and year that go with each group's first fact."""
     first = first_per_key(sums, by, ["first_id_fato"])
-    return first.select(*by, "first_id_fato", "populacao", "porte_municipio", period_year(F.col("first_id_tempo")).alias("ano"))
+    year = period_year(F.col("first_id_tempo"))
+    return first.select(*by, "first_id_fato", "populacao", "porte_municipio", year.alias("ano"))
 
 
 def namesakes(sums: DataFrame) -> DataFrame:
     """The cities that share their name with another, each with its own total and that of the name."""
     own_total = F.zeroifnull("details").cast(TOTAL).alias("own_total")
     cities = checkpoint(sums.select("id_ibge", "nome_municipio", "uf", own_total))
+    name_total = total(F.col("own_total")).alias("name_total")
     return (
-        with_group_totals(cities, BY_NAME, F.count("*").alias("n_cities"), total(F.col("own_total")).alias("name_total"))
+        with_group_totals(cities, BY_NAME, F.count("*").alias("n_cities"), name_total)
         .where(F.col("n_cities") > 1)
         .select("id_ibge", "nome_municipio", "uf", "n_cities", "own_total", "name_total")
     )

@@ -5,7 +5,8 @@ from erario.tables import REGISTRY_ITEM_FIELDS, REPORT_ITEM_FIELDS
 
 
 def _integer(key: str, sql_type: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{key}') LIKE '%BIGINT' THEN TRY_CAST(doc ->> '$.{key}' AS {sql_type}) END AS {key}"
+    is_integer = f"json_type(doc, '$.{key}') LIKE '%BIGINT'"
+    return f"CASE WHEN {is_integer} THEN TRY_CAST(doc ->> '$.{key}' AS {sql_type}) END AS {key}"
 
 
 PARSED_LINES_SQL = f"""

@@ -78,7 +78,8 @@ REGISTRY_CHANGES_SQL = f"""
 
 FISCAL_FACTS_SQL = facts()
 
-_REVENUE = "contains(lower(coluna), 'receitas realizadas') AND regexp_matches(lower(conta), 'imposto|cota-parte|fundeb')"
+_REVENUE = """
+    contains(lower(coluna), 'receitas realizadas') AND regexp_matches(lower(conta), 'imposto|cota-parte|fundeb')"""
 
 REVENUE_FACTS_SQL = f"SELECT * FROM ({facts(_REVENUE)}) WHERE {STORABLE_FACT}"
 
@@ -113,7 +114,8 @@ TOTALS_BEFORE_AND_AFTER_SQL = f"""
     WITH {_APPENDED_STAR}
     SELECT nome_municipio, earlier.basis AS basis_before, earlier.total_mde AS total_before,
            later.basis AS basis_after, later.total_mde AS total_after
-    FROM ({EDUCATION_TOTAL_SQL}) earlier FULL JOIN ({headline_totals("facts", "cities")}) later USING (nome_municipio)"""
+    FROM ({EDUCATION_TOTAL_SQL}) earlier
+    FULL JOIN ({headline_totals("facts", "cities")}) later USING (nome_municipio)"""
 
 BACKFILL_REPORT_SQL = f"""
     WITH checked AS (

@@ -102,7 +102,8 @@ def load_landing(
     selection: Selection = EDUCATION_EXPENSES,
 ) -> None:
     """Like ``load_star``, from a landing folder. Broken lines are quarantined and redeliveries ignored."""
-    registry_lines, report_lines = (json_lines.read_lines(store.spark, landing, f) for f in (REGISTRY_FEED, REPORT_FEED))
+    registry_lines = json_lines.read_lines(store.spark, landing, REGISTRY_FEED)
+    report_lines = json_lines.read_lines(store.spark, landing, REPORT_FEED)
     with store.transaction() as transaction:
         with usable_responses(transaction, registry_lines, REGISTRY_ITEM_FIELDS) as registry:
             upsert_cities(transaction, registry, targets)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from erario.operators.calendar import calendar_entries
 from erario.operators.groups import union_all
+from erario.plans.maintenance.housekeeping import compact
 from erario.scratch import checkpoint, staged
 from erario.sources.exports import read_table, working_copy
 from erario.sources.store import Snapshot, Store, Transaction
@@ -44,7 +45,6 @@ def delete_periods(store: Store, periods: DataFrame) -> None:
         keys = [row.id_tempo for row in calendar_entries(doomed)]
         for table in _dependents(PERIODS):
             transaction.drop_partitions(table, keys)
-            transaction.detach(table)
         _remove(transaction, PERIODS, doomed)
 
 
@@ -91,10 +91,15 @@ def delete_cities_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_periods_cascade(spark: SparkSession, data_dir: str, first_year_kept: int = FIRST_YEAR_KEPT) -> DataFrame:
-    """In a copy of the star, retire the periods before a year, and count the rows per period."""
+    """In a copy of the star, retire the periods before a year, and count the rows per period.
+
+    The surviving facts are then written out, so that the copy no longer depends on the old files.
+    """
     store = working_copy(spark, data_dir)
     before = store.snapshot()
     delete_periods(store, before.read(PERIODS).where(F.col("ano") < first_year_kept))
+    for table in _dependents(PERIODS):
+        compact(store, table)
     return rows_before_and_after(before, store.snapshot(), [PERIODS, *_dependents(PERIODS)], "id_tempo")
 
 

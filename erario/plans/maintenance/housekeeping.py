@@ -8,7 +8,7 @@ from erario.tables import Table
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that many small loads have left in many small files. Its content stays the same."""
+    """Rewrite a table into few, well-sized files, as is worthwhile after many small loads."""
     with store.transaction() as transaction:
         transaction.overwrite(table, transaction.read(table, table.traced_columns))
 

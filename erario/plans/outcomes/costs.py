@@ -27,7 +27,7 @@ def student_costs(spend: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def positive_costs(facts: DataFrame, periods: DataFrame, indicators: DataFrame) -> DataFrame:
     """The ``student_costs`` of the city-years with positive spending and enrolment."""
-    return student_costs(annual_spend(facts, periods), indicators).where((F.col("spend") > 0) & (F.col("enrolment") > 0))
+    return student_costs(annual_spend(facts, periods), indicators).where("spend > 0 AND enrolment > 0")
 
 
 def _full_years_in_cents(costs: DataFrame) -> DataFrame:

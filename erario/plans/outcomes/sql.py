@@ -37,7 +37,8 @@ COST_OUTLIERS_SQL = f"""
 EFFICIENCY_FRONTIER_SQL = f"""
     WITH cities AS (
         SELECT id_ibge, ano, {SOCIAL_BAND} AS inse_band, nota_ideb_anos_iniciais AS ideb, cost_in_cents AS cost
-        FROM ({POSITIVE_COSTS_SQL}) WHERE full_year AND cost_in_cents > 0 AND inse_band IS NOT NULL AND ideb IS NOT NULL)
+        FROM ({POSITIVE_COSTS_SQL})
+        WHERE full_year AND cost_in_cents > 0 AND inse_band IS NOT NULL AND ideb IS NOT NULL)
     SELECT *, min(cost) OVER (PARTITION BY ano, inse_band ORDER BY ideb DESC) AS best_cost,
            CAST(best_cost AS DOUBLE) / cost AS efficiency,
            cost = best_cost AND ideb = max(ideb) OVER (PARTITION BY ano, inse_band ORDER BY cost) AS on_frontier

@@ -34,7 +34,8 @@ def annex_filter_effect(responses: DataFrame, annex: str = budget.EDUCATION_ANNE
     facts = cells.where((F.col("all") | F.col("annex")) & is_nonzero_number(F.col("valor")))
     figures = []
     for kept in ("all", "annex"):
-        figures += [F.count_if(kept).alias(f"n_{kept}"), total_or_zero(F.col("amount"), F.col(kept)).alias(f"total_{kept}")]
+        amount = total_or_zero(F.col("amount"), F.col(kept))
+        figures += [F.count_if(kept).alias(f"n_{kept}"), amount.alias(f"total_{kept}")]
     return facts.withColumn("amount", to_amount(F.col("valor"))).groupBy(*PULL).agg(*figures)
 
 

@@ -28,9 +28,8 @@ def per_capita_ranks(spend: DataFrame, cities: DataFrame) -> DataFrame:
     city_years = (
         spend.where("full_year")
         .join(cities.where((F.col("populacao") > 0) & F.col("porte_municipio").isNotNull()), "id_ibge")
-        .select(
-            *CITY_YEAR, "uf", "porte_municipio", "spend", cents_each(F.col("spend"), F.col("populacao")).alias("per_capita")
-        )
+        .withColumn("per_capita", cents_each(F.col("spend"), F.col("populacao")))
+        .select(*CITY_YEAR, "uf", "porte_municipio", "spend", "per_capita")
     )
     contests = F.array(
         *(
@@ -69,7 +68,8 @@ def regional_totals(spend: DataFrame, cities: DataFrame) -> DataFrame:
 
 def amount_quantiles(facts: DataFrame, cities: DataFrame, min_values: int = 5) -> DataFrame:
     """Estimated quantiles of the cumulative amount per inhabitant, per period and account."""
-    cumulative = facts.where(budget.is_cumulative(F.col("estagio_orcamentario"))).dropna(subset=["id_tempo", "cod_conta"])
+    keyed = facts.dropna(subset=["id_tempo", "cod_conta"])
+    cumulative = keyed.where(budget.is_cumulative(F.col("estagio_orcamentario")))
     per_inhabitant = ratio(F.col("valor"), F.col("populacao"))
     return (
         cumulative.select(*FISCAL_FACTS.columns)
@@ -82,7 +82,8 @@ def amount_quantiles(facts: DataFrame, cities: DataFrame, min_values: int = 5) -
             F.percentile_approx(per_inhabitant, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
         )
         .where(F.col("n_values") >= min_values)
-        .select("id_tempo", "cod_conta", "n_values", *(F.get("quantiles", n).alias(q) for n, q in enumerate(_QUANTILES)))
+        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(_QUANTILES)})
+        .drop("quantiles")
     )
 
 

@@ -12,7 +12,12 @@ from erario.operators.responses import PULL, of_latest_pulls, report_cells
 from erario.sources.exports import read_table
 from erario.tables import REPORT_RESPONSES
 
-STAGES = {"budgeted": budget.BUDGETED, "committed": budget.COMMITTED, "liquidated": budget.LIQUIDATED, "paid": budget.PAID}
+STAGES = {
+    "budgeted": budget.BUDGETED,
+    "committed": budget.COMMITTED,
+    "liquidated": budget.LIQUIDATED,
+    "paid": budget.PAID,
+}
 
 
 def execution_by_stage(responses: DataFrame) -> DataFrame:

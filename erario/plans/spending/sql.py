@@ -40,7 +40,8 @@ PER_CAPITA_RANKING_SQL = f"""
 
 SPEND_ROLLUP_SQL = f"""
     WITH cities AS (
-        SELECT *, coalesce(porte_municipio, 'unknown') AS band FROM ({ANNUAL_SPEND_SQL}) JOIN dim_municipio USING (id_ibge)),
+        SELECT *, coalesce(porte_municipio, 'unknown') AS band
+        FROM ({ANNUAL_SPEND_SQL}) JOIN dim_municipio USING (id_ibge)),
     levels AS (
         SELECT ano, spend, populacao, 'state_band' AS level, uf, band AS porte_municipio FROM cities
         UNION ALL SELECT ano, spend, populacao, 'state', uf, 'ALL' FROM cities

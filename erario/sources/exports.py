@@ -14,11 +14,14 @@ def _export_path(data_dir: str, table: Table) -> str:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read tables with their declared schemas. Those of a store all come from the same commit."""
+    """Read tables with their declared schemas. If the folder is a store, the star comes from its latest commit."""
     snapshot = Store(spark, str(data_dir)).snapshot()
-    if snapshot.version:
-        return [snapshot.read(table) for table in tables]
-    return [spark.read.schema(table.schema).parquet(_export_path(data_dir, table)) for table in tables]
+    return [
+        snapshot.read(table)
+        if snapshot.version and table in STAR_TABLES
+        else spark.read.schema(table.schema).parquet(_export_path(data_dir, table))
+        for table in tables
+    ]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -32,13 +35,16 @@ def empty_store(spark: SparkSession) -> Store:
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> Store:
-    """A new store that starts as a copy of an export's star.
+    """A new store that starts as a copy of a data folder's star, which is never touched.
 
-    The copy is made on write: a job pays for the tables and periods that it changes, the rest is
-    read where it lies, and the export is never touched.
+    An export is copied on write: a job pays for the tables and periods that it changes, and the rest
+    is read where it lies. A store is copied whole.
     """
-    store = empty_store(spark)
-    with store.transaction() as transaction:
+    original, copy = Store(spark, str(data_dir)).snapshot(), empty_store(spark)
+    with copy.transaction() as transaction:
         for table in STAR_TABLES:
-            transaction.link(table, _export_path(data_dir, table))
-    return store
+            if original.version:
+                transaction.create(table, original.read(table))
+            else:
+                transaction.link(table, _export_path(data_dir, table))
+    return copy

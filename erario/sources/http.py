@@ -56,8 +56,8 @@ class PagedClient:
     timeout: float = 60.0
     get: Callable[[str, float], tuple[int, bytes]] = http_get
 
-    def read(self, endpoint: str, parameters: Mapping[str, object], offset: int = 0, count: int = sys.maxsize) -> Answer:
-        """Up to ``count`` items from ``offset`` on. If a page fails so does the whole, lest half a list pass for all."""
+    def read(self, endpoint: str, parameters: Mapping, offset: int = 0, count: int = sys.maxsize) -> Answer:
+        """Up to ``count`` items from ``offset`` on. If any page fails, the answer is that failure."""
         items, has_more = [], True
         while has_more and len(items) < count:
             window = {"offset": offset + len(items), "limit": min(self.page_size, count - len(items))}

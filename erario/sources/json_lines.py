@@ -72,8 +72,9 @@ def _is_one_object(text: Column) -> Column:
     The parser ignores whatever follows a first value, so the text is parsed as the first element of
     an array, which only reaches its end marker if nothing is missing or left over.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"\\n":1}]')), "array<struct<`\n`: int>>", _STRICT_JSON)
-    return text.rlike(r"\A\s*+\{") & elements["\n"].eqNullSafe(F.lit([None, 1]))
+    marked = F.concat(F.lit("["), text, F.lit(', {"end_of_line": true}]'))
+    markers = F.from_json(marked, "array<struct<end_of_line: boolean>>", _STRICT_JSON)["end_of_line"]
+    return text.rlike(r"\A\s*+\{") & markers.eqNullSafe(F.lit([None, True]))
 
 
 def parse_lines(lines: DataFrame, item_fields: tuple[str, ...] = ()) -> DataFrame:

@@ -68,5 +68,6 @@ class TreasuryService:
                     if failures == _MAX_FAILED_PAGES or not (failures or answer.has_more):
                         break
 
-        pages = spark.range(stride, numPartitions=stride).mapInArrow(read_pages, "load_seq long, status int, body string")
+        first_pages = spark.range(stride, numPartitions=stride)
+        pages = first_pages.mapInArrow(read_pages, "load_seq long, status int, body string")
         return pages.withColumn("body", F.from_json("body", body_type(REGISTRY_ITEM_FIELDS)))

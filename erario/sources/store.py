@@ -84,15 +84,14 @@ class Transaction(Snapshot):
         """Add rows to a table."""
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{name}"
-        rows = conform(rows, table)
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            arranged = rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.sort_by)
-            arranged.write.partitionBy(table.partition_by).parquet(path)
-            self._tables[table.name].folders += [f"{name}/{part}" for part in files.list_names(self.spark, path)]
-        else:
-            rows.write.parquet(path)
-            self._tables[table.name].folders.append(name)
+        partitioning = [table.partition_by] if table.partition_by else []
+        # Rebalancing gathers sparse rows into few files and spreads a large partition over many tasks.
+        rows = conform(rows, table).hint("rebalance", *partitioning)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
+        rows.write.partitionBy(*partitioning).parquet(path)
+        folders = [f"{name}/{part}" for part in files.list_names(self.spark, path)] if partitioning else [name]
+        self._tables[table.name].folders += folders
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Start a table afresh from outside rows, whose ids new rows will continue from."""
@@ -121,11 +120,6 @@ class Transaction(Snapshot):
         """Start a table as a copy-on-write copy of the Parquet data at ``path``, which is only read."""
         self._tables[table.name] = _Contents(linked=path)
 
-    def detach(self, table: Table) -> None:
-        """Write what is left of a linked table into the store, so that it no longer reads outside data."""
-        if self._tables[table.name].linked:
-            self.overwrite(table, self.read(table, table.traced_columns))
-
     def last_id(self, table: Table) -> int:
         """The highest surrogate id so far. It is kept like a database sequence, and looked up only once."""
         contents = self._tables[table.name]

@@ -15,10 +15,9 @@ from erario.tables import Table
 REPLAYED_DELIVERIES = 3
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table, file_format: str = "parquet", **options: str) -> DataFrame:
-    """The files that land in ``folder`` or below, as a stream with the table's declared schema."""
-    reader = spark.readStream.format(file_format).schema(table.schema)
-    return reader.options(recursiveFileLookup="true", **options).load(folder)
+def read_stream(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
+    """The Parquet files that land in ``folder`` or below, as a stream with the table's declared schema."""
+    return spark.readStream.schema(table.schema).options(recursiveFileLookup="true", **options).parquet(folder)
 
 
 def run_into_store(

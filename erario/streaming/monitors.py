@@ -54,12 +54,13 @@ def year_to_date(responses: DataFrame) -> DataFrame:
 def _fold_into_totals(transaction: Transaction, responses: DataFrame) -> None:
     arrived = checkpoint(year_to_date(responses).withColumn("n_responses", F.lit(1)))
     years = [row.ano for row in calendar_entries(arrived.select("ano"))]
+    current = F.max(F.struct("periodo", "load_seq", "spend"))
     totals = (
         transaction.read(CITY_TOTALS)
         .where(F.col("ano").isin(years))
         .unionByName(arrived)
         .groupBy(*CITY_TOTALS.key)
-        .agg(F.max(F.struct("periodo", "load_seq", "spend")).alias("current"), F.sum("n_responses").alias("n_responses"))
+        .agg(current.alias("current"), F.sum("n_responses").alias("n_responses"))
         .select(*CITY_TOTALS.key, "current.*", "n_responses")
     )
     transaction.replace_partitions(CITY_TOTALS, years, totals)

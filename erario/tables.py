@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its SQL type and the limits that new rows must respect."""
+    """A column with its SQL type and default, and the limits that new rows must respect."""
 
     name: str
     type: str
     required: bool = False
     max_length: int | None = None
-    default: object = None
+    default: str = "NULL"
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,7 @@ ACCOUNTS = Table(
     (
         Field("cod_conta", "string", required=True, max_length=100),
         Field("nome_conta", "string", required=True),
-        *(Field(flag, "boolean", default=False) for flag in LEGAL_FLAGS),
+        *(Field(flag, "boolean", default="false") for flag in LEGAL_FLAGS),
     ),
     key=("cod_conta",),
     lineage=(_LOAD_SEQ,),

@@ -31,7 +31,12 @@ AMOUNTS = [
 ]
 SOURCE_CODES = ["C1", "C2", "c2", " C3\t", "", None, TOTAL, TOTAL, f" {INTRA}\xa0", TOTAL.lower()]
 ACCOUNT_CODES = ["ensino", "creche", "educao", "educacao", TOTAL, INTRA, "impostos", "FUNDEB_total", "saude", "folha"]
-SHEET_VALUES = ["5", "5,25", "4.449951", "-0,5", " 7 ", '"6,1"', '" 6,1 "', "99,95", "3000000000", "9" * 21, "-", "ND", "", "1,"]
+SHEET_VALUES = [
+    *("5", "5,25", "4.449951", "-0,5", " 7 ", '"6,1"', '" 6,1 "', "99,95"),
+    *("3000000000", "9" * 21, "-", "ND", "", "1,"),
+]
+ID_SPELLINGS = ["{}"] * 6 + ["{}.9", " {} ", "{}e0", "-{}", "{}-5", "{}e19", ""]
+POPULATIONS = ["19999.9", "2e4", "100000", "750000", "-1", "2147483647.9", "2147483648", "1,5", None]
 
 
 def _report_pulls(pick, first_seq):
@@ -47,7 +52,8 @@ def _report_pulls(pick, first_seq):
         ]
         period = pick([(2022, 0), (2022, 6), (2023, 1), (2023, 1), (2023, 2), (2023, 7)])
         fetched_at = datetime(2023, 1, 1) + timedelta(days=pick(range(4)), microseconds=pick([-1, 0, 1]))
-        response = pull(load_seq, pick([1, 1, 1, 2, 3, 4, 23, 99]), items, period, pick([200] * 8 + [429, 500]), fetched_at)
+        city, status = pick([1, 1, 1, 2, 3, 4, 23, 99]), pick([200] * 8 + [429, 500])
+        response = pull(load_seq, city, items, period, status, fetched_at)
         yield response | pick([{}] * 12 + [{"body": None}, {"body": {"items": None}}])
 
 
@@ -55,11 +61,11 @@ def _registry_pages(pick, first_seq):
     for load_seq in range(first_seq, first_seq + 12):
         entries = [
             {
-                "cod_ibge": pick(["{}"] * 6 + ["{}.9", " {} ", "{}e0", "-{}", "{}-5", "{}e19", ""]).format(pick(CITY_IDS)),
+                "cod_ibge": pick(ID_SPELLINGS).format(pick(CITY_IDS)),
                 "ente": pick([*NAMES, None, "n" * 100, "n" * 101]),
                 "uf": pick(["SP"] * 6 + ["MG", "𝔸𝔸", "SP ", None]),
                 "esfera": pick(["M"] * 8 + ["E", "m", "M ", None]),
-                "populacao": pick(["19999.9", "2e4", "100000", "750000", "-1", "2147483647.9", "2147483648", "1,5", None]),
+                "populacao": pick(POPULATIONS),
                 "cnpj": pick(["00000000000100"] * 3 + ["00.000.000/0001-00", None]),
             }
             for _ in range(pick([0, 15, 15, 15]))
@@ -107,51 +113,62 @@ def _facts(pick, first_id):
     ]
     rows += [(city, 202100, "ensino", None, "Despesas Liquidadas", Decimal(city % 2)) for city in CITY_IDS[:5]]
     rows += [(17, 202106, "educacao", None, CUMULATIVE, Decimal(amount)) for amount in ("5", "-5")]
-    rows += [(17, 202106, TOTAL, None, BIMESTER, Decimal("-70.01")), (18, None, "educacao", None, CUMULATIVE, Decimal(9))]
+    rows += [(17, 202106, TOTAL, None, BIMESTER, Decimal("-70.01"))]
+    rows += [(18, None, "educacao", None, CUMULATIVE, Decimal(9))]
     rows += [(19, 202106, "ensino", None, BIMESTER, Decimal(4)), (20, 202106, INTRA, None, None, Decimal("2469.03"))]
     return [(first_id + 3 * n, *row) for n, row in enumerate(rows + rows[:200])]
 
 
-def awkward_tables(seed: int = 1) -> dict:
-    pick = random.Random(seed).choice
+def _decimal(text):
+    return text and Decimal(text)
+
+
+def _schools(pick):
+    for school in range(120):
+        place = (school, pick([2021, 2023]), pick([1, 2, 3, 4, 99, None]))
+        network = pick(["Municipal", " MUNICIPAL ", "Estadual", None])
+        pupils, teachers = pick([0, -1, 7, 7, 30, 30, 2**31 - 1, None]), pick([3, None])
+        rates = [_decimal(pick(["0", "100", "87.5", "999.9", "-0.1", None])) for _ in range(3)]
+        yield *place, network, pupils, teachers, *rates
+
+
+def _cities(pick):
+    for city in CITY_IDS[:22]:
+        name, state = pick(NAMES) if city < 17 else f"Vila {city}", pick(["SP", "MG"])
+        yield city, name, state, pick([8, 8, 200, 1234567, 0, None]), pick(["Pequeno"] * 4 + ["Grande", None])
 
-    def number(*values):
-        value = pick(values)
-        return value and Decimal(value)
 
-    flag = (True, False, False, None)
+def _accounts(pick):
+    yield from [("impostos", "Impostos", True), ("ensino", "Ensino", False, True, True), ("sem_uso", "Abrigo")]
+    for code in ACCOUNT_CODES[1:6] + ACCOUNT_CODES[8:]:
+        name = pick(["Ensino", "SAÚDE", "Saude", "Folha do Magistério"])
+        yield code, name, *(pick([True, False, False, None]) for _ in tables.LEGAL_FLAGS)
+
+
+def _indicators(pick):
+    scores = (["4.0", "5.5", "5.5", "6.1", None], ["4.0", None], ["90", None])
+    social = (["4.99", "4.5", "4.5", "5", "-0.01", None], ["50", "100", None], ["0.7", "0.8", None])
+    for n, city in enumerate([*CITY_IDS[:16], 99, None, None]):
+        for year in range(2018, 2022):
+            enrolment = pick([8, 8, 8, 8, 200, 0, None])
+            measures = [_decimal(pick(values)) for values in scores + social]
+            yield 1000 * n + year - 2000, city, year, enrolment, *measures
+
+
+def awkward_tables(seed: int = 1) -> dict:
+    pick = random.Random(seed).choice
+    periods = [(year * 100 + period, year, period, "antigo") for year in range(2018, 2023) for period in range(7)]
     return {
         tables.REPORT_RESPONSES: list(_report_pulls(pick, -20)),
         tables.REGISTRY_RESPONSES: list(_registry_pages(pick, 0)),
         tables.LANDED_LINES: _landed_lines(pick),
         tables.INDICATOR_LINES: list(_sheet_lines(pick)),
         tables.TARGET_CITIES: [(city,) for city in [*CITY_IDS[::2], 1, 2, 77]],
-        tables.SCHOOL_CENSUS: 2
-        * [
-            (school, pick([2021, 2023]), pick([1, 2, 3, 4, 99, None]), pick(["Municipal", " MUNICIPAL ", "Estadual", None]))
-            + (pick([0, -1, 7, 7, 30, 30, 2**31 - 1, None]), pick([3, None]))
-            + tuple(number("0", "100", "87.5", "999.9", "-0.1", None) for _ in range(3))
-            for school in range(120)
-        ],
-        tables.CITIES: [
-            (city, pick(NAMES) if city < 17 else f"Vila {city}", pick(["SP", "MG"]), pick([8, 8, 200, 1234567, 0, None]))
-            + (pick(["Pequeno"] * 4 + ["Grande", None]), None)
-            for city in CITY_IDS[:22]
-        ],
-        tables.PERIODS: [(902106, 2021, 6, "repetido")]
-        + [(year * 100 + period, year, period, "antigo") for year in range(2018, 2023) for period in range(7)],
-        tables.ACCOUNTS: [("impostos", "Impostos", True), ("ensino", "Ensino", False, True, True), ("sem_uso", "Abrigo")]
-        + [
-            (code, pick(["Ensino", "SAÚDE", "Saude", "Folha do Magistério"]), *(pick(flag) for _ in range(6)))
-            for code in ACCOUNT_CODES[1:6] + ACCOUNT_CODES[8:]
-        ],
+        tables.SCHOOL_CENSUS: 2 * list(_schools(pick)),
+        tables.CITIES: list(_cities(pick)),
+        tables.PERIODS: [(902106, 2021, 6, "repetido"), *periods],
+        tables.ACCOUNTS: list(_accounts(pick)),
         tables.FISCAL_FACTS: _facts(pick, 1),
         tables.COMPLEMENTARY_FACTS: _facts(pick, 2),
-        tables.INDICATORS: [
-            (1000 * n + year - 2000, city, year, pick([8, 8, 8, 8, 200, 0, None]), number("4.0", "5.5", "5.5", "6.1", None))
-            + (number("4.0", None), number("90", None), number("4.99", "4.5", "4.5", "5", "-0.01", None))
-            + (number("50", "100", None), number("0.7", "0.8", None))
-            for n, city in enumerate([*CITY_IDS[:16], 99, None, None])
-            for year in range(2018, 2022)
-        ],
+        tables.INDICATORS: list(_indicators(pick)),
     }

@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # The tables are tiny, so a small heap and the quick compiler alone make for the shortest run.
-    java_options = "-XX:+UseParallelGC -Xmn500m -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    memory = "-XX:+UseParallelGC -Xmn500m -XX:MetaspaceSize=512m"
+    java_options = f"{memory} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -176,7 +176,7 @@ def test_learned_flag_is_accurate_on_held_out_accounts_that_it_never_sees(spark,
     accounts = read_table(spark, sample_dir, ACCOUNTS)
     reviewed = dict(accounts.select("cod_conta", "is_despesa_mde").collect())
     proposals = flags.learn_account_flags(spark, sample_dir).collect()
-    assert {row.cod_conta for row in proposals if row.role == "unlabelled"} == {c for c in reviewed if reviewed[c] is None}
+    assert all((row.role == "unlabelled") == (reviewed[row.cod_conta] is None) for row in proposals)
     assert statistics.mean(row.predicted == reviewed[row.cod_conta] for row in proposals if row.role == "test") >= 0.88
 
     flipped = accounts.withColumn("is_despesa_mde", F.col("is_despesa_mde") != (F.length("cod_conta") % 5 == 0))

@@ -62,7 +62,8 @@ def test_predecessors_are_found_across_slices(scores):
 
 
 def test_medians_are_exact(scores):
-    medians = exact_medians(scores.withColumn("value", F.col("id") * F.col("score")), "median", "value", ["team"], ["id"])
+    values = scores.withColumn("value", F.col("id") * F.col("score"))
+    medians = exact_medians(values, "median", "value", ["team"], ["id"])
     expected = {team: statistics.median(score * n for score, n in _teammates(team)) for team in ("hot", "a", "z", None)}
     assert dict(medians.collect()) == expected
 
@@ -90,7 +91,7 @@ def test_rows_are_repeated_once_per_distinct_period(spark):
 def test_upsert_changes_only_what_is_supplied(spark, options, first, second):
     stored = frame(spark, "k int, name string, flag boolean, seq int", [(1, "a"), (2, "b", True, 9), (None, "c")])
     updates = frame(spark, "k int, name string, seq int", [(1, None, 5), (2, "late", 4), (3, "new", 1)])
-    merged = upsert(stored, updates, ["k"], defaults={"flag": False}, **options)
+    merged = upsert(stored, updates, ["k"], defaults={"flag": "false"}, **options)
     assert rows_of(merged) == [(None, "c", None, None), first, second, (3, "new", False, 1)]
 
 
@@ -108,13 +109,14 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert dict(connected_components(frame(spark, "a int, b int", edges)).collect()) == expected
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
-def test_closest_matches_equal_a_search_of_all_candidates(spark, max_distance):
-    chance = random.Random(max_distance)
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_closest_matches_equal_a_search_of_all_candidates(scattered_spark, max_distance):
+    spark, chance = scattered_spark, random.Random(max_distance)
 
     def word():
         middle = "".join(chance.choices("abAé𝔸_", k=chance.randrange(7)))
-        return chance.choice(["", "escola_", "escla_", "obras_da_escola_"]) + middle + chance.choice(["", "_sul", "_su"])
+        start = chance.choice(["", "escola_", "escla_", "obras_da_escola_"])
+        return start + middle + chance.choice(["", "_sul", "_su"])
 
     texts, candidates = {word() for _ in range(250)}, {word() for _ in range(120)} | {""}
     found = closest_matches(
@@ -132,13 +134,16 @@ def test_nearest_neighbours_with_a_pile_a_cluster_far_corners_and_tiny_groups(sc
     places += [(1, 0, 0, 0), (1, top, top, top), (2, 0, 0, 0), (2, top, top, top), (2, 0, 0, 0), (3, 9, 9, 9)]
     chance.shuffle(places)
     points = [(n, *place) for n, place in enumerate(places)]
-    found = nearest_neighbours(frame(scattered_spark, "id int, year int, x long, y long, z long", points), "id", ["year"], 5)
-    assert rows_of(found, "id", "year", "neighbour_order", "neighbour.id", "squared_distance") == brute_force.nearest(points, 5)
+    table = frame(scattered_spark, "id int, year int, x long, y long, z long", points)
+    found = nearest_neighbours(table, "id", ["year"], 5)
+    expected = brute_force.nearest(points, 5)
+    assert rows_of(found, "id", "year", "neighbour_order", "neighbour.id", "squared_distance") == expected
 
 
 def test_fitted_values_with_collinear_constant_and_too_few_rows(scattered_spark):
     generator = np.random.default_rng(5)
-    groups = {name: generator.normal(7, 1, (n, 4)) for name, n in dict(full=40, collinear=20, flat=9, two=2, one=1).items()}
+    sizes = {"full": 40, "collinear": 20, "flat": 9, "two": 2, "one": 1}
+    groups = {name: generator.normal(7, 1, (size, 4)) for name, size in sizes.items()}
     groups["collinear"][:, 2] = 3 * groups["collinear"][:, 0] - groups["collinear"][:, 1]
     groups["flat"][:, 0] = 0.1
     rows = [(name, n, *map(float, row)) for name, values in groups.items() for n, row in enumerate(values)]
@@ -154,13 +159,15 @@ def test_fixed_effects_on_unbalanced_split_and_saturated_panels(spark):
     cells = [(unit, period) for unit in range(30) for period in range(4) if chance.random() < 0.7]
     panels = {
         "unbalanced": [(u, p, chance.gauss(8, 1), chance.gauss(5, 1)) for u, p in cells],
+        "repeated": [(u % 5, p, chance.gauss(8, 1), chance.gauss(5, 1)) for u, p in cells],
         "split": [(u, p + 10 * (u % 2), chance.gauss(8, 1), chance.gauss(5, 1)) for u, p in cells],
         "additive": [(u, p, 8 + u / 7 + p / 3, chance.gauss(5, 1)) for u, p in cells],
         "single": [(u, 0, chance.gauss(8, 1), chance.gauss(5, 1)) for u in range(5)],
     }
     rows = [(name, *row) for name, panel in panels.items() for row in panel]
     result = two_way_fixed_effects(frame(spark, "group string, unit int, period int, x double, y double", rows))
-    expected = {name: pytest.approx(brute_force.within_effect(panels[name])) for name in ("unbalanced", "split")}
+    identified = ("unbalanced", "repeated", "split")
+    expected = {name: pytest.approx(brute_force.within_effect(panels[name])) for name in identified}
     assert dict(rows_of(result, "group", "effect")) == expected | {"additive": None, "single": None}
 
 

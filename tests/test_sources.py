@@ -57,7 +57,8 @@ def test_sheets_are_read_from_files_with_headers_and_notes(spark, tmp_path):
     text = '\ufeffid_ibge;municipio;ano;inse\n"1";"Alfa; ""velha""";2021;" 4,56785 "\n2;Beta;2021;\nFonte: inventada\n'
     (tmp_path / "inse_2021.csv").write_text(text, encoding="utf-8")
     parsed = sheets.parse_sheets(sheets.read_sheet_lines(spark, str(tmp_path)))
-    assert rows_of(sheets.measurements(parsed), "line_id", "id_ibge", "amount") == [(2, 1, Decimal("4.5679")), (3, 2, None)]
+    measurements = rows_of(sheets.measurements(parsed), "line_id", "id_ibge", "amount")
+    assert measurements == [(2, 1, Decimal("4.5679")), (3, 2, None)]
     assert rows_of(sheets.quarantined(parsed), "reason") == [("bad_city_id",), ("field_count",)]
 
 
@@ -82,7 +83,9 @@ def test_client_follows_pages_and_retries_what_may_pass():
     assert urls == [f"https://treasury.invalid/rreo?id_ente=7&offset={n}&limit=2" for n in (0, 0, 2, 2, 2)]
 
 
-@pytest.mark.parametrize(("failures", "status"), [([(404, b"")], 404), ([(503, b"")] * 3, 503), ([OSError()] * 3, UNREACHABLE)])
+@pytest.mark.parametrize(
+    ("failures", "status"), [([(404, b"")], 404), ([(503, b"")] * 3, 503), ([OSError()] * 3, UNREACHABLE)]
+)
 def test_client_never_returns_half_a_report(failures, status):
     client, _ = _scripted((200, b'{"items":[{},{}],"hasMore":true}'), *failures)
     assert client.read("rreo", {}) == (status, None, False)
@@ -96,7 +99,8 @@ def test_service_lands_the_registry_and_every_answer(spark, tmp_path):
         if "/entes?" in url:
             items = [{"cod_ibge": n} for n in range(11)]
         else:
-            items = [{"conta": query[name]} for name in ("id_ente", "an_exercicio", "nr_periodo", "co_tipo_demonstrativo")]
+            echoed = ("id_ente", "an_exercicio", "nr_periodo", "co_tipo_demonstrativo")
+            items = [{"conta": query[name]} for name in echoed]
         end = int(query["offset"]) + min(2, int(query["limit"]))
         return 200, json.dumps({"items": items[int(query["offset"]) : end], "hasMore": end < len(items)}).encode()
 
@@ -104,7 +108,8 @@ def test_service_lands_the_registry_and_every_answer(spark, tmp_path):
     requests = frame(spark, "id_ibge long, ano int, periodo int", [(1, 2023, 4), (2, 2023, 4)])
     answers = land_from_service(service, requests, str(tmp_path)).where("feed = 'rreo'")
     assert rows_of(answers, "id_ibge", "status", "n_items") == [(1, 200, 4), (2, UNREACHABLE, 0)]
-    assert rows_of(read_report_cells(spark, str(tmp_path)), "item_pos", "conta") == list(enumerate(["1", "2023", "4", "RREO"]))
+    cells = rows_of(read_report_cells(spark, str(tmp_path)), "item_pos", "conta")
+    assert cells == list(enumerate(["1", "2023", "4", "RREO"]))
     entries = rows_of(read_registry_entries(spark, str(tmp_path)), "load_seq", "item_pos", "cod_ibge")
     assert [city for *_, city in entries] == [str(n) for n in range(11)]
 
@@ -112,7 +117,8 @@ def test_service_lands_the_registry_and_every_answer(spark, tmp_path):
 @pytest.fixture
 def database(spark, tmp_path):
     """A star in Spark's bundled Derby, which lives inside the test's own JVM."""
-    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", table_names={"fato_fiscal": "despesas"})
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    database = Database(spark, url, table_names={"fato_fiscal": "despesas"})
     database.create_tables(SYNCED_TABLES)
     rows = {
         CITIES: [(1, "Alfa", "SP"), (2, "Beta", "SP", 5)],

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from erario import files
 from erario.operators.responses import facts_of, kept_cells
 from erario.plans.load.facts import append_facts
+from erario.plans.maintenance.housekeeping import compact, unused_folders
+from erario.plans.maintenance.migration import MigrationError, import_tables
 from erario.scratch import shared_folder, staged
 from erario.sources.exports import working_copy
+from erario.sources.store import Transaction
 from erario.tables import FISCAL_FACTS, REPORT_RESPONSES
 from tests.builders import fact, frame, write_export
 from tests.support import physical_plan, rows_of
@@ -63,6 +66,26 @@ def test_an_empty_batch_writes_nothing(spark, filled, tmp_path):
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(filled):
+    old_folders = filled.snapshot().folders(FISCAL_FACTS)
+    assert unused_folders(filled, FISCAL_FACTS) == []
+    compact(filled, FISCAL_FACTS)
+    assert rows_of(filled.read(FISCAL_FACTS)) == FACTS
+    assert unused_folders(filled, FISCAL_FACTS) == sorted(old_folders)
+
+
+def test_a_working_copy_can_be_taken_of_a_store(spark, filled):
+    assert rows_of(working_copy(spark, filled.root).read(FISCAL_FACTS)) == FACTS
+
+
+def test_a_migration_that_loses_rows_is_not_committed(spark, store, monkeypatch):
+    append = Transaction.append
+    monkeypatch.setattr(Transaction, "append", lambda self, table, rows: append(self, table, rows.limit(2)))
+    with pytest.raises(MigrationError):
+        import_tables(store, {FISCAL_FACTS: frame(spark, FISCAL_FACTS, FACTS)})
+    assert store.snapshot().version == 0
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(3)) as rows:
         path = rows.inputFiles()[0]

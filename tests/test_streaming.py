@@ -24,7 +24,8 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "count"), [(track_city_totals, CITY_TOTALS, "n_responses"), (track_fetch_health, FETCH_HEALTH, "n_pulls")]
+    ("job", "table", "count"),
+    [(track_city_totals, CITY_TOTALS, "n_responses"), (track_fetch_health, FETCH_HEALTH, "n_pulls")],
 )
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_counts_once_whether_the_job_dies_before_or_after_its_commit(
@@ -62,7 +63,8 @@ def test_refresh_command_loads_only_new_files_and_ignores_stale_responses(spark,
         main(["refresh", str(tmp_path), store.root])
 
     redelivered = pull(5, 1, [cell("CRECHE", "5")])
-    refresh("1.jsonl", entes=[page(5, [entry(1, "Alfa"), entry(2, "Beta")])], rreo=[redelivered, redelivered, pull(6, 2, [])])
+    early = [redelivered, redelivered, pull(6, 2, [])]
+    refresh("1.jsonl", entes=[page(5, [entry(1, "Alfa"), entry(2, "Beta")])], rreo=early)
     late = [pull(1, 1, [cell("Creche", "1")]), pull(2, 2, [cell("Creche", "2")]), pull(3, 3, [cell("Creche", "3")])]
     refresh("2.jsonl", entes=[page(1, [entry(1, "Antiga Alfa"), entry(3, "Gama")])], rreo=late)
 
