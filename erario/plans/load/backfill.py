@@ -12,7 +12,7 @@ from erario.functions.labels import period_key
 from erario.functions.numbers import TOTAL, total
 from erario.operators.calendar import calendar_entries
 from erario.operators.responses import EDUCATION_EXPENSES, Selection, facts_of, kept_cells, succeeded
-from erario.plans.load.dimensions import upsert_accounts, upsert_cities, upsert_periods
+from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
 from erario.plans.load.facts import append_facts
 from erario.scratch import staged
 from erario.sources.exports import read_tables, working_copy
@@ -59,8 +59,7 @@ def backfill_star(
     with staged(pending_cells, partition_by="period") as cells:
         if not set(pending) <= set(marks.get(dimensions_done, [])):
             with store.transaction() as transaction:
-                upsert_accounts(transaction, cells)
-                upsert_periods(transaction, cells)
+                upsert_accounts_and_periods(transaction, cells)
                 transaction.marks[dimensions_done] = pending
         for period in pending:
             with store.transaction() as transaction:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions.labels import period_label, size_band
 from erario.functions.numbers import is_number, to_whole
 from erario.operators.constraints import Validation, validate
@@ -75,8 +76,11 @@ def current_cities(entries: Validation) -> DataFrame:
 def upsert_cities(transaction: Transaction, registry: DataFrame, targets: DataFrame | None = None) -> None:
     """Insert or replace the registry's cities, and record the entries that had to be rejected."""
     entries = registry_cities(registry, targets)
-    transaction.append(REJECTS, entries.rejects())
-    upsert_dimension(transaction, CITIES, current_cities(entries))
+    side_by_side(
+        transaction.spark,
+        lambda: upsert_dimension(transaction, CITIES, current_cities(entries)),
+        lambda: transaction.append(REJECTS, entries.rejects()),
+    )
 
 
 def accounts_of(cells: DataFrame) -> DataFrame:
@@ -88,8 +92,11 @@ def accounts_of(cells: DataFrame) -> DataFrame:
 def upsert_accounts(transaction: Transaction, cells: DataFrame) -> None:
     """Add or rename the accounts of kept cells. Known accounts keep their legal flags."""
     accounts = validate(checkpoint(accounts_of(cells)), ACCOUNTS)
-    transaction.append(REJECTS, accounts.rejects())
-    upsert_dimension(transaction, ACCOUNTS, accounts.accepted())
+    side_by_side(
+        transaction.spark,
+        lambda: upsert_dimension(transaction, ACCOUNTS, accounts.accepted()),
+        lambda: transaction.append(REJECTS, accounts.rejects()),
+    )
 
 
 def periods_of(cells: DataFrame) -> DataFrame:
@@ -107,6 +114,13 @@ def upsert_periods(transaction: Transaction, cells: DataFrame) -> None:
     upsert_dimension(transaction, PERIODS, periods_of(cells))
 
 
+def upsert_accounts_and_periods(transaction: Transaction, cells: DataFrame) -> None:
+    """Make sure that every fact made from ``cells`` finds its account and its period."""
+    side_by_side(
+        transaction.spark, lambda: upsert_accounts(transaction, cells), lambda: upsert_periods(transaction, cells)
+    )
+
+
 def city_changes(registry: DataFrame, cities: DataFrame) -> DataFrame:
     """How the registry differs from the city dimension: one row per city, with its gravest change."""
     details = CITIES.columns[1:]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions.labels import period_key
 from erario.operators.calendar import calendar_entries
 from erario.operators.constraints import Validation, validate
@@ -19,7 +20,7 @@ from erario.operators.responses import (
     latest_pulls,
 )
 from erario.operators.upsert import upsert
-from erario.plans.load.dimensions import upsert_accounts, upsert_periods
+from erario.plans.load.dimensions import upsert_accounts_and_periods
 from erario.scratch import staged
 from erario.sources.exports import empty_store, read_table, working_copy
 from erario.sources.store import Store, Transaction
@@ -39,8 +40,11 @@ def append_facts(
     checked = validate_facts(facts, transaction.read(CITIES) if check_cities else None, table)
     numbered, count = transaction.with_new_ids(table, checked.accepted(), ["load_seq", "item_pos"])
     if count or not facts.isEmpty():
-        transaction.append(REJECTS, checked.rejects())
-        transaction.append(table, numbered)
+        side_by_side(
+            transaction.spark,
+            lambda: transaction.append(table, numbered),
+            lambda: transaction.append(REJECTS, checked.rejects()),
+        )
 
 
 def replace_facts(
@@ -66,9 +70,13 @@ def replace_facts(
         # Settled before any fact is removed, so that the id of a replaced fact is never given out again.
         transaction.last_id(table)
         stored = transaction.read(table, table.traced_columns).where(F.col("id_tempo").isin(periods))
-        transaction.replace_partitions(table, periods, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti"))
-        append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table)
-        transaction.overwrite(current_pulls(table), upsert(loaded, pulls, REQUEST))
+        transaction.drop_partitions(table, periods)
+        side_by_side(
+            transaction.spark,
+            lambda: transaction.append(table, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti")),
+            lambda: append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table),
+            lambda: transaction.overwrite(current_pulls(table), upsert(loaded, pulls, REQUEST)),
+        )
 
 
 def store_revenue(store: Store, responses: DataFrame, selection: Selection = FUNDING_REVENUE) -> None:
@@ -77,8 +85,7 @@ def store_revenue(store: Store, responses: DataFrame, selection: Selection = FUN
     Its accounts and periods are upserted too, so that the accounts can be flagged for the audits.
     """
     with store.transaction() as transaction, staged(kept_cells(responses, selection)) as cells:
-        upsert_accounts(transaction, cells)
-        upsert_periods(transaction, cells)
+        upsert_accounts_and_periods(transaction, cells)
         append_facts(transaction, facts_of(cells), COMPLEMENTARY_FACTS, check_cities=False)
 
 

@@ -13,7 +13,7 @@ from erario.functions.numbers import total
 from erario.operators.responses import EDUCATION_EXPENSES, Selection, facts_of, kept_cells
 from erario.plans.dashboard.totals import city_sums, headline_totals
 from erario.plans.ingest.landing import first_deliveries
-from erario.plans.load.dimensions import upsert_accounts, upsert_cities, upsert_periods
+from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
 from erario.plans.load.facts import append_facts, replace_facts
 from erario.scratch import new_folder, staged
 from erario.sources import json_lines
@@ -53,8 +53,7 @@ def load_reports(
     if mode not in get_args(LoadMode):
         raise ValueError(f"mode must be one of {get_args(LoadMode)}, not {mode!r}")
     with staged(kept_cells(reports, selection)) as cells:
-        upsert_accounts(transaction, cells)
-        upsert_periods(transaction, cells)
+        upsert_accounts_and_periods(transaction, cells)
         if mode == "append":
             append_facts(transaction, facts_of(cells), table)
         else:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.operators.calendar import calendar_entries
 from erario.operators.groups import union_all
 from erario.plans.maintenance.housekeeping import compact
@@ -31,8 +33,8 @@ def delete_cities(store: Store, cities: DataFrame) -> None:
     with store.transaction() as transaction:
         # Staged, so that Spark knows how few they are and can spare the facts a shuffle.
         with staged(transaction.read(CITIES, ["id_ibge"]).join(cities, "id_ibge", "left_semi")) as doomed:
-            for table in (*_dependents(CITIES), CITIES):
-                _remove(transaction, table, doomed)
+            tables = (CITIES, *_dependents(CITIES))
+            side_by_side(store.spark, *(partial(_remove, transaction, table, doomed) for table in tables))
 
 
 def delete_periods(store: Store, periods: DataFrame) -> None:

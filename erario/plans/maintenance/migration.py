@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions.numbers import total
 from erario.operators.groups import union_all
 from erario.sources.exports import empty_store, read_tables
@@ -26,8 +28,7 @@ def _row_counts(tables: Mapping[Table, DataFrame]) -> dict[str, int]:
 def import_tables(store: Store, sources: Mapping[Table, DataFrame]) -> None:
     """Write tables to a store with their content unchanged, and commit only if no row went missing."""
     with store.transaction() as transaction:
-        for table, rows in sources.items():
-            transaction.create(table, rows)
+        side_by_side(store.spark, *(partial(transaction.create, table, rows) for table, rows in sources.items()))
         expected, written = _row_counts(sources), _row_counts({table: transaction.read(table) for table in sources})
         if written != expected:
             raise MigrationError(f"wrote {written} rows instead of {expected}")

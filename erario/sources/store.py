@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -49,11 +48,14 @@ class Snapshot:
         manifest = json.loads(files.read_text(spark, f"{root}/_manifests/{manifests[-1]}")) if manifests else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, object] = manifest.get("marks", {})
-        self._tables = defaultdict(_Contents, {name: _Contents(**c) for name, c in manifest.get("tables", {}).items()})
+        self._tables = {name: _Contents(**contents) for name, contents in manifest.get("tables", {}).items()}
+
+    def _contents(self, table: Table) -> _Contents:
+        return self._tables.setdefault(table.name, _Contents())
 
     def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
         """A table's declared columns, or the chosen ones. A table never written is empty."""
-        contents, parts = self._tables[table.name], []
+        contents, parts = self._contents(table), []
         if contents.folders:
             base = f"{self.root}/{table.name}"
             reader = self.spark.read.schema(table.traced_schema).option("basePath", base)
@@ -70,11 +72,14 @@ class Snapshot:
 
     def folders(self, table: Table) -> list[str]:
         """The folders of the store that a table is read from."""
-        return [f"{self.root}/{table.name}/{folder}" for folder in self._tables[table.name].folders]
+        return [f"{self.root}/{table.name}/{folder}" for folder in self._contents(table).folders]
 
 
 class Transaction(Snapshot):
-    """Changes that nobody else sees until they are committed. Its own reads include them."""
+    """Changes that nobody else sees until they are committed. Its own reads include them.
+
+    Several threads may write at once, if to different tables or only by appending.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -91,7 +96,7 @@ class Transaction(Snapshot):
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         rows.write.partitionBy(*partitioning).parquet(path)
         folders = [f"{name}/{part}" for part in files.list_names(self.spark, path)] if partitioning else [name]
-        self._tables[table.name].folders += folders
+        self._contents(table).folders.extend(folders)
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Start a table afresh from outside rows, whose ids new rows will continue from."""
@@ -100,12 +105,12 @@ class Transaction(Snapshot):
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        self._tables[table.name] = _Contents(last_id=self._tables[table.name].last_id)
+        self._tables[table.name] = _Contents(last_id=self._contents(table).last_id)
         self.append(table, rows)
 
     def drop_partitions(self, table: Table, values: Iterable[int]) -> None:
         """Take whole partitions out of a table, without reading or writing any row."""
-        contents, values = self._tables[table.name], set(values)
+        contents, values = self._contents(table), set(values)
         dropped = {f"{table.partition_by}={value}" for value in values}
         contents.folders = [folder for folder in contents.folders if folder.rpartition("/")[2] not in dropped]
         if contents.linked:
@@ -122,7 +127,7 @@ class Transaction(Snapshot):
 
     def last_id(self, table: Table) -> int:
         """The highest surrogate id so far. It is kept like a database sequence, and looked up only once."""
-        contents = self._tables[table.name]
+        contents = self._contents(table)
         if contents.last_id is None:
             contents.last_id = self.read(table).agg(F.zeroifnull(F.max(*table.key))).first()[0]
         return contents.last_id
@@ -130,12 +135,13 @@ class Transaction(Snapshot):
     def with_new_ids(self, table: Table, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
         """Give rows the table's next surrogate ids, consecutively in ``order``. Also returns their count."""
         numbered, count = number_rows(rows, *table.key, order, first=self.last_id(table) + 1)
-        self._tables[table.name].last_id += count
+        self._contents(table).last_id += count
         return numbered, count
 
     def commit(self) -> None:
         """Publish the changes, if any. Raises ``FileExistsError`` if another job has committed meanwhile."""
-        if self.marks == self._marks_before and all(self._tables_before[n] == c for n, c in self._tables.items()):
+        unchanged = (self._tables_before.get(name, _Contents()) == now for name, now in self._tables.items())
+        if self.marks == self._marks_before and all(unchanged):
             return
         version = self.version + 1
         tables = {name: asdict(contents) for name, contents in self._tables.items()}

@@ -13,12 +13,16 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # The tables are tiny, so a small heap and the quick compiler alone make for the shortest run.
+    # The tables are tiny, so these settings all serve to cut the fixed cost of a Spark job.
     memory = "-XX:+UseParallelGC -Xmn500m -XX:MetaspaceSize=512m"
     java_options = f"{memory} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
