@@ -40,7 +40,8 @@ def replay(recorded: DataFrame) -> ReportSource:
 
     def answer(requests: DataFrame) -> DataFrame:
         last = first_per_key(recorded, REQUEST, [F.desc("load_seq")]).select(*REQUEST, "status", "body")
-        return requests.join(last, list(REQUEST), "left").fillna({"status": NOT_FOUND})
+        # The answers are already sorted by request, and far larger than their compressed size suggests.
+        return requests.join(last.hint("merge"), list(REQUEST), "left").fillna({"status": NOT_FOUND})
 
     return answer
 

@@ -48,15 +48,15 @@ def backfill_star(
             upsert_cities(transaction, registry, targets)
             transaction.marks[cities_done] = True
 
-    periods = [f"{ano}-{periodo}" for ano, periodo in calendar_entries(reports.select("ano", "periodo"))]
+    periods = {f"{row.ano}-{row.periodo}": row for row in calendar_entries(reports.select("ano", "periodo"))}
     pending = [period for period in periods if period not in marks.get(facts_done, [])]
     if not pending:
         return
 
     # One pass sorts the pending cells by period, so that no step has to read the other periods.
-    period_name = F.concat_ws("-", "ano", "periodo")
-    pending_cells = kept_cells(reports.where(period_name.isin(pending)), selection).withColumn("period", period_name)
-    with staged(pending_cells, partition_by="period") as cells:
+    is_pending = " OR ".join("(ano = {} AND periodo = {})".format(*periods[period]) for period in pending)
+    pending_cells = kept_cells(reports.where(is_pending), selection)
+    with staged(pending_cells.withColumn("period", F.concat_ws("-", "ano", "periodo")), "period") as cells:
         if not set(pending) <= set(marks.get(dimensions_done, [])):
             with store.transaction() as transaction:
                 upsert_accounts_and_periods(transaction, cells)

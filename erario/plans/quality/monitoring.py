@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import is_nonzero_number, is_number
@@ -15,6 +15,11 @@ from erario.tables import REPORT_RESPONSES
 _SKETCH_BITS = 14
 
 
+def _merge_lane() -> Column:
+    """Spreads the tasks' sketches over many first merges, so that no single task has to merge them all."""
+    return (F.spark_partition_id() % 512).alias("lane")
+
+
 def funnel(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES) -> DataFrame:
     """Per pull: the cells received, at the wanted stage, kept and made facts, and the ``outcome``."""
     cells = report_cells(responses, keep_all=True, kept=selection)
@@ -66,7 +71,7 @@ def cardinalities(responses: DataFrame) -> DataFrame:
     periods = (
         explode_items(responses, ["conta"])
         .where(F.col("conta").isNotNull())
-        .groupBy("ano", "periodo")
+        .groupBy("ano", "periodo", _merge_lane())
         .agg(
             F.count("*").alias("n_items"),
             *(F.theta_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS).alias(name) for name, columns in counted.items()),
@@ -96,9 +101,15 @@ def frequent_unmatched_labels(
     unmatched = explode_items(responses, ["conta", "coluna"]).where(
         mentions(F.col("coluna"), selection.stage) & label.isNotNull() & ~mentions(label, *selection.keywords)
     )
-    top = F.call_function("approx_top_k", F.lower(strip(label)), F.lit(int(2 / threshold)), F.lit(int(40 / min_share)))
+    tracked, reported = F.lit(int(40 / min_share)), F.lit(int(2 / threshold))
+    sketch = F.call_function("approx_top_k_accumulate", F.lower(strip(label)), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        unmatched.agg(top.alias("top"), F.count("*").alias("n_total"))
+        unmatched.groupBy(_merge_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_cells"))
+        # Grouped, because an ungrouped approx_top_k_combine fails in any task that gets no rows.
+        .groupBy(F.lit(True))
+        .agg(F.call_function("approx_top_k_estimate", merged, reported).alias("top"), F.sum("n_cells").alias("n_total"))
         .select(F.inline("top").alias("label", "n_items"), "n_total")
         .where(F.col("n_items") >= threshold * F.col("n_total"))
     )

@@ -74,11 +74,13 @@ def restatements(responses: DataFrame) -> DataFrame:
     pairs = with_predecessor(pulls, "previous_seq", "load_seq", REQUEST).where(F.col("previous_seq").isNotNull())
     sides = pairs.withColumn("side_seq", F.explode(F.array("previous_seq", "load_seq")))
     bodies = responses.select(F.col("load_seq").alias("side_seq"), "status", "body")
+    # Bodies compress so well that Spark would take them for the smaller side.
+    paired_bodies = bodies.join(sides.hint("shuffle_hash"), "side_seq")
     is_new, amount = F.col("side_seq") == F.col("load_seq"), F.col("amount")
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        explode_items(bodies.join(sides, "side_seq"), ["conta", "coluna", "valor"])
+        explode_items(paired_bodies, ["conta", "coluna", "valor"])
         .dropna(subset=["conta", "coluna"])
         .withColumn("amount", to_amount(F.col("valor")))
         .groupBy(*PULL, "previous_seq", strip(F.col("conta")).alias("conta"), strip(F.col("coluna")).alias("coluna"))

@@ -48,7 +48,8 @@ def year_end_forecast(facts: DataFrame, periods: DataFrame, year: int | None = N
     if year is None:
         year = finished.agg(F.max("ano")).first()[0]
     history = finished.where(F.col("ano") < year).withColumn("pace", F.log(ratio(F.col("actual"), F.col("mid_year"))))
-    low, typical, high = history.agg(F.percentile_approx("pace", [0.25, 0.5, 0.75])).first()[0] or [math.log(2)] * 3
+    (quartiles,) = history.agg(F.percentile_approx("pace", [0.25, 0.5, 0.75], accuracy=1000)).first()
+    low, typical, high = quartiles or [math.log(2)] * 3
 
     departure = F.col("pace") - typical
     habits = (

@@ -90,8 +90,10 @@ class Transaction(Snapshot):
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{name}"
         partitioning = [table.partition_by] if table.partition_by else []
-        # Rebalancing gathers sparse rows into few files and spreads a large partition over many tasks.
-        rows = conform(rows, table).hint("rebalance", *partitioning)
+        rows = conform(rows, table)
+        if partitioning or not table.key:
+            # This spreads a large partition over many tasks, and gathers the sparse rows of a log into few files.
+            rows = rows.hint("rebalance", *partitioning)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         rows.write.partitionBy(*partitioning).parquet(path)

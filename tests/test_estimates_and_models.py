@@ -1,6 +1,7 @@
 """The jobs that SQL can't state: against brute force, their error bounds or held-out accuracy."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -20,7 +21,7 @@ from erario.plans.spending.sql import FORECAST_YEAR_AMOUNTS_SQL, SORTED_AMOUNTS_
 from erario.sources.exports import read_table, read_tables
 from erario.tables import ACCOUNTS, FISCAL_FACTS, PERIODS, REPORT_RESPONSES
 from tests import brute_force
-from tests.builders import cell, frame, pull
+from tests.builders import cell, fact, frame, pull, write_export
 from tests.support import rows_of, sql_rows
 
 SOCIAL_INDICATORS = "nivel_socioeconomico_inse, idhm_longevidade, cobertura_atencao_basica"
@@ -86,6 +87,15 @@ def test_frequent_unmatched_labels_are_all_found_and_rare_ones_are_not(spark, da
         assert counts[label] >= 0.005 * total >= abs(estimate - counts[label])
 
 
+def test_frequent_labels_are_found_among_more_labels_than_the_sketch_holds(scattered_spark):
+    def label(n):
+        return " SAÚDE" if n % 100 == 0 else "Obras" if n % 250 == 1 else f"Praça {n}"
+
+    pulls = [pull(n, n, [cell(label(300 * n + m), "1") for m in range(300)]) for n in range(200)]
+    found = monitoring.frequent_unmatched_labels(frame(scattered_spark, REPORT_RESPONSES, pulls).repartition(4))
+    assert rows_of(found) == [("saúde", pytest.approx(600, abs=60), 60_000)]
+
+
 def test_reworded_accounts_match_a_search_of_all_codes(spark, data_dir):
     codes = [code for (code,) in sql_rows("SELECT cod_conta FROM dim_legislacao_contas", data_dir)]
     expected = [(slug, n, *brute_force.closest(slug, codes, 2)) for slug, n in sql_rows(UNKNOWN_SLUGS_SQL, data_dir)]
@@ -151,38 +161,70 @@ def test_within_city_effect_matches_a_fit_with_dummies(spark, data_dir):
     assert rows_of(models.spend_effect_within_cities(spark, data_dir)) == expected
 
 
-def test_every_city_with_a_mid_year_report_gets_a_forecast(spark, sample_dir):
-    found = rows_of(forecast.forecast_year_end_spend(spark, sample_dir))
-    assert [row[:4] for row in found] == sorted(sql_rows(FORECAST_YEAR_AMOUNTS_SQL, sample_dir))
+@pytest.fixture(scope="module")
+def learnable_dir(spark, tmp_path_factory):
+    """Cities with steady spending habits and accounts with telling names, among gaps, copies and mistakes."""
+    chance, cells = random.Random(4), []
+    for city in range(70):
+        habit = chance.uniform(2.0, 2.6)
+        for year in range(2017, 2023):
+            mid_year = chance.randrange(1000, 90_000) * chance.choice([1] * 30 + [-1])
+            actual = mid_year * habit * chance.choice([0.98, 1, 1.02] * 10 + [0, 0.1, 9])
+            cells += [(city, year * 100 + 3, mid_year), (chance.choice([city] * 30 + [None]), year * 100 + 6, actual)]
+    facts = [fact(n, city, f"{amount:.2f}", period=key) for n, (city, key, amount) in enumerate(cells + cells[:99])]
+    periods = [(year * 100 + period, year, period, "") for year in range(2017, 2023) for period in (3, 6)]
+
+    places = {"da Escola": True, "da Creche": True, "da Escola de Samba": False, "do Hospital": False, "": False}
+    accounts = []
+    for n in range(700):
+        place = chance.choice(list(places))
+        name = f"{chance.choice(['Obras', 'SALÁRIOS', '(-)'])}\t{place}\xa0Nº{n}"
+        flag = chance.choice([places[place]] * 40 + [None] * 9 + [not places[place]])
+        accounts.append(("c" * (n % 5) + str(n), name, None, flag))
+    tables = {FISCAL_FACTS: facts, PERIODS: periods, ACCOUNTS: [*accounts, ("", "")]}
+    return write_export(tmp_path_factory.mktemp("learnable"), tables)
+
+
+@pytest.fixture(params=["sample_dir", "learnable_dir"])
+def training_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_forecast_covers_every_mid_year_report_and_beats_doubling(spark, training_dir):
+    found = rows_of(forecast.forecast_year_end_spend(spark, training_dir))
+    assert [row[:4] for row in found] == sorted(sql_rows(FORECAST_YEAR_AMOUNTS_SQL, training_dir))
     assert all(0 < row[4] < math.inf for row in found)
     finished = [(float(mid_year), float(actual), estimate) for *_, mid_year, actual, estimate in found if actual]
     error = statistics.median(abs(estimate / actual - 1) for _, actual, estimate in finished)
     assert error <= 0.8 * statistics.median(abs(2 * mid_year / actual - 1) for mid_year, actual, _ in finished)
 
 
-def test_forecast_does_not_look_past_the_middle_of_its_year(spark, sample_dir):
-    facts, periods = read_tables(spark, sample_dir, FISCAL_FACTS, PERIODS)
+def test_forecast_does_not_look_past_the_middle_of_its_year(spark, learnable_dir):
+    facts, periods = read_tables(spark, learnable_dir, FISCAL_FACTS, PERIODS)
     with_hindsight = rows_of(forecast.year_end_forecast(facts, periods, 2021), "id_ibge", "forecast")
     at_the_time = forecast.year_end_forecast(facts.where(F.col("id_tempo") <= 202103), periods, 2021)
     assert dict(rows_of(at_the_time, "id_ibge", "forecast")) == pytest.approx(dict(with_hindsight))
 
 
-def test_forecast_doubles_the_mid_year_without_any_history(spark, sample_dir):
-    first_year = forecast.year_end_forecast(*read_tables(spark, sample_dir, FISCAL_FACTS, PERIODS), 2017).collect()
+def test_forecast_doubles_the_mid_year_without_any_history(spark, learnable_dir):
+    first_year = forecast.year_end_forecast(*read_tables(spark, learnable_dir, FISCAL_FACTS, PERIODS), 2017).collect()
     assert first_year and all(row.forecast == pytest.approx(2 * float(row.mid_year)) for row in first_year)
 
 
-def test_learned_flag_is_accurate_on_held_out_accounts_that_it_never_sees(spark, sample_dir):
-    accounts = read_table(spark, sample_dir, ACCOUNTS)
-    reviewed = dict(accounts.select("cod_conta", "is_despesa_mde").collect())
-    proposals = flags.learn_account_flags(spark, sample_dir).collect()
+def test_learned_flag_is_accurate_on_held_out_accounts(spark, training_dir):
+    reviewed = dict(sql_rows("SELECT cod_conta, is_despesa_mde FROM dim_legislacao_contas", training_dir))
+    proposals = flags.learn_account_flags(spark, training_dir).collect()
+    assert len(proposals) == len(reviewed)
     assert all((row.role == "unlabelled") == (reviewed[row.cod_conta] is None) for row in proposals)
     assert statistics.mean(row.predicted == reviewed[row.cod_conta] for row in proposals if row.role == "test") >= 0.88
 
-    flipped = accounts.withColumn("is_despesa_mde", F.col("is_despesa_mde") != (F.length("cod_conta") % 5 == 0))
-    again = flags.propose_flag(flipped.withColumn("nome_conta", F.upper("nome_conta")))
-    expected = {row.cod_conta: row.probability for row in proposals}
-    assert dict(rows_of(again, "cod_conta", "probability")) == pytest.approx(expected)
+
+def test_learned_flag_ignores_held_out_labels_and_case(spark, learnable_dir):
+    accounts = read_table(spark, learnable_dir, ACCOUNTS)
+    flipped = F.col("is_despesa_mde") != (F.length("cod_conta") % 5 == 0)
+    changed = accounts.withColumns({"is_despesa_mde": flipped, "nome_conta": F.upper("nome_conta")})
+    first, second = (dict(rows_of(flags.propose_flag(a), "cod_conta", "probability")) for a in (accounts, changed))
+    assert second == pytest.approx(first)
 
 
 @pytest.mark.parametrize(("label", "probability"), [(True, 1.0), (False, 0.0), (None, 0.0)])

@@ -181,6 +181,14 @@ def test_replacing_touches_only_reloaded_reports_and_records_rejects(spark, copy
     assert json.loads(rejects.where(F.col("load_seq") == 205).first().record)["id_ibge"] == 999
 
 
+def test_replacing_in_pieces_and_repeatedly_gives_the_star_of_one_load(loaded, store, inputs):
+    registry, reports, targets = inputs
+    for piece in ("load_seq >= 103", "load_seq <= 104"):
+        load_star(store, registry, reports.where(piece), targets, mode="replace")
+    for table in (CITIES, PERIODS, ACCOUNTS, FISCAL_FACTS):
+        assert rows_of(store.read(table).drop("id_fato")) == rows_of(loaded.read(table).drop("id_fato"))
+
+
 def test_a_load_that_fails_midway_raises_and_changes_nothing(spark, store, inputs):
     registry, reports, targets = inputs
     unreadable = reports.repartition(2).withColumn("status", F.raise_error("disk gone").cast("int"))

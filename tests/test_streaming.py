@@ -5,11 +5,11 @@ import pytest
 from erario.cli import main, ready_made_jobs
 from erario.sources.store import Transaction
 from erario.streaming.archive import ARCHIVE, archive_lines
-from erario.streaming.batches import read_stream
+from erario.streaming.batches import read_stream, run_into_store
 from erario.streaming.monitors import CITY_TOTALS, FETCH_HEALTH, track_city_totals, track_fetch_health
 from erario.tables import ACCOUNTS, CITIES, FISCAL_FACTS, LANDED_LINES, QUARANTINE, REPORT_RESPONSES
 from tests.builders import cell, entry, frame, json_line, page, pull
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -45,6 +45,16 @@ def test_a_batch_counts_once_whether_the_job_dies_before_or_after_its_commit(
     assert rows_of(store.read(table), count) == [(2,)]
 
 
+def test_batches_run_with_adaptive_execution_which_splits_their_hot_keys(store, deliver):
+    plans = []
+
+    def note_plan(transaction, batch):
+        plans.append(physical_plan(batch.groupBy("id_ibge").count()))
+
+    run_into_store(deliver(REPORT_RESPONSES, [pull(1, 1, [])]), store, "plans", note_plan)
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_archive_ends_with_the_body_of_the_lowest_line(store, deliver):
     def line(line_id, load_seq, amount):
         return line_id, "rreo", "a.jsonl", json_line(pull(load_seq, 1, [cell("Creche", amount)]))
