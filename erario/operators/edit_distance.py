@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.groups import first_per_key
 from erario.scratch import checkpoint
 
 _NEIGHBOURS = 3
@@ -47,9 +48,10 @@ def _may_part_here(neighbours: Sequence[str]) -> Column:
 
 
 def _one_more_deletion(rests: DataFrame) -> DataFrame:
-    """Keep each remainder, and add those that lack one more character at or after its last ``gap``."""
+    """Keep each remainder, and add those that lack one more character at or after the last of its ``gaps``."""
     below, above = _opposite_neighbours("lag", "first"), _opposite_neighbours("lead", "last")
-    position, gap = F.col("position"), F.col("gap")
+    position, gaps = F.col("position"), F.col("gaps")
+    gap = F.coalesce(F.array_max(gaps), F.lit(1))
     unchanged = position < gap
     return (
         rests.repartitionByRange("rest")
@@ -58,7 +60,7 @@ def _one_more_deletion(rests: DataFrame) -> DataFrame:
         .withColumn("position", F.explode(F.sequence(gap - 1, F.length("rest"))))
         .where(unchanged | _may_part_here(list(below)) | _may_part_here(list(above)))
         .withColumn("rest", F.when(unchanged, F.col("rest")).otherwise(F.overlay("rest", F.lit(""), position, 1)))
-        .withColumn("gap", F.greatest(position, gap))
+        .withColumn("gaps", F.when(unchanged, gaps).otherwise(F.concat(gaps, F.array(position))))
         .select(*rests.columns)
     )
 
@@ -71,15 +73,17 @@ def closest_matches(texts: DataFrame, candidates: DataFrame, max_distance: int)
     """
     (text,), (candidate,) = texts.columns, candidates.columns
     both = texts.withColumn("is_text", F.lit(True)).union(candidates.withColumn("is_text", F.lit(False)))
-    rests = both.toDF("string", "is_text").withColumns({"rest": F.reverse("string"), "gap": F.lit(1)})
+    rests = both.toDF("string", "is_text").selectExpr("*", "reverse(string) AS rest", "array()::array<int> AS gaps")
     for _ in range(max_distance):
         rests = _one_more_deletion(rests)
-    signatures = checkpoint(rests.select("is_text", "string", F.xxhash64("rest").alias("signature")))
-    wanted = signatures.where("is_text").select("signature", F.col("string").alias(text))
-    offered = signatures.where("NOT is_text").select("signature", F.col("string").alias(candidate))
+    rests = checkpoint(rests)
+    wanted = rests.where("is_text").select("rest", F.col("string").alias(text))
+    # Candidates that differ only in their gaps take the same edits, so the smallest stands for them all.
+    offered = first_per_key(rests.where("NOT is_text").repartition("rest"), ["rest", "gaps"], ["string"])
+    offered = offered.select("rest", F.col("string").alias(candidate))
     # The optimiser doesn't see how much the explosions enlarge a side, so it is told not to broadcast.
     return (
-        wanted.join(offered.hint("merge"), "signature")
+        wanted.join(offered.hint("merge"), "rest")
         .withColumn("distance", F.levenshtein(text, candidate, max_distance))
         .where(F.col("distance") >= 0)
         .groupBy(text)
