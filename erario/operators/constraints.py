@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.groups import with_membership
 from erario.tables import REJECTS, Table
 
 
@@ -55,9 +56,8 @@ class Validation:
     def referring_to(self, dimension: DataFrame, key: str) -> Validation:
         """Also require that a non-null ``key`` is in ``dimension``."""
         found = f"_found_{key}"
-        rows = self.rows.join(dimension.selectExpr(key, f"true AS {found}"), key, "left")
-        rule = Rule(key, "unknown_reference", f"{key} IS NOT NULL AND {found} IS NULL")
-        return replace(self, rows=rows).requiring(rule)
+        rows = with_membership(self.rows, found, dimension.select(key))
+        return replace(self, rows=rows).requiring(Rule(key, "unknown_reference", f"{key} IS NOT NULL AND NOT {found}"))
 
     def accepted(self) -> DataFrame:
         """The rows that break no rule."""
@@ -110,5 +110,4 @@ def orphan_keys(rows: DataFrame, row_id: str, dimension: DataFrame, key: str) ->
     used = rows.where(F.col(key).isNotNull()).groupBy(key)
     counted = used.agg(F.count("*").alias("n_rows"), F.min(row_id).alias("first_id"))
     # An anti join would be moved below the aggregation and shuffle every fact; an outer join stays.
-    known = dimension.select(key, F.lit(True).alias("_known"))
-    return counted.join(known, key, "left").where(F.col("_known").isNull()).drop("_known")
+    return with_membership(counted, "_known", dimension.select(key)).where("NOT _known").drop("_known")

@@ -27,13 +27,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's row in ``summary``. Null is a group like any other.
 
-    Joining on one struct has Spark shuffle the summary anew instead of reusing the partitioning of
-    its aggregation, which is what lets adaptive execution split a hot group among tasks.
+    Adaptive execution splits a hot key among tasks only if the join has shuffles of its own, not
+    shared with an aggregation before or after it. Joining on a struct of the keys sees to that.
     """
     groups = summary.withColumn("_group", F.struct(*by)).drop(*by)
     return rows.withColumn("_group", F.struct(*by)).join(groups, "_group", "left").drop("_group")
 
 
+def with_membership(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
+    """Add whether a row's values for the columns of ``members`` occur there. ``members`` has no repeats."""
+    marked = with_summary(rows, members.withColumn(name, F.lit(True)), members.columns)
+    return marked.withColumn(name, F.isnotnull(name))
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Give each row the aggregates of its group, or of the whole table if ``by`` is empty.
 

@@ -9,7 +9,7 @@ from erario.functions import budget
 from erario.functions.text import slug, strip
 from erario.operators.components import connected_components
 from erario.operators.edit_distance import closest_matches
-from erario.operators.groups import with_group_totals
+from erario.operators.groups import with_group_totals, with_membership
 from erario.operators.responses import explode_items, report_cells
 from erario.scratch import checkpoint
 from erario.sources.exports import read_table, read_tables
@@ -36,15 +36,11 @@ def colliding_labels(responses: DataFrame) -> DataFrame:
 def respelled_accounts(responses: DataFrame, accounts: DataFrame, max_distance: int = 2) -> DataFrame:
     """The account keys in the feed that aren't stored, each with the closest stored key if one is near."""
     labels = _labels(responses).groupBy("label").count()
-    codes = accounts.select(F.col("cod_conta").alias("match_code"))
-    unknown = checkpoint(
-        labels.groupBy(slug(F.col("label")).alias("slug"))
-        .agg(F.sum("count").alias("n_items"))
-        .join(codes, F.col("slug") == F.col("match_code"), "left")
-        .where(F.col("match_code").isNull())
-        .drop("match_code")
-    ).where(F.length("slug").between(1, _MAX_KEY_LENGTH))
-    within_reach = codes.where(F.length("match_code") <= _MAX_KEY_LENGTH + max_distance)
+    keys = labels.groupBy(slug(F.col("label")).alias("slug")).agg(F.sum("count").alias("n_items"))
+    codes = accounts.select("cod_conta")
+    unstored = checkpoint(with_membership(keys, "stored", codes.toDF("slug")).where("NOT stored").drop("stored"))
+    unknown = unstored.where(F.length("slug").between(1, _MAX_KEY_LENGTH))
+    within_reach = codes.where(F.length("cod_conta") <= _MAX_KEY_LENGTH + max_distance).toDF("match_code")
     return unknown.join(closest_matches(unknown.select("slug"), within_reach, max_distance), "slug", "left")
 
 

@@ -13,7 +13,7 @@ from erario.concurrency import side_by_side
 from erario.functions.labels import period_label, size_band
 from erario.functions.numbers import is_number, to_whole
 from erario.operators.constraints import Validation, validate
-from erario.operators.groups import first_per_key
+from erario.operators.groups import first_per_key, with_membership
 from erario.operators.responses import explode_items, kept_cells
 from erario.operators.upsert import upsert
 from erario.scratch import checkpoint
@@ -64,7 +64,7 @@ def registry_cities(registry: DataFrame, targets: DataFrame | None = None) -> Va
         .select("load_seq", "item_pos", *CITIES.columns)
     )
     if targets is not None:
-        cities = cities.join(targets.select("id_ibge").distinct(), "id_ibge", "left_semi")
+        cities = with_membership(cities, "wanted", targets.select("id_ibge").distinct()).where("wanted").drop("wanted")
     return validate(cities, CITIES, null_on_overflow=["populacao"])
 
 
