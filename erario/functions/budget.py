@@ -15,9 +15,12 @@ REALISED_REVENUE = "receitas realizadas"
 YEAR_TO_DATE = "até o bimestre"
 BIMESTER_ONLY = "no bimestre"
 
-# Words that mark an account label as education spending, or as the revenue that funds it.
+# Words that mark an account label as education spending, the revenue that funds it, or other audited spending.
 EDUCATION_KEYWORDS = ("educação", "ensino", "infantil", "creche", "fundeb", "mde")
 REVENUE_KEYWORDS = ("imposto", "cota-parte", "fundeb")
+HEALTH_KEYWORDS = ("saúde", "hospital", "ambulatório")
+ASSISTANCE_KEYWORDS = ("assistência", "abrigo", "acolhimento")
+PAYROLL_KEYWORDS = ("pessoal", "folha", "salário", "aposentadoria")
 
 # Source codes of a report's total lines, and the stored accounts that sum up other accounts.
 TOTAL_CODES = ("RREO2TotalDespesas", "RREO2TotalDespesasIntra")

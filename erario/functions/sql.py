@@ -10,32 +10,39 @@ SOCIAL_BAND = "CAST(floor(nivel_socioeconomico_inse * 2) * 0.5 AS DECIMAL(4,1))"
 
 
 def strip(text: str) -> str:
+    """The text without surrounding white space."""
     return f"regexp_replace({text}, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g')"
 
 
 def slug(label: str) -> str:
+    """The account key of a label."""
     kept = f"regexp_replace(lower({label}), '[^a-z0-9{_WHITE_SPACE}]', '', 'g')"
     return f"regexp_replace({kept}, '[{_WHITE_SPACE}]+', '_', 'g')"
 
 
 def is_number(text: str) -> str:
+    """Whether the text is a number."""
     return rf"coalesce(regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'), false)"
 
 
 def to_number(text: str) -> str:
+    """The text as a decimal; null if it is no number."""
     return f"CASE WHEN {is_number(text)} THEN TRY_CAST(trim({text}) AS DECIMAL(38,12)) END"
 
 
 def to_amount(text: str) -> str:
+    """The text as an amount in cents; null if it is no number or too large."""
     return f"TRY_CAST(round({to_number(text)}, 2) AS DECIMAL(20,2))"
 
 
 def cents_each(amount: str, count: str) -> str:
+    """An amount divided by a count, in cents, by integer arithmetic."""
     cents = f"(CAST(abs({amount}) * 200 AS HUGEINT) + {count}) // (2 * CAST({count} AS HUGEINT))"
     return f"CAST(CAST(sign({amount}) * ({cents}) AS DECIMAL(32,0)) * 0.01 AS DECIMAL(30,2))"
 
 
 def headline(cumulative: str, parent: str, basis: str, total: str) -> str:
+    """The two aggregates that give a headline total's basis and amount, under the names given."""
     details = f"FILTER ({cumulative} AND NOT {parent})"
     cumulative_parents = f"sum(valor) FILTER ({cumulative} AND {parent})"
     return f"""

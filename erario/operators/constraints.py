@@ -35,6 +35,7 @@ class Rule:
     broken: str
 
     def violation(self) -> str:
+        """SQL for the struct that describes a breach; null where the rule holds."""
         length = f"length({self.column})" if self.name == "too_long" else "CAST(NULL AS int)"
         described = f"struct('{self.column}' AS column_name, '{self.name}' AS rule, {length} AS found_length)"
         return f"CASE WHEN {self.broken} THEN {described} END"

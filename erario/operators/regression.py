@@ -13,8 +13,9 @@ from erario.operators.calendar import calendar_entries
 from erario.operators.groups import with_summary
 from erario.scratch import checkpoint
 
-# Shares of a variable's variance, and of its mean square, below which what is left of it is noise.
+# A variable counts as collinear if the others leave less than this share of its variance unexplained,
 _COLLINEAR = 1e-12
+# and as constant if its variance is less than this share of its mean square. The rest is float noise.
 _CONSTANT = 1e-22
 
 
@@ -88,7 +89,10 @@ def _period_effects(links: Sequence[Row]) -> Column:
 
 
 def _effects_by_group(cells: DataFrame) -> Column:
-    """For a cell's group, the map from each period to its intercept in the fit of ``x`` on units and periods."""
+    """For a cell's group, the map from each period to its intercept in the fit of ``x`` on units and periods.
+
+    What is collected is one row per group and pair of periods, however many units there are.
+    """
     weight = F.col("n") * F.col("share")
     links = (
         cells.select("group", "period", "n", "x_within", F.inline("periods"))

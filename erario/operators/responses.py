@@ -1,8 +1,8 @@
 """From whole responses of the treasury's service to their items.
 
 A response is one row that holds its items in an array. Whatever has to be decided for a response as
-a whole is therefore worked out inside that row, before the array is exploded, and nothing here but
-``latest_pulls`` needs a shuffle.
+a whole is therefore worked out inside that row, before the array is exploded, and turning
+responses into facts needs no shuffle.
 """
 
 from __future__ import annotations
@@ -82,22 +82,31 @@ def _source_code(cod_conta: Column, co_conta: Column) -> Column:
 class Selection:
     """Which cells of a report are loaded, and how their accounts are keyed.
 
-    A cell is selected if its stage contains ``stage``, its label contains one of ``keywords`` and,
-    when ``annex`` is given, it belongs to exactly that annex.
+    A cell is selected if its stage contains ``stage``, its label contains one of ``keywords`` and
+    none of ``excluded`` and, when ``annex`` is given, it belongs to exactly that annex.
     """
 
     stage: str
     keywords: tuple[str, ...]
+    excluded: tuple[str, ...] = ()
     annex: str | None = None
     fold_accents: bool = False
 
     def selects(self, cell: Column) -> Column:
+        """Whether a struct of item fields is selected."""
         selected = mentions(cell["coluna"], self.stage) & mentions(cell["conta"], *self.keywords)
+        if self.excluded:
+            selected &= ~mentions(cell["conta"], *self.excluded)
         return selected if self.annex is None else cell["anexo"].eqNullSafe(self.annex) & selected
 
 
 EDUCATION_EXPENSES = Selection(budget.LIQUIDATED, budget.EDUCATION_KEYWORDS)
 FUNDING_REVENUE = Selection(budget.REALISED_REVENUE, budget.REVENUE_KEYWORDS)
+OTHER_EXPENSES = Selection(
+    budget.LIQUIDATED,
+    budget.HEALTH_KEYWORDS + budget.ASSISTANCE_KEYWORDS + budget.PAYROLL_KEYWORDS,
+    excluded=budget.EDUCATION_KEYWORDS,
+)
 
 
 def report_cells(responses: DataFrame, *, keep_all: bool = False, **selections: Selection) -> DataFrame:

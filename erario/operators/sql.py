@@ -8,6 +8,7 @@ LATEST_PULLS_SQL = "SELECT max(load_seq) FROM report_responses WHERE status = 20
 
 
 def items(responses: str) -> str:
+    """One row per item of a table's successful responses."""
     return f"""
         SELECT * EXCLUDE (body),
                CAST(generate_subscripts(body.items, 1) - 1 AS INTEGER) AS item_pos,
@@ -16,6 +17,7 @@ def items(responses: str) -> str:
 
 
 def cells(responses: str = "report_responses") -> str:
+    """Report items with their source ``code``, and whether their response ``has_codes``."""
     return f"""
         SELECT *, {strip("CASE WHEN count(cod_conta) OVER response > 0 THEN cod_conta ELSE co_conta END")} AS code,
                count(coalesce(cod_conta, co_conta)) OVER response > 0 AS has_codes
@@ -23,6 +25,7 @@ def cells(responses: str = "report_responses") -> str:
 
 
 def kept_cells(selected: str = EDUCATION_EXPENSE, responses: str = "report_responses") -> str:
+    """The selected cells, less the totals of any response that has selected details."""
     return f"""
         SELECT load_seq, item_pos, id_ibge, ano, periodo, CAST(ano AS BIGINT) * 100 + periodo AS id_tempo,
                {slug(strip("conta"))} AS slug, {strip("conta")} AS label, {strip("coluna")} AS stage, valor
@@ -31,6 +34,7 @@ def kept_cells(selected: str = EDUCATION_EXPENSE, responses: str = "report_respo
 
 
 def facts(selected: str = EDUCATION_EXPENSE, responses: str = "report_responses") -> str:
+    """The kept cells that have an amount, as facts."""
     return f"""
         SELECT load_seq, item_pos, id_ibge, id_tempo, slug AS cod_conta, 'RREO-Anexo 08' AS anexo_origem,
                stage AS estagio_orcamentario, {to_amount("kept.valor")} AS valor

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions import budget
 from erario.functions.text import mentions
 from erario.plans.load.dimensions import upsert_dimension
 from erario.sources.exports import read_table, working_copy
@@ -23,9 +24,9 @@ KEYWORD_RULES: FlagRules = {
     "is_base_receita_25": ("imposto", "cota-parte"),
     "is_despesa_mde": ("educação", "ensino", "creche", "escola", "magistério", "mde"),
     "is_fundeb_70": ("magistério", "professor"),
-    "is_despesa_saude": ("saúde", "hospital", "ambulatório"),
-    "is_bloco_assistencia": ("assistência", "abrigo", "acolhimento"),
-    "is_gasto_pessoal": ("pessoal", "folha", "salário", "aposentadoria"),
+    "is_despesa_saude": budget.HEALTH_KEYWORDS,
+    "is_bloco_assistencia": budget.ASSISTANCE_KEYWORDS,
+    "is_gasto_pessoal": budget.PAYROLL_KEYWORDS,
 }
 
 _HASHED_TERMS = 1 << 15

@@ -35,9 +35,11 @@ class Minimum:
         return F.when(F.col(self.base) > 0, F.col(self.base) * self.share - F.col(self.spent))
 
     def is_met(self) -> Column:
+        """Whether enough was spent."""
         return self._gap() <= 0
 
     def shortfall(self) -> Column:
+        """What is missing, in cents; zero if the minimum is met."""
         return F.when(self.is_met(), 0).otherwise(self._gap()).cast(TOTAL)
 
 

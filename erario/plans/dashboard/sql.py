@@ -8,6 +8,7 @@ _HEADLINE = headline(CUMULATIVE, PARENT, "basis", "total_mde")
 
 
 def headline_totals(facts: str, cities: str) -> str:
+    """The headline total per city name, over the tables named."""
     return f"SELECT nome_municipio, {_HEADLINE} FROM {facts} JOIN {cities} USING (id_ibge) GROUP BY nome_municipio"
 
 

@@ -12,6 +12,7 @@ from erario.operators.constraints import Validation, validate
 from erario.operators.responses import (
     FACT_COLUMNS,
     FUNDING_REVENUE,
+    OTHER_EXPENSES,
     PULL,
     REQUEST,
     Selection,
@@ -79,10 +80,10 @@ def replace_facts(
         )
 
 
-def store_revenue(store: Store, responses: DataFrame, selection: Selection = FUNDING_REVENUE) -> None:
-    """Append the selected revenue of all cities to the complementary facts, away from education spending.
+def store_complementary(store: Store, responses: DataFrame, selection: Selection) -> None:
+    """Append the selected cells of all cities to the complementary facts, away from education spending.
 
-    Its accounts and periods are upserted too, so that the accounts can be flagged for the audits.
+    Their accounts and periods are upserted too, so that the accounts can be flagged for the audits.
     """
     with store.transaction() as transaction, staged(kept_cells(responses, selection)) as cells:
         upsert_accounts_and_periods(transaction, cells)
@@ -107,8 +108,20 @@ def append_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FISCAL_FACTS).where(F.col("id_fato") > last_stored_id)
 
 
-def build_revenue_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the reports' realised tax and education-fund revenue in a new store, and return those facts."""
+def _complementary_facts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     store = empty_store(spark)
-    store_revenue(store, read_table(spark, data_dir, REPORT_RESPONSES))
+    store_complementary(store, read_table(spark, data_dir, REPORT_RESPONSES), selection)
     return store.read(COMPLEMENTARY_FACTS, FACT_COLUMNS)
+
+
+def build_revenue_facts(spark: SparkSession, data_dir: str, selection: Selection = FUNDING_REVENUE) -> DataFrame:
+    """Store the reports' realised tax and education-fund revenue in a new store, and return those facts."""
+    return _complementary_facts(spark, data_dir, selection)
+
+
+def build_other_expense_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reports' liquidated health, assistance and payroll expenses in a new store, for the audits.
+
+    A label that also reads as education is left to the fiscal facts, so that no cell counts twice.
+    """
+    return _complementary_facts(spark, data_dir, OTHER_EXPENSES)

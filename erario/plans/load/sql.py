@@ -1,6 +1,6 @@
 """What the load jobs return, in DuckDB SQL."""
 
-from erario.functions.sql import is_number, to_number
+from erario.functions.sql import EDUCATION_LABEL, is_number, to_number
 from erario.operators.sql import LATEST_PULLS_SQL, facts, items, kept_cells
 from erario.plans.dashboard.sql import EDUCATION_TOTAL_SQL, headline_totals
 from erario.plans.ingest.sql import SHEET_MEASUREMENTS_SQL, landed_responses
@@ -15,6 +15,7 @@ UNTOUCHED_FACTS_SQL = """
 
 
 def registry_entries(responses: str = "entity_responses") -> str:
+    """The municipal entries that have a numeric id. A population out of range is null."""
     return f"""
         SELECT load_seq, item_pos, TRY_CAST(trunc({to_number("cod_ibge")}) AS BIGINT) AS id_ibge,
                ente AS nome_municipio, uf, cnpj,
@@ -83,6 +84,12 @@ _REVENUE = """
 
 REVENUE_FACTS_SQL = f"SELECT * FROM ({facts(_REVENUE)}) WHERE {STORABLE_FACT}"
 
+_OTHER_EXPENSE = f"""
+    contains(lower(coluna), 'despesas liquidadas') AND NOT {EDUCATION_LABEL} AND regexp_matches(lower(conta),
+        'saúde|hospital|ambulatório|assistência|abrigo|acolhimento|pessoal|folha|salário|aposentadoria')"""
+
+OTHER_EXPENSE_FACTS_SQL = f"SELECT * FROM ({facts(_OTHER_EXPENSE)}) WHERE {STORABLE_FACT}"
+
 APPENDED_FACTS_SQL = f"""
     SELECT (SELECT coalesce(max(id_fato), 0) FROM fato_fiscal) + row_number() OVER (ORDER BY load_seq, item_pos)
            AS id_fato, * EXCLUDE (load_seq, item_pos)

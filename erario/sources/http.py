@@ -24,11 +24,14 @@ UNREACHABLE = 599
 
 
 class Answer(NamedTuple):
+    """An HTTP status and, on success, the items read and whether more follow."""
+
     status: int
     items: list | None = None
     has_more: bool = False
 
     def body(self) -> str | None:
+        """The items as a response body in JSON; none for a failure."""
         return None if self.items is None else json.dumps({"items": self.items})
 
 

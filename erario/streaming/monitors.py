@@ -87,7 +87,10 @@ def daily_health(responses: DataFrame) -> DataFrame:
 
 
 def track_fetch_health(store: Store, reports: DataFrame) -> None:
-    """Keep the daily health table current. Its state is a row per day, so no watermark has to drop late pulls."""
+    """Keep the daily health table current. Its state is a row per day, so no watermark has to drop late pulls.
+
+    Spark keeps as many state files as the session has shuffle partitions at the first start; a few suffice.
+    """
 
     def publish(transaction: Transaction, days: DataFrame) -> None:
         transaction.overwrite(FETCH_HEALTH, days)

@@ -25,6 +25,11 @@ def test_mentions_ignores_case_but_not_accents(check):
     check(lambda label: text.mentions(label, "educação", "(70%)"), cases)
 
 
+def test_mentions_of_nothing_and_of_the_empty_phrase(check):
+    check(text.mentions, {"a": False, None: False})
+    check(lambda label: text.mentions(label, "x", ""), {"a": True, "": True, None: False})
+
+
 def test_slug_deletes_accented_letters_and_keeps_edge_underscores(check):
     cases = {
         "Educação": "educao",

@@ -1,4 +1,4 @@
-"""A small registry and twenty report cells, followed by hand through the load to the city pages."""
+"""A small made-up registry and twenty report cells, followed by hand through the load to the city pages."""
 
 import json
 from dataclasses import replace

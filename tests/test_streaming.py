@@ -1,4 +1,4 @@
-"""Late rows, restarts and repeated batches."""
+"""Late rows, restarts and repeated batches. The responses and the broken lines are made up."""
 
 import pytest
 
