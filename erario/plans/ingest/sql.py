@@ -4,20 +4,26 @@ from erario.operators.sql import items
 from erario.tables import REGISTRY_ITEM_FIELDS, REPORT_ITEM_FIELDS
 
 
-def _integer(key: str, sql_type: str) -> str:
-    is_integer = f"json_type(doc, '$.{key}') LIKE '%BIGINT'"
-    return f"CASE WHEN {is_integer} THEN TRY_CAST(doc ->> '$.{key}' AS {sql_type}) END AS {key}"
+def _integer(position: int, sql_type: str) -> str:
+    value = f"CAST(envelope[{position}] AS VARCHAR)"
+    return f"CASE WHEN regexp_full_match({value}, '-?[0-9]+') THEN TRY_CAST({value} AS {sql_type}) END"
 
 
 PARSED_LINES_SQL = f"""
+    WITH objects AS (
+        SELECT *, CASE WHEN json_valid(raw_line) AND ltrim(raw_line) LIKE '{{%' THEN raw_line END AS doc
+        FROM landed_lines),
+    extracted AS (
+        SELECT *, json_extract(doc, ['$.load_seq', '$.status', '$.id_ibge', '$.ano', '$.periodo']) AS envelope,
+               CAST(coalesce(json_array_length(doc, '$.body.items'), 0) AS BIGINT) AS n_items
+        FROM objects),
+    typed AS (
+        SELECT *, {_integer(1, "BIGINT")} AS load_seq, {_integer(2, "INTEGER")} AS status,
+               {_integer(3, "BIGINT")} AS id_ibge, {_integer(4, "INTEGER")} AS ano, {_integer(5, "INTEGER")} AS periodo
+        FROM extracted)
     SELECT *, load_seq IS NOT NULL AND status IS NOT NULL
               AND (feed <> 'rreo' OR (id_ibge IS NOT NULL AND ano IS NOT NULL AND periodo IS NOT NULL)) AS valid
-    FROM (
-        SELECT *, {_integer("load_seq", "BIGINT")}, {_integer("status", "INTEGER")}, {_integer("id_ibge", "BIGINT")},
-               {_integer("ano", "INTEGER")}, {_integer("periodo", "INTEGER")},
-               CAST(coalesce(json_array_length(doc, '$.body.items'), 0) AS BIGINT) AS n_items
-        FROM (SELECT *, CASE WHEN json_valid(raw_line) AND ltrim(raw_line) LIKE '{{%' THEN raw_line END AS doc
-              FROM landed_lines))"""
+    FROM typed"""
 
 
 def landed_responses(feed: str, item_fields: tuple[str, ...]) -> str:

@@ -56,6 +56,14 @@ def test_ties_share_a_rank_across_slices(scores):
     assert rows_of(with_rank(scores, "rank", "score", ["team"], ["id"]), "id", "rank") == expected
 
 
+def test_ranks_stay_the_same_after_all_shuffle_output_is_lost(scores):
+    ranked = with_rank(scores, "rank", "score", ["team"], ["id"])
+    before = set(ranked.collect())
+    environment = scores.sparkSession.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(ranked.collect()) == before
+
+
 def test_predecessors_are_found_across_slices(scores):
     expected = [(n, max((m for _, m in _teammates(team) if m < n), default=None)) for n, team, _ in SCORES]
     assert rows_of(with_predecessor(scores, "previous", "id", ["team"]), "id", "previous") == expected

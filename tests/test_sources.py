@@ -2,14 +2,17 @@
 
 import json
 from decimal import Decimal
+from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
 from erario.plans.ingest.fetch import land_from_service
 from erario.plans.ingest.landing import first_deliveries, read_registry_entries, read_report_cells
 from erario.plans.maintenance.database_sync import SYNCED_TABLES, differences, pull_star, push_star
-from erario.sources import json_lines, sheets
+from erario.sources import http, json_lines, sheets
 from erario.sources.database import Database
 from erario.sources.http import UNREACHABLE, PagedClient
 from erario.sources.service import TreasuryService
@@ -91,6 +94,17 @@ def test_client_never_returns_half_a_report(failures, status):
     assert client.read("rreo", {}) == (status, None, False)
 
 
+def test_http_get_turns_error_responses_into_statuses(monkeypatch):
+    def urlopen(url, timeout):
+        if url.endswith("busy"):
+            raise HTTPError(url, 429, "Too Many Requests", None, None)
+        return addinfourl(BytesIO(b"{}"), {}, url, 200)
+
+    monkeypatch.setattr(http, "urlopen", urlopen)
+    assert http.http_get("https://treasury.invalid/free", 1) == (200, b"{}")
+    assert http.http_get("https://treasury.invalid/busy", 1) == (429, b"")
+
+
 def test_service_lands_the_registry_and_every_answer(spark, tmp_path):
     def get(url, timeout):
         query = dict(parse_qsl(urlsplit(url).query))
