@@ -38,7 +38,7 @@ def working_copy(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts as a copy of a data folder's star, which is never touched.
 
     An export is copied on write: a job pays for the tables and periods that it changes, and the rest
-    is read where it lies. A store is copied whole.
+    is read where it lies. A store's rows are copied whole, without the record of earlier loads.
     """
     original, copy = Store(spark, str(data_dir)).snapshot(), empty_store(spark)
     with copy.transaction() as transaction:

@@ -34,7 +34,8 @@ def land_lines(lines: DataFrame, landing: str, feed: str, in_order: bool = False
     lines = lines.where(F.col("feed") == feed)
     if in_order:
         lines = lines.orderBy("line_id")
-    lines.select("raw_line").write.text(f"{landing}/{feed}")
+    # JSON treats both kinds of line break alike, but only one of them would end the line in a file.
+    lines.select(F.replace("raw_line", F.lit("\n"), F.lit("\r")).alias("value")).write.text(f"{landing}/{feed}")
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, landing: str, feed: str) -> DataFrame:

@@ -47,6 +47,13 @@ def test_lines_that_are_not_strictly_one_object_are_corrupt(spark):
     assert problems == {good: None} | dict.fromkeys(broken, "corrupt")
 
 
+def test_a_line_break_inside_a_delivered_line_does_not_split_it(spark, tmp_path):
+    spread_out, broken = ENVELOPE % (1, '\n{"valor":1}\n'), ENVELOPE % (2, '{"valor":"2\n"}')
+    lines = frame(spark, "feed string, raw_line string", [("rreo", spread_out), ("rreo", broken)])
+    json_lines.land_lines(lines, str(tmp_path), "rreo")
+    assert rows_of(read_report_cells(spark, str(tmp_path)), "valor") == [("1",)]
+
+
 def test_first_delivery_follows_file_numbers_and_then_line_order(spark, tmp_path):
     def line(amount):
         return ENVELOPE % (1, f'{{"valor":{amount}}}')
