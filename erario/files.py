@@ -50,6 +50,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full address, scheme included. An existing one is an error."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 class TemporaryFolder:
     """A new folder under ``parent`` that lasts for one ``with`` block."""
 
