@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ PIECE_BYTES = 2 << 20
 
 Columns = Mapping[str, Iterable]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
     """Where consecutive runs of these sizes start, and where the last one ends."""
@@ -49,8 +51,18 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return tagged
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of 6 MB rather than 64 MB, unless its user has chosen a size.
+
+    A batch is held several times over outside the heap, by the executor and by its Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
+
+
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name. They are converted to the declared types."""
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(schema, prefers_large_types=large)

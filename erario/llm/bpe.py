@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm.batches import Columns, bounded_slices, map_batches, map_pieces, offsets_of
+from erario.llm.batches import Columns, bound_batches, bounded_slices, map_batches, map_pieces, offsets_of
 from erario.llm.documents import KEY, texts_of
 from erario.llm.staging import keep, workspace
 from erario.llm.varints import pack, unpack
@@ -149,6 +149,7 @@ def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Colum
     Null and unknown ids are passed over, and bytes that aren't UTF-8 become U+FFFD, as in the
     tokenizer itself. An empty array gives an empty text and a null array gives null.
     """
+    bound_batches(spark)
     table = spark.sparkContext.broadcast(_piece_table(tokenizer_path))
 
     def join_pieces(id_lists: pa.Array) -> pa.Array:
