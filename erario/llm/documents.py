@@ -42,10 +42,12 @@ def with_text(found: DataFrame, text: Column) -> DataFrame:
     return found.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key isn't in ``unwanted``."""
-    marks = unwanted.select(*KEY).distinct().withColumn("unwanted", F.lit(True))
-    return with_findings(docs, marks).where(F.isnull("unwanted")).select("document.*")
+def without(docs: DataFrame, unwanted: DataFrame, **more: Column) -> DataFrame:
+    """The rows of ``docs`` whose key isn't in ``unwanted``. ``more`` names further values that must agree."""
+    key = F.struct(*_key(), *(value.alias(name) for name, value in more.items()))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    keys = unwanted.select(*KEY, *more).distinct().select(F.struct("*").alias("key"))
+    return keyed.join(keys, "key", "left_anti").select("document.*")
 
 
 def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:

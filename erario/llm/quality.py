@@ -88,11 +88,14 @@ def _words_in_repeated_windows(words: Column, window: int) -> Column:
     return F.when(F.size(words) <= window, 0).otherwise(let(hashes, count))
 
 
+def _host_name(host: Column | str) -> Column:
+    return (F.col(host) if isinstance(host, str) else host).cast("string")
+
+
 def quality_signals(docs: DataFrame, host: Column | str = "source", repeat_window: int = 8) -> DataFrame:
     """Each row's key, ``host`` and the counts that the rules look at. Lines without a word aren't counted."""
-    host = (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    parts = texts_of(docs, host).withColumns({"words": words_of("text"), "lines": lines})
+    parts = texts_of(docs, _host_name(host).alias("host")).withColumns({"words": words_of("text"), "lines": lines})
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -148,4 +151,4 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
 
 def drop_low_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps."""
-    return without(docs, judge_documents(docs, host, rules).where(~F.col("kept")))
+    return without(docs, judge_documents(docs, host, rules).where(~F.col("kept")), host=_host_name(host))
