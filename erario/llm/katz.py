@@ -135,7 +135,7 @@ def _probabilities(summary: KatzSummary, found: dict[str, np.ndarray], order: in
 def _score_block(block: pa.RecordBatch, summary: KatzSummary) -> Columns:
     grams, lengths = ngrams(block, summary.order), tokens_per_document(block)
     found = {table: layout.values_for(keys_of(grams), block[table]) for table, layout, keys_of in summary.lookups()}
-    probabilities, _ = _probabilities(summary, found, summary.order)
+    scores = np.log10(_probabilities(summary, found, summary.order)[0])
     counts = found[summary.counts(1).table][0]
     baseline = (counts + _BASELINE_PSEUDOCOUNT) / (summary.n_tokens + _BASELINE_PSEUDOCOUNT * (summary.n_types + 1))
     starts = offsets_of(lengths)[:-1]
@@ -144,7 +144,8 @@ def _score_block(block: pa.RecordBatch, summary: KatzSummary) -> Columns:
         "n_tokens": lengths,
         "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
         "unigram_score": np.add.reduceat(np.log10(baseline), starts),
-        "score": np.add.reduceat(np.log10(probabilities), starts),
+        "score": np.add.reduceat(scores, starts),
+        "token_scores": pa.ListArray.from_arrays(offsets_of(lengths), scores),
     }
 
 
@@ -162,11 +163,12 @@ class KatzModel:
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SHARD_SCHEMA).parquet(f"{self.folder}/{name}")
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, per_token: bool = False) -> DataFrame:
         """One row for each row of ``docs``, whatever its ``doc_id``, with the text's log10 probability as ``score``.
 
         ``n_tokens`` counts the words and the end, so a null or empty text has one token. ``n_known`` counts
         those seen in training. ``unigram_score`` is the log10 probability under add-half unigrams, as a yardstick.
+        With ``per_token``, ``token_scores`` lists the terms of the score.
         """
         summary = self.summary
         with workspace(self.spark) as stage:
@@ -180,6 +182,8 @@ class KatzModel:
                 answers = lookup.layout.look_up(self._table(lookup.table), blocks.drop("doc_ids"), keys_of, copies)
                 answered = answered.join(stage(answers).withColumnRenamed("answer", lookup.table), "block")
             ddl = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+            if per_token:
+                ddl += ", token_scores array<double>"
             return keep(map_blocks(answered, partial(_score_block, summary=summary), ddl), "scores")
 
 
