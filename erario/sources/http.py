@@ -31,8 +31,10 @@ class Answer(NamedTuple):
     has_more: bool = False
 
     def body(self) -> str | None:
-        """The items as a response body in JSON; none for a failure."""
-        return None if self.items is None else json.dumps({"items": self.items})
+        """The items as a response body in JSON, with null for any that is no object; none for a failure."""
+        if self.items is None:
+            return None
+        return json.dumps({"items": [item if isinstance(item, dict) else None for item in self.items]})
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
@@ -50,6 +52,7 @@ class PagedClient:
 
     Throttling, server errors, lost connections and garbled pages are tried again after a wait that
     starts at ``backoff`` seconds and doubles. What still fails is returned as a status, not raised.
+    A page is garbled if it has no list of items, or an empty one although it or the page before promises more.
     """
 
     base_url: str
@@ -64,23 +67,24 @@ class PagedClient:
         items, has_more = [], True
         while has_more and len(items) < count:
             window = {"offset": offset + len(items), "limit": min(self.page_size, count - len(items))}
-            page = self._with_retries(f"{self.base_url.rstrip('/')}/{endpoint}?{urlencode({**parameters, **window})}")
+            url = f"{self.base_url.rstrip('/')}/{endpoint}?{urlencode({**parameters, **window})}"
+            page = self._with_retries(url, promised=bool(items))
             if page.status != HTTPStatus.OK:
                 return page
             items += page.items
-            has_more = page.has_more and bool(page.items)
+            has_more = page.has_more
         return Answer(HTTPStatus.OK.value, items, has_more)
 
-    def _with_retries(self, url: str) -> Answer:
-        page = self._page(url)
+    def _with_retries(self, url: str, promised: bool) -> Answer:
+        page = self._page(url, promised)
         for retry in range(self.attempts - 1):
             if page.status != HTTPStatus.TOO_MANY_REQUESTS and page.status < HTTPStatus.INTERNAL_SERVER_ERROR:
                 break
             time.sleep(self.backoff * 2**retry)
-            page = self._page(url)
+            page = self._page(url, promised)
         return page
 
-    def _page(self, url: str) -> Answer:
+    def _page(self, url: str, promised: bool) -> Answer:
         try:
             status, content = self.get(url, self.timeout)
         except (OSError, HTTPException):
@@ -92,6 +96,7 @@ class PagedClient:
             page = json.loads(content, parse_float=str)
         except ValueError:
             page = None
-        if not isinstance(page, dict) or not isinstance(page.get("items") or [], list):
+        items = page.get("items") if isinstance(page, dict) else None
+        if not isinstance(items, list) or not items and (promised or page.get("hasMore")):
             return Answer(HTTPStatus.BAD_GATEWAY.value)
-        return Answer(status, page.get("items") or [], bool(page.get("hasMore")))
+        return Answer(status, items, bool(page.get("hasMore")))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erario.operators.groups import union_all
+from erario.scratch import checkpoint
 from erario.sources.http import PagedClient
 from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED
 from erario.tables import REGISTRY_ITEM_FIELDS, REPORT_ITEM_FIELDS, body_type
@@ -23,8 +24,12 @@ REPORT_PARAMETERS = {
     "co_tipo_demonstrativo": "report_type",
 }
 
-# After this many failed pages in a row, a task takes the registry to be down.
-_MAX_FAILED_PAGES = 3
+# Each connection asks for so many registry pages before the answers are looked at.
+_PAGES_PER_WAVE = 8
+
+
+class RegistryUnavailable(Exception):
+    """A whole wave of registry pages failed, so nobody can tell where the registry ends."""
 
 
 @dataclass(frozen=True)
@@ -53,21 +58,34 @@ class TreasuryService:
     def registry(self, spark: SparkSession, first_seq: int) -> DataFrame:
         """One response per page of the registry, numbered in page order from ``first_seq``.
 
-        Its length isn't known beforehand, so each task reads every n-th page until it finds the end.
+        Its length isn't known beforehand, so pages are requested in waves until one says that it is the
+        last. Every page up to that one gets a row, failed or not. Raises ``RegistryUnavailable`` rather
+        than return a part.
         """
-        client, stride = self.client, self.connections
+        waves, size = [], self.connections * _PAGES_PER_WAVE
+        while True:
+            first = len(waves) * size
+            waves.append(checkpoint(self._registry_pages(spark.range(first, first + size, 1, self.connections))))
+            n_answered, last = waves[-1].agg(F.count("body"), F.min(F.when(F.col("is_last"), F.col("page")))).first()
+            if last is not None:
+                break
+            if not n_answered:
+                raise RegistryUnavailable(f"pages {first} to {first + size - 1} all failed")
+        pages = union_all(waves).where(F.col("page") <= last)
+        body = F.from_json("body", body_type(REGISTRY_ITEM_FIELDS))
+        return pages.select((F.col("page") + first_seq).alias("load_seq"), "status", body.alias("body"))
+
+    def _registry_pages(self, numbers: DataFrame) -> DataFrame:
+        """Request pages by their ``id``. A task skips only those that lie beyond a last page that it has seen."""
+        client = self.client
 
         def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            schema = pa.schema({"load_seq": pa.int64(), "status": pa.int32(), "body": pa.string()})
-            for first_page in (number for batch in batches for number in batch["id"].to_pylist()):
-                failures = 0
-                for page in count(first_page, stride):
-                    answer = client.read(REGISTRY_FEED, {}, page * client.page_size, client.page_size)
-                    yield pa.record_batch([[first_seq + page], [answer.status], [answer.body()]], schema=schema)
-                    failures = failures + 1 if answer.items is None else 0
-                    if failures == _MAX_FAILED_PAGES or not (failures or answer.has_more):
-                        break
-
-        first_pages = spark.range(stride, numPartitions=stride)
-        pages = first_pages.mapInArrow(read_pages, "load_seq long, status int, body string")
-        return pages.withColumn("body", F.from_json("body", body_type(REGISTRY_ITEM_FIELDS)))
+            schema = pa.schema({"page": pa.int64(), "status": pa.int32(), "body": pa.string(), "is_last": pa.bool_()})
+            for page in (number for batch in batches for number in batch["id"].to_pylist()):
+                answer = client.read(REGISTRY_FEED, {}, page * client.page_size, client.page_size)
+                is_last = answer.items is not None and not answer.has_more
+                yield pa.record_batch([[page], [answer.status], [answer.body()], [is_last]], schema=schema)
+                if is_last:
+                    break
+
+        return numbers.mapInArrow(read_pages, "page long, status int, body string, is_last boolean")
