@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_ITERATIONS = 100
+# Centres that MLlib leaves unsettled after so many iterations are carried on by ``_filled``.
+_MLLIB_ITERATIONS = 100
 _TOLERANCE = 0.005
 
 
@@ -41,10 +42,10 @@ def _filled(points: DataFrame, centres: list[list[float]], k: int) -> list[list[
     """Continue Lloyd's iterations until the groups are stable and there are ``k`` or no more distinct points.
 
     MLlib may return fewer centres than asked for, or centres without members. Those are replaced by
-    the point that lies farthest from its own.
+    the point that lies farthest from its own. Every pass lowers the total distance, so this ends.
     """
     axes = range(len(centres[0]))
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         groups = (
             points.select("point", _nearest(centres).alias("nearest"))
             .groupBy("nearest.group")
@@ -59,11 +60,10 @@ def _filled(points: DataFrame, centres: list[list[float]], k: int) -> list[list[
         divisible = [group for group in groups if any(group.varies)] if len(groups) < k else []
         shift = max(abs(group.mean[axis] - centres[group.group][axis]) for group in groups for axis in axes)
         if not divisible and len(groups) == len(centres) and shift <= _TOLERANCE:
-            break
+            return centres
         centres = [group.mean for group in sorted(groups)]
         if divisible:
             centres.append(max(divisible, key=lambda group: group.reach).farthest)
-    return centres
 
 
 def with_clusters(rows: DataFrame, name: str, features: Sequence[str], k: int, seed: int = 1) -> DataFrame:
@@ -71,7 +71,7 @@ def with_clusters(rows: DataFrame, name: str, features: Sequence[str], k: int, s
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("point", _standardised(rows, features))
-    kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    kmeans = KMeans(k=k, seed=seed, maxIter=_MLLIB_ITERATIONS, tol=_TOLERANCE)
     model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
     centres = _filled(points, sorted(centre.tolist() for centre in model.clusterCenters()), k)
     return points.select(*rows.columns, _nearest(centres)["group"].alias(name))

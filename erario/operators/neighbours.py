@@ -9,7 +9,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ COORDINATE_BITS = 20
 
 _MAX_COORDINATE = (1 << COORDINATE_BITS) - 1
 _MAX_SHARDS = 1024
+# About what a search costs on its own grid, in copies of a site.
+_SEARCH_COST = 2
 
 
 def _squared_distance(other: Column) -> Column:
@@ -45,19 +48,31 @@ def _with_radius(sites: DataFrame, by: Sequence[str], wanted: int) -> DataFrame:
     return around.select(*sites.columns, radius.alias("radius")).withColumn("level", F.length(F.bin("radius")))
 
 
-def _shards_per_level(searches: DataFrame) -> Column:
-    """A map from each grid in use to the number of shards that its cells are split into.
+def _literal_map(entries: Mapping[int, int]) -> Column:
+    return F.create_map(*(F.lit(n) for entry in entries.items() for n in entry)).cast("map<int,int>")
 
-    Coarse grids have crowded cells but few searches, so those searches can afford to visit many shards.
+
+def _choose_grids(searches: DataFrame) -> tuple[Column, Column]:
+    """Maps from each search level to the grid that serves it, and from each grid to its shards per cell.
+
+    Every grid costs a copy of all sites, so a level with few searches uses a coarser grid instead, at
+    eight times the candidates per step. Coarse grids have crowded cells but few searches, so those
+    searches can afford to visit many shards.
     """
     counts = dict(searches.groupBy("level").count().collect())
-    shards = {level: min(sum(counts.values()) // (len(counts) * n) + 1, _MAX_SHARDS) for level, n in counts.items()}
-    return F.create_map(*(F.lit(n) for entry in shards.items() for n in entry)).cast("map<int,int>")
+    total, grid_of, served = sum(counts.values()), {}, Counter()
+    for level, n in sorted(counts.items(), reverse=True):
+        worth_own_grid = not served or n * _SEARCH_COST * 8 ** (min(served) - level) > total
+        grid_of[level] = level if worth_own_grid else min(served)
+        served[grid_of[level]] += n
+    shards = {grid: min(total // (len(served) * n) + 1, _MAX_SHARDS) for grid, n in served.items()}
+    return _literal_map(grid_of), _literal_map(shards)
 
 
 def _within_radius(searches: DataFrame, sites: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each search with every ``neighbour`` inside its radius."""
-    shards = _shards_per_level(searches)
+    grid_of, shards = _choose_grids(searches)
+    searches = searches.withColumn("level", grid_of[F.col("level")])
 
     def cell(coordinate: Column) -> Column:
         inside = F.least(F.greatest(coordinate, F.lit(0)), F.lit(_MAX_COORDINATE))
