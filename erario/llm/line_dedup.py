@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, map_batches, map_pieces
 from erario.llm.documents import KEY, texts_of, with_findings, with_text
+from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
 from erario.llm.simhash import BITS, bit_distance, fingerprints
 from erario.llm.staging import Stage, keep, workspace
@@ -40,9 +41,6 @@ _ASCII_FOLDING = bytes.maketrans(
 _LINE = ("fingerprint", "digest")
 _PLACE = (*KEY, "line_no")
 
-# Most pairs that pass do so within this many edits, which is far cheaper to establish on long lines.
-_FEW_EDITS = 16
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -82,16 +80,6 @@ class LineSimilarity:
         close = bit_distance("fingerprint", "other_fingerprint") <= self.max_bits
         return (F.col("bucket") == F.col("other_bucket")) & close
 
-    def alike(self, one: str, other: str) -> Column:
-        """Whether two normalised lines are within the allowed edit distance."""
-        longer = F.greatest(F.length(one), F.length(other))
-        allowed = F.floor(F.round(longer * (1 - self.min_similarity), 6)).cast("int")
-        few, all_allowed = (
-            F.call_function("levenshtein", F.col(one), F.col(other), edits) >= 0
-            for edits in (F.least(allowed, F.lit(_FEW_EDITS)), allowed)
-        )
-        return few | all_allowed
-
 
 def normalised_words(lines: pa.Array) -> list[list[bytes]]:
     """The words of each line once it is normalised."""
@@ -162,7 +150,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity)
     pairs = pairs.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1])).distinct()
     lines = suspects.select("line_id", "line")
     compared = pairs.join(lines, ends[0]).join(_as_other(lines), ends[1])
-    return compared.where(similarity.alike("line", "other_line")).select(*ends)
+    return compared.where(is_similar(F.col("line"), F.col("other_line"), similarity.min_similarity)).select(*ends)
 
 
 def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
