@@ -9,12 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
-    """Run the steps at once, so that the small ones don't leave the cluster idle.
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run the steps at once, so that the small ones don't leave the cluster idle, and return their results.
 
     They keep the caller's job group and tags. If any fails, that is raised once all have ended.
     """
     with ThreadPoolExecutor() as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -59,6 +59,13 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused."""
+    system, location = _locate(spark, path)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"can't move {path} to {target}")
+
+
 class TemporaryFolder:
     """A new folder under ``parent`` that lasts for one ``with`` block."""
 

@@ -30,6 +30,7 @@ PARENT_ACCOUNTS = ("educacao", *TOTAL_CODES)
 REPORT_TYPE = "RREO"
 EDUCATION_ANNEX = "RREO-Anexo 08"
 
+ANNUAL_ACCOUNTS = 0
 LAST_BIMESTER = 6
 
 

@@ -39,7 +39,9 @@ def to_amount(text: Column) -> Column:
 
 def to_whole(text: Column, whole_type: str) -> Column:
     """The number truncated toward zero. Null if it is no number or outside ``whole_type``."""
-    return _to_decimal(text, "decimal(38,19)").try_cast(whole_type)
+    # A plain fraction is cut short first, or a long run of nines would be rounded up.
+    shortened = F.regexp_replace(text, r"(\.\d)\d++(?= *+\z)", "$1")
+    return _to_decimal(shortened, "decimal(38,19)").try_cast(whole_type)
 
 
 def total(amount: Column, where: Column | None = None) -> Column:

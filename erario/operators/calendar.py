@@ -1,25 +1,17 @@
-"""Working with the list of years or periods, which grows with time rather than with the data."""
+"""Laying rows out over the years or periods of a calendar."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-# Seven periods for every four-digit year. More can only come from a corrupt key.
-MAX_CALENDAR_ENTRIES = 70_000
-
-
-def calendar_entries(periods: DataFrame) -> list[Row]:
-    """The distinct rows of ``periods`` in ascending order, after checking that they are a calendar."""
-    entries = periods.distinct().orderBy(*periods.columns).limit(MAX_CALENDAR_ENTRIES + 1).collect()
-    if len(entries) > MAX_CALENDAR_ENTRIES:
-        raise ValueError(f"more than {MAX_CALENDAR_ENTRIES} distinct values of {periods.columns}")
-    return entries
 
 
 def for_each_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """Repeat every row, in place, once per distinct row of ``periods``, adding those columns."""
-    entries = [F.struct(*map(F.lit, entry)) for entry in calendar_entries(periods)]
-    calendar = F.array(*entries).cast(ArrayType(periods.schema.toNullable()))
-    return rows.select("*", F.inline(calendar))
+    """Repeat every row once per distinct row of ``periods``, adding those columns.
+
+    The rows are dealt into blocks and each block is joined with its own copy of the calendar, so
+    neither side has to fit on one machine.
+    """
+    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = periods.distinct().withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return rows.withColumn("_block", F.pmod(F.hash(*rows.columns), n_blocks)).join(copies, "_block").drop("_block")

@@ -52,6 +52,16 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], first
     return sliced.withColumn(name, number).drop("_slice", "_index"), sum(sizes.values())
 
 
+def with_offsets(rows: DataFrame, name: str, size: str, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Give each row the sum of ``size`` over the rows before it in ``order``. Also returns the sum over all."""
+    sliced = _sliced(rows, order)
+    sums = dict(sliced.groupBy("_slice").sum(size).collect())
+    starts = accumulate((sums.get(n, 0) for n in range(max(sums, default=0))), initial=0)
+    within_slice = F.sum(size).over(Window.partitionBy("_slice").orderBy("_index")) - F.col(size)
+    offset = F.expr(f"array({', '.join(map(str, starts))})[_slice]") + within_slice
+    return sliced.withColumn(name, offset).drop("_slice", "_index"), sum(sums.values())
+
+
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1 in ``order``, which must have no ties within a group."""
     if not by:

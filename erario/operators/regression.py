@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.operators.calendar import calendar_entries
 from erario.operators.groups import with_summary
 from erario.scratch import checkpoint
 
@@ -75,23 +74,10 @@ def _cells_within_units(panel: DataFrame) -> DataFrame:
     )
 
 
-def _period_effects(links: Sequence[Row]) -> Column:
-    """Solve one group's period intercepts from its (period, other, weight, x) sums, as a literal map."""
-    index = {period: n for n, period in enumerate(sorted({link.period for link in links}))}
-    matrix, sums = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for link in links:
-        sums[index[link.period]] += link.x
-        if link.other != link.period:
-            matrix[index[link.period], index[link.period]] += link.weight
-            matrix[index[link.period], index[link.other]] -= link.weight
-    effects = np.linalg.lstsq(matrix, sums, rcond=_COLLINEAR)[0]
-    return F.map_from_arrays(F.lit(list(index)), F.lit(effects.tolist()))
+def _period_effects(cells: DataFrame) -> DataFrame:
+    """Per group, the map of ``effects`` from each period to its intercept in the fit of ``x`` on units and periods.
 
-
-def _effects_by_group(cells: DataFrame) -> Column:
-    """For a cell's group, the map from each period to its intercept in the fit of ``x`` on units and periods.
-
-    What is collected is one row per group and pair of periods, however many units there are.
+    A group's system is solved in a task from one row per pair of periods, however many units there are.
     """
     weight = F.col("n") * F.col("share")
     links = (
@@ -99,11 +85,18 @@ def _effects_by_group(cells: DataFrame) -> Column:
         .groupBy("group", "period", "other")
         .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("x_within")).alias("x"))
     )
-    solved = (
-        F.when(F.col("group") == group, _period_effects(list(entries)))
-        for group, entries in groupby(calendar_entries(links), key=lambda link: link.group)
-    )
-    return F.coalesce(*solved, F.lit(None).cast("map<int,double>"))
+
+    def solve(pairs: pa.Table) -> pa.Table:
+        periods, firsts, rows = np.unique(pairs["period"], return_index=True, return_inverse=True)
+        weights = np.zeros((len(periods), len(periods)))
+        weights[rows, np.searchsorted(periods, pairs["other"])] = pairs["weight"]
+        np.fill_diagonal(weights, 0)
+        matrix, sums = np.diag(weights.sum(axis=1)) - weights, np.bincount(rows, pairs["x"])
+        effects = np.linalg.lstsq(matrix, sums, rcond=_COLLINEAR)[0]
+        return pairs.select(["group", "period"]).take(firsts).append_column("x", pa.array(effects))
+
+    solved = links.groupBy("group").applyInArrow(solve, links.select("group", "period", "x").schema)
+    return solved.groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("period", "x"))).alias("effects"))
 
 
 def two_way_fixed_effects(panel: DataFrame) -> DataFrame:
@@ -114,7 +107,7 @@ def two_way_fixed_effects(panel: DataFrame) -> DataFrame:
     subtracting unit means, which leaves a system with one equation per period to solve.
     """
     cells = checkpoint(_cells_within_units(panel))
-    effects = _effects_by_group(cells)
+    cells, effects = with_summary(cells, _period_effects(cells), ["group"]), F.col("effects")
     unit_mean = F.aggregate("periods", F.lit(0.0), lambda mean, p: mean + effects[p["other"]] * p["share"])
     residual, n = F.col("residual"), F.col("n")
     variation = F.sum(n * (residual * residual + F.col("x_variance")))

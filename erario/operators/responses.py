@@ -83,13 +83,15 @@ class Selection:
     """Which cells of a report are loaded, and how their accounts are keyed.
 
     A cell is selected if its stage contains ``stage``, its label contains one of ``keywords`` and
-    none of ``excluded`` and, when ``annex`` is given, it belongs to exactly that annex.
+    none of ``excluded`` and, when ``annex`` is given, it belongs to exactly that annex. Its fact
+    is labelled with the education annex, unless ``annex`` or ``keep_annex`` asks for the cell's own.
     """
 
     stage: str
     keywords: tuple[str, ...]
     excluded: tuple[str, ...] = ()
     annex: str | None = None
+    keep_annex: bool = False
     fold_accents: bool = False
 
     def selects(self, cell: Column) -> Column:
@@ -106,6 +108,7 @@ OTHER_EXPENSES = Selection(
     budget.LIQUIDATED,
     budget.HEALTH_KEYWORDS + budget.ASSISTANCE_KEYWORDS + budget.PAYROLL_KEYWORDS,
     excluded=budget.EDUCATION_KEYWORDS,
+    keep_annex=True,
 )
 
 
@@ -147,6 +150,7 @@ def kept_cells(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES)
     cents, so 0.004 becomes 0.00, and null if it is too large to store.
     """
     label, amount = strip(F.col("conta")), F.col("valor")
+    annex = strip(F.col("anexo")) if selection.keep_annex else F.lit(selection.annex or budget.EDUCATION_ANNEX)
     return (
         report_cells(responses, kept=selection)
         .where("kept")
@@ -156,7 +160,7 @@ def kept_cells(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES)
             period_key(F.col("ano"), F.col("periodo")).alias("id_tempo"),
             slug(label, selection.fold_accents).alias("cod_conta"),
             label.alias("nome_conta"),
-            F.lit(selection.annex or budget.EDUCATION_ANNEX).alias("anexo_origem"),
+            annex.alias("anexo_origem"),
             strip(F.col("coluna")).alias("estagio_orcamentario"),
             is_nonzero_number(amount).alias("has_amount"),
             to_amount(amount).alias("valor"),

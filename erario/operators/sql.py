@@ -4,6 +4,8 @@ from erario.functions.sql import EDUCATION_LABEL, TOTAL_LINE, slug, strip, to_am
 
 EDUCATION_EXPENSE = f"contains(lower(coluna), 'despesas liquidadas') AND {EDUCATION_LABEL}"
 
+_ANNEX = "'RREO-Anexo 08'"
+
 LATEST_PULLS_SQL = "SELECT max(load_seq) FROM report_responses WHERE status = 200 GROUP BY id_ibge, ano, periodo"
 
 
@@ -28,14 +30,14 @@ def kept_cells(selected: str = EDUCATION_EXPENSE, responses: str = "report_respo
     """The selected cells, less the totals of any response that has selected details."""
     return f"""
         SELECT load_seq, item_pos, id_ibge, ano, periodo, CAST(ano AS BIGINT) * 100 + periodo AS id_tempo,
-               {slug(strip("conta"))} AS slug, {strip("conta")} AS label, {strip("coluna")} AS stage, valor
+               {slug(strip("conta"))} AS slug, {strip("conta")} AS label, {strip("coluna")} AS stage, valor, anexo
         FROM ({cells(responses)}) WHERE has_codes AND {selected}
         QUALIFY NOT {TOTAL_LINE} OR bool_and({TOTAL_LINE}) OVER (PARTITION BY load_seq)"""
 
 
-def facts(selected: str = EDUCATION_EXPENSE, responses: str = "report_responses") -> str:
+def facts(selected: str = EDUCATION_EXPENSE, responses: str = "report_responses", annex: str = _ANNEX) -> str:
     """The kept cells that have an amount, as facts."""
     return f"""
-        SELECT load_seq, item_pos, id_ibge, id_tempo, slug AS cod_conta, 'RREO-Anexo 08' AS anexo_origem,
+        SELECT load_seq, item_pos, id_ibge, id_tempo, slug AS cod_conta, {annex} AS anexo_origem,
                stage AS estagio_orcamentario, {to_amount("kept.valor")} AS valor
         FROM ({kept_cells(selected, responses)}) kept WHERE {to_number("kept.valor")} <> 0"""

@@ -12,6 +12,26 @@ def headline_totals(facts: str, cities: str) -> str:
     return f"SELECT nome_municipio, {_HEADLINE} FROM {facts} JOIN {cities} USING (id_ibge) GROUP BY nome_municipio"
 
 
+def category_totals(facts: str, cities: str, accounts: str) -> str:
+    """The total per city name and account name, over the tables named."""
+    return f"""
+        SELECT nome_municipio, nome_conta, CAST(sum(valor) AS DECIMAL(30,2)) AS total,
+               row_number() OVER (PARTITION BY nome_municipio ORDER BY nome_conta) AS list_order
+        FROM (SELECT nome_municipio, coalesce(nome_conta, cod_conta) AS nome_conta, valor,
+                     {CUMULATIVE} AND NOT {PARENT} AS is_detail
+              FROM {facts} JOIN {cities} USING (id_ibge) LEFT JOIN {accounts} USING (cod_conta)
+              QUALIFY is_detail OR NOT bool_or(is_detail) OVER (PARTITION BY nome_municipio))
+        WHERE nome_conta IS NOT NULL GROUP BY nome_municipio, nome_conta"""
+
+
+def money_text(amount: str) -> str:
+    """An amount in whole or half cents as display text, by integer arithmetic."""
+    mills = f"CAST(abs({amount}) * 1000 AS HUGEINT)"
+    cents = f"({mills} // 10 + CAST({mills} % 20 = 15 AS INTEGER))"
+    return f"""format('R$ {{}}{{:,}}.{{:02d}}', CASE WHEN {amount} < 0 AND {cents} > 0 THEN '-' ELSE '' END,
+                      CAST({cents} // 100 AS BIGINT), CAST({cents} % 100 AS INTEGER))"""
+
+
 STAR_VIEW_SQL = """
     SELECT fato_fiscal.*, dim_municipio.* EXCLUDE (id_ibge), coalesce(nome_conta, cod_conta) AS nome_conta
     FROM fato_fiscal JOIN dim_municipio USING (id_ibge) LEFT JOIN dim_legislacao_contas USING (cod_conta)"""
@@ -27,14 +47,7 @@ EDUCATION_TOTAL_BY_PERIOD_SQL = f"""
     SELECT id_ibge, id_tempo, nome_municipio, uf, count(*) AS n_facts, {_HEADLINE}
     FROM {_CITY_FACTS} WHERE id_tempo IS NOT NULL GROUP BY id_ibge, id_tempo, nome_municipio, uf"""
 
-SPEND_BY_CATEGORY_SQL = f"""
-    WITH taken AS (
-        SELECT nome_municipio, coalesce(nome_conta, cod_conta) AS nome_conta, valor
-        FROM {_CITY_FACTS} LEFT JOIN dim_legislacao_contas USING (cod_conta)
-        QUALIFY is_detail OR NOT bool_or(is_detail) OVER (PARTITION BY nome_municipio))
-    SELECT nome_municipio, nome_conta, CAST(sum(valor) AS DECIMAL(30,2)) AS total,
-           row_number() OVER (PARTITION BY nome_municipio ORDER BY nome_conta) AS list_order
-    FROM taken WHERE nome_conta IS NOT NULL GROUP BY nome_municipio, nome_conta"""
+SPEND_BY_CATEGORY_SQL = category_totals("fato_fiscal", "dim_municipio", "dim_legislacao_contas")
 
 SPEND_BY_CITY_SQL = f"""
     SELECT nome_municipio, CAST(sum(valor) AS DECIMAL(30,2)) AS total,
@@ -59,13 +72,10 @@ NAMESAKE_CITIES_SQL = f"""
     FROM cities WINDOW same_name AS (PARTITION BY nome_municipio) QUALIFY n_cities > 1"""
 
 CITY_PAGES_SQL = f"""
-    WITH mills AS (SELECT *, CAST(abs(total_mde) * 1000 AS HUGEINT) AS mills FROM ({EDUCATION_TOTAL_SQL})),
-    cents AS (SELECT *, mills // 10 + CAST(mills % 20 = 15 AS INTEGER) AS cents FROM mills),
-    categories AS (SELECT nome_municipio, count(*) AS n_categories FROM ({SPEND_BY_CATEGORY_SQL}) GROUP BY ALL)
+    WITH categories AS (SELECT nome_municipio, count(*) AS n_categories FROM ({SPEND_BY_CATEGORY_SQL}) GROUP BY ALL)
     SELECT nome_municipio, 'Resultados de ' || nome_municipio || ' - Ano ' || ano AS heading,
            format('{{:,}} hab', populacao) AS population_text, porte_municipio,
-           format('R$ {{}}{{:,}}.{{:02d}}', CASE WHEN total_mde < 0 AND cents > 0 THEN '-' ELSE '' END,
-                  CAST(cents // 100 AS BIGINT), CAST(cents % 100 AS INTEGER)) AS total_text,
+           {money_text("total_mde")} AS total_text,
            coalesce(n_categories, 0) AS n_categories, total AS compared_total
-    FROM ({CITY_PROFILES_SQL}) JOIN cents USING (nome_municipio)
+    FROM ({CITY_PROFILES_SQL}) JOIN ({EDUCATION_TOTAL_SQL}) USING (nome_municipio)
     LEFT JOIN categories USING (nome_municipio) LEFT JOIN ({SPEND_BY_CITY_SQL}) USING (nome_municipio)"""

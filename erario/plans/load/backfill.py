@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from erario.functions.labels import period_key
 from erario.functions.numbers import TOTAL, total
-from erario.operators.calendar import calendar_entries
 from erario.operators.responses import EDUCATION_EXPENSES, Selection, facts_of, kept_cells, succeeded
 from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
-from erario.plans.load.facts import append_facts
+from erario.plans.load.facts import append_reported
 from erario.scratch import staged
 from erario.sources.exports import read_tables, working_copy
 from erario.sources.store import Snapshot, Store
@@ -48,22 +47,22 @@ def backfill_star(
             upsert_cities(transaction, registry, targets)
             transaction.marks[cities_done] = True
 
-    periods = {f"{row.ano}-{row.periodo}": row for row in calendar_entries(reports.select("ano", "periodo"))}
-    pending = [period for period in periods if period not in marks.get(facts_done, [])]
-    if not pending:
+    period_name = F.concat_ws("-", "ano", "periodo")
+    pending = reports.where(~period_name.isin(marks.get(facts_done, [])))
+    if pending.isEmpty():
         return
 
-    # One pass sorts the pending cells by period, so that no step has to read the other periods.
-    is_pending = " OR ".join("(ano = {} AND periodo = {})".format(*periods[period]) for period in pending)
-    pending_cells = kept_cells(reports.where(is_pending), selection)
-    with staged(pending_cells.withColumn("period", F.concat_ws("-", "ano", "periodo")), "period") as cells:
-        if not set(pending) <= set(marks.get(dimensions_done, [])):
+    # One pass sorts the pending cells by period, so that no step has to read the other periods' items.
+    with staged(kept_cells(pending, selection).withColumn("period", period_name), "period") as cells:
+        extent = list(reports.agg(F.count("*"), F.max("load_seq")).first())
+        if marks.get(dimensions_done) != extent:
             with store.transaction() as transaction:
                 upsert_accounts_and_periods(transaction, cells)
-                transaction.marks[dimensions_done] = pending
-        for period in pending:
+                transaction.marks[dimensions_done] = extent
+        for year, number in pending.select("ano", "periodo").distinct().sort("ano", "periodo").toLocalIterator():
+            period, pulls = f"{year}-{number}", pending.where((F.col("ano") == year) & (F.col("periodo") == number))
             with store.transaction() as transaction:
-                append_facts(transaction, facts_of(cells.where(F.col("period") == period)))
+                append_reported(transaction, pulls, facts_of(cells.where(F.col("period") == period)))
                 if should_stop(period):
                     raise BackfillStopped(period)
                 transaction.marks.setdefault(facts_done, []).append(period)
@@ -100,7 +99,7 @@ def load_star_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = working_copy(spark, data_dir)
     registry, reports, targets = read_tables(spark, data_dir, REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES)
-    periods_before_stop = len(calendar_entries(reports.select("ano", "periodo"))) // 2
+    periods_before_stop = reports.select("ano", "periodo").distinct().count() // 2
     answers = iter([False] * periods_before_stop + [True])
 
     def start() -> None:

@@ -121,6 +121,17 @@ def upsert_accounts_and_periods(transaction: Transaction, cells: DataFrame) -> N
     )
 
 
+def insert_accounts_and_periods(transaction: Transaction, cells: DataFrame) -> None:
+    """Add the accounts and periods of valid cells that the dimensions lack, and change no stored row."""
+
+    def insert(table: Table, rows: DataFrame) -> None:
+        transaction.append(table, rows.join(transaction.read(table), list(table.key), "left_anti"))
+
+    side_by_side(
+        transaction.spark, lambda: insert(ACCOUNTS, accounts_of(cells)), lambda: insert(PERIODS, periods_of(cells))
+    )
+
+
 def city_changes(registry: DataFrame, cities: DataFrame) -> DataFrame:
     """How the registry differs from the city dimension: one row per city, with its gravest change."""
     details = CITIES.columns[1:]

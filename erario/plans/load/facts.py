@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
 from erario.functions.labels import period_key
-from erario.operators.calendar import calendar_entries
 from erario.operators.constraints import Validation, validate
+from erario.operators.groups import union_all
+from erario.operators.ordering import with_offsets
 from erario.operators.responses import (
     FACT_COLUMNS,
     FUNDING_REVENUE,
@@ -20,12 +24,13 @@ from erario.operators.responses import (
     kept_cells,
     latest_pulls,
 )
-from erario.operators.upsert import upsert
-from erario.plans.load.dimensions import upsert_accounts_and_periods
+from erario.plans.load.dimensions import insert_accounts_and_periods, upsert_accounts_and_periods
 from erario.scratch import staged
 from erario.sources.exports import empty_store, read_table, working_copy
 from erario.sources.store import Store, Transaction
-from erario.tables import CITIES, COMPLEMENTARY_FACTS, FISCAL_FACTS, REJECTS, REPORT_RESPONSES, Table, current_pulls
+from erario.tables import CITIES, COMPLEMENTARY_FACTS, FISCAL_FACTS, REJECTS, REPORT_RESPONSES, Table, loaded_pulls
+
+AUDITED_SELECTIONS = (FUNDING_REVENUE, OTHER_EXPENSES)
 
 
 def validate_facts(facts: DataFrame, cities: DataFrame | None, table: Table = FISCAL_FACTS) -> Validation:
@@ -37,57 +42,93 @@ def validate_facts(facts: DataFrame, cities: DataFrame | None, table: Table = FI
 def append_facts(
     transaction: Transaction, facts: DataFrame, table: Table = FISCAL_FACTS, check_cities: bool = True
 ) -> None:
-    """Append the valid facts under new ids, in the order in which they were reported, and reject the rest."""
-    checked = validate_facts(facts, transaction.read(CITIES) if check_cities else None, table)
-    numbered, count = transaction.with_new_ids(table, checked.accepted(), ["load_seq", "item_pos"])
+    """Append the valid facts under new ids, in the order in which they were reported, and reject the rest.
+
+    Only a count per response is sorted. A fact's id is its response's offset plus its place in it.
+    """
+    cities = transaction.read(CITIES) if check_cities else None
+    storable = validate_facts(facts, None, table).accepted()
+    responses = storable.groupBy("load_seq", "id_ibge").count()
+    if check_cities:
+        responses = validate(responses, table).referring_to(cities, "id_ibge").accepted()
+    offsets, count = with_offsets(responses.drop("id_ibge"), "offset", "count", ["load_seq"])
     if count or not facts.isEmpty():
+        place = F.row_number().over(Window.partitionBy("load_seq").orderBy("item_pos")) - 1
+        new_id = F.col("offset") + place + transaction.reserve_ids(table, count)
         side_by_side(
             transaction.spark,
-            lambda: transaction.append(table, numbered),
-            lambda: transaction.append(REJECTS, checked.rejects()),
+            lambda: transaction.append(table, storable.join(offsets, "load_seq").withColumn(*table.key, new_id)),
+            lambda: transaction.append(REJECTS, validate_facts(facts, cities, table).rejects()),
         )
 
 
-def replace_facts(
-    transaction: Transaction, responses: DataFrame, facts: DataFrame, table: Table = FISCAL_FACTS
+def _latest_by_period(responses: DataFrame) -> DataFrame:
+    return latest_pulls(responses).select(*PULL, period_key(F.col("ano"), F.col("periodo")).alias("id_tempo"))
+
+
+def append_reported(
+    transaction: Transaction, responses: DataFrame, facts: DataFrame, table: Table = FISCAL_FACTS, **checks: bool
 ) -> None:
-    """Make each request's latest successful pull the only source of its city's facts in its period.
+    """Append the facts of all successful pulls, and log the pulls so that no older one can replace them later."""
+    side_by_side(
+        transaction.spark,
+        lambda: append_facts(transaction, facts, table, **checks),
+        lambda: transaction.append(loaded_pulls(table), _latest_by_period(responses)),
+    )
+
+
+@contextmanager
+def newest_pulls(transaction: Transaction, responses: DataFrame, table: Table) -> Iterator[DataFrame]:
+    """Offer each request's latest successful pull, unless the table has already had a later one."""
+    log, arrived = loaded_pulls(table), _latest_by_period(responses)
+    logged = transaction.read(log).where(F.col("id_tempo").isin(transaction.partitions_among(log, arrived)))
+    compared = arrived.join(logged.groupBy(*REQUEST).agg(F.max("load_seq").alias("loaded")), list(REQUEST), "left")
+    with staged(compared.where(F.isnull("loaded") | (F.col("load_seq") >= F.col("loaded"))).drop("loaded")) as pulls:
+        yield pulls
+
+
+def replace_slices(transaction: Transaction, pulls: DataFrame, facts: DataFrame, table: Table = FISCAL_FACTS) -> None:
+    """Make each of the ``newest_pulls`` the only source of its city's facts in its period.
 
     What to clear follows from the pulls and not from their facts, so a report that comes back empty
-    empties its slice. A pull older than the one loaded before is ignored. Only the periods concerned
-    are rewritten.
+    empties its slice. Only the periods concerned are rewritten.
     """
-    loaded = transaction.read(current_pulls(table))
-    not_outdated = (
-        latest_pulls(responses)
-        .join(loaded.withColumnRenamed("load_seq", "loaded_seq"), list(REQUEST), "left")
-        .where(F.col("loaded_seq").isNull() | (F.col("load_seq") >= F.col("loaded_seq")))
-        .select(*PULL, period_key(F.col("ano"), F.col("periodo")).alias("id_tempo"))
+    periods = transaction.partitions_among(table, pulls)
+    stored = transaction.read(table, table.traced_columns).where(F.col("id_tempo").isin(periods))
+    transaction.drop_partitions(table, periods)
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.append(table, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti")),
+        lambda: append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table),
+        lambda: transaction.append(loaded_pulls(table), pulls),
     )
-    with staged(not_outdated) as pulls:
-        periods = [row.id_tempo for row in calendar_entries(pulls.select("id_tempo"))]
-        if not periods:
-            return
-        # Settled before any fact is removed, so that the id of a replaced fact is never given out again.
-        transaction.last_id(table)
-        stored = transaction.read(table, table.traced_columns).where(F.col("id_tempo").isin(periods))
-        transaction.drop_partitions(table, periods)
-        side_by_side(
-            transaction.spark,
-            lambda: transaction.append(table, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti")),
-            lambda: append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table),
-            lambda: transaction.overwrite(current_pulls(table), upsert(loaded, pulls, REQUEST)),
-        )
 
 
-def store_complementary(store: Store, responses: DataFrame, selection: Selection) -> None:
-    """Append the selected cells of all cities to the complementary facts, away from education spending.
+def replace_complementary(
+    transaction: Transaction, responses: DataFrame, selections: Sequence[Selection] = AUDITED_SELECTIONS
+) -> None:
+    """Replace each report's revenue and other expenses by those of its latest pull, for the audits.
+
+    They share the report's slice of the complementary facts, so they must be loaded together.
+    Accounts and periods that the new facts lack are added; those already known are left alone.
+    """
+    with (
+        newest_pulls(transaction, responses, COMPLEMENTARY_FACTS) as pulls,
+        staged(union_all(kept_cells(responses, s) for s in selections).join(pulls, "load_seq", "left_semi")) as cells,
+    ):
+        named = facts_of(cells, "nome_conta", "ano", "periodo")
+        insert_accounts_and_periods(transaction, validate_facts(named, transaction.read(CITIES)).accepted())
+        replace_slices(transaction, pulls, facts_of(cells), COMPLEMENTARY_FACTS)
+
+
+def append_complementary(store: Store, responses: DataFrame, selection: Selection) -> None:
+    """Append the selected cells of all pulls and cities to the complementary facts, with their accounts and periods.
 
-    Their accounts and periods are upserted too, so that the accounts can be flagged for the audits.
+    A restated report is added to the original, so feed the audits with ``replace_complementary`` instead.
     """
     with store.transaction() as transaction, staged(kept_cells(responses, selection)) as cells:
         upsert_accounts_and_periods(transaction, cells)
-        append_facts(transaction, facts_of(cells), COMPLEMENTARY_FACTS, check_cities=False)
+        append_reported(transaction, responses, facts_of(cells), COMPLEMENTARY_FACTS, check_cities=False)
 
 
 def build_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,20 +149,19 @@ def append_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FISCAL_FACTS).where(F.col("id_fato") > last_stored_id)
 
 
-def _complementary_facts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+def build_revenue_facts(spark: SparkSession, data_dir: str, selection: Selection = FUNDING_REVENUE) -> DataFrame:
+    """Store the realised tax and education-fund revenue of every pull in a new store, and return those facts."""
     store = empty_store(spark)
-    store_complementary(store, read_table(spark, data_dir, REPORT_RESPONSES), selection)
+    append_complementary(store, read_table(spark, data_dir, REPORT_RESPONSES), selection)
     return store.read(COMPLEMENTARY_FACTS, FACT_COLUMNS)
 
 
-def build_revenue_facts(spark: SparkSession, data_dir: str, selection: Selection = FUNDING_REVENUE) -> DataFrame:
-    """Store the reports' realised tax and education-fund revenue in a new store, and return those facts."""
-    return _complementary_facts(spark, data_dir, selection)
-
-
 def build_other_expense_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the reports' liquidated health, assistance and payroll expenses in a new store, for the audits.
+    """Store the liquidated health, assistance and payroll expenses of each report's latest pull in a new store.
 
-    A label that also reads as education is left to the fiscal facts, so that no cell counts twice.
+    The facts keep their cells' own annex. A label that also reads as education is left to the fiscal
+    facts, so that no cell counts twice.
     """
-    return _complementary_facts(spark, data_dir, OTHER_EXPENSES)
+    store, responses = empty_store(spark), read_table(spark, data_dir, REPORT_RESPONSES)
+    append_complementary(store, responses.join(latest_pulls(responses), "load_seq", "left_semi"), OTHER_EXPENSES)
+    return store.read(COMPLEMENTARY_FACTS, FACT_COLUMNS)

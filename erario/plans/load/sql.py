@@ -1,17 +1,23 @@
 """What the load jobs return, in DuckDB SQL."""
 
-from erario.functions.sql import EDUCATION_LABEL, is_number, to_number
+from erario.functions.sql import EDUCATION_LABEL, is_number, strip, to_number
 from erario.operators.sql import LATEST_PULLS_SQL, facts, items, kept_cells
-from erario.plans.dashboard.sql import EDUCATION_TOTAL_SQL, headline_totals
+from erario.plans.dashboard.sql import EDUCATION_TOTAL_SQL, category_totals, headline_totals, money_text
 from erario.plans.ingest.sql import SHEET_MEASUREMENTS_SQL, landed_responses
 from erario.tables import INDICATORS, LEGAL_FLAGS, REGISTRY_ITEM_FIELDS, REPORT_ITEM_FIELDS
 
 STORABLE_FACT = "length(cod_conta) <= 100 AND length(estagio_orcamentario) <= 50 AND valor IS NOT NULL"
 
-UNTOUCHED_FACTS_SQL = """
-    SELECT * FROM fato_fiscal stored WHERE NOT EXISTS (
-        FROM report_responses pull
-        WHERE status = 200 AND pull.id_ibge = stored.id_ibge AND ano * 100 + periodo = stored.id_tempo)"""
+
+def untouched_facts(table: str) -> str:
+    """The stored facts of the reports that have no successful pull."""
+    return f"""
+        SELECT * FROM {table} stored WHERE NOT EXISTS (
+            FROM report_responses pull
+            WHERE status = 200 AND pull.id_ibge = stored.id_ibge AND ano * 100 + periodo = stored.id_tempo)"""
+
+
+UNTOUCHED_FACTS_SQL = untouched_facts("fato_fiscal")
 
 
 def registry_entries(responses: str = "entity_responses") -> str:
@@ -88,7 +94,9 @@ _OTHER_EXPENSE = f"""
     contains(lower(coluna), 'despesas liquidadas') AND NOT {EDUCATION_LABEL} AND regexp_matches(lower(conta),
         'saúde|hospital|ambulatório|assistência|abrigo|acolhimento|pessoal|folha|salário|aposentadoria')"""
 
-OTHER_EXPENSE_FACTS_SQL = f"SELECT * FROM ({facts(_OTHER_EXPENSE)}) WHERE {STORABLE_FACT}"
+OTHER_EXPENSE_FACTS_SQL = f"""
+    SELECT * FROM ({facts(_OTHER_EXPENSE, annex=strip("anexo"))})
+    WHERE {STORABLE_FACT} AND coalesce(length(anexo_origem), 0) <= 50 AND load_seq IN ({LATEST_PULLS_SQL})"""
 
 APPENDED_FACTS_SQL = f"""
     SELECT (SELECT coalesce(max(id_fato), 0) FROM fato_fiscal) + row_number() OVER (ORDER BY load_seq, item_pos)
@@ -105,7 +113,7 @@ def _loaded_star(stored: str, pulls: str) -> str:
 
 
 _APPENDED_STAR = _loaded_star("FROM fato_fiscal", "true")
-_REPLACED_STAR = _loaded_star(UNTOUCHED_FACTS_SQL, f"load_seq IN ({LATEST_PULLS_SQL})")
+REPLACED_STAR = _loaded_star(UNTOUCHED_FACTS_SQL, f"load_seq IN ({LATEST_PULLS_SQL})")
 
 _SLICES = f"""
     SELECT id_ibge, id_tempo, nome_municipio, periodo_rotulo, count(*) AS n_facts, count(nome_conta) AS n_named,
@@ -115,7 +123,7 @@ _SLICES = f"""
 
 APPENDED_STAR_SLICES_SQL = f"WITH {_APPENDED_STAR} {_SLICES}"
 
-REPLACED_STAR_SLICES_SQL = f"WITH {_REPLACED_STAR} {_SLICES}"
+REPLACED_STAR_SLICES_SQL = f"WITH {REPLACED_STAR} {_SLICES}"
 
 TOTALS_BEFORE_AND_AFTER_SQL = f"""
     WITH {_APPENDED_STAR}
@@ -124,6 +132,23 @@ TOTALS_BEFORE_AND_AFTER_SQL = f"""
     FROM ({EDUCATION_TOTAL_SQL}) earlier
     FULL JOIN ({headline_totals("facts", "cities")}) later USING (nome_municipio)"""
 
+PUBLISHED_CATEGORIES_SQL = f"""
+    WITH answers AS (
+        SELECT * REPLACE (row_number() OVER (ORDER BY ano, periodo, id_ibge) AS load_seq)
+        FROM (FROM report_responses SEMI JOIN target_cities USING (id_ibge)
+              QUALIFY load_seq = max(load_seq) OVER (PARTITION BY id_ibge, ano, periodo))),
+    cities AS ({UPDATED_CITIES_SQL}),
+    facts AS (
+        FROM fato_fiscal UNION ALL BY NAME
+        FROM ({facts(responses="answers")}) SEMI JOIN cities USING (id_ibge) WHERE {STORABLE_FACT}),
+    accounts AS (
+        SELECT cod_conta, coalesce(reported.nome_conta, stored.nome_conta) AS nome_conta
+        FROM dim_legislacao_contas stored FULL JOIN ({_reported_accounts("answers")}) reported USING (cod_conta))
+    SELECT nome_municipio, nome_conta, list_order, total, {money_text("total")} AS amount_text,
+           {money_text("total_mde")} AS headline_text
+    FROM ({category_totals("facts", "cities", "accounts")})
+    JOIN ({headline_totals("facts", "cities")}) USING (nome_municipio)"""
+
 BACKFILL_REPORT_SQL = f"""
     WITH checked AS (
         SELECT *, {STORABLE_FACT} AND id_ibge IN (SELECT id_ibge FROM ({UPDATED_CITIES_SQL})) AS accepted
@@ -165,12 +190,18 @@ UPDATED_INDICATORS_SQL = f"""
            id_ibge, ano, {", ".join(f"coalesce(accepted.{f.name}, stored.{f.name}) AS {f.name}" for f in _MEASURES)}
     FROM fato_indicadores_desempenho stored FULL JOIN accepted USING (id_ibge, ano)"""
 
-CENSUS_ENROLMENT_SQL = """
-    WITH sums AS (
+
+def census_sums(cities: str) -> str:
+    """Schools, teachers and pupils of the municipal network, for the cities of the table named."""
+    return f"""
         SELECT id_ibge, ano, count(*) AS n_schools, CAST(sum(docentes) AS BIGINT) AS n_teachers,
                TRY_CAST(sum(matriculas) AS INTEGER) AS enrolment
-        FROM (SELECT DISTINCT * FROM censo_escolas) SEMI JOIN dim_municipio USING (id_ibge)
-        WHERE lower(trim(rede, ' ')) = 'municipal' AND matriculas >= 0 GROUP BY id_ibge, ano)
+        FROM (SELECT DISTINCT * FROM censo_escolas) SEMI JOIN {cities} USING (id_ibge)
+        WHERE lower(trim(rede, ' ')) = 'municipal' AND matriculas >= 0 GROUP BY id_ibge, ano"""
+
+
+CENSUS_ENROLMENT_SQL = f"""
+    WITH sums AS ({census_sums("dim_municipio")})
     SELECT sums.*, total_matriculas_rede_municipal AS previous_enrolment,
            CASE WHEN id_desempenho IS NULL THEN 'insert'
                 WHEN previous_enrolment = enrolment THEN 'unchanged' ELSE 'update' END AS action

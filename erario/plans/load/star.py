@@ -14,7 +14,7 @@ from erario.operators.responses import EDUCATION_EXPENSES, Selection, facts_of,
 from erario.plans.dashboard.totals import city_sums, headline_totals
 from erario.plans.ingest.landing import first_deliveries
 from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
-from erario.plans.load.facts import append_facts, replace_facts
+from erario.plans.load.facts import append_reported, newest_pulls, replace_slices
 from erario.scratch import new_folder, staged
 from erario.sources import json_lines
 from erario.sources.exports import empty_store, read_table, read_tables, working_copy
@@ -55,9 +55,10 @@ def load_reports(
     with staged(kept_cells(reports, selection)) as cells:
         upsert_accounts_and_periods(transaction, cells)
         if mode == "append":
-            append_facts(transaction, facts_of(cells), table)
+            append_reported(transaction, reports, facts_of(cells), table)
         else:
-            replace_facts(transaction, reports, facts_of(cells), table)
+            with newest_pulls(transaction, reports, table) as pulls:
+                replace_slices(transaction, pulls, facts_of(cells), table)
 
 
 def load_star(
@@ -93,6 +94,18 @@ def usable_responses(transaction: Transaction, lines: DataFrame, item_fields: tu
         yield first_deliveries(parsed)
 
 
+@contextmanager
+def landed_responses(transaction: Transaction, landing: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Offer the ``usable_responses`` of a landing folder: the registry's and the reports'."""
+    registry_lines = json_lines.read_lines(transaction.spark, landing, REGISTRY_FEED)
+    report_lines = json_lines.read_lines(transaction.spark, landing, REPORT_FEED)
+    with (
+        usable_responses(transaction, registry_lines, REGISTRY_ITEM_FIELDS) as registry,
+        usable_responses(transaction, report_lines, REPORT_ITEM_FIELDS) as reports,
+    ):
+        yield registry, reports
+
+
 def load_landing(
     store: Store,
     landing: str,
@@ -101,13 +114,9 @@ def load_landing(
     selection: Selection = EDUCATION_EXPENSES,
 ) -> None:
     """Like ``load_star``, from a landing folder. Broken lines are quarantined and redeliveries ignored."""
-    registry_lines = json_lines.read_lines(store.spark, landing, REGISTRY_FEED)
-    report_lines = json_lines.read_lines(store.spark, landing, REPORT_FEED)
-    with store.transaction() as transaction:
-        with usable_responses(transaction, registry_lines, REGISTRY_ITEM_FIELDS) as registry:
-            upsert_cities(transaction, registry, targets)
-        with usable_responses(transaction, report_lines, REPORT_ITEM_FIELDS) as reports:
-            load_reports(transaction, reports, mode, selection)
+    with store.transaction() as transaction, landed_responses(transaction, landing) as (registry, reports):
+        upsert_cities(transaction, registry, targets)
+        load_reports(transaction, reports, mode, selection)
 
 
 def summarise_slices(snapshot: Snapshot) -> DataFrame:

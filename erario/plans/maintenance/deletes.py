@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
-from erario.operators.calendar import calendar_entries
 from erario.operators.groups import union_all
 from erario.plans.maintenance.housekeeping import compact
 from erario.scratch import checkpoint, staged
@@ -40,13 +39,12 @@ def delete_cities(store: Store, cities: DataFrame) -> None:
 def delete_periods(store: Store, periods: DataFrame) -> None:
     """Delete the stored periods whose ``id_tempo`` is in ``periods``, with their fiscal facts, in one commit.
 
-    Facts are partitioned by period, so they go without being read. Yearly indicators are untouched.
+    Facts are partitioned by period, so they go without being rewritten. Yearly indicators are untouched.
     """
     with store.transaction() as transaction:
         doomed = transaction.read(PERIODS, ["id_tempo"]).join(periods, "id_tempo", "left_semi")
-        keys = [row.id_tempo for row in calendar_entries(doomed)]
         for table in _dependents(PERIODS):
-            transaction.drop_partitions(table, keys)
+            transaction.drop_partitions(table, transaction.partitions_among(table, doomed))
         _remove(transaction, PERIODS, doomed)
 
 

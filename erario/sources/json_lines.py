@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from erario.tables import body_type
+from erario.tables import body_type, item_type
 
 REPORT_FEED = "rreo"
 REGISTRY_FEED = "entes"
@@ -78,6 +78,28 @@ def _is_one_object(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{") & markers.eqNullSafe(F.lit([None, True]))
 
 
+def _response(text: Column, item_fields: tuple[str, ...]) -> Column:
+    """The envelope and body of a line.
+
+    One element that is no object makes the typed parser give up on the whole array. A line that comes
+    out without items is therefore parsed again element by element, so that only the bad one is null.
+    """
+
+    def parsed(body: str) -> Column:
+        schema = ", ".join(f"{name} {kind}" for name, kind in {**ENVELOPE, "body": body}.items())
+        return F.array(F.from_json(text, schema, _STRICT_JSON))
+
+    def typed_one_by_one(response: Column) -> Column:
+        items = F.transform(response["body"]["items"], lambda item: item.try_cast(item_type(item_fields)))
+        return response.withField("body.items", items)
+
+    def completed(response: Column) -> Column:
+        again = F.transform(parsed("struct<items: array<variant>>"), typed_one_by_one)[0]
+        return F.when(response["body"]["items"].isNull(), again).otherwise(response)
+
+    return F.transform(parsed(body_type(item_fields)), completed)[0]
+
+
 def parse_lines(lines: DataFrame, item_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add each line's envelope, its ``body`` with the given item fields, and its ``problem``.
 
@@ -87,8 +109,7 @@ def parse_lines(lines: DataFrame, item_fields: tuple[str, ...] = ()) -> DataFram
     """
     raw = F.col("raw_line")
     text = F.regexp_replace(raw, _NEXT_FRACTIONAL_NUMBER, '$1"$2"') if item_fields else raw
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**ENVELOPE, "body": body_type(item_fields)}.items())
-    response = F.when(_is_one_object(raw), F.from_json(text, schema, _STRICT_JSON))
+    response = F.when(_is_one_object(raw), _response(text, item_fields))
     # Behind a generator the line is parsed once, however many filters and columns use the result.
     parsed = lines.select("*", F.explode(F.array(response)).alias("response"))
 

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from erario import files
 from erario.operators.constraints import conform
 from erario.operators.groups import union_all
-from erario.operators.ordering import number_rows
 from erario.tables import Table
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass
 class _Contents:
@@ -70,6 +71,15 @@ class Snapshot:
             parts.append(self.spark.createDataFrame([], table.traced_schema).limit(0))
         return union_all(part.select(*(columns or table.columns)) for part in parts)
 
+    def partitions_among(self, table: Table, rows: DataFrame) -> list[int]:
+        """The partitions of a table whose values occur in ``rows``; so never more than the table already has."""
+        contents, column = self._contents(table), table.partition_by
+        names = {folder.rpartition("=")[2] for folder in contents.folders} - {_NULL_PARTITION}
+        held = F.col(column).isin(sorted(map(int, names)))
+        if contents.linked:
+            held = F.col(column).isin(self.read(table, [column]).distinct())
+        return sorted(value for (value,) in rows.select(column).distinct().where(held).collect())
+
     def folders(self, table: Table) -> list[str]:
         """The folders of the store that a table is read from."""
         return [f"{self.root}/{table.name}/{folder}" for folder in self._contents(table).folders]
@@ -107,11 +117,13 @@ class Transaction(Snapshot):
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
+        self._settle_ids(table)
         self._tables[table.name] = _Contents(last_id=self._contents(table).last_id)
         self.append(table, rows)
 
     def drop_partitions(self, table: Table, values: Iterable[int]) -> None:
-        """Take whole partitions out of a table, without reading or writing any row."""
+        """Take whole partitions out of a table, without rewriting any row."""
+        self._settle_ids(table)
         contents, values = self._contents(table), set(values)
         dropped = {f"{table.partition_by}={value}" for value in values}
         contents.folders = [folder for folder in contents.folders if folder.rpartition("/")[2] not in dropped]
@@ -134,11 +146,16 @@ class Transaction(Snapshot):
             contents.last_id = self.read(table).agg(F.zeroifnull(F.max(*table.key))).first()[0]
         return contents.last_id
 
-    def with_new_ids(self, table: Table, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-        """Give rows the table's next surrogate ids, consecutively in ``order``. Also returns their count."""
-        numbered, count = number_rows(rows, *table.key, order, first=self.last_id(table) + 1)
+    def reserve_ids(self, table: Table, count: int) -> int:
+        """Take the table's next ``count`` surrogate ids, and return the first of them."""
+        first = self.last_id(table) + 1
         self._contents(table).last_id += count
-        return numbered, count
+        return first
+
+    def _settle_ids(self, table: Table) -> None:
+        """Note the highest id before any row goes, so that it is never given out again."""
+        if table.surrogate:
+            self.last_id(table)
 
     def commit(self) -> None:
         """Publish the changes, if any. Raises ``FileExistsError`` if another job has committed meanwhile."""

@@ -39,20 +39,23 @@ ARCHIVE = Table(
 def _archive_batch(transaction: Transaction, lines: DataFrame) -> None:
     """Add a batch's new responses as one more partition.
 
-    An earlier partition is rewritten only if one of its responses turns out to have a lower line.
+    Only archived files that overlap the batch's range of ``load_seq`` are read. An earlier partition
+    is rewritten only if one of its responses turns out to have a lower line.
     """
     with staged(json_lines.without_valid_text(json_lines.parse_lines(lines, _ITEM_FIELDS))) as parsed:
         transaction.append(QUARANTINE, json_lines.quarantined(parsed))
         transaction.append(DELIVERIES, json_lines.valid_lines(parsed))
         archived = transaction.read(ARCHIVE)
-        known = archived.select(*_RESPONSE, F.col("line_id").alias("archived_line"), "arrival")
+        lowest, highest = json_lines.valid_lines(parsed).agg(F.min("load_seq"), F.max("load_seq")).first()
+        overlapping = archived.where(F.col("load_seq").between(lowest, highest))
+        known = overlapping.select(*_RESPONSE, F.col("line_id").alias("archived_line"), "arrival")
         entering = checkpoint(
             first_deliveries(parsed.drop("body"))
             .join(known, _RESPONSE, "left")
             .where(F.col("archived_line").isNull() | (F.col("line_id") < F.col("archived_line")))
             .select(*_RESPONSE, "line_id", "arrival")
         )
-        outdated = [row.arrival for row in entering.select("arrival").dropna().distinct().collect()]
+        outdated = transaction.partitions_among(ARCHIVE, entering)
         survivors = archived.where(F.col("arrival").isin(outdated)).join(entering, _RESPONSE, "left_anti")
         arrivals = parsed.join(entering, "line_id", "left_semi").withColumns(
             {"n_items": item_count(), "arrival": F.lit(transaction.version + 1)}

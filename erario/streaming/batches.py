@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario import files
 from erario.scratch import new_folder
 from erario.sources.exports import read_table
 from erario.sources.store import Store, Transaction
@@ -53,8 +54,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: Table, job: Callable
 
     Rows are dealt out by a hash of their key, so every delivery mixes early and late ones.
     """
-    rows, landing = read_table(spark, data_dir, table), new_folder(spark, "landing")
+    waiting, landing = new_folder(spark, "deliveries"), files.create_folder(spark, new_folder(spark, "landing"))
     delivery = F.pmod(F.xxhash64(*table.key), REPLAYED_DELIVERIES)
-    for number in range(REPLAYED_DELIVERIES):
-        rows.where(delivery == number).write.parquet(f"{landing}/{number}")
+    read_table(spark, data_dir, table).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    for number, name in enumerate(files.list_names(spark, waiting)):
+        files.move(spark, f"{waiting}/{name}", f"{landing}/{number}")
         job(read_stream(spark, landing, table))

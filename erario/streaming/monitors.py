@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from erario.functions import budget
 from erario.functions.numbers import TOTAL, total
-from erario.operators.calendar import calendar_entries
 from erario.operators.responses import PULL, facts_of, item_count, kept_cells, succeeded
 from erario.scratch import checkpoint
 from erario.sources.exports import empty_store
@@ -53,7 +52,7 @@ def year_to_date(responses: DataFrame) -> DataFrame:
 
 def _fold_into_totals(transaction: Transaction, responses: DataFrame) -> None:
     arrived = checkpoint(year_to_date(responses).withColumn("n_responses", F.lit(1)))
-    years = [row.ano for row in calendar_entries(arrived.select("ano"))]
+    years = transaction.partitions_among(CITY_TOTALS, arrived)
     current = F.max(F.struct("periodo", "load_seq", "spend"))
     totals = (
         transaction.read(CITY_TOTALS)

@@ -25,14 +25,16 @@ class Field:
 class Table:
     """A table's declaration.
 
-    ``key`` identifies a row and ``unique`` is a second, natural key. ``dimensions`` are the tables
-    whose keys it holds. ``lineage`` are optional columns that say which response a row came from.
+    ``key`` identifies a row, and is given out by the store if it is a ``surrogate``. ``unique`` is a
+    second, natural key. ``dimensions`` are the tables whose keys it holds. ``lineage`` are optional
+    columns that say which response a row came from.
     On disk it has one folder per value of ``partition_by``, with rows ordered by ``sort_by``.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    surrogate: bool = False
     unique: tuple[str, ...] = ()
     dimensions: tuple[Table, ...] = ()
     lineage: tuple[Field, ...] = ()
@@ -63,9 +65,14 @@ def _schema(fields: tuple[Field, ...]) -> str:
     return ", ".join(f"{field.name} {field.type}" for field in fields)
 
 
+def item_type(item_fields: tuple[str, ...]) -> str:
+    """The type of a response's item. Items arrive untyped, so every field is text."""
+    return f"struct<{', '.join(f'{name}: string' for name in item_fields)}>"
+
+
 def body_type(item_fields: tuple[str, ...]) -> str:
-    """The type of a response body. Items arrive untyped, so every field is text."""
-    return f"struct<items: array<struct<{', '.join(f'{name}: string' for name in item_fields)}>>>"
+    """The type of a response body."""
+    return f"struct<items: array<{item_type(item_fields)}>>"
 
 
 REPORT_ITEM_FIELDS = ("anexo", "cod_conta", "co_conta", "conta", "coluna", "valor")
@@ -130,6 +137,12 @@ SCHOOL_CENSUS = Table(
     key=("id_escola", "ano"),
 )
 
+PRICE_INDEX = Table(
+    "indice_precos",
+    (Field("id_indice", "bigint"), Field("ano", "int"), Field("indice", "decimal(8,2)")),
+    key=("id_indice",),
+)
+
 # The star schema.
 
 CITIES = Table(
@@ -191,6 +204,7 @@ FISCAL_FACTS = Table(
         Field("valor", "decimal(20,2)", required=True),
     ),
     key=("id_fato",),
+    surrogate=True,
     dimensions=(CITIES, PERIODS, ACCOUNTS),
     lineage=(_LOAD_SEQ, _ITEM_POS),
     partition_by="id_tempo",
@@ -217,6 +231,7 @@ INDICATORS = Table(
         Field("total_servidores_ativos", "int"),
     ),
     key=("id_desempenho",),
+    surrogate=True,
     unique=("id_ibge", "ano"),
     dimensions=(CITIES,),
 )
@@ -242,6 +257,6 @@ QUARANTINE = Table(
 )
 
 
-def current_pulls(facts: Table) -> Table:
-    """Per request, the pull that last replaced its slice of ``facts``, even if it left no fact there."""
-    return Table(f"{facts.name}_pulls", (*_REQUEST, _LOAD_SEQ), key=("id_ibge", "ano", "periodo"))
+def loaded_pulls(facts: Table) -> Table:
+    """The log of each load's latest pull per request for a fact table, even if that pull left no fact there."""
+    return Table(f"{facts.name}_pull_log", (*_REQUEST, _LOAD_SEQ, Field("id_tempo", "bigint")), partition_by="id_tempo")

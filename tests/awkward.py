@@ -171,4 +171,5 @@ def awkward_tables(seed: int = 1) -> dict:
         tables.FISCAL_FACTS: _facts(pick, 1),
         tables.COMPLEMENTARY_FACTS: _facts(pick, 2),
         tables.INDICATORS: list(_indicators(pick)),
+        tables.PRICE_INDEX: [(n, 2018 + n % 5, _decimal(pick(["100", "107.31", "0", None]))) for n in range(8)],
     }

@@ -25,6 +25,7 @@ EXPORTED_TABLES = (
     tables.INDICATOR_LINES,
     tables.TARGET_CITIES,
     tables.SCHOOL_CENSUS,
+    tables.PRICE_INDEX,
     *tables.STAR_TABLES,
 )
 
@@ -69,5 +70,24 @@ def fact(fact_id, city, amount, account="ensino", stage=CUMULATIVE, period=20230
     return (fact_id, city, period, account, "RREO-Anexo 08", stage, Decimal(amount))
 
 
+def numbered(*facts):
+    """Facts from ``(city, period, account, amount)`` and an optional stage, with rising ids."""
+    return [fact(n, row[0], row[3], row[2], *row[4:], period=row[1]) for n, row in enumerate(facts, 1)]
+
+
+def calendar(*years):
+    return [(year * 100 + period, year, period, "antigo") for year in years for period in range(7)]
+
+
+def indicators(*rows):
+    """Indicator rows from ``(city, year, pupils, early score, social index)``, of which the last may be left out."""
+    names = ("total_matriculas_rede_municipal", "nota_ideb_anos_iniciais", "nivel_socioeconomico_inse")
+    return [
+        {"id_desempenho": n, "id_ibge": city, "ano": year}
+        | {name: Decimal(value) if isinstance(value, str) else value for name, value in zip(names, measures)}
+        for n, (city, year, *measures) in enumerate(rows, 1)
+    ]
+
+
 def json_line(response) -> str:
     return json.dumps({name: value for name, value in response.items() if name != "fetched_at"})

@@ -6,8 +6,7 @@ from erario.session import build_session
 from erario.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.builders import write_export
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample export sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -49,6 +50,16 @@ def empty_dir(spark, tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a ready-made job on an export of the given rows, and get its result as sorted tuples."""
+
+    def run_job(job, rows_by_table, *columns):
+        return rows_of(job(spark, write_export(tmp_path_factory.mktemp("export"), rows_by_table)), *columns)
+
+    return run_job
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -10,14 +10,23 @@ from urllib.response import addinfourl
 import pytest
 
 from erario.plans.ingest.fetch import land_from_service
-from erario.plans.ingest.landing import first_deliveries, read_registry_entries, read_report_cells
+from erario.plans.ingest.landing import (
+    audit_landed_files,
+    first_deliveries,
+    read_entity_files,
+    read_registry_entries,
+    read_report_cells,
+    read_report_files,
+)
+from erario.plans.load.star import load_landed_files, load_star
 from erario.plans.maintenance.database_sync import SYNCED_TABLES, differences, pull_star, push_star
 from erario.sources import http, json_lines, sheets
 from erario.sources.database import Database
 from erario.sources.http import UNREACHABLE, PagedClient
-from erario.sources.service import TreasuryService
-from erario.tables import ACCOUNTS, CITIES, FISCAL_FACTS, PERIODS
-from tests.builders import fact, frame
+from erario.sources.service import RegistryUnavailable, TreasuryService
+from erario.streaming.archive import stream_landed_responses
+from erario.tables import ACCOUNTS, CITIES, FISCAL_FACTS, LANDED_LINES, PERIODS, REGISTRY_RESPONSES, REPORT_RESPONSES
+from tests.builders import cell, entry, fact, frame, json_line, page, pull
 from tests.support import rows_of
 
 ENVELOPE = '{"id_ibge":1,"ano":2024,"periodo":1,"load_seq":%d,"status":200,"body":{"items":[%s]}}'
@@ -54,6 +63,17 @@ def test_a_line_break_inside_a_delivered_line_does_not_split_it(spark, tmp_path)
     assert rows_of(read_report_cells(spark, str(tmp_path)), "valor") == [("1",)]
 
 
+def test_an_element_that_is_no_object_costs_a_line_none_of_its_other_items(run):
+    report = pull(1, 1, [cell("Creche", "1"), 7, ["x"], '{"valor": 9}', cell("Ensino", 2.5)])
+    body_first = {"body": None} | page(1, [entry(2, "Beta"), "text", entry(1, "Alfa")])
+    lines = {LANDED_LINES: [(1, "rreo", "a", json_line(report)), (2, "entes", "b", json_line(body_first))]}
+    assert run(read_report_files, lines, "item_pos", "valor") == list(enumerate(["1", None, None, None, "2.5"]))
+    assert run(read_entity_files, lines, "item_pos", "ente") == list(enumerate(["Beta", None, "Alfa"]))
+    assert run(audit_landed_files, lines, "n_empty", "n_usable", "n_items") == [(0, 1, 3), (0, 1, 5)]
+    assert run(stream_landed_responses, lines, "n_items") == [(3,), (5,)]
+    assert run(load_landed_files, lines, "item_pos", "nome_municipio", "valor") == [(0, "Alfa", 1), (4, "Alfa", 2.5)]
+
+
 def test_first_delivery_follows_file_numbers_and_then_line_order(spark, tmp_path):
     def line(amount):
         return ENVELOPE % (1, f'{{"valor":{amount}}}')
@@ -101,6 +121,39 @@ def test_client_never_returns_half_a_report(failures, status):
     assert client.read("rreo", {}) == (status, None, False)
 
 
+@pytest.mark.parametrize("garbled", [b'{"error":"busy"}', b'{"items":[],"hasMore":true}', b'{"items":[]}'])
+def test_a_page_without_items_in_mid_report_is_retried_and_never_ends_the_report(garbled):
+    first = (200, b'{"items":[{},{}],"hasMore":true}')
+    assert _scripted(first, *[(200, garbled)] * 3)[0].read("rreo", {}) == (502, None, False)
+    assert _scripted(first, (200, garbled), (200, b'{"items":[{}]}'))[0].read("rreo", {}) == (200, [{}] * 3, False)
+
+
+def test_only_an_explicit_empty_list_is_an_empty_report():
+    assert _scripted((200, b'{"items":[]}'))[0].read("rreo", {}) == (200, [], False)
+    assert _scripted(*[(200, b'{"error":"busy"}')] * 3)[0].read("rreo", {}).status == 502
+    assert _scripted((200, b'{"items":[{},7]}'))[0].read("rreo", {}).body() == '{"items": [{}, null]}'
+
+
+def _registry_of_twenty_pages(failing):
+    def get(url, timeout):
+        number = int(dict(parse_qsl(urlsplit(url).query))["offset"])
+        content = {"items": [{"cod_ibge": number}] * (number < 20), "hasMore": number < 19}
+        return (503, b"") if number in failing else (200, json.dumps(content).encode())
+
+    return TreasuryService(PagedClient("https://treasury.invalid", page_size=1, backoff=0, get=get), connections=2)
+
+
+def test_failed_registry_pages_cost_no_other_page(spark):
+    failing = {2, 3, 4, 5, 6, 15}
+    pages = rows_of(_registry_of_twenty_pages(failing).registry(spark, 100), "load_seq", "status")
+    assert pages == [(100 + number, 503 if number in failing else 200) for number in range(20)]
+
+
+def test_a_registry_whose_end_cannot_be_found_is_an_error(spark):
+    with pytest.raises(RegistryUnavailable):
+        _registry_of_twenty_pages(range(10, 1000)).registry(spark, 0)
+
+
 def test_http_get_turns_error_responses_into_statuses(monkeypatch):
     def urlopen(url, timeout):
         if url.endswith("busy"):
@@ -166,6 +219,19 @@ def test_a_star_goes_from_a_database_to_a_store_and_back(spark, database, store)
     ]
 
 
+def test_a_push_after_a_replacing_load_takes_the_superseded_facts_out(spark, database, store):
+    pull_star(database, store)
+    reports = frame(spark, REPORT_RESPONSES, [pull(1, 1, [cell("Ensino", "7")])])
+    load_star(store, frame(spark, REGISTRY_RESPONSES, []), reports, mode="replace")
+    push_star(store.snapshot(), database)
+    assert rows_of(database.read(FISCAL_FACTS), "id_fato", "valor") == [(50, Decimal("-0.01")), (51, 7)]
+
+
+def test_a_table_with_a_text_key_is_read_by_several_tasks(database):
+    assert database.read(ACCOUNTS).rdd.getNumPartitions() == database.connections
+    assert rows_of(database.read(ACCOUNTS), "cod_conta") == [("ensino",)]
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_written_once(spark, database):
     cities, facts = frame(spark, CITIES, [(2, "Gama", "BA")] * 2), frame(spark, FISCAL_FACTS, [fact(2, 2, "1")] * 2)
     database.write({CITIES: cities}, {FISCAL_FACTS: facts})

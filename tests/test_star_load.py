@@ -11,13 +11,13 @@ from erario.operators.responses import EDUCATION_EXPENSES
 from erario.plans.dashboard.pages import publish_pages
 from erario.plans.dashboard.totals import city_sums, compared_totals, headline_totals
 from erario.plans.load.backfill import BackfillStopped, backfill_star
-from erario.plans.load.star import load_star
+from erario.plans.load.star import load_reports, load_star
 from erario.plans.maintenance.deletes import delete_accounts, delete_cities, delete_periods
 from erario.plans.maintenance.migration import import_tables
 from erario.plans.maintenance.repair import deduplicate_facts
 from erario.sources.store import Store
 from erario.tables import ACCOUNTS, CITIES, FISCAL_FACTS, PERIODS, REGISTRY_RESPONSES, REJECTS, REPORT_RESPONSES
-from tests.builders import BIMESTER, COMMITTED, INTRA, TOTAL, cell, entry, frame, page, pull
+from tests.builders import BIMESTER, COMMITTED, INTRA, TOTAL, calendar, cell, entry, fact, frame, page, pull
 from tests.support import rows_of
 
 ENTRIES = [
@@ -189,6 +189,35 @@ def test_replacing_in_pieces_and_repeatedly_gives_the_star_of_one_load(loaded, s
         assert rows_of(store.read(table).drop("id_fato")) == rows_of(loaded.read(table).drop("id_fato"))
 
 
+@pytest.mark.parametrize("load", [load_star, backfill_star])
+def test_an_older_pull_never_displaces_an_appended_newer_one(spark, store, inputs, load):
+    load(store, inputs[0], frame(spark, REPORT_RESPONSES, [pull(10, 101, [cell("Creche", "10")]), pull(11, 102, [])]))
+    older = [pull(city - 100, city, [cell("Creche", "5")]) for city in (101, 102, 103)]
+    load_star(store, inputs[0], frame(spark, REPORT_RESPONSES, older), mode="replace")
+    assert rows_of(store.read(FISCAL_FACTS), "id_ibge", "valor") == [(101, 10), (103, 5)]
+
+
+@pytest.mark.parametrize(
+    "remove",
+    [
+        lambda store: delete_cities(store, store.read(CITIES).where("id_ibge = 102")),
+        lambda store: delete_periods(store, store.read(PERIODS)),
+        deduplicate_facts,
+    ],
+)
+def test_the_id_of_a_removed_fact_is_never_given_out_again(spark, store, remove):
+    rows = {
+        CITIES: [(101, "Alfa", "SP"), (102, "Beta", "SP")],
+        PERIODS: calendar(2023),
+        FISCAL_FACTS: [fact(1, 102, "5"), fact(2, 102, "5")],
+    }
+    import_tables(store, {table: frame(spark, table, content) for table, content in rows.items()})
+    remove(store)
+    with store.transaction() as transaction:
+        load_reports(transaction, frame(spark, REPORT_RESPONSES, [pull(1, 101, [cell("Creche", "1")])]), "append")
+    assert rows_of(store.read(FISCAL_FACTS).where("id_ibge = 101"), "id_fato") == [(3,)]
+
+
 def test_a_load_that_fails_midway_raises_and_changes_nothing(spark, store, inputs):
     registry, reports, targets = inputs
     unreadable = reports.repartition(2).withColumn("status", F.raise_error("disk gone").cast("int"))
