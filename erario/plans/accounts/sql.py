@@ -11,11 +11,11 @@ _FLAG_PATTERNS = {
     "is_bloco_assistencia": "assistência|abrigo|acolhimento",
     "is_gasto_pessoal": "pessoal|folha|salário|aposentadoria",
 }
-_FLAG_TESTS = {flag: f"regexp_matches(lower(nome_conta), '{words}')" for flag, words in _FLAG_PATTERNS.items()}
+FLAG_TESTS = {flag: f"regexp_matches(lower(nome_conta), '{words}')" for flag, words in _FLAG_PATTERNS.items()}
 
 CLASSIFIED_ACCOUNTS_SQL = f"""
-    SELECT cod_conta, nome_conta, {", ".join(f"{test} AS {flag}" for flag, test in _FLAG_TESTS.items())},
-           {" + ".join(f"CAST({test} IS DISTINCT FROM stored.{flag} AS INTEGER)" for flag, test in _FLAG_TESTS.items())}
+    SELECT cod_conta, nome_conta, {", ".join(f"{test} AS {flag}" for flag, test in FLAG_TESTS.items())},
+           {" + ".join(f"CAST({test} IS DISTINCT FROM stored.{flag} AS INTEGER)" for flag, test in FLAG_TESTS.items())}
            AS n_changed
     FROM dim_legislacao_contas stored"""
 

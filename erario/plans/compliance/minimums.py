@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from erario.functions import budget
 from erario.functions.numbers import TOTAL, ratio, total, total_or_zero
 from erario.functions.text import mentions
-from erario.plans.spending.annual import CITY_YEAR, bimester_facts, of_latest_bimester
+from erario.plans.spending.annual import CITY_YEAR, bimester_facts, closing_periods, of_latest_bimester
 from erario.sources.exports import read_tables
 from erario.tables import ACCOUNTS, COMPLEMENTARY_FACTS, FISCAL_FACTS, LEGAL_FLAGS, PERIODS
 
@@ -47,9 +47,16 @@ EDUCATION = Minimum("education", "tax_base", Decimal("0.25"))
 TEACHER_PAY = Minimum("teacher_pay", "fund_revenue", Decimal("0.70"))
 HEALTH = Minimum("health", "tax_base", Decimal("0.15"))
 
+# The three minimums, by the names that their verdicts are published under.
+VERDICTS = {"education_ok": EDUCATION, "fundeb_ok": TEACHER_PAY, "health_ok": HEALTH}
 
-def flagged_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every amount that an audit needs, per city and year. Spark computes only those that are used."""
+
+def _flagged_facts(fiscal: DataFrame, complementary: DataFrame, periods: DataFrame, accounts: DataFrame) -> DataFrame:
+    cumulative = fiscal.unionByName(complementary).where(budget.is_cumulative(F.col("estagio_orcamentario")))
+    return bimester_facts(cumulative, periods).join(accounts.select("cod_conta", *LEGAL_FLAGS), "cod_conta", "left")
+
+
+def _audited_sums() -> dict[str, Column]:
     stage = F.col("estagio_orcamentario")
     conditions = {
         "tax_base": F.col("is_base_receita_25"),
@@ -61,10 +68,18 @@ def flagged_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFr
         "payroll": F.col("is_gasto_pessoal"),
         "education_payroll": F.col("is_gasto_pessoal") & F.col("is_despesa_mde"),
     }
-    pooled = bimester_facts(fiscal.unionByName(complementary).where(budget.is_cumulative(stage)), periods)
-    flagged = pooled.join(accounts.select("cod_conta", *LEGAL_FLAGS), "cod_conta", "left")
-    amounts = {name: total_or_zero(F.col("valor"), condition) for name, condition in conditions.items()}
-    return of_latest_bimester(flagged, **amounts)
+    return {name: total_or_zero(F.col("valor"), condition) for name, condition in conditions.items()}
+
+
+def flagged_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every amount that an audit needs, per city and year. Spark computes only those that are used."""
+    return of_latest_bimester(_flagged_facts(fiscal, complementary, periods, accounts), **_audited_sums())
+
+
+def closing_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``flagged_amounts`` of the finished years, for which only closing bimesters are read."""
+    years = _flagged_facts(fiscal, complementary, closing_periods(periods), accounts).groupBy(*CITY_YEAR, "periodo_cod")
+    return years.agg(*(amount.alias(name) for name, amount in _audited_sums().items()))
 
 
 def audit(amounts: DataFrame, minimum: Minimum) -> DataFrame:
@@ -82,8 +97,8 @@ def audit(amounts: DataFrame, minimum: Minimum) -> DataFrame:
 
 
 def streaks(amounts: DataFrame, minimum: Minimum = EDUCATION) -> DataFrame:
-    """Each city's unbroken runs of finished years below a minimum, with the amount owed over the run."""
-    failing = audit(amounts, minimum).where((F.col("periodo_cod") == budget.LAST_BIMESTER) & ~F.col("compliant"))
+    """Each city's unbroken runs of ``closing_amounts`` below a minimum, with the amount owed over the run."""
+    failing = audit(amounts, minimum).where(~F.col("compliant"))
     # Along a run the year and the row number rise together, so their difference identifies it.
     run = F.col("ano") - F.row_number().over(Window.partitionBy("id_ibge").orderBy("ano"))
     return (
@@ -125,4 +140,4 @@ def spend_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortfall_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each city's runs of consecutive years below the education minimum, and what it owes for each."""
-    return streaks(_amounts(spark, data_dir))
+    return streaks(closing_amounts(*read_tables(spark, data_dir, *AUDITED_TABLES)))

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.functions import budget
 from erario.functions.numbers import ratio
 from erario.operators.calendar import for_each_period
-from erario.plans.compliance.minimums import AUDITED_TABLES, EDUCATION, HEALTH, TEACHER_PAY, audit, flagged_amounts
+from erario.plans.compliance.minimums import (
+    AUDITED_TABLES,
+    EDUCATION,
+    VERDICTS,
+    audit,
+    closing_amounts,
+    flagged_amounts,
+)
 from erario.plans.outcomes.costs import student_costs
 from erario.plans.spending.annual import CITY_YEAR, annual_spend
 from erario.scratch import new_folder
 from erario.sources.exports import read_tables
 from erario.tables import CITIES, INDICATORS
 
-_AUDITS = {"education_ok": EDUCATION, "fundeb_ok": TEACHER_PAY, "health_ok": HEALTH}
-
 
 def _scores(indicators: DataFrame) -> DataFrame:
     return indicators.select(*CITY_YEAR, F.col("nota_ideb_anos_iniciais").alias("ideb")).dropna()
@@ -29,7 +33,7 @@ def scorecard(
 
     School scores come every other year, so each row shows the latest one up to its year.
     """
-    verdicts = amounts.select(*CITY_YEAR, *(minimum.is_met().alias(name) for name, minimum in _AUDITS.items()))
+    verdicts = amounts.select(*CITY_YEAR, *(minimum.is_met().alias(name) for name, minimum in VERDICTS.items()))
     histories = _scores(indicators).groupBy("id_ibge").agg(F.collect_set(F.struct("ano", "ideb")).alias("scores"))
     latest_score = F.array_max(F.filter("scores", lambda score: score["ano"] <= F.col("ano")))
     return (
@@ -43,8 +47,8 @@ def scorecard(
             "uf",
             "spend",
             "cost",
-            *_AUDITS,
-            sum(F.col(name).eqNullSafe(False).cast("int") for name in _AUDITS).alias("n_breaches"),
+            *VERDICTS,
+            sum(F.col(name).eqNullSafe(False).cast("int") for name in VERDICTS).alias("n_breaches"),
             "score.ideb",
             F.col("score.ano").alias("ideb_year"),
         )
@@ -52,13 +56,12 @@ def scorecard(
 
 
 def score_gains(amounts: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Two-year gains in the school score, by how many of the two years met the education minimum."""
+    """Two-year gains in the school score, by how many of the two years' ``closing_amounts`` met the education minimum."""
     years = Window.partitionBy("id_ibge").orderBy("ano")
     gains = _scores(indicators).withColumn("start", F.first("ideb").over(years.rangeBetween(-2, -2))).dropna()
     compliant = F.col("compliant").cast("int")
     records = (
         audit(amounts, EDUCATION)
-        .where(F.col("periodo_cod") == budget.LAST_BIMESTER)
         .select(*CITY_YEAR, (compliant + F.first(compliant).over(years.rangeBetween(-1, -1))).alias("years_compliant"))
         .dropna()
     )
@@ -90,4 +93,4 @@ def city_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def compliance_vs_ideb_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare gains in school quality between the cities that met the education minimum and the others."""
     *audited, indicators = read_tables(spark, data_dir, *AUDITED_TABLES, INDICATORS)
-    return score_gains(flagged_amounts(*audited), indicators)
+    return score_gains(closing_amounts(*audited), indicators)

@@ -1,6 +1,9 @@
 """What the compliance jobs return, in DuckDB SQL."""
 
-from erario.functions.sql import CUMULATIVE, cents_each
+from erario.functions.sql import CUMULATIVE, cents_each, strip
+from erario.operators.sql import LATEST_PULLS_SQL, items
+from erario.plans.accounts.sql import FLAG_TESTS
+from erario.plans.load import sql as load
 from erario.plans.outcomes.sql import COST_PER_STUDENT_SQL
 
 
@@ -62,6 +65,43 @@ SCORECARD_SQL = f"""
     LEFT JOIN ({HEALTH_MINIMUM_SQL}) health USING (id_ibge, ano)
     ASOF LEFT JOIN scores ON city = grid.id_ibge AND ideb_year <= grid.ano"""
 
+_FILLED_FLAGS = ", ".join(f"coalesce({flag}, {test}) AS {flag}" for flag, test in FLAG_TESTS.items())
+
+# The inner names hide the stored tables, so that the audits' own statements run on the loaded star.
+VERDICTS_AFTER_LOAD_SQL = f"""
+    WITH {load.REPLACED_STAR},
+    added AS (
+        FROM ({load.REVENUE_FACTS_SQL} AND load_seq IN ({LATEST_PULLS_SQL}) UNION ALL {load.OTHER_EXPENSE_FACTS_SQL})
+        SEMI JOIN cities USING (id_ibge)),
+    others AS ({load.untouched_facts("fato_complementar")} UNION ALL BY NAME FROM added),
+    origins AS (
+        SELECT added.*, ano, periodo, {strip("conta")} AS label
+        FROM added JOIN ({items("report_responses")}) USING (load_seq, item_pos)),
+    periods AS (
+        SELECT id_tempo, ano, periodo_cod FROM ({load.UPDATED_PERIODS_SQL}) UNION
+        SELECT id_tempo, ano, periodo FROM origins ANTI JOIN ({load.UPDATED_PERIODS_SQL}) USING (id_tempo)),
+    names AS (
+        SELECT cod_conta, nome_conta FROM ({load.UPDATED_ACCOUNTS_SQL}) UNION ALL
+        SELECT cod_conta, first(label ORDER BY load_seq DESC, item_pos)
+        FROM origins ANTI JOIN ({load.UPDATED_ACCOUNTS_SQL}) USING (cod_conta) GROUP BY cod_conta),
+    accounts AS (
+        SELECT cod_conta, {_FILLED_FLAGS}
+        FROM names LEFT JOIN (SELECT * EXCLUDE (nome_conta) FROM dim_legislacao_contas) USING (cod_conta)),
+    pupils AS (
+        SELECT id_ibge, ano, first(total_matriculas_rede_municipal ORDER BY id_desempenho DESC) AS stored_enrolment
+        FROM fato_indicadores_desempenho GROUP BY id_ibge, ano),
+    audited AS (
+        WITH fato_fiscal AS (SELECT * EXCLUDE (load_seq, item_pos) FROM facts),
+        fato_complementar AS (SELECT * EXCLUDE (load_seq, item_pos) FROM others),
+        dim_tempo AS (FROM periods), dim_legislacao_contas AS (FROM accounts)
+        SELECT id_ibge, ano, e.periodo_cod, e.base AS tax_base, e.spent AS education_spent,
+               e.compliant AS education_ok, f.base AS fundeb_base, f.spent AS fundeb_spent, f.compliant AS fundeb_ok,
+               h.spent AS health_spent, h.compliant AS health_ok
+        FROM ({EDUCATION_MINIMUM_SQL}) e JOIN ({FUNDEB_MINIMUM_SQL}) f USING (id_ibge, ano)
+        JOIN ({HEALTH_MINIMUM_SQL}) h USING (id_ibge, ano))
+    SELECT audited.*, coalesce(enrolment, stored_enrolment) AS enrolment
+    FROM audited LEFT JOIN ({load.census_sums("cities")}) USING (id_ibge, ano) LEFT JOIN pupils USING (id_ibge, ano)"""
+
 SCORE_GAINS_BY_COMPLIANCE_SQL = f"""
     WITH scores AS (SELECT id_ibge, ano, nota_ideb_anos_iniciais AS ideb FROM fato_indicadores_desempenho),
     verdicts AS (
@@ -74,25 +114,29 @@ SCORE_GAINS_BY_COMPLIANCE_SQL = f"""
     WHERE ideb - start IS NOT NULL AND years_compliant IS NOT NULL GROUP BY ano, years_compliant"""
 
 
-def _per_head(amount: str, heads: str) -> str:
-    return f"CASE WHEN {heads} > 0 THEN {cents_each(amount, heads)} END"
+def _per_head(amount: str, heads: str, known: str = "true") -> str:
+    return f"CASE WHEN {known} AND {heads} > 0 THEN {cents_each(amount, heads)} END"
 
 
 SERVICE_UNIT_COSTS_SQL = f"""
-    SELECT id_ibge, ano, {_per_head("health", "populacao")} AS health_per_inhabitant, cobertura_atencao_basica,
-           {_per_head("assistance", "familias_cadastro_unico")} AS assistance_per_family,
-           {_per_head("payroll", "total_servidores_ativos")} AS payroll_per_employee
+    WITH reported AS (
+        SELECT DISTINCT id_ibge, ano, true AS known FROM fato_complementar JOIN dim_tempo USING (id_tempo)
+        WHERE periodo_cod = 6 AND {CUMULATIVE} AND estagio_orcamentario ILIKE '%despesas liquidadas%')
+    SELECT id_ibge, ano, {_per_head("health", "populacao", "known")} AS health_per_inhabitant, cobertura_atencao_basica,
+           {_per_head("assistance", "familias_cadastro_unico", "known")} AS assistance_per_family,
+           {_per_head("payroll", "total_servidores_ativos", "known")} AS payroll_per_employee
     FROM ({_amounts(health="is_despesa_saude", assistance="is_bloco_assistencia", payroll="is_gasto_pessoal")})
     JOIN dim_municipio USING (id_ibge) LEFT JOIN fato_indicadores_desempenho USING (id_ibge, ano)
+    LEFT JOIN reported USING (id_ibge, ano)
     WHERE periodo_cod = 6"""
 
 TEACHER_COSTS_SQL = f"""
     WITH staffing AS (
         SELECT id_ibge, ano, CAST(sum(docentes) AS BIGINT) AS n_teachers,
-               sum(matriculas) / sum(docentes) AS pupils_per_teacher
+               sum(matriculas) FILTER (matriculas >= 0) / sum(docentes) FILTER (matriculas >= 0) AS pupils_per_teacher
         FROM (SELECT DISTINCT * FROM censo_escolas)
-        WHERE id_ibge IS NOT NULL AND lower(trim(rede, ' ')) = 'municipal' AND docentes > 0 AND matriculas >= 0
-        GROUP BY id_ibge, ano)
+        WHERE id_ibge IS NOT NULL AND lower(trim(rede, ' ')) = 'municipal' AND docentes > 0
+        GROUP BY id_ibge, ano),
+    pay AS (FROM ({_amounts(teacher_pay="is_fundeb_70")}) WHERE periodo_cod = 6 AND teacher_pay <> 0)
     SELECT staffing.*, teacher_pay, {_per_head("teacher_pay", "n_teachers")} AS pay_per_teacher
-    FROM staffing
-    LEFT JOIN (FROM ({_amounts(teacher_pay="is_fundeb_70")}) WHERE periodo_cod = 6) USING (id_ibge, ano)"""
+    FROM staffing LEFT JOIN pay USING (id_ibge, ano)"""

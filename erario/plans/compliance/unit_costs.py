@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from erario.functions import budget
 from erario.functions.numbers import cents_each, ratio
-from erario.plans.compliance.minimums import AUDITED_TABLES, flagged_amounts
+from erario.functions.text import mentions
+from erario.operators.groups import with_membership
+from erario.plans.compliance.minimums import AUDITED_TABLES, closing_amounts
 from erario.plans.outcomes.schools import municipal_schools
-from erario.plans.spending.annual import CITY_YEAR
+from erario.plans.spending.annual import CITY_YEAR, closing_periods
 from erario.sources.exports import read_tables
 from erario.tables import CITIES, INDICATORS, SCHOOL_CENSUS
 
@@ -18,52 +20,64 @@ def _per_head(amount: str, heads: str) -> Column:
     return F.when(F.col(heads) > 0, cents_each(F.col(amount), F.col(heads)))
 
 
-def _full_years(amounts: DataFrame) -> DataFrame:
-    return amounts.where(F.col("periodo_cod") == budget.LAST_BIMESTER)
+def years_with_expenses(complementary: DataFrame, periods: DataFrame) -> DataFrame:
+    """The cities and years whose closing report has any expense besides education."""
+    stage = F.col("estagio_orcamentario")
+    expenses = complementary.where(mentions(stage, budget.LIQUIDATED) & budget.is_cumulative(stage))
+    return expenses.join(closing_periods(periods), "id_tempo").select(*CITY_YEAR).distinct()
 
 
-def service_costs(amounts: DataFrame, cities: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Each known city's full years of ``flagged_amounts`` per head; null where there are no heads to count."""
+def service_costs(amounts: DataFrame, reported: DataFrame, cities: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each known city's ``closing_amounts`` per head.
+
+    A figure is null where there are no heads to count, and where the year isn't among the ``reported``
+    ones, because expenses that were never loaded are unknown rather than zero.
+    """
+
+    def known_per_head(amount: str, heads: str) -> Column:
+        return F.when(F.col("is_reported"), _per_head(amount, heads))
+
     return (
-        _full_years(amounts)
+        with_membership(amounts, "is_reported", reported)
         .join(indicators, CITY_YEAR, "left")
         .join(cities, "id_ibge")
         .select(
             *CITY_YEAR,
-            _per_head("health", "populacao").alias("health_per_inhabitant"),
+            known_per_head("health", "populacao").alias("health_per_inhabitant"),
             "cobertura_atencao_basica",
-            _per_head("assistance", "familias_cadastro_unico").alias("assistance_per_family"),
-            _per_head("payroll", "total_servidores_ativos").alias("payroll_per_employee"),
+            known_per_head("assistance", "familias_cadastro_unico").alias("assistance_per_family"),
+            known_per_head("payroll", "total_servidores_ativos").alias("payroll_per_employee"),
         )
     )
 
 
 def teaching_costs(amounts: DataFrame, census: DataFrame) -> DataFrame:
-    """Teachers per city and year, with their pupils and their pay.
+    """All municipal teachers per city and year, with their pupils and their pay from ``closing_amounts``.
 
-    Only schools that report both teachers and pupils count, and only full years give a pay.
+    The pay is the whole city's, so it is shared among all teachers; where none was reported it is null.
+    Only schools that give both numbers count toward ``pupils_per_teacher``.
     """
+    has_pupils = F.col("matriculas") >= 0
+    pupils, their_teachers = (F.sum(F.when(has_pupils, F.col(name))) for name in ("matriculas", "docentes"))
     staffing = (
-        municipal_schools(census.where((F.col("docentes") > 0) & (F.col("matriculas") >= 0)))
+        municipal_schools(census.where(F.col("docentes") > 0))
         .groupBy(*CITY_YEAR)
-        .agg(F.sum("docentes").alias("n_teachers"), F.sum("matriculas").alias("n_pupils"))
-    )
-    return staffing.join(_full_years(amounts), CITY_YEAR, "left").select(
-        *CITY_YEAR,
-        "n_teachers",
-        ratio(F.col("n_pupils"), F.col("n_teachers")).alias("pupils_per_teacher"),
-        "teacher_pay",
-        _per_head("teacher_pay", "n_teachers").alias("pay_per_teacher"),
+        .agg(F.sum("docentes").alias("n_teachers"), ratio(pupils, their_teachers).alias("pupils_per_teacher"))
     )
+    pay = amounts.where(F.col("teacher_pay") != 0).select(*CITY_YEAR, "teacher_pay")
+    return staffing.join(pay, CITY_YEAR, "left").withColumn("pay_per_teacher", _per_head("teacher_pay", "n_teachers"))
 
 
 def service_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give yearly health spending per inhabitant, assistance per welfare family and payroll per employee."""
-    *audited, cities, indicators = read_tables(spark, data_dir, *AUDITED_TABLES, CITIES, INDICATORS)
-    return service_costs(flagged_amounts(*audited), cities, indicators)
+    fiscal, complementary, periods, accounts, cities, indicators = read_tables(
+        spark, data_dir, *AUDITED_TABLES, CITIES, INDICATORS
+    )
+    amounts = closing_amounts(fiscal, complementary, periods, accounts)
+    return service_costs(amounts, years_with_expenses(complementary, periods), cities, indicators)
 
 
 def teacher_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what lies behind the teacher-pay audit: pupils per teacher and yearly pay per teacher."""
     *audited, census = read_tables(spark, data_dir, *AUDITED_TABLES, SCHOOL_CENSUS)
-    return teaching_costs(flagged_amounts(*audited), census)
+    return teaching_costs(closing_amounts(*audited), census)

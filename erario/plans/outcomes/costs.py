@@ -9,13 +9,15 @@ from erario.functions.labels import social_band
 from erario.functions.numbers import cents_each, ratio
 from erario.operators.groups import with_summary
 from erario.operators.ordering import exact_medians
-from erario.plans.spending.annual import CITY_YEAR, annual_spend
+from erario.plans.spending.annual import CITY_YEAR, annual_spend, full_year_spend
 from erario.scratch import checkpoint
 from erario.sources.exports import read_tables
 from erario.tables import CITIES, FISCAL_FACTS, INDICATORS, PERIODS
 
 COST_TABLES = (FISCAL_FACTS, PERIODS, INDICATORS)
 
+_POSITIVE = "spend > 0 AND enrolment > 0"
+
 
 def student_costs(spend: DataFrame, indicators: DataFrame) -> DataFrame:
     """Yearly spending with the same year's indicators, and its ``cost`` per pupil where there are pupils."""
@@ -27,11 +29,16 @@ def student_costs(spend: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def positive_costs(facts: DataFrame, periods: DataFrame, indicators: DataFrame) -> DataFrame:
     """The ``student_costs`` of the city-years with positive spending and enrolment."""
-    return student_costs(annual_spend(facts, periods), indicators).where("spend > 0 AND enrolment > 0")
+    return student_costs(annual_spend(facts, periods), indicators).where(_POSITIVE)
+
+
+def full_year_costs(facts: DataFrame, periods: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The ``positive_costs`` of the full years, for which only closing bimesters are read."""
+    return student_costs(full_year_spend(facts, periods), indicators).where(_POSITIVE)
 
 
-def _full_years_in_cents(costs: DataFrame) -> DataFrame:
-    return costs.where("full_year").withColumn("cost", cents_each(F.col("spend"), F.col("enrolment")))
+def _in_cents(costs: DataFrame) -> DataFrame:
+    return costs.withColumn("cost", cents_each(F.col("spend"), F.col("enrolment")))
 
 
 def outliers(costs: DataFrame, cities: DataFrame, max_deviations: float = 5) -> DataFrame:
@@ -40,7 +47,7 @@ def outliers(costs: DataFrame, cities: DataFrame, max_deviations: float = 5) ->
     Distance is measured in median absolute deviations, ``mad``, which the outliers can't inflate.
     """
     band = ["ano", "porte_municipio"]
-    banded = _full_years_in_cents(costs).join(cities.where(F.col("porte_municipio").isNotNull()), "id_ibge")
+    banded = _in_cents(costs).join(cities.where(F.col("porte_municipio").isNotNull()), "id_ibge")
     rows = checkpoint(banded.select("id_ibge", *band, "cost"))
     centred = with_summary(rows, exact_medians(rows, "median_cost", "cost", band, ["id_ibge"]), band)
     centred = checkpoint(centred.withColumn("distance", F.abs(F.col("cost") - F.col("median_cost"))))
@@ -63,7 +70,7 @@ def frontier(costs: DataFrame) -> DataFrame:
     running minimum goes over that short ladder instead of over cities.
     """
     rows = checkpoint(
-        _full_years_in_cents(costs)
+        _in_cents(costs)
         .select(
             *CITY_YEAR,
             social_band(F.col("nivel_socioeconomico_inse")).alias("inse_band"),
@@ -103,9 +110,9 @@ def cost_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag costs per student far from those of cities of the same size, as candidates for an audit."""
     *cost_tables, cities = read_tables(spark, data_dir, *COST_TABLES, CITIES)
-    return outliers(positive_costs(*cost_tables), cities)
+    return outliers(full_year_costs(*cost_tables), cities)
 
 
 def efficiency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure efficiency against the least that a socially similar city paid for the same or a better score."""
-    return frontier(positive_costs(*read_tables(spark, data_dir, *COST_TABLES)))
+    return frontier(full_year_costs(*read_tables(spark, data_dir, *COST_TABLES)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.regression import two_way_fixed_effects, with_fitted_values
-from erario.plans.outcomes.costs import COST_TABLES, positive_costs
+from erario.plans.outcomes.costs import COST_TABLES, full_year_costs, positive_costs
 from erario.plans.spending.annual import CITY_YEAR
 from erario.scratch import checkpoint
 from erario.sources.exports import read_tables
@@ -43,7 +43,7 @@ def expected_scores(costs: DataFrame) -> DataFrame:
         "log_cost": F.log("cost"),
         "log_enrolment": F.log("enrolment"),
     }
-    rows = costs.where("full_year").withColumns({**predictors, "ideb": F.col("nota_ideb_anos_iniciais")})
+    rows = costs.withColumns({**predictors, "ideb": F.col("nota_ideb_anos_iniciais")})
     rows = checkpoint(rows.select(*CITY_YEAR, "ideb", *predictors).dropna())
     fitted = with_fitted_values(rows, "expected_ideb", "ideb", list(predictors), by=["ano"])
     return fitted.select(*CITY_YEAR, F.col("n_rows").alias("n_cities"), "ideb", "expected_ideb")
@@ -51,7 +51,7 @@ def expected_scores(costs: DataFrame) -> DataFrame:
 
 def within_city_effect(costs: DataFrame) -> DataFrame:
     """Per grades, the points of score that go with a unit of log cost, given city and year."""
-    panel = _scores_by_grades(costs.where("full_year")).select("grades", *CITY_YEAR, F.log("cost"), "ideb")
+    panel = _scores_by_grades(costs).select("grades", *CITY_YEAR, F.log("cost"), "ideb")
     effects = two_way_fixed_effects(panel.toDF("group", "unit", "period", "x", "y"))
     return effects.withColumnsRenamed({"group": "grades", "n_units": "n_cities", "n_periods": "n_years"})
 
@@ -63,9 +63,9 @@ def cost_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_ideb_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which cities score better or worse than their social level, spending and size would suggest."""
-    return expected_scores(positive_costs(*read_tables(spark, data_dir, *COST_TABLES)))
+    return expected_scores(full_year_costs(*read_tables(spark, data_dir, *COST_TABLES)))
 
 
 def spend_effect_within_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how scores move with cost within the same city, net of nationwide changes between years."""
-    return within_city_effect(positive_costs(*read_tables(spark, data_dir, *COST_TABLES)))
+    return within_city_effect(full_year_costs(*read_tables(spark, data_dir, *COST_TABLES)))

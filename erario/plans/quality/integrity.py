@@ -16,6 +16,7 @@ from erario.tables import (
     CITIES,
     INDICATOR_LINES,
     INDICATORS,
+    PERIODS,
     REGISTRY_RESPONSES,
     REPORT_RESPONSES,
     SCHOOL_CENSUS,
@@ -74,8 +75,13 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of cities that have each indicator in each year, to see which sheets are still to download."""
-    indicators, cities = read_tables(spark, data_dir, INDICATORS, CITIES)
+    """Give the share of cities that have each indicator in each year, to see which sheets are still to download.
+
+    Every year of the periods or of the indicators is listed, with zeros if nothing is loaded for it.
+    School scores come out in odd years only, so in the others they aren't ``due``.
+    """
+    indicators, cities, periods = read_tables(spark, data_dir, INDICATORS, CITIES, PERIODS)
+    years = periods.select("ano").union(indicators.select("ano"))
     counts = (
         F.struct(F.lit(dataset).alias("dataset"), F.lit(measure).alias("measure"), F.count(measure).alias("n_cities"))
         for dataset, measures in sheets.LAYOUTS.items()
@@ -83,8 +89,10 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         indicators.join(cities, "id_ibge", "left_semi")
+        .unionByName(years, allowMissingColumns=True)
         .groupBy("ano")
         .agg(F.array(*counts).alias("counts"))
         .select("ano", F.inline("counts"))
-        .withColumn("coverage", F.col("n_cities") / cities.agg(F.count("*")).scalar())
+        .withColumn("coverage", F.try_divide("n_cities", cities.agg(F.count("*")).scalar()))
+        .withColumn("due", (F.col("dataset") != "ideb") | (F.col("ano") % 2 != 0))
     )

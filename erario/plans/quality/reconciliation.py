@@ -1,4 +1,4 @@
-"""Checking the reports against themselves: totals against details, and one pull or bimester against the last."""
+"""Checking the reports against themselves, against each other and against what the store has made of them."""
 
 from __future__ import annotations
 
@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions import budget
+from erario.functions.labels import period_key
 from erario.functions.numbers import TOTAL, to_amount, total
 from erario.functions.text import mentions, strip
+from erario.operators.groups import with_group_totals
 from erario.operators.ordering import with_predecessor
 from erario.operators.responses import (
     PULL,
     REQUEST,
     explode_items,
+    facts_of,
     item_count,
+    kept_cells,
+    latest_pulls,
     of_latest_pulls,
     report_cells,
     succeeded,
 )
-from erario.plans.spending.annual import bimester_facts
+from erario.plans.load.facts import validate_facts
+from erario.plans.spending.annual import CITY_YEAR, bimester_facts, facts_in_periods
+from erario.scratch import checkpoint
 from erario.sources.exports import read_table, read_tables
 from erario.tables import FISCAL_FACTS, PERIODS, REPORT_RESPONSES
 
@@ -74,8 +81,8 @@ def restatements(responses: DataFrame) -> DataFrame:
     pairs = with_predecessor(pulls, "previous_seq", "load_seq", REQUEST).where(F.col("previous_seq").isNotNull())
     sides = pairs.withColumn("side_seq", F.explode(F.array("previous_seq", "load_seq")))
     bodies = responses.select(F.col("load_seq").alias("side_seq"), "status", "body")
-    # Bodies compress so well that Spark would take them for the smaller side.
-    paired_bodies = bodies.join(sides.hint("shuffle_hash"), "side_seq")
+    # Bodies compress so well that Spark would broadcast them. A merge join holds neither side in memory.
+    paired_bodies = bodies.join(sides.hint("merge"), "side_seq")
     is_new, amount = F.col("side_seq") == F.col("load_seq"), F.col("amount")
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -90,6 +97,79 @@ def restatements(responses: DataFrame) -> DataFrame:
     )
 
 
+def store_against_source(responses: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each report's latest successful pull beside the stored facts of its city and period, compared as multisets.
+
+    Both sides are counted per account, stage and amount in one aggregation, so no fact is joined to another.
+    """
+    report, alike = ["id_ibge", "id_tempo"], ["cod_conta", "estagio_orcamentario", "valor"]
+    pulls = latest_pulls(responses).withColumn("id_tempo", period_key(F.col("ano"), F.col("periodo")))
+    source = validate_facts(facts_of(kept_cells(responses)), None).accepted().join(pulls, "load_seq", "left_semi")
+    stored = facts.groupBy(*report, *alike).agg(F.count("*").alias("n_stored")).join(pulls, report)
+    n_source, n_stored = F.col("n_source"), F.col("n_stored")
+    sets = (
+        source.select("load_seq", *alike, F.lit(1).alias("n_source"), F.lit(0).alias("n_stored"))
+        .union(stored.select("load_seq", *alike, F.lit(0), n_stored))
+        .groupBy("load_seq", *alike)
+        .agg(F.sum(n_source).alias("n_source"), F.sum(n_stored).alias("n_stored"))
+    )
+    figures = {
+        "n_source": F.sum(n_source),
+        "n_stored": F.sum(n_stored),
+        "n_missing": F.sum(F.greatest(n_source - n_stored, F.lit(0))),
+        "n_surplus": F.sum(F.greatest(n_stored - n_source, F.lit(0))),
+        "source_total": total(F.col("valor") * n_source),
+        "stored_total": total(F.col("valor") * n_stored),
+    }
+    foreign = F.bool_or(n_source == 0).alias("has_foreign")
+    sums = sets.groupBy("load_seq").agg(foreign, *(figure.alias(name) for name, figure in figures.items()))
+    state = (
+        F.when(F.col("n_missing") + F.col("n_surplus") == 0, "equal")
+        .when(n_stored == 0, "not_loaded")
+        .when(n_source == 0, "withdrawn")
+        .when((F.col("n_missing") == 0) & ~F.col("has_foreign"), "repeated")
+        .otherwise("differs")
+    )
+    compared = pulls.join(sums, "load_seq", "left").withColumns({name: F.zeroifnull(name) for name in figures})
+    return compared.select(*REQUEST, "load_seq", *figures, state.alias("state"))
+
+
+def annual_against_closing(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each account's liquidated amount in the annual accounts and in the last bimester, where a year has both."""
+    stage, is_annual = F.col("estagio_orcamentario"), F.col("periodo_cod") == budget.ANNUAL_ACCOUNTS
+    annual, closing = F.col("annual_amount"), F.col("closing_amount")
+    liquidated = facts.where(F.col("cod_conta").isNotNull() & mentions(stage, budget.LIQUIDATED))
+    year_ends = periods.where(is_annual | (F.col("periodo_cod") == budget.LAST_BIMESTER))
+    amounts = checkpoint(
+        facts_in_periods(liquidated, year_ends)
+        .where(is_annual | budget.is_cumulative(stage))
+        .groupBy(*CITY_YEAR, "cod_conta")
+        .agg(
+            total(F.col("valor"), is_annual).alias("annual_amount"),
+            total(F.col("valor"), ~is_annual).alias("closing_amount"),
+        )
+    )
+    outcome = (
+        F.when(closing.isNull(), "annual_only")
+        .when(annual.isNull(), "closing_only")
+        .when(annual == closing, "agrees")
+        .otherwise("differs")
+    )
+    difference = (F.zeroifnull(annual) - F.zeroifnull(closing)).cast(TOTAL)
+    years = with_group_totals(amounts, CITY_YEAR, (F.least(F.count(annual), F.count(closing)) > 0).alias("has_both"))
+    return years.where("has_both").select(*amounts.columns, difference.alias("difference"), outcome.alias("outcome"))
+
+
+def reconcile_store_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reports that were never loaded, were loaded repeatedly, or no longer match their latest pull."""
+    return store_against_source(*read_tables(spark, data_dir, REPORT_RESPONSES, FISCAL_FACTS))
+
+
+def reconcile_annual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each city's annual accounts declare the same spending per account as its last bimonthly report."""
+    return annual_against_closing(*read_tables(spark, data_dir, FISCAL_FACTS, PERIODS))
+
+
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on each report's latest pull whether its declared education total equals its detail lines."""
     return totals_against_details(read_table(spark, data_dir, REPORT_RESPONSES))

@@ -3,7 +3,7 @@
 from erario.functions.sql import CUMULATIVE, EDUCATION_LABEL, TOTAL_LINE, headline, is_number, slug, strip, to_amount
 from erario.operators.sql import EDUCATION_EXPENSE, LATEST_PULLS_SQL, cells, facts, items, kept_cells
 from erario.plans.ingest.sql import SHEET_MEASUREMENTS_SQL
-from erario.plans.load.sql import registry_entries
+from erario.plans.load.sql import STORABLE_FACT, registry_entries
 from erario.sources.sheets import LAYOUTS
 
 CITY_VIOLATIONS_SQL = f"""
@@ -155,8 +155,43 @@ ANNEX_FILTER_EFFECT_SQL = f"""
 INDICATOR_COVERAGE_SQL = " UNION ALL ".join(
     f"""
     SELECT ano, '{dataset}' AS dataset, '{measure}' AS measure, count({measure}) AS n_cities,
-           count({measure}) / (SELECT count(*) FROM dim_municipio) AS coverage
-    FROM fato_indicadores_desempenho SEMI JOIN dim_municipio USING (id_ibge) GROUP BY ano"""
+           count({measure}) / (SELECT nullif(count(*), 0) FROM dim_municipio) AS coverage,
+           '{dataset}' <> 'ideb' OR ano % 2 <> 0 AS due
+    FROM (SELECT ano FROM dim_tempo UNION SELECT ano FROM fato_indicadores_desempenho)
+    LEFT JOIN (FROM fato_indicadores_desempenho SEMI JOIN dim_municipio USING (id_ibge)) USING (ano) GROUP BY ano"""
     for dataset, measures in LAYOUTS.items()
     for measure in measures
 )
+
+STORE_AGAINST_SOURCE_SQL = f"""
+    WITH pulls AS (
+        SELECT id_ibge, ano, periodo, max(load_seq) AS load_seq, CAST(ano AS BIGINT) * 100 + periodo AS id_tempo
+        FROM report_responses WHERE status = 200 GROUP BY id_ibge, ano, periodo),
+    sides AS (
+        SELECT *, true AS is_source FROM ({facts()}) WHERE {STORABLE_FACT} UNION ALL BY NAME
+        SELECT *, false AS is_source FROM fato_fiscal JOIN pulls USING (id_ibge, id_tempo)),
+    sets AS (
+        SELECT load_seq, valor, count(*) FILTER (is_source) AS sent, count(*) FILTER (NOT is_source) AS held
+        FROM sides GROUP BY load_seq, cod_conta, estagio_orcamentario, valor)
+    SELECT id_ibge, ano, periodo, load_seq,
+           CAST(coalesce(sum(sent), 0) AS BIGINT) AS n_source, CAST(coalesce(sum(held), 0) AS BIGINT) AS n_stored,
+           CAST(coalesce(sum(sent - least(sent, held)), 0) AS BIGINT) AS n_missing,
+           n_stored - n_source + n_missing AS n_surplus,
+           CAST(coalesce(sum(valor * CAST(sent AS INTEGER)), 0) AS DECIMAL(30,2)) AS source_total,
+           CAST(coalesce(sum(valor * CAST(held AS INTEGER)), 0) AS DECIMAL(30,2)) AS stored_total,
+           CASE WHEN n_missing = 0 AND n_surplus = 0 THEN 'equal' WHEN n_stored = 0 THEN 'not_loaded'
+                WHEN n_source = 0 THEN 'withdrawn' WHEN n_missing = 0 AND min(sent) > 0 THEN 'repeated'
+                ELSE 'differs' END AS state
+    FROM pulls LEFT JOIN sets USING (load_seq) GROUP BY id_ibge, ano, periodo, load_seq"""
+
+ANNUAL_AGAINST_CLOSING_SQL = f"""
+    SELECT id_ibge, ano, cod_conta, CAST(sum(valor) FILTER (periodo_cod = 0) AS DECIMAL(30,2)) AS annual_amount,
+           CAST(sum(valor) FILTER (periodo_cod = 6) AS DECIMAL(30,2)) AS closing_amount,
+           CAST(coalesce(annual_amount, 0) - coalesce(closing_amount, 0) AS DECIMAL(30,2)) AS difference,
+           CASE WHEN closing_amount IS NULL THEN 'annual_only' WHEN annual_amount IS NULL THEN 'closing_only'
+                WHEN difference = 0 THEN 'agrees' ELSE 'differs' END AS outcome
+    FROM (FROM (SELECT DISTINCT * EXCLUDE (id_fato) FROM fato_fiscal) JOIN dim_tempo USING (id_tempo)
+          WHERE id_ibge IS NOT NULL AND cod_conta IS NOT NULL AND estagio_orcamentario ILIKE '%despesas liquidadas%'
+            AND (periodo_cod = 0 OR periodo_cod = 6 AND {CUMULATIVE})
+          QUALIFY count(DISTINCT periodo_cod) OVER (PARTITION BY id_ibge, ano) = 2)
+    GROUP BY id_ibge, ano, cod_conta"""

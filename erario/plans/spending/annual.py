@@ -16,16 +16,30 @@ from erario.operators.ordering import with_rank
 from erario.plans.dashboard.totals import with_account_names
 from erario.scratch import checkpoint
 from erario.sources.exports import read_tables
-from erario.tables import ACCOUNTS, FISCAL_FACTS, PERIODS
+from erario.tables import ACCOUNTS, FISCAL_FACTS, PERIODS, PRICE_INDEX
 
 CITY_YEAR = ["id_ibge", "ano"]
 
 
-def bimester_facts(facts: DataFrame, periods: DataFrame) -> DataFrame:
-    """The facts that have a city and a bimester, with ``ano`` and ``periodo_cod``. Copies count once."""
-    bimesters = periods.where(budget.is_bimester(F.col("periodo_cod"))).select("id_tempo", "ano", "periodo_cod")
+def facts_in_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """The facts that have a city and one of the periods, with ``ano`` and ``periodo_cod``. Copies count once.
+
+    The periods are joined first, so that a store's other partitions are neither read nor shuffled. Their
+    key is then recast, or Spark could keep each period in the one task of that join to find its copies.
+    """
     content = facts.where(F.col("id_ibge").isNotNull()).select(*FISCAL_FACTS.columns).drop("id_fato")
-    return content.distinct().join(bimesters, "id_tempo")
+    dated = content.join(periods.select("id_tempo", "ano", "periodo_cod"), "id_tempo")
+    return dated.withColumn("id_tempo", F.col("id_tempo").cast("string")).distinct().drop("id_tempo")
+
+
+def bimester_facts(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """The ``facts_in_periods`` of the bimesters, as opposed to the annual accounts."""
+    return facts_in_periods(facts, periods.where(budget.is_bimester(F.col("periodo_cod"))))
+
+
+def closing_periods(periods: DataFrame) -> DataFrame:
+    """The last bimester of each year, whose cumulative amounts are those of the full year."""
+    return periods.where(F.col("periodo_cod") == budget.LAST_BIMESTER)
 
 
 def spending_facts(facts: DataFrame, periods: DataFrame) -> DataFrame:
@@ -48,6 +62,11 @@ def annual_spend(facts: DataFrame, periods: DataFrame) -> DataFrame:
     return years.withColumn("full_year", F.col("periodo_cod") == budget.LAST_BIMESTER)
 
 
+def full_year_spend(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """The ``spend`` of the full years of ``annual_spend``, from their closing bimesters alone."""
+    return spending_facts(facts, closing_periods(periods)).groupBy(*CITY_YEAR).agg(total(F.col("valor")).alias("spend"))
+
+
 def account_shares(facts: DataFrame, periods: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each account's ``amount``, ``share`` and rank in a city's yearly spending.
 
@@ -70,16 +89,41 @@ def growth(spend: DataFrame) -> DataFrame:
     """Each full year's change on the year before, and its mean with up to two years before. Gaps stay gaps."""
     history = Window.partitionBy("id_ibge").orderBy("ano")
     three_years, previous = history.rangeBetween(-2, 0), F.col("previous_spend")
+    return spend.withColumn("previous_spend", F.first("spend").over(history.rangeBetween(-1, -1))).select(
+        *CITY_YEAR,
+        "spend",
+        previous,
+        F.when(previous > 0, ratio(F.col("spend") - previous, previous)).alias("growth"),
+        F.count("*").over(three_years).cast("int").alias("n_years"),
+        ratio(F.sum("spend").over(three_years), F.count("*").over(three_years)).alias("mean_spend"),
+    )
+
+
+def price_levels(releases: DataFrame) -> DataFrame:
+    """Each year's price ``level``: its latest positive figure. A year without one has no row."""
+    return releases.where(F.col("indice") > 0).groupBy("ano").agg(F.max_by("indice", "id_indice").alias("level"))
+
+
+def real_growth(spend: DataFrame, levels: DataFrame) -> DataFrame:
+    """Full years in the prices of the latest year that has a level, and their change on the year before.
+
+    No other year stands in for a missing level or a missing year.
+    """
+    base = levels.agg(F.max(F.struct("ano", "level"))).scalar()
+    year_before = Window.partitionBy("id_ibge").orderBy("ano").rangeBetween(-1, -1)
+    real, previous = F.col("real_spend"), F.col("previous_real_spend")
     return (
-        spend.where("full_year")
-        .withColumn("previous_spend", F.first("spend").over(history.rangeBetween(-1, -1)))
+        with_summary(spend, levels, ["ano"])
+        .withColumn("base", base)
+        .withColumn("real_spend", F.col("spend") * ratio(F.col("base.level"), F.col("level")))
+        .withColumn("previous_real_spend", F.first(real).over(year_before))
         .select(
             *CITY_YEAR,
+            F.col("base.ano").alias("base_year"),
             "spend",
+            real,
             previous,
-            F.when(previous > 0, ratio(F.col("spend") - previous, previous)).alias("growth"),
-            F.count("*").over(three_years).cast("int").alias("n_years"),
-            ratio(F.sum("spend").over(three_years), F.count("*").over(three_years)).alias("mean_spend"),
+            F.when(previous > 0, (real - previous) / previous).alias("real_growth"),
         )
     )
 
@@ -96,4 +140,10 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each city's year-on-year change in education spending and its three-year mean, in current prices."""
-    return growth(annual_education_spend(spark, data_dir))
+    return growth(full_year_spend(*read_tables(spark, data_dir, FISCAL_FACTS, PERIODS)))
+
+
+def real_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each city's year-on-year growth of education spending in constant prices."""
+    facts, periods, releases = read_tables(spark, data_dir, FISCAL_FACTS, PERIODS, PRICE_INDEX)
+    return real_growth(full_year_spend(facts, periods), price_levels(releases))

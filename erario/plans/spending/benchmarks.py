@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions import budget
 from erario.functions.numbers import cents_each, ratio, total
 from erario.operators.ordering import with_rank
-from erario.plans.spending.annual import CITY_YEAR, annual_spend
+from erario.plans.spending.annual import CITY_YEAR, annual_spend, full_year_spend
 from erario.sources.exports import read_tables
 from erario.tables import CITIES, FISCAL_FACTS, PERIODS
 
@@ -26,8 +26,7 @@ def per_capita_ranks(spend: DataFrame, cities: DataFrame) -> DataFrame:
     A city enters its three contests as three rows, so that a single sort decides them all.
     """
     city_years = (
-        spend.where("full_year")
-        .join(cities.where((F.col("populacao") > 0) & F.col("porte_municipio").isNotNull()), "id_ibge")
+        spend.join(cities.where((F.col("populacao") > 0) & F.col("porte_municipio").isNotNull()), "id_ibge")
         .withColumn("per_capita", cents_each(F.col("spend"), F.col("populacao")))
         .select(*CITY_YEAR, "uf", "porte_municipio", "spend", "per_capita")
     )
@@ -90,7 +89,7 @@ def amount_quantiles(facts: DataFrame, cities: DataFrame, min_values: int = 5) -
 def per_capita_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank cities by yearly education spending per inhabitant: nationally, by size band and by state."""
     facts, periods, cities = read_tables(spark, data_dir, FISCAL_FACTS, PERIODS, CITIES)
-    return per_capita_ranks(annual_spend(facts, periods), cities)
+    return per_capita_ranks(full_year_spend(facts, periods), cities)
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

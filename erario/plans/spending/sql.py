@@ -30,6 +30,16 @@ SPEND_GROWTH_SQL = f"""
            avg(spend) OVER (years RANGE 2 PRECEDING) AS mean_spend
     FROM ({ANNUAL_SPEND_SQL}) WHERE full_year WINDOW years AS (PARTITION BY id_ibge ORDER BY ano)"""
 
+REAL_SPEND_GROWTH_SQL = f"""
+    WITH levels AS (SELECT ano, arg_max(indice, id_indice) AS level FROM indice_precos WHERE indice > 0 GROUP BY ano),
+    deflated AS (
+        SELECT id_ibge, ano, (SELECT max(ano) FROM levels) AS base_year, spend,
+               CAST(spend AS DOUBLE) * (SELECT arg_max(level, ano) FROM levels) / level AS real_spend
+        FROM ({ANNUAL_SPEND_SQL}) LEFT JOIN levels USING (ano) WHERE full_year)
+    SELECT *, CASE WHEN previous_real_spend > 0 THEN real_spend / previous_real_spend - 1 END AS real_growth
+    FROM deflated
+    LEFT JOIN (SELECT id_ibge, ano + 1 AS ano, real_spend AS previous_real_spend FROM deflated) USING (id_ibge, ano)"""
+
 PER_CAPITA_RANKING_SQL = f"""
     SELECT *, rank() OVER (PARTITION BY ano ORDER BY per_capita DESC) AS national_rank,
            rank() OVER (PARTITION BY ano, porte_municipio ORDER BY per_capita DESC) AS band_rank,
