@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import plans, streaming
 from erario.operators.responses import EDUCATION_EXPENSES, Selection
+from erario.plans.compliance.audit_load import audit_responses
 from erario.plans.dashboard.pages import publish_pages
+from erario.plans.dashboard.update import update_pages
 from erario.plans.ingest.fetch import land_from_service, report_requests
 from erario.plans.load.backfill import backfill_star
 from erario.plans.load.indicators import load_sheets
@@ -31,7 +33,7 @@ from erario.sources.service import TreasuryService
 from erario.sources.sheets import read_sheet_lines
 from erario.sources.store import Store
 from erario.streaming.refresh import refresh_from_landing
-from erario.tables import REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES
+from erario.tables import REGISTRY_RESPONSES, REPORT_RESPONSES, SCHOOL_CENSUS, TARGET_CITIES
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,11 +67,34 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     return Database(spark, **json.loads(Path(options.database).read_text()))
 
 
+def _service(options: argparse.Namespace) -> TreasuryService:
+    return TreasuryService(PagedClient(options.base_url), options.connections)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch some cities' reports, load them into a store and publish its pages, all in one step."""
+    store = Store(spark, options.store)
+    headlines = update_pages(options.cities, options.periods, _service(options), store, options.pages, options.mode)
+    headlines.show(truncate=False)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a landing folder's spending, revenue and other expenses, flag new accounts and audit the legal minimums."""
+    census = spark.read.schema(SCHOOL_CENSUS.schema).parquet(options.census) if options.census else None
+    _deliver(audit_responses(Store(spark, options.store), options.landing, census, _targets(spark, options)), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the registry and the target cities' reports from the web service."""
     requests = report_requests(_targets(spark, options), spark.createDataFrame(options.periods, "ano int, periodo int"))
-    service = TreasuryService(PagedClient(options.base_url), options.connections)
-    land_from_service(service, requests, options.landing).groupBy("feed", "status").count().show()
+    land_from_service(_service(options), requests, options.landing).groupBy("feed", "status").count().show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,11 +148,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job, and show its first rows or write all of them."""
-    result = ready_made_jobs()[options.job](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(ready_made_jobs()[options.job](spark, options.data), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
         "targets": targets,
         "periods": {"nargs": "+", "type": _period, "help": "year and bimester, such as 2023-1"},
         "--targets": targets,
+        "--cities": {"nargs": "+", "type": int, "required": True, "metavar": "ID", "help": "the cities wanted"},
+        "--census": {"help": "Parquet table of the school census"},
         "--connections": {"type": int, "default": TreasuryService.connections, "help": "simultaneous requests"},
         "--mode": {"choices": get_args(LoadMode), "default": "replace", "help": "default: %(default)s"},
         "--annex": {"help": "load only the cells of this annex"},
@@ -154,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     }
     load_options = ("--targets", "--annex", "--fold-accents")
     commands = {
+        "update": (_update, "base_url", "store", "pages", "periods", "--cities", "--mode", "--connections"),
+        "audit": (_audit, "landing", "store", "--census", "--targets", "--output"),
         "fetch": (_fetch, "base_url", "landing", "targets", "periods", "--connections"),
         "load": (_load, "landing", "store", "--mode", *load_options),
         "refresh": (_refresh, "landing", "store", *load_options),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions.labels import money_text, population_text
+from erario.operators.ordering import with_row_number
 from erario.plans.dashboard.totals import category_totals, city_sums, compared_totals, headline_totals, profiles
 from erario.scratch import checkpoint, new_folder
 from erario.sources.exports import read_tables
@@ -34,9 +36,13 @@ def publish_pages(spark: SparkSession, data_dir: str, output: str, city_name: st
     shown = sums if city_name is None else sums.where(F.col("nome_municipio") == city_name)
 
     name = "nome_municipio"
-    comparison = _publish(compared_totals(sums).drop("fallback"), f"{output}/comparison", [name], COMPARISON_HEADINGS)
-    categories = category_totals(shown, accounts)
-    categories = _publish(categories, f"{output}/categories", [name, "nome_conta"], CATEGORY_HEADINGS)
+    compared = compared_totals(sums).drop("fallback")
+    split = category_totals(shown, accounts).withColumn("amount_text", money_text(F.col("total")))
+    comparison, categories = side_by_side(
+        spark,
+        lambda: _publish(compared, f"{output}/comparison", [name], COMPARISON_HEADINGS),
+        lambda: _publish(split, f"{output}/categories", [name, "nome_conta"], CATEGORY_HEADINGS),
+    )
     headlines = (
         profiles(shown)
         .join(headline_totals(shown), name)
@@ -55,6 +61,13 @@ def publish_pages(spark: SparkSession, data_dir: str, output: str, city_name: st
     return _publish(headlines, f"{output}/headlines", [name], {})
 
 
+def read_categories(spark: SparkSession, output: str) -> DataFrame:
+    """The published categories under their own column names, with their ``list_order`` on each page."""
+    names = {heading: name for name, heading in CATEGORY_HEADINGS.items()}
+    categories = spark.read.parquet(f"{output}/categories").withColumnsRenamed(names)
+    return with_row_number(categories, "list_order", ["nome_conta"], ["nome_municipio"])
+
+
 def publish_city_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every city's page to a new folder, and return the headline table."""
     return publish_pages(spark, data_dir, new_folder(spark, "pages"))

@@ -26,6 +26,7 @@ from erario.tables import ACCOUNTS, CITIES, FISCAL_FACTS
 BY_NAME = ("nome_municipio",)
 
 _AMOUNTS = ("everything", "details", "parents", "cumulative_parents")
+_SHOWN = ("nome_municipio", "details", "everything")
 
 
 def with_account_names(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -86,10 +87,13 @@ def _rolled_up(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     return sums.groupBy(*by).agg(F.sum("n_facts").alias("n_facts"), *(total(F.col(n)).alias(n) for n in _AMOUNTS))
 
 
-def _details_or_everything(sums: DataFrame, scope: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The ``total`` of the details per scope and ``by``; of all facts in a scope without any details."""
-    shown = filter_or_all(checkpoint(_rolled_up(sums, [*scope, *by])), F.col("details").isNotNull(), scope)
-    return shown.select(*scope, *by, "fallback", F.coalesce("details", "everything").alias("total"))
+def _details_or_everything(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The sums that have details, and all sums of a scope without any, each with the ``amount`` that it shows.
+
+    This reads ``sums`` twice, so they should be checkpointed.
+    """
+    shown = filter_or_all(sums, F.col("details").isNotNull(), scope)
+    return shown.withColumn("amount", F.coalesce("details", "everything"))
 
 
 def headline_totals(sums: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
@@ -100,13 +104,14 @@ def headline_totals(sums: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
 
 def category_totals(sums: DataFrame, accounts: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
     """Each group's ``total`` per account name, from sums per ``cod_conta``. Facts without a code have none."""
-    totals = _details_or_everything(with_account_names(sums, accounts), by, ["nome_conta"])
-    return totals.where(F.col("nome_conta").isNotNull()).drop("fallback")
+    named = with_account_names(_details_or_everything(sums, by), accounts).where(F.col("nome_conta").isNotNull())
+    return named.groupBy(*by, "nome_conta").agg(total(F.col("amount")).alias("total"))
 
 
 def compared_totals(sums: DataFrame, by: Sequence[str] = BY_NAME, scope: Sequence[str] = ()) -> DataFrame:
     """The ``total`` of each group in a comparison. A group without details is left out if others have some."""
-    return _details_or_everything(sums, scope, by)
+    shown = _details_or_everything(sums, scope)
+    return shown.groupBy(*scope, *by, "fallback").agg(total(F.col("amount")).alias("total"))
 
 
 def profiles(sums: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
@@ -157,18 +162,20 @@ def education_total_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each city name's education spending by account name, listed alphabetically."""
     facts, cities, accounts = read_tables(spark, data_dir, FISCAL_FACTS, CITIES, ACCOUNTS)
-    totals = category_totals(city_sums(facts, cities, "cod_conta"), accounts)
-    return with_row_number(totals, "list_order", ["nome_conta"], BY_NAME)
+    sums = checkpoint(city_sums(facts, cities, "cod_conta").select(*_SHOWN, "cod_conta"))
+    return with_row_number(category_totals(sums, accounts), "list_order", ["nome_conta"], BY_NAME)
 
 
 def spend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare liquidated education spending across city names, listed alphabetically."""
-    return with_row_number(compared_totals(_sums(spark, data_dir)).drop("fallback"), "list_order", BY_NAME)
+    totals = compared_totals(checkpoint(_sums(spark, data_dir).select(*_SHOWN)))
+    return with_row_number(totals.drop("fallback"), "list_order", BY_NAME)
 
 
 def city_comparison_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the cities by liquidated education spending within each reporting period."""
     sums = _sums(spark, data_dir, "id_tempo").where(F.col("id_tempo").isNotNull())
+    sums = checkpoint(sums.select(*_SHOWN, "id_ibge", "id_tempo"))
     totals = compared_totals(sums, by=["id_ibge", "nome_municipio"], scope=["id_tempo"])
     return with_rank(totals, "total_rank", "total", by=["id_tempo"], identity=["id_ibge"])
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from erario.operators.responses import REQUEST, item_count, succeeded
 from erario.scratch import new_folder
 from erario.sources import json_lines
 from erario.sources.exports import read_tables
-from erario.sources.service import TreasuryService
 from erario.tables import FISCAL_FACTS, PERIODS, REPORT_RESPONSES, TARGET_CITIES
 
 NOT_FOUND = 404
@@ -25,6 +26,16 @@ NOT_FOUND = 404
 ReportSource = Callable[[DataFrame], DataFrame]
 
 
+class Service(Protocol):
+    """Where responses come from: the live ``TreasuryService``, or a ``RecordedService``."""
+
+    def registry(self, spark: SparkSession, first_seq: int) -> DataFrame:
+        """The registry's pages as ``load_seq``, ``status`` and ``body``, numbered from ``first_seq``."""
+
+    def reports(self, requests: DataFrame) -> DataFrame:
+        """The requests with their ``status`` and ``body``."""
+
+
 def next_load_seq() -> int:
     """A first ``load_seq`` above those of all earlier fetches: the time in microseconds."""
     return time.time_ns() // 1000
@@ -46,6 +57,23 @@ def replay(recorded: DataFrame) -> ReportSource:
     return answer
 
 
+@dataclass(frozen=True)
+class RecordedService:
+    """Answers from tables of earlier responses, to rehearse a fetch or to rebuild a store without the network."""
+
+    registry_responses: DataFrame
+    report_responses: DataFrame
+
+    def registry(self, spark: SparkSession, first_seq: int) -> DataFrame:
+        """All recorded pages in their order."""
+        pages = self.registry_responses.select("load_seq", "status", "body")
+        return number_rows(pages, "load_seq", ["load_seq"], first_seq)[0]
+
+    def reports(self, requests: DataFrame) -> DataFrame:
+        """The last recorded answer to each request."""
+        return replay(self.report_responses)(requests)
+
+
 def land_reports(requests: DataFrame, source: ReportSource, landing: str, first_seq: int | None = None) -> str:
     """Put the requests to ``source`` and land every answer, failed or not. Returns the new folder."""
     first_seq = next_load_seq() if first_seq is None else first_seq
@@ -55,8 +83,8 @@ def land_reports(requests: DataFrame, source: ReportSource, landing: str, first_
     return folder
 
 
-def land_from_service(service: TreasuryService, requests: DataFrame, landing: str) -> DataFrame:
-    """Land the whole registry and the requested reports from the live service, and list what came back."""
+def land_from_service(service: Service, requests: DataFrame, landing: str) -> DataFrame:
+    """Land the whole registry and the requested reports from a service, and list what came back."""
     spark, first_seq = requests.sparkSession, next_load_seq()
     registry_folder = f"{landing}/{json_lines.REGISTRY_FEED}/{first_seq}"
     json_lines.land_responses(service.registry(spark, first_seq), registry_folder)

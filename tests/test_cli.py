@@ -2,15 +2,20 @@
 
 import json
 from functools import partial
+from unittest.mock import Mock
+
+import pytest
 
 from erario import cli
 from erario.cli import main, ready_made_jobs
+from erario.plans.compliance.audit_load import AUDIT_VERDICTS
+from erario.plans.dashboard.pages import read_categories
 from erario.plans.maintenance.database_sync import SYNCED_TABLES
 from erario.sources.database import Database
 from erario.sources.http import PagedClient
-from erario.sources.store import Store
-from erario.tables import CITIES, FISCAL_FACTS, REPORT_RESPONSES, TARGET_CITIES
-from tests.builders import cell, entry, fact, pull, write_export
+from erario.sources.store import Store, Transaction
+from erario.tables import CITIES, COMPLEMENTARY_FACTS, FISCAL_FACTS, REPORT_RESPONSES, SCHOOL_CENSUS, TARGET_CITIES
+from tests.builders import REVENUE, cell, entry, fact, json_line, page, pull, write_export
 from tests.support import rows_of
 
 
@@ -56,3 +61,38 @@ def test_from_an_export_through_both_load_modes_to_the_pages(spark, store, tmp_p
     assert rows_of(store.read(FISCAL_FACTS), "id_fato") == [(42,)]
     main(["publish", store.root, f"{export}/pages"])
     assert rows_of(spark.read.parquet(f"{export}/pages/headlines"), "total_text") == [("R$ 1,234.50",)]
+
+
+def test_from_landed_files_to_verdicts_that_follow_a_restatement(spark, store, tmp_path):
+    def report(load_seq, taxes):
+        cells = [cell("Ensino", "300"), cell("Impostos", taxes, REVENUE), cell("Saúde", "150", annex="RREO-Anexo 12")]
+        return json_line(pull(load_seq, 1, cells, (2023, 6)))
+
+    def audit(name, **feeds):
+        for feed, line in feeds.items():
+            (tmp_path / feed).mkdir(exist_ok=True)
+            (tmp_path / feed / name).write_text(line)
+        main(["audit", str(tmp_path), store.root, "--census", f"{tmp_path}/censo_escolas.parquet"])
+        return rows_of(store.read(AUDIT_VERDICTS))
+
+    write_export(tmp_path, {SCHOOL_CENSUS: [(1, 2023, 1, "Municipal", 40)]})
+    first = audit("1.jsonl", entes=json_line(page(1, [entry(1, "Alfa")])), rreo=report(1, "1000"))
+    assert first == [(1, 2023, 6, 1000, 300, True, 0, 0, None, 150, True, 40)]
+    assert audit("2.jsonl", rreo=report(2, "1001")) == [(1, 2023, 6, 1001, 300, True, 0, 0, None, 150, False, 40)]
+    complementary = rows_of(store.read(COMPLEMENTARY_FACTS), "id_fato", "anexo_origem")
+    assert complementary == [(3, "RREO-Anexo 08"), (4, "RREO-Anexo 12")]
+
+
+def test_one_command_goes_from_city_ids_to_pages_or_publishes_nothing(spark, store, tmp_path, monkeypatch):
+    registry = json.dumps({"items": [entry(1, "Alfa"), entry(2, "Beta")]}).encode()
+    report = json.dumps({"items": [cell("Creche", "-1234.5")]}).encode()
+    client = partial(PagedClient, get=lambda url, timeout: (200, registry if "/entes?" in url else report))
+    monkeypatch.setattr(cli, "PagedClient", client)
+    command = ["update", "https://treasury.invalid", store.root, f"{tmp_path}/pages", "2023-1", "--cities", "1", "1"]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Transaction, "commit", Mock(side_effect=OSError("disk full")))
+        main(command)
+    assert not (tmp_path / "pages").exists()
+    main(command)
+    assert rows_of(read_categories(spark, f"{tmp_path}/pages")) == [("Alfa", "Creche", -1234.5, "R$ -1,234.50", 1)]
