@@ -38,7 +38,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
         (first_id + 3, text_of(prose(70, "same id"))),
         (None, text_of(prose(70, "no id"))),
         (None, None),
-        (-first_id, "İ K ẞ \x00 \x1c a b 😀   é"),
+        (-first_id, "İ K ẞ \x00 \x1c a\u00a0b 😀 \u2028 e\u0301"),
         (first_id + 4, "\n".join(text_of(prose(300, n)) for n in range(-100, 0))),
     ]
 

@@ -41,7 +41,7 @@ def test_bounded_slices_cover_everything_within_their_budget(sizes):
 
 
 @examples
-@given(st.lists(st.text("aZÉ \t\n\x0b\x0c\r\x1c\x85 "), min_size=2))
+@given(st.lists(st.text("aZÉ \t\n\x0b\x0c\r\x1c\x85\u00a0"), min_size=2))
 def test_words_are_split_at_ascii_white_space_only(texts):
     words, sizes = split_words(pa.array(texts)[1:], LOWER_WORDS)
     expected = [plain_words(ascii_lower(text)) for text in texts[1:]]
@@ -49,7 +49,8 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 
 
 def test_a_fingerprint_bit_needs_a_strict_majority_however_many_features_vote():
-    lists = [[str(n % 300).encode() for n in range(size)] for size in (0, 1, 2, 254, 255, 256, 0, 1000)] + [[b"x"] * 700]
+    lists = [[str(n % 300).encode() for n in range(size)] for size in (0, 1, 2, 254, 255, 256, 0, 1000)]
+    lists.append([b"x"] * 700)
 
     def by_counting(features):
         hashes = [xxhash.xxh64_intdigest(feature, 42) for feature in features]

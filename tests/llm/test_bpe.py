@@ -13,7 +13,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, sample_rows, sha256
 from tests.support import rows_of
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85 ᠎ 　​.,!?'<|1٣é😀中́\U0001e4d0\U00031350\x00",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u180e\u2028\u3000\u200b.,!?'<|1٣é😀中\u0301\U0001e4d0\U00031350\x00",
     *("  ", "\n\n", " the", "word", "'s", "'ll", "...", "<|endoftext|>", "2024"),
 ]
 

@@ -7,7 +7,7 @@ from tests.support import assert_same_table, rows_of, run_sql
 
 ITEMS = "item_id long, text string"
 QUESTION = prose(30, "question")
-BENCHMARK = [(10, text_of(QUESTION)), (9, "What's É?"), (9, "What's É?"), (11, "?!"), (12, None), (None, "unnamed item")]
+BENCHMARK = [(10, text_of(QUESTION)), *[(9, "What's É?")] * 2, (11, "?!"), (12, None), (None, "unnamed item")]
 ROWS = [
     (1, text_of(["before"], QUESTION[5:19], ["between"], QUESTION[20:])),
     (2, text_of(QUESTION[:9])),

@@ -4,7 +4,6 @@ from erario.llm.license_scan import find_licenses
 from erario.llm.license_templates import NOTICES, Template
 from erario.llm.reports import license_report
 from tests.llm.corpora import ascii_lower, documents, in_order, odd_rows, prose, sample_rows, text_of, write_corpus
-from tests.support import rows_of
 
 PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 
@@ -17,7 +16,8 @@ def _base_places(text):
 
 
 def test_base_phrases_are_found_at_every_place(spark, sample_dir, tmp_path):
-    texts = ["CC-BY cc_by\nCc.bY", "cc cc by by", "all rights", "public license", "ácc by", "ALL rights reserved " * 3000]
+    texts = ["CC-BY cc_by\nCc.bY", "cc cc by by", "all rights", "public license", "ácc by"]
+    texts.append("ALL rights reserved " * 3000)
     rows = [*sample_rows(sample_dir), *odd_rows(), *enumerate(texts, -9), *[(None, "cc by")] * 2, (None, "a cc by")]
     report = license_report(spark, write_corpus(tmp_path, rows)).collect()
     assert in_order(row[:6] for row in report) == in_order((doc_id, *_base_places(text)) for doc_id, text in rows)

@@ -13,7 +13,7 @@ from tests.support import rows_of
 
 
 def _normalised(line):
-    spaced = re.sub(f"[{re.escape(string.punctuation)}  ]", " ", re.sub("[0-9]", "0", line.lower()))
+    spaced = re.sub(f"[{re.escape(string.punctuation)}\u00a0\u2028]", " ", re.sub("[0-9]", "0", line.lower()))
     return b" ".join(spaced.encode().split()).decode()
 
 
@@ -67,8 +67,8 @@ def test_only_later_occurrences_go_and_other_columns_stay(spark):
         (4, None),
         (5, ""),
     ]
-    expected = [(2, "\n---\nOwn words\n"), rows[1], *rows[3:]]
-    assert rows_of(drop_repeated_lines(documents(spark, rows), drop_emptied=True)) == rows_of(documents(spark, expected))
+    expected = documents(spark, [(2, "\n---\nOwn words\n"), rows[1], *rows[3:]])
+    assert rows_of(drop_repeated_lines(documents(spark, rows), drop_emptied=True)) == rows_of(expected)
 
 
 def test_fingerprints_within_the_sure_distance_always_share_a_bucket():

@@ -39,6 +39,7 @@ def test_spans_cover_exactly_the_windows_of_earlier_documents(spark, window, blo
 
 
 def test_the_rest_of_a_text_and_the_other_columns_stay_as_they_are(spark):
-    rows = [(1, "a b c a b c", "en"), (2, "  x\ta  b\nc y\n\nz "), (3, "b c a"), (4, "A b c"), (5, None), (None, "a b c")]
+    rows = [(1, "a b c a b c", "en"), (2, "  x\ta  b\nc y\n\nz "), (3, "b c a"), (4, "A b c")]
+    rows += [(5, None), (None, "a b c")]
     expected = [rows[0], (2, "  x\ty\n\nz "), (3, ""), *rows[3:]]
     assert rows_of(drop_duplicate_spans(documents(spark, rows), window=3)) == rows_of(documents(spark, expected))

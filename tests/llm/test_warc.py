@@ -22,8 +22,8 @@ def _record(number, block):
 
 
 def _read_in_ranges(content, size):
-    archives = ((Archive(pa.BufferReader(content)), start) for start in range(0, len(content), size))
-    return [(r.start, r.stop, bool(r.headers)) for archive, start in archives for r in archive.records(start, start + size)]
+    ranges = (Archive(pa.BufferReader(content)).records(start, start + size) for start in range(0, len(content), size))
+    return [(record.start, record.stop, bool(record.headers)) for records in ranges for record in records]
 
 
 def _extents(members, damaged=()):
@@ -42,12 +42,11 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path):
     assert write_warc(clashing, folder, date=datetime(2024, 5, 1, tzinfo=UTC)) == len(rows)
 
     records = read_warc(spark, folder, split_bytes=200_000).withColumn("page_id", page_id_of("record_id"))
-    found = records.select("page_id", "record_type", page_id_of("refers_to"), "payload_bytes", "payload_digest", "payload")
-    expected = [
-        (n, *(("revisit", 3) if n == 7 else ("response", None)), len(data), f"sha256:{sha256(data)}", None if n == 7 else data)
-        for n, data in ((n, (html or "").encode()) for n, html in rows)
-    ]
-    assert rows_of(found) == in_order(expected)
+    payloads = [(n, (html or "").encode()) for n, html in rows]
+    expected = [(n, len(data), f"sha256:{sha256(data)}", None if n == 7 else data) for n, data in payloads]
+    assert rows_of(records, "page_id", "payload_bytes", "payload_digest", "payload") == in_order(expected)
+    others = records.where("record_type != 'response' OR refers_to IS NOT NULL")
+    assert rows_of(others.select("page_id", "record_type", page_id_of("refers_to"))) == [(7, "revisit", 3)]
     assert rows_of(records.where("page_id IN (1, 2, 7)"), "url", "date") == [
         (url, "2024-05-01T00:00:00Z") for url in ("about:blank", urls[1], "https://example.org/a%20b%0D%0AX:%20%C3%A9")
     ]
