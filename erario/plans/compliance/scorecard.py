@@ -56,7 +56,7 @@ def scorecard(
 
 
 def score_gains(amounts: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Two-year gains in the school score, by how many of the two years' ``closing_amounts`` met the education minimum."""
+    """Two-year gains in the school score, by how many of the two finished years met the education minimum."""
     years = Window.partitionBy("id_ibge").orderBy("ano")
     gains = _scores(indicators).withColumn("start", F.first("ideb").over(years.rangeBetween(-2, -2))).dropna()
     compliant = F.col("compliant").cast("int")

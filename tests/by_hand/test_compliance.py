@@ -102,7 +102,7 @@ def test_the_scorecard_lists_every_year_and_carries_the_score_forward(run):
 
 def test_score_gains_are_grouped_by_compliant_years(run):
     cities = {1: ("30", "30", "5.0"), 2: ("25", "25", "4.0"), 3: ("10", "30", "3.5"), 4: (None, "30", "9.0")}
-    years = [(city, p, spent, "100") for city, row in cities.items() for p, spent in zip((202006, 202106), row) if spent]
+    years = [(n, p, spent, "100") for n, row in cities.items() for p, spent in zip((202006, 202106), row) if spent]
     scores = [score for city, row in cities.items() for score in ((city, 2019, 1, "4.0"), (city, 2021, 1, row[2]))]
     star = _spent_of_taxes(*years) | {INDICATORS: indicators(*scores)}
     assert run(scorecard.compliance_vs_ideb_gain, star) == [(2021, 1, 1, 0, 4, -0.5), (2021, 2, 2, 1, 4, 0.5)]

@@ -67,8 +67,8 @@ def test_rejected_cities_and_indicator_values_are_kept_with_their_reasons(spark,
 def test_the_census_inserts_confirms_or_corrects_enrolment(run):
     schools = [(1, year, 1, "Municipal", 30, 2) for year in (2020, 2021, 2022)] * 2
     schools += [(2, 2022, 1, "municipal ", 0), (3, 2022, 1, "Municipal", -1, 5), (4, 2022, 9, "Municipal", 5)]
-    stored = indicators((1, 2021, 30), (1, 2022, 3))
-    assert run(load_census_enrolment, {CITIES: [(1, "Alfa", "SP")], tables.SCHOOL_CENSUS: schools, INDICATORS: stored}) == [
+    star = {CITIES: [(1, "Alfa", "SP")], INDICATORS: indicators((1, 2021, 30), (1, 2022, 3))}
+    assert run(load_census_enrolment, star | {tables.SCHOOL_CENSUS: schools}) == [
         (1, 2020, 1, 2, 30, None, "insert"),
         (1, 2021, 1, 2, 30, 30, "unchanged"),
         (1, 2022, 2, 2, 30, 3, "update"),

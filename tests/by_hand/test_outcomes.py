@@ -44,7 +44,8 @@ def test_the_frontier_and_the_peers_of_a_social_band(run):
 def test_the_line_of_score_on_cost(run):
     (line,) = run(models.cost_vs_outcome, _cities((10, "4"), (20, "6"), (30, "5"), (0, "9")))
     assert line == (2021, "iniciais", 3, 20, 5, approx(0.05), approx(4), approx(0.5))
-    assert run(models.cost_vs_outcome, _cities((10, "4"), (10, "6"))) == [(2021, "iniciais", 2, 10, 5, None, None, None)]
+    equal_costs = _cities((10, "4"), (10, "6"))
+    assert run(models.cost_vs_outcome, equal_costs) == [(2021, "iniciais", 2, 10, 5, None, None, None)]
 
 
 def test_flow_rates_are_weighted_by_the_pupils_of_schools_with_a_valid_rate(run):

@@ -76,7 +76,8 @@ def test_a_year_with_nothing_loaded_shows_no_coverage(run):
 
 
 def test_every_outcome_of_the_funnel(run):
-    loaded = [cell("Creche", "1"), cell("Creche", "0"), cell("Educação", "1", code=TOTAL), cell("Ensino", "1", COMMITTED)]
+    loaded = [cell("Creche", "1"), cell("Creche", "0"), cell("Educação", "1", code=TOTAL)]
+    loaded.append(cell("Ensino", "1", COMMITTED))
     reports = _reports([], [cell("Creche", "1", code=None)], [cell("Saúde", "1")], [cell("Creche", "n/d")], loaded)
     reports[REPORT_RESPONSES].append(pull(6, 6, loaded, status=503))
     assert [row[4:] for row in run(monitoring.load_funnel, reports)] == [
@@ -160,4 +161,5 @@ def test_what_folding_accents_and_choosing_the_annex_change(run):
     assert run(load_options.folded_education_total, folding) == expected
     elsewhere = cell("Creche", "4", annex="RREO-Anexo 02")
     annexes = _reports([elsewhere, cell("Educação", "9", code=TOTAL)], [elsewhere])
-    assert run(load_options.facts_by_source_annex, annexes) == [(1, 1, 2023, 1, 1, 4, 1, 9), (2, 2, 2023, 1, 1, 4, 0, 0)]
+    expected = [(1, 1, 2023, 1, 1, 4, 1, 9), (2, 2, 2023, 1, 1, 4, 0, 0)]
+    assert run(load_options.facts_by_source_annex, annexes) == expected
