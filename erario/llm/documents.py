@@ -29,12 +29,18 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*_key(), _text().alias("text"), *more)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each row as a ``document`` struct, beside its key and its row of ``findings``, if any.
+def beside(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give each keyed row the columns of its one row of ``findings``, if any.
 
-    ``findings`` has at most one row per key. The struct keeps the two sets of column names apart.
+    Findings grow with the corpus, and their compressed size says little about their size in memory,
+    so they are never broadcast.
     """
-    return with_summary(docs.select(*_key(), F.struct("*").alias("document")), findings, KEY)
+    return with_summary(texts, findings.hint("merge"), KEY)
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row as a ``document`` struct ``beside`` its findings, which keeps the two sets of column names apart."""
+    return beside(docs.select(*_key(), F.struct("*").alias("document")), findings)
 
 
 def with_text(found: DataFrame, text: Column) -> DataFrame:

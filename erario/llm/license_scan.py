@@ -17,11 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.llm.documents import KEY, texts_of
+from erario.llm.documents import KEY, beside, texts_of
 from erario.llm.license_templates import TEMPLATES, Template
 from erario.llm.staging import keep
 from erario.llm.words import ALPHANUMERIC_WORD, LOWER_ALPHANUMERIC_WORDS, ascii_lower, let, words_of
-from erario.operators.groups import with_summary
 
 # Words are spelled as single characters for ``levenshtein``. This range has 20,000 of equal encoded width.
 _FIRST_SYMBOL = 0x4E00
@@ -153,7 +152,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     texts, words = texts_of(docs), words_of(ascii_lower("text"), ALPHANUMERIC_WORD)
 
     hits = _hits(texts.withColumn("words", words), wordings, sorted({w.gram for w in prepared}))
-    found = with_summary(texts, keep(_candidates(hits, wordings, reach), "license-candidates"), KEY)
+    found = beside(texts, keep(_candidates(hits, wordings, reach), "license-candidates"))
     candidates = F.coalesce("candidates", F.array())
     measured = let(
         F.when(F.isnotnull("candidates"), words),
