@@ -45,9 +45,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, token ``ids`` and their number, and the digest of the text that they decode to."""
-    decoded = bpe.decode(spark, "ids", default_tokenizer())
-    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
-    return bpe.encode(docs, default_tokenizer()).withColumns(summary)
+    encoded = bpe.encode(docs, default_tokenizer(), columns=("ids", "n_tokens", "decoded"))
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

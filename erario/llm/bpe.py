@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,7 @@ _MAX_FREQUENT_BYTES = 32
 _RARE = 0
 _LOOKUP_BYTES = 8 << 20
 _PLACES_PER_PIECE = 1 << 19
+_COLUMN_TYPES = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 
 def read_definition(tokenizer_path: str) -> str:
@@ -96,7 +98,7 @@ def _look_up(piece: pa.RecordBatch, frequent: Broadcast) -> Columns:
     }
 
 
-def _assemble(piece: pa.RecordBatch, frequent: Broadcast) -> Columns:
+def _assemble(piece: pa.RecordBatch, frequent: Broadcast, pieces: Broadcast | None) -> Columns:
     """Put the ids of frequent and of rare words together by position."""
     places, sizes = unpack(piece["places"])
     known = frequent.value["ids"]
@@ -104,15 +106,27 @@ def _assemble(piece: pa.RecordBatch, frequent: Broadcast) -> Columns:
     places[places == _RARE] = len(known) + 1 + np.arange(len(rare))
     by_word = pa.concat_arrays([*known.chunks, rare]).take(places - 1)
     ids = pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(sizes)), by_word.values)
-    return {"doc_id": piece["doc_id"], "ids": ids}
+    flat = by_word.values.to_numpy().astype("<u4")
+    return {
+        "doc_id": piece["doc_id"],
+        "n_tokens": ids.value_lengths(),
+        "ids": ids,
+        "packed_ids": (flat[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_pylist())),
+        "decoded": pieces and _join_pieces(ids, pieces.value),
+    }
 
 
-def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS, columns: Sequence[str] = ("ids",)
+) -> DataFrame:
     """One row for each row of ``docs``, whatever its ``doc_id``, with the ``ids`` of its whole text.
 
     They equal the tokenizer's own for the text, with no special tokens added; one that is spelled out
     in a text gets its id. Null and empty texts have no ids. ``frequent_words`` bounds the broadcast,
     at 170 bytes a word at the very most. It changes the cost, never the result.
+
+    ``columns`` may also ask for ``n_tokens``, for ``packed_ids`` as little-endian unsigned 32-bit
+    integers, and for the text that the ids are ``decoded`` to, which spares ``decode`` a worker of its own.
     """
     spark = docs.sparkSession
     with workspace(spark) as stage:
@@ -126,9 +140,11 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_
         rare = placed.select(*KEY, F.posexplode("rare").alias("position", "word")).join(table, "word")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare_ids = keep(rare.groupBy(*KEY).agg(in_order.alias("rare_ids")), "rare-words")
-    assemble = partial(_assemble, frequent=frequent)
+    pieces = spark.sparkContext.broadcast(_piece_table(tokenizer_path)) if "decoded" in columns else None
+    assemble = partial(_assemble, frequent=frequent, pieces=pieces)
+    ddl = ", ".join(["doc_id long", *(f"{name} {_COLUMN_TYPES[name]}" for name in columns)])
     joined = with_summary(placed.drop("rare"), rare_ids, KEY)
-    return map_pieces(joined, assemble, "doc_id long, ids array<int>", by="places", size=_PLACES_PER_PIECE)
+    return map_pieces(joined, assemble, ddl, by="places", size=_PLACES_PER_PIECE)
 
 
 def _piece_table(tokenizer_path: str) -> pa.Array:
@@ -143,6 +159,18 @@ def _piece_table(tokenizer_path: str) -> pa.Array:
     return pa.array(pieces, pa.binary())
 
 
+def _join_pieces(id_lists: pa.Array, table: pa.Array) -> pa.Array:
+    nothing, sizes = len(table) - 1, id_lists.value_lengths().fill_null(0).to_numpy()
+    texts = [pa.array([], pa.string())]
+    for rows in bounded_slices(sizes, _PLACES_PER_PIECE):
+        numbers = id_lists[rows].flatten().fill_null(nothing).to_numpy()
+        pieces = table.take(np.where(numbers < 0, nothing, numbers.clip(max=nothing)))
+        lists = pa.ListArray.from_arrays(offsets_of(sizes[rows]), pieces, mask=id_lists[rows].is_null())
+        joined = pc.binary_join(lists, b"").to_pylist()
+        texts.append(pa.array([data and data.decode(errors="replace") for data in joined], pa.string()))
+    return pa.concat_arrays(texts)
+
+
 def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Column:
     """The text of an array of ids, special tokens included.
 
@@ -152,15 +180,7 @@ def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Colum
     bound_batches(spark)
     table = spark.sparkContext.broadcast(_piece_table(tokenizer_path))
 
-    def join_pieces(id_lists: pa.Array) -> pa.Array:
-        nothing, sizes = len(table.value) - 1, id_lists.value_lengths().fill_null(0).to_numpy()
-        texts = [pa.array([], pa.string())]
-        for rows in bounded_slices(sizes, _PLACES_PER_PIECE):
-            numbers = id_lists[rows].flatten().fill_null(nothing).to_numpy()
-            pieces = table.value.take(np.where(numbers < 0, nothing, numbers.clip(max=nothing)))
-            lists = pa.ListArray.from_arrays(offsets_of(sizes[rows]), pieces, mask=id_lists[rows].is_null())
-            joined = pc.binary_join(lists, b"").to_pylist()
-            texts.append(pa.array([data and data.decode(errors="replace") for data in joined], pa.string()))
-        return pa.concat_arrays(texts)
-
-    return F.arrow_udf(join_pieces, "string")(ids)
+    def text_of_ids(id_lists: pa.Array) -> pa.Array:
+        return _join_pieces(id_lists, table.value)
+
+    return F.arrow_udf(text_of_ids, "string")(ids)

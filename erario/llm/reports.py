@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,20 +155,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _digest_ids(id_lists: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-    return pa.array(digests, pa.string())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
-    encoded = bpe.encode(read_corpus_table(spark, data_dir), default_tokenizer())
-    return encoded.select(
-        "doc_id",
-        _size("ids").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "ids", default_tokenizer()), 256).alias("decoded_sha256"),
-    )
+    columns = "n_tokens", "packed_ids", "decoded"
+    encoded = bpe.encode(read_corpus_table(spark, data_dir), default_tokenizer(), columns=columns)
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
