@@ -16,19 +16,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.batches import Columns, map_batches, map_pieces
+from erario.llm.batches import Columns, expand_ranges, map_batches, map_pieces, offsets_of
 from erario.llm.documents import KEY, texts_of, with_findings, with_text
 from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
-from erario.llm.simhash import BITS, bit_distance, fingerprints
+from erario.llm.simhash import BITS, bit_distance, hash_features, majority_bits
 from erario.llm.staging import Stage, keep, workspace
-from erario.llm.words import WORD, let
+from erario.llm.words import WORD, let, split_words
 from erario.operators.groups import with_summary
 
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of CJK text.
@@ -41,6 +41,8 @@ _ASCII_FOLDING = bytes.maketrans(
 _LINE = ("fingerprint", "digest")
 _PLACE = (*KEY, "line_no")
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -81,24 +83,30 @@ class LineSimilarity:
         return (F.col("bucket") == F.col("other_bucket")) & close
 
 
-def normalised_words(lines: pa.Array) -> list[list[bytes]]:
-    """The words of each line once it is normalised."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " ")
-    return [line.translate(_ASCII_FOLDING).split() for line in lowered.cast(pa.large_binary()).to_pylist()]
+def _normalised_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " "), _ASCII_FOLDING)
 
 
 def _describe(piece: pa.RecordBatch) -> Columns:
-    lines = normalised_words(piece["line"])
-    worded, lines = pa.array(map(bool, lines)), [words for words in lines if words]
+    """For each line with words, the ``fingerprint`` of their set and a ``digest`` of their sequence."""
+    words, sizes = _normalised_words(piece["line"])
+    coded, worded = words.dictionary_encode(), sizes > 0
+    hashes = hash_features(coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    codes, sizes = coded.indices.to_numpy(), sizes[worded]
+
+    uses = np.sort(np.repeat(np.arange(len(sizes)) << 32, sizes) | codes)
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    placed = (hashes[codes] ^ expand_ranges(0, sizes).view(np.uint64) * _MIXER) * _MIXER
     return {
         **{name: piece[name].filter(worded) for name in _PLACE},
-        "fingerprint": fingerprints(map(set, lines)),
-        "digest": [int.from_bytes(xxhash.xxh3_64_digest(b" ".join(words)), signed=True) for words in lines],
+        "fingerprint": majority_bits(hashes[uses.astype(np.uint32)], np.bincount(uses >> 32)),
+        "digest": np.add.reduceat(placed ^ placed >> 32, offsets_of(sizes)[:-1]).view(np.int64),
     }
 
 
 def _normalise(piece: pa.RecordBatch) -> Columns:
-    lines = [b" ".join(words) for words in normalised_words(piece["line"])]
+    words, sizes = _normalised_words(piece["line"])
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), words), pa.scalar(" ", words.type))
     return {"line_id": piece["line_id"], "fingerprint": piece["fingerprint"], "line": lines}
 
 

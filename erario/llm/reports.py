@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from erario.llm import bpe
 from erario.llm.decontamination import benchmark_matches
-from erario.llm.documents import KEY, read_corpus_table, texts_of
+from erario.llm.documents import KEY, beside, read_corpus_table, texts_of
 from erario.llm.katz import train_katz
 from erario.llm.license_scan import find_licenses
 from erario.llm.license_templates import BASE_PHRASES, TEMPLATES
@@ -41,7 +41,7 @@ def _listed(values: Column) -> Column:
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat or nearly repeat an earlier one, and which those are."""
     docs = read_corpus_table(spark, data_dir)
-    return with_summary(texts_of(docs), repeated_lines(docs), KEY).select(
+    return beside(texts_of(docs), repeated_lines(docs)).select(
         "doc_id",
         _size(F.split(F.nullif("text", F.lit("")), "\n")).alias("n_lines"),
         _size("removed_lines").alias("n_removed"),

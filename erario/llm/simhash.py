@@ -24,13 +24,11 @@ def hash_features(features: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, features, repeat(_SEED)), np.uint64)
 
 
-def fingerprints(feature_lists: Iterable[Iterable[bytes]]) -> np.ndarray:
-    """For each list, the bits that are set in over half of its features' hashes. No features give zero."""
-    hashed = [hash_features(features) for features in feature_lists]
-    sizes = np.fromiter(map(len, hashed), np.int64)
+def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of ``sizes`` hashes, the bits that are set in over half of them. An empty run gives zero."""
     result = np.zeros(len(sizes), np.uint64)
     if (filled := sizes > 0).any():
-        hashes, starts = np.concatenate(hashed), offsets_of(sizes)[:-1][filled]
+        starts = offsets_of(sizes)[:-1][filled]
         # Eight bits are counted at once, each in a byte of its own, over runs too short to overflow it.
         runs = np.union1d(starts, np.arange(0, len(hashes), _BYTE_MAX))
         for shift in range(8):
@@ -40,6 +38,12 @@ def fingerprints(feature_lists: Iterable[Iterable[bytes]]) -> np.ndarray:
     return result.view(np.int64)
 
 
+def fingerprints(feature_lists: Iterable[Iterable[bytes]]) -> np.ndarray:
+    """The fingerprint of each of one or more lists of features."""
+    hashed = [hash_features(features) for features in feature_lists]
+    return majority_bits(np.concatenate(hashed), np.fromiter(map(len, hashed), np.int64))
+
+
 def bit_distance(one: str, other: str) -> Column:
     """The number of bits in which two fingerprint columns differ."""
     return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
