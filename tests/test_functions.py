@@ -70,6 +70,10 @@ def test_division_to_cents_is_not_rounded_twice(spark):
     assert [share for (share,) in shares] == [Decimal(share) for *_, share in cases]
 
 
+def test_a_long_run_of_nines_is_truncated_not_rounded(check):
+    check(lambda text: numbers.to_whole(text, "int"), {"19999." + "9" * 20: 19999, "1.99999e4": 19999})
+
+
 def test_size_bands_start_at_their_thresholds(check):
     cases = {0: "Muito Pequeno", 19_999: "Muito Pequeno", 20_000: "Pequeno", 100_000: "Médio", 750_000: "Grande"}
     check(labels.size_band, cases, "int")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from erario.operators import clustering
 from erario.operators.calendar import for_each_period
 from erario.operators.clustering import with_clusters
 from erario.operators.components import connected_components
@@ -16,7 +17,14 @@ from erario.operators.constraints import conform
 from erario.operators.edit_distance import closest_matches
 from erario.operators.groups import filter_or_all
 from erario.operators.neighbours import nearest_neighbours
-from erario.operators.ordering import exact_medians, number_rows, with_predecessor, with_rank, with_row_number
+from erario.operators.ordering import (
+    exact_medians,
+    number_rows,
+    with_offsets,
+    with_predecessor,
+    with_rank,
+    with_row_number,
+)
 from erario.operators.regression import two_way_fixed_effects, with_fitted_values
 from erario.operators.upsert import upsert
 from erario.tables import ACCOUNTS
@@ -186,3 +194,23 @@ def test_no_cluster_is_empty_even_when_one_point_outweighs_the_rest(spark, n_dis
     groups = set(rows_of(with_clusters(rows, "group", ["a", "b"], 6), "a", "group"))
     assert len(groups) == n_distinct
     assert {group for _, group in groups} == set(range(min(6, n_distinct)))
+
+
+def test_offsets_run_on_across_slices(scattered_spark):
+    rows = frame(scattered_spark, "id int, size long", [(n, n % 4) for n in range(100)])
+    numbered, total = with_offsets(rows, "offset", "size", ["id"])
+    assert rows_of(numbered, "id", "offset") == [(n, sum(earlier % 4 for earlier in range(n))) for n in range(100)]
+    assert total == 150
+
+
+def test_a_calendar_may_have_any_length(spark):
+    assert for_each_period(spark.range(2), spark.range(100_000).toDF("period")).count() == 200_000
+
+
+def test_clustering_goes_on_until_every_point_is_nearest_to_its_own_mean(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MLLIB_ITERATIONS", 0)
+    monkeypatch.setattr(clustering, "_TOLERANCE", 1e-9)
+    rows = rows_of(with_clusters(spark.range(30).selectExpr("id * id AS x"), "group", ["x"], k=3))
+    means = {group: statistics.mean(x for x, other in rows if other == group) for _, group in rows}
+    assert len(means) == 3
+    assert all(abs(x - means[group]) == min(abs(x - mean) for mean in means.values()) for x, group in rows)
