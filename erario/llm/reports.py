@@ -53,7 +53,7 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 50 that an earlier one has, and a digest of the rest."""
     docs = read_corpus_table(spark, data_dir)
-    found = with_summary(texts_of(docs), duplicate_spans(docs), KEY)
+    found = beside(texts_of(docs), duplicate_spans(docs))
     kept = words_of(without_spans(F.col("text"), F.col("spans")))
     return found.select("doc_id", kept.alias("kept"), total_length("spans").alias("n_removed")).select(
         "doc_id",

@@ -126,20 +126,29 @@ def _with_first_holder(runs: DataFrame) -> DataFrame:
     return held.withColumns({"reference": F.col("first.block"), "earlier": earlier}).drop("first")
 
 
-def _routes(blocks: DataFrame, window: int, stage: Stage) -> DataFrame:
-    """Which words of which ``block`` to parse against which ``reference``."""
-    with workspace(blocks.sparkSession) as briefly:
-        indexed = blocks.select("doc_id", "block", "words")
-        stretches = briefly(map_pieces(indexed, partial(_find_stretches, window=window), _RUNS, by="words"))
-        stretches = briefly(_with_first_holder(briefly(_with_shared_anchor(stretches))))
+def _index(docs: DataFrame, window: int, block_windows: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Index all blocks. Returns the stretches whose anchor two documents share, and the blocks that hold any."""
+    with workspace(docs.sparkSession) as briefly:
+        cut = partial(_cut_blocks, window=window, block_windows=block_windows)
+        ddl = "doc_id long, text_hash long, first_word long, words binary"
+        blocks = map_pieces(texts_of(docs).where(F.isnotnull("doc_id")), cut, ddl)
+        blocks = briefly(blocks.withColumn("block", F.monotonically_increasing_id()))
+        stretches = briefly(map_pieces(blocks, partial(_find_stretches, window=window), _RUNS, by="words"))
+        shared = stage(_with_shared_anchor(stretches))
+        holders = shared.select("block").distinct()
+        return shared, stage(blocks.join(holders.hint("merge"), "block", "left_semi"))
+
 
-        contested = _with_shared_anchor(stretches.where(~F.col("earlier"))).groupBy("block")
-        contested = contested.agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("stretches"))
-        split = partial(_split_into_windows, window=window)
-        windows = briefly(map_pieces(indexed.join(contested, "block"), split, _RUNS, by="words"))
+def _routes(stretches: DataFrame, blocks: DataFrame, window: int, stage: Stage) -> DataFrame:
+    """Which words of which ``block`` to parse against which ``reference``."""
+    stretches = stage(_with_first_holder(stretches))
+    contested = _with_shared_anchor(stretches.where(~F.col("earlier"))).groupBy("block")
+    contested = contested.agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("stretches"))
+    split = partial(_split_into_windows, window=window)
+    windows = stage(map_pieces(blocks.join(contested, "block"), split, _RUNS, by="words"))
 
-        copies = stretches.unionByName(_with_first_holder(windows)).where("earlier").groupBy("block", "reference")
-        return stage(copies.agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
+    copies = stretches.unionByName(_with_first_holder(windows)).where("earlier").groupBy("block", "reference")
+    return copies.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
 
 
 def _parse(piece: pa.RecordBatch, window: int) -> Columns:
@@ -164,13 +173,9 @@ def duplicate_spans(docs: DataFrame, window: int = 50, block_windows: int = BLOC
     if window < 1 or block_windows < 1:
         raise ValueError("windows and blocks can't be empty")
     with workspace(docs.sparkSession) as stage:
-        cut = partial(_cut_blocks, window=window, block_windows=block_windows)
-        ddl = "doc_id long, text_hash long, first_word long, words binary"
-        blocks = map_pieces(texts_of(docs).where(F.isnotnull("doc_id")), cut, ddl)
-        blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-
+        stretches, blocks = _index(docs, window, block_windows, stage)
         references = blocks.select(F.col("block").alias("reference"), F.col("words").alias("reference_words"))
-        pairs = stage(_routes(blocks, window, stage).join(blocks, "block")).join(references, "reference")
+        pairs = stage(_routes(stretches, blocks, window, stage).join(blocks, "block")).join(references, "reference")
         pairs = pairs.withColumn("bytes", F.length("words") + F.length("reference_words"))
         ddl = "doc_id long, text_hash long, start long, stop long"
         spans = map_pieces(pairs.sortWithinPartitions("reference"), partial(_parse, window=window), ddl, by="bytes")
