@@ -26,6 +26,7 @@ from erario.llm.batches import Columns, expand_ranges, map_batches, map_pieces,
 from erario.llm.documents import KEY, texts_of, with_findings, with_text
 from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
+from erario.llm.pigeonhole import mated_fingerprints
 from erario.llm.simhash import BITS, bit_distance, hash_features, majority_bits
 from erario.llm.staging import Stage, keep, workspace
 from erario.llm.words import WORD, let, split_words
@@ -115,10 +116,9 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    """The normalised text of those distinct lines that meet any other. The semi join stops at a line's first mate."""
-    members = similarity.in_buckets(lines.select("line_id", "fingerprint"))
-    mated = members.join(_as_other(members), similarity.meet() & (F.col("line_id") != F.col("other_line_id")), "semi")
-    wanted = lines.join(mated.select("line_id").distinct(), "line_id").select("first.*", "line_id", "fingerprint")
+    """The normalised text of those distinct lines that may meet another. All others stay numbers."""
+    mated = stage(mated_fingerprints(lines, similarity.masks(), similarity.max_bits))
+    wanted = lines.join(mated, "fingerprint", "left_semi").select("first.*", "line_id", "fingerprint")
     wanted = stage(wanted.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "line_id", "fingerprint")).alias("at")))
 
     def picked(all_lines: Column) -> Column:
