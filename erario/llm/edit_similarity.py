@@ -1,13 +1,18 @@
-"""Whether two texts are within an edit distance, decided exactly but mostly without the quadratic table."""
+"""Whether two texts are within an edit distance, decided exactly but without filling in the table cell by cell."""
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How many words to pass over on each side in search of two that agree again, fewest first.
 _SKIPS = [(left, total - left) for total in range(1, 17) for left in range(total + 1)]
+# Each takes one bit per character of the text, so large alphabets are not held whole.
+_CACHED_CHARACTERS = 256
 
 
 def greedy_edits(one: str, other: str) -> int:
@@ -25,8 +30,35 @@ def greedy_edits(one: str, other: str) -> int:
     return edits
 
 
-def _greedy_edits_of_pairs(ones: pa.Array, others: pa.Array) -> pa.Array:
-    return pa.array(map(greedy_edits, ones.to_pylist(), others.to_pylist()), pa.int32())
+def within_edits(one: str, other: str, allowed: int) -> bool:
+    """Whether the Levenshtein distance is at most ``allowed``, by the bit vectors of Myers (1999).
+
+    A column of the table is held as the rows at which it ``rises`` and ``falls``. Along the diagonal that
+    ends in the distance, each step adds one or nothing, so the verdict is usually known well before the end.
+    """
+    shorter, longer = sorted((one, other), key=len)
+    codes, all_rows = np.frombuffer(longer.encode("utf-32-le"), "<u4"), (1 << len(longer)) - 1
+
+    @lru_cache(_CACHED_CHARACTERS)
+    def rows_with(character: str) -> int:
+        return int.from_bytes(np.packbits(codes == ord(character), bitorder="little").tobytes(), "little")
+
+    rises, falls, distance = all_rows, 0, len(longer) - len(shorter)
+    for row, character in enumerate(shorter, start=distance):
+        if not distance <= allowed < distance + len(longer) - row:
+            break
+        equal = rows_with(character)
+        free = (((equal & rises) + rises) ^ rises) | equal | falls
+        distance += not free & (1 << row)
+        grows, shrinks = (falls | (all_rows ^ (free | rises))) << 1 | 1, (rises & free) << 1
+        rises, falls = (shrinks | (all_rows ^ (free | grows))) & all_rows, free & grows & all_rows
+    return distance <= allowed
+
+
+def _judge_pairs(ones: pa.Array, others: pa.Array, allowed: pa.Array) -> pa.Array:
+    pairs = zip(ones.to_pylist(), others.to_pylist(), allowed.to_pylist())
+    verdicts = (greedy_edits(one, other) <= most or within_edits(one, other, most) for one, other, most in pairs)
+    return pa.array(verdicts, pa.bool_())
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -36,5 +68,4 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    at_most = F.arrow_udf(_greedy_edits_of_pairs, "int")(one, other)
-    return (at_most <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    return F.arrow_udf(_judge_pairs, "boolean")(one, other, allowed)

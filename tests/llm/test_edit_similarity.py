@@ -2,8 +2,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from erario.llm.edit_similarity import greedy_edits, is_similar
+from erario.llm.edit_similarity import greedy_edits, is_similar, within_edits
 from tests.builders import frame
+from tests.llm.corpora import prose, text_of
 
 
 def test_the_shortcut_never_changes_the_verdict(spark):
@@ -16,8 +17,24 @@ def test_the_shortcut_never_changes_the_verdict(spark):
     judged = frame(spark, "one string, other string", pairs).select("*", F.levenshtein(one, other))
     for *texts, distance, similar in judged.select("*", is_similar(one, other, 0.8)).collect():
         assert greedy_edits(*texts) >= distance
+        assert within_edits(*texts, distance) and not within_edits(*texts, distance - 1)
         assert similar == (5 * distance <= max(map(len, texts)))
 
 
 def test_added_and_changed_words_cost_only_themselves():
     assert greedy_edits("a b c d e f g h", "a b new c d e ff g h") == len("new ") + len("ff ")
+
+
+def test_long_texts_that_do_not_align_greedily_are_still_decided_exactly():
+    words = prose(4000, "long")
+    whole, cut = text_of(words), text_of(words[:1000], words[1300:])
+    distance = len(whole) - len(cut)
+    assert greedy_edits(whole, cut) > len(whole) / 5
+    assert within_edits(whole, cut, distance) and not within_edits(whole, cut + "?", distance - 1)
+    assert not within_edits(whole, text_of(sorted(words)), len(whole) // 5)
+
+
+def test_an_alphabet_larger_than_the_cache_changes_nothing():
+    text = "".join(map(chr, range(0x1F300, 0x1F600))) * 2
+    edited = "ab" + text[:700] + text[701:-1] + "c"
+    assert within_edits(text, edited, 4) and not within_edits(text, edited, 3)
