@@ -36,7 +36,8 @@ FREQUENT_WORDS = 1 << 19
 
 # A word takes the white space before it, and letters are parted from a sentence mark after them. The
 # byte-level pre-tokenizer cuts at those places too, under any Unicode version, and does the finer cuts itself.
-_WORD = r"\p{IsWhite_Space}*+(?:\p{L}++(?=[.,;:!?])|\P{IsWhite_Space}++)|\p{IsWhite_Space}++"
+# No run is ever given back or read again, as the rest of the pattern always matches.
+_WORD = r"(?!\z)\p{IsWhite_Space}*(?:\p{L}+(?:(?=[.,;:!?])|\P{IsWhite_Space}*)|\P{IsWhite_Space}*)"
 
 # Longer words are never broadcast, which bounds the frequent-word table in bytes as well as in rows.
 _MAX_FREQUENT_BYTES = 32

@@ -26,7 +26,8 @@ def tokenizer():
 @pytest.mark.parametrize("frequent_words", [0, 40])
 def test_ids_equal_the_tokenizers_whichever_way_a_word_takes(spark, tokenizer, frequent_words):
     chance = random.Random(frequent_words)
-    rows = [*odd_rows(), (1, "x" * 50_000), *((n, "".join(chance.choices(FRAGMENTS, k=25))) for n in range(2, 1500))]
+    long_runs = [(1, run * 50_000) for run in ("x", " ", "\U00020000a", "1😀")]
+    rows = [*odd_rows(), *long_runs, *((n, "".join(chance.choices(FRAGMENTS, k=25))) for n in range(2, 1500))]
     expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
     assert rows_of(bpe.encode(documents(spark, rows), default_tokenizer(), frequent_words)) == in_order(expected)
 
