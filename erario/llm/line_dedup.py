@@ -32,6 +32,8 @@ from erario.llm.staging import Stage, keep, workspace
 from erario.llm.words import WORD, let, split_words
 from erario.operators.groups import with_summary
 
+TILE_SIDE = 1024
+
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of CJK text.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}]"
 _ASCII_FOLDING = bytes.maketrans(
@@ -144,13 +146,31 @@ def _chains(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return map_batches(ordered, _successive_rows, ddl).where(similarity.meet())
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    """The pairs that meet but lie in different groups. One of the two is outside its bucket's largest group."""
-    members = stage(_with_group(members, groups))
+def pairs_across_groups(members: DataFrame, stage: Stage, side: int = TILE_SIDE) -> DataFrame:
+    """Each two lines that share a ``bucket`` but not a ``group``, once, and the ``tile`` in which they are paired.
+
+    One of the two is a stray, outside the bucket's largest group, so a bucket of one group is never
+    joined. Elsewhere strays and members are dealt into tiles of about ``side`` by ``side``, which
+    bounds the rows and the work of a join key however crowded its bucket is.
+    """
     sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    strays = with_summary(members, largest, ["bucket"]).where(F.col("group") != F.col("largest"))
-    return strays.join(_as_other(members), similarity.meet() & (F.col("group") != F.col("other_group")))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / side).alias("n_rows"),
+        F.ceil(F.sum("count") / side).alias("n_columns"),
+    )
+    mixed = stage(with_summary(members, buckets, ["bucket"]).where(F.col("n_rows") > 0))
+
+    def tiled(lines: DataFrame, one: str, every: str) -> DataFrame:
+        lines = lines.withColumn(one, F.pmod(F.xxhash64("line_id"), F.col(f"n_{one}s")))
+        lines = lines.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
+        return lines.select(*members.columns, "largest", F.xxhash64("bucket", "row", "column").alias("tile"))
+
+    strays = tiled(mixed.where(F.col("group") != F.col("largest")), one="row", every="column")
+    others = _as_other(tiled(mixed, one="column", every="row"))
+    together = (F.col("tile") == F.col("other_tile")) & (F.col("bucket") == F.col("other_bucket"))
+    once = (F.col("other_group") == F.col("largest")) | (F.col("other_group") > F.col("group"))
+    return strays.join(others, together & once)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -169,7 +189,9 @@ def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
 def _alike_groups(suspects: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
     members = similarity.in_buckets(suspects.select("line_id", "fingerprint"))
     chained = linked_groups(_verified(_chains(members, similarity), suspects, similarity))
-    missed = _verified(_pairs_across_groups(members, chained, similarity, stage), suspects, similarity)
+    grouped = stage(_with_group(suspects.select("line_id", "fingerprint"), chained))
+    across = pairs_across_groups(similarity.in_buckets(grouped), stage).where(similarity.meet())
+    missed = _verified(across, suspects, similarity)
     return _with_group(suspects.select("line_id"), linked_groups(chained.union(missed)))
 
 

@@ -1,13 +1,17 @@
 import random
 import re
 import string
+from collections import Counter
+from itertools import combinations
 
 import duckdb
 import numpy as np
 
-from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines
+from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines, pairs_across_groups
 from erario.llm.reports import line_dedup_report
 from erario.llm.simhash import fingerprints
+from erario.llm.staging import workspace
+from tests.builders import frame
 from tests.llm.corpora import documents, groups_of, in_order, odd_rows, prose, text_of, write_corpus
 from tests.support import rows_of
 
@@ -58,6 +62,18 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     assert rows_of(line_dedup_report(spark, write_corpus(tmp_path, rows)), "doc_id", "text") == in_order(expected)
 
 
+def test_a_bucket_of_several_large_groups_is_paired_in_small_tiles(spark):
+    groups_by_bucket = {1: [7] * 90 + [3] * 70 + [9] * 40 + [4], 2: [7] * 200, 3: [1, 2]}
+    places = [(bucket, group) for bucket, groups in groups_by_bucket.items() for group in groups]
+    members = [(line_id, *place) for line_id, place in enumerate(places)]
+    with workspace(spark) as stage:
+        found = pairs_across_groups(frame(spark, "line_id long, bucket long, group long", members), stage, side=10)
+        pairs = rows_of(found, "tile", "line_id", "other_line_id")
+    expected = [[a[0], b[0]] for a, b in combinations(members, 2) if a[1] == b[1] and a[2] != b[2]]
+    assert sorted(sorted(ends) for _, *ends in pairs) == expected
+    assert max(Counter(tile for tile, *_ in pairs).values()) < 400 < len(pairs) / 30
+
+
 def test_only_later_occurrences_go_and_other_columns_stay(spark):
     rows = [
         (2, "Page 17 of 30\n\n---\nOwn words\nown words!\n"),
