@@ -1,12 +1,13 @@
 """Fuzzy line deduplication: of each group of alike lines in the corpus, only the first occurrence stays.
 
 A line is normalised by lower-casing it, turning digits into 0 and punctuation into spaces. Lines that
-are then equal are alike. Two different ones are alike if the SimHash fingerprints of their word sets
-meet in a pigeonhole bucket and their edit similarity is high enough. Groups are closed under that.
+are then equal are alike. Two different ones are alike if their edit similarity is high enough. Groups
+are closed under that.
 
 Equal lines collapse before anything is compared, and a cloud of variants is never compared pair by
-pair: neighbours in a bucket are chained first, and only pairs that the chains leave in different
-groups are checked after that. The groups are those that checking every pair would give.
+pair: lines whose SimHash fingerprints are neighbours in a pigeonhole bucket are chained first. Pairs
+that the chains leave in different groups are checked after that, whatever their fingerprints, since
+a few edits can move a fingerprint anywhere. The groups are those that checking every pair would give.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, expand_ranges, map_batches, map_pieces, offsets_of
 from erario.llm.documents import KEY, texts_of, with_findings, with_text
+from erario.llm.edit_join import links_across_groups
 from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
 from erario.llm.pigeonhole import mated_fingerprints
@@ -51,10 +53,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class LineSimilarity:
     """When two different lines are alike.
 
+    They are if one minus their edit distance over the longer length reaches ``min_similarity``. Finding
+    all such pairs takes time quadratic in the distinct lines. Without ``exhaustive``, only lines whose
+    fingerprints meet are compared, which takes about linear time but misses many pairs.
+
     A fingerprint is cut into ``blocks`` blocks, and two meet if they agree in all but ``sure_bits`` of
     them. By the pigeonhole principle, those within ``sure_bits`` bits always do. Pairs that meet and
-    differ in at most ``max_bits`` bits are alike if one minus their edit distance over the longer
-    length reaches ``min_similarity``.
+    differ in at most ``max_bits`` bits are compared first.
 
     Five blocks give bucket keys of 26 bits, which suits up to about a billion distinct lines. Six
     give 32 bits and eight give 40, for twice and nearly six times the shuffle.
@@ -64,6 +69,7 @@ class LineSimilarity:
     sure_bits: int = 3
     max_bits: int = 10
     blocks: int = 5
+    exhaustive: bool = True
 
     def __post_init__(self):
         if not 0 <= self.sure_bits < self.blocks <= BITS or self.max_bits < self.sure_bits:
@@ -117,10 +123,9 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _suspects(texts: DataFrame, lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    """The normalised text of those distinct lines that may meet another. All others stay numbers."""
-    mated = stage(mated_fingerprints(lines, similarity.masks(), similarity.max_bits))
-    wanted = lines.join(mated, "fingerprint", "left_semi").select("first.*", "line_id", "fingerprint")
+def _suspects(texts: DataFrame, lines: DataFrame, stage: Stage) -> DataFrame:
+    """The normalised text of the distinct lines that are to be compared."""
+    wanted = lines.select("first.*", "line_id", "fingerprint")
     wanted = stage(wanted.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "line_id", "fingerprint")).alias("at")))
 
     def picked(all_lines: Column) -> Column:
@@ -186,12 +191,18 @@ def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select(*lines.columns, F.coalesce("component", "line_id").alias("group"))
 
 
-def _alike_groups(suspects: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    members = similarity.in_buckets(suspects.select("line_id", "fingerprint"))
+def _alike_groups(texts: DataFrame, lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
+    prints = stage(mated_fingerprints(lines, similarity.masks(), similarity.max_bits))
+    mated = lines.join(prints, "fingerprint", "left_semi")
+    suspects = stage(_suspects(texts, lines if similarity.exhaustive else mated, stage))
+    members = similarity.in_buckets(mated.select("line_id", "fingerprint"))
     chained = linked_groups(_verified(_chains(members, similarity), suspects, similarity))
-    grouped = stage(_with_group(suspects.select("line_id", "fingerprint"), chained))
-    across = pairs_across_groups(similarity.in_buckets(grouped), stage).where(similarity.meet())
-    missed = _verified(across, suspects, similarity)
+    if similarity.exhaustive:
+        missed = links_across_groups(_with_group(suspects, chained), similarity.min_similarity, stage)
+    else:
+        grouped = stage(_with_group(suspects.select("line_id", "fingerprint"), chained))
+        across = pairs_across_groups(similarity.in_buckets(grouped), stage).where(similarity.meet())
+        missed = _verified(across, suspects, similarity)
     return _with_group(suspects.select("line_id"), linked_groups(chained.union(missed)))
 
 
@@ -210,7 +221,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         lines = occurrences.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("first"))
         lines = stage(lines.withColumn("line_id", F.monotonically_increasing_id()))
 
-        groups = _alike_groups(stage(_suspects(texts, lines, similarity, stage)), similarity, stage)
+        groups = _alike_groups(texts, lines, similarity, stage)
         grouped = lines.join(groups, "line_id", "left")
         firsts = grouped.groupBy(F.coalesce("group", "line_id")).agg(F.min("first").alias("first")).select("first.*")
         repeats = occurrences.join(firsts, list(_PLACE), "left_anti")

@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 
+from erario.llm.edit_similarity import within_edits
 from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines, pairs_across_groups
 from erario.llm.reports import line_dedup_report
 from erario.llm.simhash import fingerprints
@@ -21,7 +22,7 @@ def _normalised(line):
     return b" ".join(spaced.encode().split()).decode()
 
 
-def _by_all_pairs(rows):
+def _by_all_pairs(rows, exhaustive=True):
     """Each row's text after deduplication, and the groups of normalised lines."""
     places = {(n, at, _normalised(line)) for n, text in rows if n and text for at, line in enumerate(text.split("\n"))}
     lines = sorted({line for *_, line in places if line})
@@ -31,7 +32,7 @@ def _by_all_pairs(rows):
     def alike(one, other):
         differing = prints[one] ^ prints[other]
         if differing.bit_count() > 10 or sum(not differing & block for block in blocks) < 2:
-            return False
+            return exhaustive and within_edits(one, other, max(len(one), len(other)) // 5)
         # DuckDB counts bytes, so the only letter beyond ASCII in the vocabulary is replaced by one that it lacks.
         spelled = [line.replace("é", "z") for line in (one, other)]
         return 5 * duckdb.execute("SELECT levenshtein(?, ?)", spelled).fetchone()[0] <= max(len(one), len(other))
@@ -61,6 +62,19 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     assert max(map(len, groups.values())) > 15
     assert rows_of(line_dedup_report(spark, write_corpus(tmp_path, rows)), "doc_id", "text") == in_order(expected)
 
+    rows = [row for row in rows if row[1] is not None]
+    by_buckets = drop_repeated_lines(documents(spark, rows), LineSimilarity(exhaustive=False))
+    assert rows_of(by_buckets, "doc_id", "text") == in_order(_by_all_pairs(rows, exhaustive=False)[0])
+
+
+def test_alike_lines_go_however_far_apart_their_fingerprints_are(spark):
+    # The misspellings are made up for the test: they leave no word of a line as it was.
+    originals = [prose(size, size) for size in (1, 3, 8, 12, 20, 40, 86, 200)]
+    misspelt = [[f"{word}x" for word in words] for words in originals]
+    reworded = [["other", *words[1:]] for words in originals[2:]]
+    rows = [(n, "\n".join(map(text_of, lines))) for n, lines in enumerate([originals, misspelt, reworded], 1)]
+    assert rows_of(drop_repeated_lines(documents(spark, rows), drop_emptied=True), "doc_id", "text") == rows[:1]
+
 
 def test_a_bucket_of_several_large_groups_is_paired_in_small_tiles(spark):
     groups_by_bucket = {1: [7] * 90 + [3] * 70 + [9] * 40 + [4], 2: [7] * 200, 3: [1, 2]}
