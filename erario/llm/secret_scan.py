@@ -13,7 +13,7 @@ import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 from operator import itemgetter
 
@@ -42,7 +42,8 @@ _STEPS_PER_BIT = 8
 _MOST_BITS = 64
 
 _SPAN = "kind: string, start: long, stop: long"
-_SCANNED = f"doc_id long, spans array<struct<{_SPAN}, stratum: string, evidence: int, token_hash: long>>"
+_TESTED = "stratum: string, evidence: int"
+_SCANNED = f"doc_id long, spans array<struct<{_SPAN}, {_TESTED}, token_hash: long, holder: struct<{_TESTED}>>>"
 
 
 def _pattern_spans(text: str) -> list[dict]:
@@ -55,22 +56,43 @@ def _pattern_spans(text: str) -> list[dict]:
     return sorted(spans, key=itemgetter("start"))
 
 
+@cache
+def _run_patterns(min_length: int) -> list[re.Pattern]:
+    alphabets = (f"[A-Za-z0-9{signs}]" for signs in ("+/_-", "+/", "_-"))
+    return [re.compile(f"(?<!{alphabet})({alphabet}{{{min_length},}})={{0,2}}") for alphabet in alphabets]
+
+
+def _tokens(text: str, min_length: int) -> Iterator[re.Match]:
+    """The long runs of key characters. One that fits no encoding gives its base64 and base64url runs instead."""
+    either, *alphabets = _run_patterns(min_length)
+    for run in either.finditer(text):
+        if any(alphabet.fullmatch(run[0]) for alphabet in alphabets):
+            yield run
+        else:
+            parts = {part.span(): part for alphabet in alphabets for part in alphabet.finditer(text, *run.span())}
+            yield from sorted(parts.values(), key=lambda part: (part.start(), -part.end()))
+
+
 def _candidates(text: str, known: list[dict], min_length: int) -> Iterator[dict]:
-    """The tested tokens that don't lie within a span of a known shape."""
+    """The tested tokens that don't lie within a span of a known shape. A ``holder`` is a token around another."""
     starts = [span["start"] for span in known]
     reach = list(accumulate((span["stop"] for span in known), max, initial=0))
-    for match in re.finditer(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min_length},}})={{0,2}}", text):
+    holder = None
+    for match in _tokens(text, min_length):
         token = match[1]
         if reach[bisect_right(starts, match.start())] < match.end(1) and (encoding := infer_encoding(token)):
             bits = -math.log2(max(randomness(token, encoding), 2.0**-_MOST_BITS))
-            yield {
+            candidate = {
                 "kind": RANDOM,
                 "start": match.start(),
                 "stop": match.end(),
                 "stratum": f"{encoding}/{len(token).bit_length()}",
                 "evidence": int(bits * _STEPS_PER_BIT),
                 "token_hash": xxhash.xxh3_64_intdigest(token.encode()) >> 1,
+                "holder": holder if holder and match.end() <= holder["stop"] else None,
             }
+            holder = candidate["holder"] or candidate
+            yield candidate
 
 
 def _scan(piece: pa.RecordBatch, min_length: int) -> Columns:
@@ -99,7 +121,9 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
 
     Positions are code points. The kind is a key of ``PATTERNS``, whose spans are always reported, or
     ``random`` for a token of ``min_length`` or more characters that the battery doesn't clear. Spans
-    of different kinds may overlap. Null and empty texts have none, and repeated rows sway no threshold.
+    of different kinds may overlap, and so may the base64 and base64url tokens of a run that mixes both,
+    but a token within a reported one isn't listed again. Null and empty texts have none, and repeated
+    rows sway no threshold.
     """
     if min_length < 4:
         raise ValueError("the battery needs at least four characters")
@@ -108,8 +132,12 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     bars = clearing_bars(scanned.select(F.inline("spans")).where(F.col("kind") == RANDOM), false_discovery_rate)
     bar_of = F.create_map(*(F.lit(part) for pair in bars.items() for part in pair)).cast("map<string,int>")
 
+    def cleared(span: Column) -> Column:
+        return F.coalesce(span["evidence"] >= F.try_element_at(bar_of, span["stratum"]), F.lit(False))
+
     def reported(span: Column) -> Column:
-        return F.coalesce(span["evidence"] < F.try_element_at(bar_of, span["stratum"]), F.lit(True))
+        return ~cleared(span) & (F.isnull(span["holder"]) | cleared(span["holder"]))
 
-    spans = F.transform(F.filter("spans", reported), lambda span: span.dropFields("stratum", "evidence", "token_hash"))
+    workings = "stratum", "evidence", "token_hash", "holder"
+    spans = F.transform(F.filter("spans", reported), lambda span: span.dropFields(*workings))
     return scanned.select("doc_id", spans.alias("spans"))

@@ -49,6 +49,16 @@ def test_a_random_token_is_added_unless_a_known_shape_holds_it(spark):
     assert rows_of(found) == [(None, []), *[(1, [("random", 2, 32), ("assign", 33, 67)])] * 2]
 
 
+def test_a_key_is_found_in_a_run_that_mixes_two_alphabets(spark):
+    # These keys and addresses are made up for the test.
+    url_safe, standard = f"{KEY[:9]}-{KEY[9:18]}_{KEY[18:]}", f"{KEY[:9]}+{KEY[9:18]}/{KEY[18:]}=="
+    cases = [("https://example.org/v1/", url_safe, "/raw"), ("key_", standard, ""), ("a_", f"/{KEY}/", "_b")]
+    cases.append(("my_" + "service/account/provider/" * 4, KEY, "/latest"))
+    found = find_secrets(documents(spark, [(n, "".join(parts)) for n, parts in enumerate(cases)]))
+    spans = [[("random", len(before), len(before + key))] for before, key, _ in cases]
+    assert rows_of(found) == list(enumerate(spans))
+
+
 def test_random_keys_are_found_and_identifiers_are_cleared(spark):
     chance = random.Random(1)
     words = "abstract factory request handler user account service provider index latest report value config".split()
