@@ -92,7 +92,7 @@ def land_from_service(service: Service, requests: DataFrame, landing: str) -> Da
         json_lines.REGISTRY_FEED: registry_folder,
         json_lines.REPORT_FEED: land_reports(requests, service.reports, landing, first_seq),
     }
-    n_items = item_count().alias("n_items")
+    n_items = F.when(succeeded(), item_count()).otherwise(0).alias("n_items")
     return union_all(
         _read_answers(spark, folder).select(F.lit(feed).alias("feed"), *REQUEST, "status", n_items)
         for feed, folder in folders.items()
