@@ -64,10 +64,10 @@ def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's score under a Katz model of four fifths of them, beside a unigram baseline."""
+    """Every document's score under a Katz trigram model of four fifths of them, beside a unigram baseline."""
     docs = read_corpus_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
-    model = train_katz(docs.where(~held_out))
+    model = train_katz(docs.where(~held_out), order=3)
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -98,7 +98,7 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark, training, trig
 def test_the_report_counts_exactly_and_beats_its_baseline_on_held_out_documents(spark, sample_dir):
     rows = [(n, zlib.crc32(str(n).encode()) % 5 == 1, text) for n, text in sorted(sample_rows(sample_dir))]
     texts = [text for _, held_out, text in rows if not held_out]
-    counts, textbook = Counter(token for text in texts for token in _tokens(text)), TextbookKatz(texts, 2)
+    counts, textbook = Counter(token for text in texts for token in _tokens(text)), TextbookKatz(texts, 3)
     size = counts.total()
     report = language_model_report(spark, sample_dir).sort("doc_id").collect()
     for found, (doc_id, held_out, text) in zip(report, rows, strict=True):
