@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +11,22 @@ from pyspark.sql import functions as F
 from erario.llm import bpe
 from erario.llm.decontamination import benchmark_matches
 from erario.llm.documents import KEY, beside, read_corpus_table, texts_of
+from erario.llm.fill_in_middle import fill_in_middle, restored
+from erario.llm.identifiers import KINDS
 from erario.llm.katz import train_katz
 from erario.llm.license_scan import find_licenses
 from erario.llm.license_templates import BASE_PHRASES, TEMPLATES
 from erario.llm.line_dedup import repeated_lines, without_lines
 from erario.llm.near_dedup import near_duplicate_groups
+from erario.llm.personal_data import find_personal_data
 from erario.llm.quality import judge_documents
 from erario.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from erario.llm.spans import merged, total_length
 from erario.llm.substring_dedup import duplicate_spans, without_spans
+from erario.llm.vector_codes import compress_vectors
 from erario.llm.warc import page_id_of, read_warc, write_warc
 from erario.llm.words import ALPHANUMERIC_WORD, words_of
-from erario.operators.groups import with_summary
+from erario.operators.groups import with_group_totals, with_summary
 from erario.scratch import new_folder
 
 
@@ -38,6 +43,10 @@ def _listed(values: Column) -> Column:
     return F.concat_ws(",", F.sort_array(F.array_distinct(values)))
 
 
+def _written(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])))
+
+
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat or nearly repeat an earlier one, and which those are."""
     docs = read_corpus_table(spark, data_dir)
@@ -108,14 +117,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def written(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])))
-
     return find_secrets(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         *(_size(of_kinds(kind)).alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(written(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"),
+        F.sha2(_written(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"),
         _size(of_kinds(RANDOM)).alias("n_random"),
     )
 
@@ -168,3 +174,45 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = judge_documents(read_corpus_table(spark, data_dir))
     return judged.select("doc_id", *signals, "base_failed", "kept", "host_failure_rate", "host_rejected")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle, and digests of the example and of the text rebuilt from it."""
+    return fill_in_middle(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and squared error, the error of all that share its label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), carry=["label"])
+    components = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return with_group_totals(compressed.rows, ["label"], F.try_sum("error").alias("label_error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document as ``kind:start:end``, with counts and a digest of that of known form."""
+    found = find_personal_data(read_corpus_table(spark, data_dir))
+
+    def count(kind: str) -> Column:
+        return _size(F.filter("seeds", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    return found.withColumn("seeds", F.filter("spans", lambda span: ~span["discovered"])).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(_written(F.col("seeds")), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"),
+        (_size("spans") - _size("seeds")).alias("n_discovered"),
+    )

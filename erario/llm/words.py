@@ -39,6 +39,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, where each text starts among them, and where the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def split_words(texts: pa.Array, translation: bytes) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in a row, and how many each text has."""
     validity, offsets, data = texts.buffers()

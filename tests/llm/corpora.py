@@ -15,7 +15,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = ["".join(parts) for parts in product(["ka", "lo", "mi", "nu", "ré", "sto", "ph", "wen", "ty"], repeat=4)]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "document text_hash key _group words line host kept unwanted spans removed_lines rest fingerprint ids"
+CLASHING_NAMES = (
+    "document text_hash key _group words line host kept unwanted spans removed_lines rest fingerprint ids "
+    "boundaries digest form start mentions found"
+)
 
 
 def prose(n_words: int, seed: object) -> list[str]:
@@ -49,13 +52,14 @@ def documents(spark, rows):
     return frame(spark, DOCUMENTS, rows).repartition(3).withColumns(extras)
 
 
-def write_corpus(folder, rows=(), benchmark=(), pages=()) -> str:
+def write_corpus(folder, rows=(), benchmark=(), pages=(), embeddings=()) -> str:
     """Write a data folder from tuples; columns left out are null."""
     number, text = pa.int64(), pa.string()
     tables = {
         "documents": ({"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number}, rows),
         "benchmark": ({"item_id": number, "text": text}, benchmark),
         "pages": ({"page_id": number, "url": text, "html": text}, pages),
+        "embeddings": ({"vec_id": number, "embedding": pa.list_(pa.float32()), "label": pa.int32()}, embeddings),
     }
     for name, (columns, content) in tables.items():
         table = pa.Table.from_pylist([dict(zip(columns, row)) for row in content], pa.schema(columns))
