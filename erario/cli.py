@@ -24,6 +24,7 @@ from erario.plans.load.backfill import backfill_star
 from erario.plans.load.indicators import load_sheets
 from erario.plans.load.star import LoadMode, load_export, load_landing
 from erario.plans.maintenance.database_sync import differences, pull_star, push_star
+from erario.plans.maintenance.deletes import delete_cities
 from erario.plans.maintenance.migration import import_export
 from erario.session import build_session
 from erario.sources.database import Database
@@ -111,7 +112,7 @@ def _load_export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append a data folder's response tables period by period. Repeat the command to resume."""
     inputs = read_tables(spark, options.data, REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES)
-    backfill_star(Store(spark, options.store), *inputs, name=options.name)
+    backfill_star(Store(spark, options.store), *inputs, name=options.name, periods_per_commit=options.at_once)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,6 +130,12 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     import_export(Store(spark, options.store), options.data)
 
 
+def _delete_cities(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete cities from a store, with all their facts and indicators."""
+    cities = spark.createDataFrame([(city,) for city in options.cities], TARGET_CITIES.schema)
+    delete_cities(Store(spark, options.store), cities)
+
+
 def _pull(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the star from a database into a store."""
     pull_star(_database(spark, options), Store(spark, options.store))
@@ -166,9 +173,10 @@ def _parser() -> argparse.ArgumentParser:
         "targets": targets,
         "periods": {"nargs": "+", "type": _period, "help": "year and bimester, such as 2023-1"},
         "--targets": targets,
-        "--cities": {"nargs": "+", "type": int, "required": True, "metavar": "ID", "help": "the cities wanted"},
+        "--cities": {"nargs": "+", "type": int, "required": True, "metavar": "ID", "help": "the cities' ids"},
         "--census": {"help": "Parquet table of the school census"},
         "--connections": {"type": int, "default": TreasuryService.connections, "help": "simultaneous requests"},
+        "--at-once": {"type": int, "default": 1, "metavar": "N", "help": "periods to write and commit together"},
         "--mode": {"choices": get_args(LoadMode), "default": "replace", "help": "default: %(default)s"},
         "--annex": {"help": "load only the cells of this annex"},
         "--fold-accents": {"action": "store_true", "help": "keep accented letters in account keys, unaccented"},
@@ -183,9 +191,10 @@ def _parser() -> argparse.ArgumentParser:
         "load": (_load, "landing", "store", "--mode", *load_options),
         "refresh": (_refresh, "landing", "store", *load_options),
         "load-export": (_load_export, "data", "store", "--mode"),
-        "backfill": (_backfill, "data", "store", "name"),
+        "backfill": (_backfill, "data", "store", "name", "--at-once"),
         "load-sheets": (_load_sheets, "sheets", "store"),
         "migrate": (_migrate, "data", "store"),
+        "delete-cities": (_delete_cities, "store", "--cities"),
         "pull": (_pull, "database", "store"),
         "push": (_push, "store", "database"),
         "publish": (_publish, "data", "pages", "--city"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all that is in a folder; zero if it is missing."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def parquet_bytes(spark: SparkSession, folder: str, depth: int) -> dict[str, int]:
+    """The size of the Parquet files in each folder that lies ``depth`` levels down, named from ``folder``'s name on."""
+    system, pattern = _locate(spark, f"{folder}{'/*' * depth}/*.parquet")
+    sizes = Counter()
+    for file in system.globStatus(pattern):
+        sizes["/".join(file.getPath().toString().split("/")[-depth - 2 : -1])] += file.getLen()
+    return dict(sizes)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -61,8 +77,9 @@ def create_folder(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a new path, which must be unused."""
-    system, location = _locate(spark, path)
-    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"can't move {path} to {target}")
 
 

@@ -41,6 +41,10 @@ class Rule:
         return f"CASE WHEN {self.broken} THEN {described} END"
 
 
+def _any_broken(rules: Sequence[Rule]) -> str:
+    return " OR ".join(f"({rule.broken}) IS TRUE" for rule in rules)
+
+
 @dataclass(frozen=True)
 class Validation:
     """Rows on their way into a table, with the rules that decide which of them may enter."""
@@ -78,27 +82,35 @@ class Validation:
         return conform(self.rows.where(self._any_broken()).withColumns(described), REJECTS)
 
     def _any_broken(self) -> Column:
-        return F.expr(" OR ".join(f"({rule.broken}) IS TRUE" for rule in self.rules))
+        return F.expr(_any_broken(self.rules))
 
     def _reasons(self) -> Column:
         return F.array_compact(F.array(*(F.expr(rule.violation()) for rule in self.rules)))
 
 
-def validate(rows: DataFrame, table: Table, null_on_overflow: Sequence[str] = ()) -> Validation:
-    """Hold the columns of ``rows`` against the nullability and lengths that ``table`` declares.
-
-    ``null_on_overflow`` names the numeric columns in which null stands for a value too large.
-    """
-    columns = tuple(rows.columns)
-    rules = [Rule(name, "out_of_range", f"{name} IS NULL") for name in null_on_overflow]
+def _limits(table: Table, columns: Sequence[str], null_on_overflow: Sequence[str], prefix: str = "") -> list[Rule]:
+    rules = [Rule(name, "out_of_range", f"{prefix}{name} IS NULL") for name in null_on_overflow]
     for field in table.fields:
         if field.name not in columns or field.name in null_on_overflow:
             continue
         if field.required:
-            rules.append(Rule(field.name, "not_null", f"{field.name} IS NULL"))
+            rules.append(Rule(field.name, "not_null", f"{prefix}{field.name} IS NULL"))
         if field.max_length:
-            rules.append(Rule(field.name, "too_long", f"length({field.name}) > {field.max_length}"))
-    return Validation(table, rows, columns, tuple(rules))
+            rules.append(Rule(field.name, "too_long", f"length({prefix}{field.name}) > {field.max_length}"))
+    return rules
+
+
+def validate(rows: DataFrame, table: Table, null_on_overflow: Sequence[str] = ()) -> Validation:
+    """Hold the columns of ``rows`` against the nullability and lengths that ``table`` declares.
+
+    ``null_on_overflow`` names the numeric columns in which null stands for a value too large.
+    """
+    return Validation(table, rows, tuple(rows.columns), tuple(_limits(table, rows.columns, null_on_overflow)))
+
+
+def fits(record: str, table: Table, fields: Sequence[str], null_on_overflow: Sequence[str] = ()) -> str:
+    """SQL for whether ``validate`` would accept the ``fields`` of the struct named ``record``."""
+    return f"NOT ({_any_broken(_limits(table, fields, null_on_overflow, f'{record}.'))})"
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

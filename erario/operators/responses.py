@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import budget
+from erario.functions.arrays import let
 from erario.functions.labels import period_key
 from erario.functions.numbers import is_nonzero_number, to_amount
 from erario.functions.text import mentions, slug, strip
@@ -74,8 +75,8 @@ def explode_items(responses: DataFrame, fields: Sequence[str], keep_all: bool =
     return responses.select(*envelope, exploded.alias("item_pos", "item")).select(*envelope, "item_pos", "item.*")
 
 
-def _source_code(cod_conta: Column, co_conta: Column) -> Column:
-    return strip(F.when(F.col("sends_cod_conta"), cod_conta).otherwise(co_conta))
+def _source_code(sends_cod_conta: Column, cod_conta: Column, co_conta: Column) -> Column:
+    return strip(F.when(sends_cod_conta, cod_conta).otherwise(co_conta))
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,25 @@ OTHER_EXPENSES = Selection(
 )
 
 
+def _kept_items(selection: Selection) -> Column:
+    """The array of a response's items that a load keeps, each with its ``item_pos``.
+
+    A load skips responses without codes, and keeps a response's selected total lines only when none of
+    its detail lines is selected.
+    """
+
+    def prefer_details(response: Column) -> Column:
+        def is_detail(item: Column) -> Column:
+            return ~budget.is_total_line(_source_code(response["sends_cod_conta"], item["cod_conta"], item["co_conta"]))
+
+        selected = response["selected"]
+        return let(F.filter(selected, is_detail), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(selected))
+
+    items = F.when(sends("cod_conta") | sends("co_conta"), F.col("body.items")).otherwise(F.array())
+    selected = F.filter(F.transform(items, lambda item, place: item.withField("item_pos", place)), selection.selects)
+    return let(F.struct(selected.alias("selected"), sends("cod_conta").alias("sends_cod_conta")), prefer_details)
+
+
 def report_cells(responses: DataFrame, *, keep_all: bool = False, **selections: Selection) -> DataFrame:
     """One row per report cell, as in ``explode_items``, with the cell's trimmed ``source_code``.
 
@@ -119,27 +139,32 @@ def report_cells(responses: DataFrame, *, keep_all: bool = False, **selections:
     per cell, and ``sends_cod_conta`` and ``sends_co_conta`` record what the response had.
 
     Each further keyword adds a boolean column of that name, which says whether a load with that
-    selection keeps the cell. A load skips responses without codes, and keeps a response's selected
-    total lines only when none of its detail lines is selected.
+    selection keeps the cell.
     """
+    described = responses.withColumns({"sends_cod_conta": sends("cod_conta"), "sends_co_conta": sends("co_conta")})
+    places = {name: _kept_items(selection)["item_pos"] for name, selection in selections.items()}
+    cells = explode_items(described.withColumns(places), REPORT_ITEM_FIELDS, keep_all)
+    code = _source_code(F.col("sends_cod_conta"), F.col("cod_conta"), F.col("co_conta"))
+    kept = {name: F.array_contains(name, F.col("item_pos")).eqNullSafe(True) for name in selections}
+    return cells.withColumns({"source_code": code, **kept}).drop("cod_conta", "co_conta")
 
-    def has_details(selection: Selection) -> Column:
-        def is_selected_detail(item: Column) -> Column:
-            return selection.selects(item) & ~budget.is_total_line(_source_code(item["cod_conta"], item["co_conta"]))
 
-        return F.exists("body.items", is_selected_detail)
+def _cell_fields(item: Column, selection: Selection) -> list[Column]:
+    label, amount = strip(item["conta"]), item["valor"]
+    annex = strip(item["anexo"]) if selection.keep_annex else F.lit(selection.annex or budget.EDUCATION_ANNEX)
+    return [
+        item["item_pos"].alias("item_pos"),
+        slug(label, selection.fold_accents).alias("cod_conta"),
+        label.alias("nome_conta"),
+        annex.alias("anexo_origem"),
+        strip(item["coluna"]).alias("estagio_orcamentario"),
+        is_nonzero_number(amount).alias("has_amount"),
+        to_amount(amount).alias("valor"),
+    ]
 
-    described = responses.withColumns({"sends_cod_conta": sends("cod_conta"), "sends_co_conta": sends("co_conta")})
-    details = {f"_{name}_has_details": has_details(selection) for name, selection in selections.items()}
-    cells = explode_items(described.withColumns(details), REPORT_ITEM_FIELDS, keep_all)
-    cells = cells.withColumn("source_code", _source_code(F.col("cod_conta"), F.col("co_conta")))
-    kept = {
-        name: (F.col("sends_cod_conta") | F.col("sends_co_conta"))
-        & selection.selects(F.struct(*REPORT_ITEM_FIELDS))
-        & ~(F.col(f"_{name}_has_details") & budget.is_total_line(F.col("source_code")))
-        for name, selection in selections.items()
-    }
-    return cells.withColumns(kept).drop("cod_conta", "co_conta", *details)
+
+def _pull_columns() -> list[Column | str]:
+    return [*PULL, period_key(F.col("ano"), F.col("periodo")).alias("id_tempo")]
 
 
 def kept_cells(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES) -> DataFrame:
@@ -149,23 +174,24 @@ def kept_cells(responses: DataFrame, selection: Selection = EDUCATION_EXPENSES)
     ``has_amount`` says whether the cell holds a number other than zero. ``valor`` is that number in
     cents, so 0.004 becomes 0.00, and null if it is too large to store.
     """
-    label, amount = strip(F.col("conta")), F.col("valor")
-    annex = strip(F.col("anexo")) if selection.keep_annex else F.lit(selection.annex or budget.EDUCATION_ANNEX)
-    return (
-        report_cells(responses, kept=selection)
-        .where("kept")
-        .select(
-            *PULL,
-            "item_pos",
-            period_key(F.col("ano"), F.col("periodo")).alias("id_tempo"),
-            slug(label, selection.fold_accents).alias("cod_conta"),
-            label.alias("nome_conta"),
-            annex.alias("anexo_origem"),
-            strip(F.col("coluna")).alias("estagio_orcamentario"),
-            is_nonzero_number(amount).alias("has_amount"),
-            to_amount(amount).alias("valor"),
-        )
-    )
+    items = responses.where(succeeded()).select(*PULL, F.explode(_kept_items(selection)).alias("item"))
+    return items.select(*_pull_columns(), *_cell_fields(F.col("item"), selection))
+
+
+def kept_cell_array(selection: Selection = EDUCATION_EXPENSES) -> Column:
+    """The ``kept_cells`` of a successful response, as an array within its row."""
+    return F.transform(_kept_items(selection), lambda item: F.struct(*_cell_fields(item, selection)))
+
+
+def kept_reports(responses: DataFrame, *selections: Selection) -> DataFrame:
+    """One row per successful pull, even an empty one, with the ``cells`` that the selections keep, in their order."""
+    cells = F.sort_array(F.concat(*map(kept_cell_array, selections)))
+    return responses.where(succeeded()).select(*_pull_columns(), cells.alias("cells"))
+
+
+def cells_of(reports: DataFrame) -> DataFrame:
+    """The ``kept_cells`` of ``kept_reports``."""
+    return reports.select(*PULL, "id_tempo", F.explode("cells").alias("cell")).select(*PULL, "id_tempo", "cell.*")
 
 
 def facts_of(cells: DataFrame, *extra: str) -> DataFrame:

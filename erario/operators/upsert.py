@@ -7,35 +7,53 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 
-def upsert(
+def _joined(stored: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    old = stored.selectExpr("*", "true AS _present").alias("old")
+    new = updates.selectExpr("*", "true AS _present").alias("new")
+    return new.join(old, list(keys), how)
+
+
+def _merged_values(
     stored: DataFrame,
     updates: DataFrame,
     keys: Sequence[str],
-    *,
     defaults: Mapping[str, str] | None = None,
     version: str | None = None,
     skip_nulls: bool = False,
-) -> DataFrame:
-    """``stored`` after inserting or updating ``updates``, which hold one row per key.
-
-    Only the columns that ``updates`` has are changed; for the others a new row takes the SQL
-    literals in ``defaults``, or null. A supplied null overwrites unless ``skip_nulls`` is set. With
-    ``version``, an update loses to a stored row of a higher version, so batches may arrive in any
-    order. Stored rows with a null key match nothing and stay.
-    """
+) -> dict[str, str]:
+    """SQL for each stored column's value after the merge."""
     applies = "new._present"
     if version:
         applies += f" AND (old.{version} IS NULL OR new.{version} >= old.{version})"
 
     def merged(name: str) -> str:
-        if name in keys:
-            return name
         value = f"IF(old._present, old.{name}, {(defaults or {}).get(name, 'NULL')})"
-        if name in updates.columns:
-            supplied = f"{applies} AND new.{name} IS NOT NULL" if skip_nulls else applies
-            value = f"IF({supplied}, new.{name}, {value})"
-        return f"{value} AS {name}"
+        if name not in updates.columns:
+            return value
+        supplied = f"{applies} AND new.{name} IS NOT NULL" if skip_nulls else applies
+        return f"IF({supplied}, new.{name}, {value})"
 
-    old = stored.selectExpr("*", "true AS _present").alias("old")
-    new = updates.selectExpr("*", "true AS _present").alias("new")
-    return old.join(new, list(keys), "full_outer").selectExpr(*map(merged, stored.columns))
+    return {name: name if name in keys else merged(name) for name in stored.columns}
+
+
+def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], **rules) -> DataFrame:
+    """``stored`` after inserting or updating ``updates``, which hold one row per key.
+
+    Only the columns that ``updates`` has are changed; for the others a new row takes the SQL
+    literals in the rule ``defaults``, or null. A supplied null overwrites unless ``skip_nulls`` is set.
+    With a ``version`` column, an update loses to a stored row of a higher version, so batches may arrive
+    in any order. Stored rows with a null key match nothing and stay.
+    """
+    values = _merged_values(stored, updates, keys, **rules)
+    joined = _joined(stored, updates, keys, "full_outer")
+    return joined.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()))
+
+
+def pending_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[str], **rules) -> DataFrame:
+    """The rows of ``upsert`` that ``stored`` doesn't have yet. ``changed`` is false if only the version is new."""
+    values = _merged_values(stored, updates, keys, **rules)
+    differs = {name: f"NOT {sql} <=> old.{name}" for name, sql in values.items() if name not in keys}
+    renewed = differs.pop(rules.get("version"), "false")
+    changed = " OR ".join(["old._present IS NULL", *differs.values()])
+    pending = _joined(stored, updates, keys, "left").where(f"{changed} OR {renewed}")
+    return pending.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()), f"{changed} AS changed")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erario.functions import budget
 from erario.functions.text import mentions
 from erario.operators.groups import with_membership
-from erario.plans.load.dimensions import upsert_dimension
+from erario.plans.load.changes import upsert_dimension
 from erario.sources.exports import read_table, working_copy
 from erario.sources.store import Store, Transaction
 from erario.tables import ACCOUNTS, LEGAL_FLAGS
@@ -48,12 +48,12 @@ def apply_flag_rules(store: Store, rules: FlagRules) -> DataFrame:
 
 def flag_unreviewed(transaction: Transaction, known: DataFrame, rules: FlagRules = KEYWORD_RULES) -> None:
     """Apply the rules where nobody has decided yet: to null flags, and to accounts that aren't among the ``known``."""
-    accounts = with_membership(transaction.read(ACCOUNTS, ACCOUNTS.traced_columns), "known", known.select("cod_conta"))
+    accounts = with_membership(transaction.read(ACCOUNTS), "known", known.select("cod_conta"))
     flags = {
         flag: F.coalesce(F.when(F.col("known"), F.col(flag)), mentions(F.col("nome_conta"), *words))
         for flag, words in rules.items()
     }
-    transaction.overwrite(ACCOUNTS, accounts.withColumns(flags))
+    upsert_dimension(transaction, ACCOUNTS, accounts.withColumns(flags).select("cod_conta", *flags))
 
 
 def _with_name_features(accounts: DataFrame) -> DataFrame:

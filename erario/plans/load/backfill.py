@@ -1,26 +1,28 @@
-"""Loading many periods one at a time, so that a stopped run can carry on where it was."""
+"""Loading many periods a few at a time, so that a stopped run can carry on where it was."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.labels import period_key
 from erario.functions.numbers import TOTAL, total
-from erario.operators.responses import EDUCATION_EXPENSES, Selection, facts_of, kept_cells, succeeded
+from erario.operators.responses import EDUCATION_EXPENSES, Selection, cells_of, succeeded
 from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
-from erario.plans.load.facts import append_reported
-from erario.scratch import staged
+from erario.plans.load.facts import number_facts, reports_to_load
+from erario.scratch import staging
 from erario.sources.exports import read_tables, working_copy
 from erario.sources.store import Snapshot, Store
-from erario.tables import FISCAL_FACTS, REGISTRY_RESPONSES, REJECTS, REPORT_RESPONSES, TARGET_CITIES
+from erario.tables import CITIES, FISCAL_FACTS, REGISTRY_RESPONSES, REJECTS, REPORT_RESPONSES, TARGET_CITIES
 
 
 class BackfillStopped(Exception):
-    """A backfill was asked to stop. The period that it was writing has not been committed."""
+    """A backfill was asked to stop. The periods that it was writing have not been committed."""
 
 
 def backfill_star(
@@ -31,15 +33,19 @@ def backfill_star(
     *,
     name: str = "backfill",
     selection: Selection = EDUCATION_EXPENSES,
+    periods_per_commit: int = 1,
     should_stop: Callable[[str], bool] = lambda period: False,
 ) -> None:
     """Append the responses to a store: first the dimensions, then the facts of one period after another.
 
     Each step commits its output together with the record that it is done, kept under ``name``. So a
     second start skips what is finished, never sees what was half written, and writes nothing if all
-    is done. ``should_stop`` is asked about each period, such as ``2023-4``, once its files are
-    written and before they are committed.
+    is done. More ``periods_per_commit`` keep a large cluster busy and lose more work in a stop; the facts
+    and their ids are the same. ``should_stop`` is asked about each period, such as ``2023-4``, once its
+    files are written and before they are committed.
     """
+    if periods_per_commit < 1:
+        raise ValueError("a commit needs at least one period")
     cities_done, dimensions_done, facts_done = (f"{name}/{step}" for step in ("cities", "dimensions", "facts"))
     marks = store.snapshot().marks
     if cities_done not in marks:
@@ -52,20 +58,28 @@ def backfill_star(
     if pending.isEmpty():
         return
 
-    # One pass sorts the pending cells by period, so that no step has to read the other periods' items.
-    with staged(kept_cells(pending, selection).withColumn("period", period_name), "period") as cells:
+    with staging(store.spark) as stage:
+        # One pass sorts the pending reports by period, so that no step has to read the other periods' items.
+        kept = stage(reports_to_load(store.snapshot(), pending, selection).withColumn("period", period_name), "period")
         extent = list(reports.agg(F.count("*"), F.max("load_seq")).first())
         if marks.get(dimensions_done) != extent:
             with store.transaction() as transaction:
-                upsert_accounts_and_periods(transaction, cells)
+                upsert_accounts_and_periods(transaction, cells_of(kept))
                 transaction.marks[dimensions_done] = extent
-        for year, number in pending.select("ano", "periodo").distinct().sort("ano", "periodo").toLocalIterator():
-            period, pulls = f"{year}-{number}", pending.where((F.col("ano") == year) & (F.col("periodo") == number))
+
+        # All periods are validated and numbered at once, which leaves each step nothing to do but write.
+        new, n_written = number_facts(FISCAL_FACTS, kept, store.read(CITIES), stage, ["ano", "periodo", "load_seq"]), 0
+        sizes = pending.select("ano", "periodo").unionByName(new.offsets, allowMissingColumns=True)
+        sizes = sizes.groupBy("ano", "periodo").agg(F.zeroifnull(F.sum("n_facts")).alias("size")).sort("ano", "periodo")
+        for step in map(dict, batched(sizes.select(period_name, "size").toLocalIterator(), periods_per_commit)):
+            in_step, count = F.col("period").isin(*step), sum(step.values())
+            offsets = new.offsets.where(in_step).withColumn("offset", F.col("offset") - n_written)
             with store.transaction() as transaction:
-                append_reported(transaction, pulls, facts_of(cells.where(F.col("period") == period)))
-                if should_stop(period):
-                    raise BackfillStopped(period)
-                transaction.marks.setdefault(facts_done, []).append(period)
+                replace(new, reports=kept.where(in_step), offsets=offsets, count=count).append(transaction)
+                if any(map(should_stop, step)):
+                    raise BackfillStopped(*step)
+                transaction.marks.setdefault(facts_done, []).extend(step)
+            n_written += count
 
 
 def backfill_report(snapshot: Snapshot, reports: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping the city, account and period dimensions current.
 
-A dimension row remembers the ``load_seq`` that last wrote it, and an older response never overrides
-a newer one. Loading responses together, one by one or out of order therefore ends the same.
+The store remembers the ``load_seq`` that last wrote or confirmed a row, and an older response never
+overrides a newer one. Loading responses together, one by one or out of order therefore ends the same.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from erario.concurrency import side_by_side
 from erario.functions.labels import period_label, size_band
 from erario.functions.numbers import is_number, to_whole
-from erario.operators.constraints import Validation, validate
+from erario.operators.constraints import Validation, conform, validate
 from erario.operators.groups import first_per_key, with_membership
 from erario.operators.responses import explode_items, kept_cells
-from erario.operators.upsert import upsert
+from erario.plans.load.changes import upsert_dimension, write_rows
 from erario.scratch import checkpoint
 from erario.sources.exports import read_table, read_tables, working_copy
 from erario.sources.store import Transaction
@@ -34,14 +34,6 @@ from erario.tables import (
 MUNICIPAL_SPHERE = "M"
 
 
-def upsert_dimension(transaction: Transaction, table: Table, updates: DataFrame) -> None:
-    """Merge one row per key into a dimension, changing only the columns that ``updates`` has."""
-    stored = transaction.read(table, table.traced_columns)
-    defaults = {field.name: field.default for field in table.fields}
-    version = "load_seq" if "load_seq" in updates.columns else None
-    transaction.overwrite(table, upsert(stored, updates, table.key, defaults=defaults, version=version))
-
-
 def registry_cities(registry: DataFrame, targets: DataFrame | None = None) -> Validation:
     """The registry's municipal entries as city rows, checked against the dimension's limits.
 
@@ -125,7 +117,8 @@ def insert_accounts_and_periods(transaction: Transaction, cells: DataFrame) -> N
     """Add the accounts and periods of valid cells that the dimensions lack, and change no stored row."""
 
     def insert(table: Table, rows: DataFrame) -> None:
-        transaction.append(table, rows.join(transaction.read(table), list(table.key), "left_anti"))
+        missing = checkpoint(rows.join(transaction.locate(table, rows).rows, list(table.key), "left_anti"))
+        write_rows(transaction, table, conform(missing, table), missing.count())
 
     side_by_side(
         transaction.spark, lambda: insert(ACCOUNTS, accounts_of(cells)), lambda: insert(PERIODS, periods_of(cells))

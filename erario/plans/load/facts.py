@@ -1,37 +1,56 @@
-"""Validating new facts and writing them to a fact table."""
+"""Validating new facts and writing them to a fact table.
+
+The functions here take ``reports``: a staged result of ``reports_to_load``, with one row per pull. Facts
+stay inside that row until they are written, so they are counted and numbered without being sorted.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
-from erario.functions.labels import period_key
-from erario.operators.constraints import Validation, validate
-from erario.operators.groups import union_all
+from erario.operators.constraints import Validation, fits, validate
 from erario.operators.ordering import with_offsets
 from erario.operators.responses import (
+    EDUCATION_EXPENSES,
     FACT_COLUMNS,
     FUNDING_REVENUE,
     OTHER_EXPENSES,
-    PULL,
-    REQUEST,
     Selection,
+    cells_of,
     facts_of,
     kept_cells,
+    kept_reports,
     latest_pulls,
 )
+from erario.plans.load.changes import highest_versions, log_versions
 from erario.plans.load.dimensions import insert_accounts_and_periods, upsert_accounts_and_periods
-from erario.scratch import staged
+from erario.scratch import Stage, staged, staging
 from erario.sources.exports import empty_store, read_table, working_copy
-from erario.sources.store import Store, Transaction
-from erario.tables import CITIES, COMPLEMENTARY_FACTS, FISCAL_FACTS, REJECTS, REPORT_RESPONSES, Table, loaded_pulls
+from erario.sources.store import Snapshot, Store, Transaction
+from erario.tables import (
+    CITIES,
+    COMPLEMENTARY_FACTS,
+    FISCAL_FACTS,
+    FOLDED_KEYS,
+    REJECTS,
+    REPORT_RESPONSES,
+    Table,
+    loaded_pulls,
+)
 
 AUDITED_SELECTIONS = (FUNDING_REVENUE, OTHER_EXPENSES)
 
+# Takes the cells that are about to be loaded, and stores the accounts and periods that they need.
+DimensionLoad = Callable[[Transaction, DataFrame], None]
+
+_CELL_FIELDS = ("cod_conta", "anexo_origem", "estagio_orcamentario", "valor")
+
 
 def validate_facts(facts: DataFrame, cities: DataFrame | None, table: Table = FISCAL_FACTS) -> Validation:
     """Check new facts for overlong texts, oversized amounts and, given ``cities``, unknown cities."""
@@ -39,69 +58,131 @@ def validate_facts(facts: DataFrame, cities: DataFrame | None, table: Table = FI
     return checked if cities is None else checked.referring_to(cities, "id_ibge")
 
 
-def append_facts(
-    transaction: Transaction, facts: DataFrame, table: Table = FISCAL_FACTS, check_cities: bool = True
-) -> None:
-    """Append the valid facts under new ids, in the order in which they were reported, and reject the rest.
+def _storable_cells() -> Column:
+    return F.expr(f"filter(cells, cell -> cell.has_amount AND {fits('cell', FISCAL_FACTS, _CELL_FIELDS, ['valor'])})")
 
-    Only a count per response is sorted. A fact's id is its response's offset plus its place in it.
-    """
-    cities = transaction.read(CITIES) if check_cities else None
-    storable = validate_facts(facts, None, table).accepted()
-    responses = storable.groupBy("load_seq", "id_ibge").count()
-    if check_cities:
-        responses = validate(responses, table).referring_to(cities, "id_ibge").accepted()
-    offsets, count = with_offsets(responses.drop("id_ibge"), "offset", "count", ["load_seq"])
-    if count or not facts.isEmpty():
-        place = F.row_number().over(Window.partitionBy("load_seq").orderBy("item_pos")) - 1
-        new_id = F.col("offset") + place + transaction.reserve_ids(table, count)
-        side_by_side(
-            transaction.spark,
-            lambda: transaction.append(table, storable.join(offsets, "load_seq").withColumn(*table.key, new_id)),
-            lambda: transaction.append(REJECTS, validate_facts(facts, cities, table).rejects()),
-        )
+
+def reports_to_load(snapshot: Snapshot, responses: DataFrame, *selections: Selection) -> DataFrame:
+    """The ``kept_reports``, keyed as the store's accounts are, each with the ``n_facts`` that a fact table can hold."""
+    if snapshot.marks.get(FOLDED_KEYS):
+        selections = [replace(selection, fold_accents=True) for selection in selections]
+    return kept_reports(responses, *selections).withColumn("n_facts", F.array_size(_storable_cells()))
 
 
-def _latest_by_period(responses: DataFrame) -> DataFrame:
-    return latest_pulls(responses).select(*PULL, period_key(F.col("ano"), F.col("periodo")).alias("id_tempo"))
+@dataclass(frozen=True)
+class NewFacts:
+    """The ``count`` valid facts of some ``reports``. ``offsets`` says for each pull how many come before its first."""
 
+    table: Table
+    reports: DataFrame
+    cities: DataFrame | None
+    offsets: DataFrame
+    count: int
 
-def append_reported(
-    transaction: Transaction, responses: DataFrame, facts: DataFrame, table: Table = FISCAL_FACTS, **checks: bool
+    def with_ids(self, transaction: Transaction) -> DataFrame:
+        """The facts under newly reserved ids: their pull's offset plus their place in it."""
+        transaction.make_room(self.table, self.offsets, at_most=self.count, size="n_facts")
+        first_id = transaction.reserve_ids(self.table, self.count)
+        placed = self.reports.join(self.offsets.select("load_seq", "offset"), "load_seq").select(
+            "load_seq", "id_ibge", "id_tempo", "offset", F.posexplode(_storable_cells()).alias("place", "cell")
+        )
+        return placed.selectExpr(f"offset + place + {first_id} AS id_fato", "load_seq", "id_ibge", "id_tempo", "cell.*")
+
+    def write_rejects(self, transaction: Transaction) -> None:
+        """Record the other facts with their reasons. A batch without any fact writes nothing."""
+        facts = facts_of(cells_of(self.reports))
+        if self.count or not facts.isEmpty():
+            transaction.append(REJECTS, validate_facts(facts, self.cities, self.table).rejects())
+
+    def append(self, transaction: Transaction) -> None:
+        """Write facts and rejects, and log the pulls so that no older one can replace them later."""
+        log, writes = loaded_pulls(self.table), [partial(self.write_rejects, transaction)]
+        if self.count or not self.reports.isEmpty():
+            writes.append(lambda: transaction.append(log, highest_versions(self.reports.select(*log.columns))))
+        if self.count:
+            writes.append(lambda: transaction.append(self.table, self.with_ids(transaction)))
+        side_by_side(transaction.spark, *writes)
+
+
+def number_facts(
+    table: Table, reports: DataFrame, cities: DataFrame | None, stage: Stage, order: Sequence[str] = ("load_seq",)
+) -> NewFacts:
+    """Line up the valid facts by their pulls' ``order``. Only a count per pull is read and sorted."""
+    counts = reports.drop("cells").where(F.col("n_facts") > 0)
+    if cities is not None:
+        counts = validate(counts, table).referring_to(cities, "id_ibge").accepted()
+    offsets, count = with_offsets(counts, "offset", "n_facts", order)
+    return NewFacts(table, reports, cities, stage(offsets), count)
+
+
+def _prepare(
+    transaction: Transaction,
+    table: Table,
+    reports: DataFrame,
+    stage: Stage,
+    load_dimensions: DimensionLoad | None,
+    check_cities: bool = True,
+) -> NewFacts:
+    """Number the facts while their dimensions are written. Both end before any fact is."""
+    cities = transaction.read(CITIES) if check_cities else None
+    steps = [partial(number_facts, table, reports, cities, stage), partial(transaction.last_id, table)]
+    if load_dimensions:
+        steps.append(partial(load_dimensions, transaction, cells_of(reports)))
+    return side_by_side(transaction.spark, *steps)[0]
+
+
+def append_facts(
+    transaction: Transaction,
+    reports: DataFrame,
+    table: Table = FISCAL_FACTS,
+    load_dimensions: DimensionLoad | None = None,
+    check_cities: bool = True,
 ) -> None:
-    """Append the facts of all successful pulls, and log the pulls so that no older one can replace them later."""
-    side_by_side(
-        transaction.spark,
-        lambda: append_facts(transaction, facts, table, **checks),
-        lambda: transaction.append(loaded_pulls(table), _latest_by_period(responses)),
-    )
+    """Append the valid facts of all pulls under new ids, in the order in which they were reported. Reject the rest."""
+    with staging(transaction.spark) as stage:
+        _prepare(transaction, table, reports, stage, load_dimensions, check_cities).append(transaction)
 
 
-@contextmanager
-def newest_pulls(transaction: Transaction, responses: DataFrame, table: Table) -> Iterator[DataFrame]:
-    """Offer each request's latest successful pull, unless the table has already had a later one."""
-    log, arrived = loaded_pulls(table), _latest_by_period(responses)
-    logged = transaction.read(log).where(F.col("id_tempo").isin(transaction.partitions_among(log, arrived)))
-    compared = arrived.join(logged.groupBy(*REQUEST).agg(F.max("load_seq").alias("loaded")), list(REQUEST), "left")
-    with staged(compared.where(F.isnull("loaded") | (F.col("load_seq") >= F.col("loaded"))).drop("loaded")) as pulls:
-        yield pulls
+def newest_reports(snapshot: Snapshot, reports: DataFrame, table: Table, stage: Stage) -> DataFrame:
+    """Each request's latest pull among the ``reports``, unless the fact table has already had a later one."""
+    log = loaded_pulls(table)
+    arrived = highest_versions(reports.select(*log.columns))
+    loaded = highest_versions(snapshot.locate(log, reports).rows, "loaded")
+    newest = arrived.join(loaded, arrived.columns[:-1], "left").where("loaded IS NULL OR load_seq >= loaded")
+    return reports.join(stage(newest.select("load_seq")), "load_seq", "left_semi")
 
 
-def replace_slices(transaction: Transaction, pulls: DataFrame, facts: DataFrame, table: Table = FISCAL_FACTS) -> None:
-    """Make each of the ``newest_pulls`` the only source of its city's facts in its period.
+def replace_slices(
+    transaction: Transaction,
+    newest: DataFrame,
+    table: Table = FISCAL_FACTS,
+    load_dimensions: DimensionLoad | None = None,
+) -> None:
+    """Make each of the ``newest_reports`` the only source of its city's facts in its period.
 
     What to clear follows from the pulls and not from their facts, so a report that comes back empty
-    empties its slice. Only the periods concerned are rewritten.
+    empties its slice. A report costs the reading and writing of one bucket of its period.
     """
-    periods = transaction.partitions_among(table, pulls)
-    stored = transaction.read(table, table.traced_columns).where(F.col("id_tempo").isin(periods))
-    transaction.drop_partitions(table, periods)
-    side_by_side(
-        transaction.spark,
-        lambda: transaction.append(table, stored.join(pulls, ["id_ibge", "id_tempo"], "left_anti")),
-        lambda: append_facts(transaction, facts.join(pulls, "load_seq", "left_semi"), table),
-        lambda: transaction.append(loaded_pulls(table), pulls),
-    )
+    pulls = newest.drop("cells")
+
+    def swap_facts(new: NewFacts) -> None:
+        portion = transaction.locate(table, pulls)
+        others = portion.rows.join(pulls, ["id_ibge", "id_tempo"], "left_anti")
+        transaction.replace(portion, others.unionByName(new.with_ids(transaction).select(*others.columns)))
+
+    with staging(transaction.spark) as stage:
+        new = _prepare(transaction, table, newest, stage, load_dimensions)
+        side_by_side(
+            transaction.spark,
+            partial(swap_facts, new),
+            partial(new.write_rejects, transaction),
+            lambda: log_versions(transaction, transaction.locate(loaded_pulls(table), pulls), pulls),
+        )
+
+
+def _insert_missing_dimensions(transaction: Transaction, cells: DataFrame) -> None:
+    named = facts_of(cells, "nome_conta", "ano", "periodo")
+    insert_accounts_and_periods(transaction, validate_facts(named, transaction.read(CITIES)).accepted())
 
 
 def replace_complementary(
@@ -112,13 +193,10 @@ def replace_complementary(
     They share the report's slice of the complementary facts, so they must be loaded together.
     Accounts and periods that the new facts lack are added; those already known are left alone.
     """
-    with (
-        newest_pulls(transaction, responses, COMPLEMENTARY_FACTS) as pulls,
-        staged(union_all(kept_cells(responses, s) for s in selections).join(pulls, "load_seq", "left_semi")) as cells,
-    ):
-        named = facts_of(cells, "nome_conta", "ano", "periodo")
-        insert_accounts_and_periods(transaction, validate_facts(named, transaction.read(CITIES)).accepted())
-        replace_slices(transaction, pulls, facts_of(cells), COMPLEMENTARY_FACTS)
+    with staging(transaction.spark) as stage:
+        reports = stage(reports_to_load(transaction, responses, *selections))
+        newest = newest_reports(transaction, reports, COMPLEMENTARY_FACTS, stage)
+        replace_slices(transaction, newest, COMPLEMENTARY_FACTS, _insert_missing_dimensions)
 
 
 def append_complementary(store: Store, responses: DataFrame, selection: Selection) -> None:
@@ -126,9 +204,8 @@ def append_complementary(store: Store, responses: DataFrame, selection: Selectio
 
     A restated report is added to the original, so feed the audits with ``replace_complementary`` instead.
     """
-    with store.transaction() as transaction, staged(kept_cells(responses, selection)) as cells:
-        upsert_accounts_and_periods(transaction, cells)
-        append_reported(transaction, responses, facts_of(cells), COMPLEMENTARY_FACTS, check_cities=False)
+    with store.transaction() as transaction, staged(reports_to_load(transaction, responses, selection)) as reports:
+        append_facts(transaction, reports, COMPLEMENTARY_FACTS, upsert_accounts_and_periods, check_cities=False)
 
 
 def build_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +219,11 @@ def build_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_fiscal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the reports' valid facts to a copy of the fact table, and return them with their new ids."""
-    store = working_copy(spark, data_dir)
-    with store.transaction() as transaction, staged(build_fiscal_facts(spark, data_dir)) as facts:
+    store, responses = working_copy(spark, data_dir), read_table(spark, data_dir, REPORT_RESPONSES)
+    with store.transaction() as transaction:
         last_stored_id = transaction.last_id(FISCAL_FACTS)
-        append_facts(transaction, facts)
+        with staged(reports_to_load(transaction, responses, EDUCATION_EXPENSES)) as reports:
+            append_facts(transaction, reports)
     return store.read(FISCAL_FACTS).where(F.col("id_fato") > last_stored_id)
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions.numbers import total
-from erario.operators.responses import EDUCATION_EXPENSES, Selection, facts_of, kept_cells
+from erario.operators.responses import EDUCATION_EXPENSES, Selection, cells_of
 from erario.plans.dashboard.totals import city_sums, headline_totals
 from erario.plans.ingest.landing import first_deliveries
 from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
-from erario.plans.load.facts import append_reported, newest_pulls, replace_slices
-from erario.scratch import new_folder, staged
+from erario.plans.load.facts import append_facts, newest_reports, replace_slices, reports_to_load
+from erario.scratch import new_folder, staged, staging
 from erario.sources import json_lines
 from erario.sources.exports import empty_store, read_table, read_tables, working_copy
 from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED
@@ -32,7 +34,6 @@ from erario.tables import (
     REPORT_ITEM_FIELDS,
     REPORT_RESPONSES,
     TARGET_CITIES,
-    Table,
 )
 
 LoadMode = Literal["append", "replace"]
@@ -43,22 +44,29 @@ def load_reports(
     reports: DataFrame,
     mode: LoadMode,
     selection: Selection = EDUCATION_EXPENSES,
-    table: Table = FISCAL_FACTS,
+    load_cities: Callable[[], None] = lambda: None,
 ) -> None:
     """Upsert the reports' accounts and periods, then write their facts.
 
-    The star's keys hold by construction: a dimension gets one row per key, facts get fresh ids, and
-    accounts and periods come from the same cells as the facts. That leaves the city to be looked up.
+    The responses are read once, while ``load_cities`` runs. The star's keys hold by construction: a
+    dimension gets one row per key, facts get fresh ids, and accounts and periods come from the same
+    cells as the facts. That leaves the city to be looked up.
     """
     if mode not in get_args(LoadMode):
         raise ValueError(f"mode must be one of {get_args(LoadMode)}, not {mode!r}")
-    with staged(kept_cells(reports, selection)) as cells:
-        upsert_accounts_and_periods(transaction, cells)
+    spark = transaction.spark
+    with staging(spark) as stage:
+        kept, _ = side_by_side(spark, lambda: stage(reports_to_load(transaction, reports, selection)), load_cities)
+
+        def load_dimensions(*_) -> None:
+            # Superseded pulls name accounts and periods too.
+            upsert_accounts_and_periods(transaction, cells_of(kept))
+
         if mode == "append":
-            append_reported(transaction, reports, facts_of(cells), table)
+            append_facts(transaction, kept, FISCAL_FACTS, load_dimensions)
         else:
-            with newest_pulls(transaction, reports, table) as pulls:
-                replace_slices(transaction, pulls, facts_of(cells), table)
+            newest = newest_reports(transaction, kept, FISCAL_FACTS, stage)
+            replace_slices(transaction, newest, FISCAL_FACTS, load_dimensions)
 
 
 def load_star(
@@ -76,8 +84,7 @@ def load_star(
     hold go to the rejects table, and the rest of their response still loads.
     """
     with store.transaction() as transaction:
-        upsert_cities(transaction, registry, targets)
-        load_reports(transaction, reports, mode, selection)
+        load_reports(transaction, reports, mode, selection, partial(upsert_cities, transaction, registry, targets))
 
 
 def load_export(store: Store, data_dir: str, mode: LoadMode = "append") -> Snapshot:
@@ -115,8 +122,7 @@ def load_landing(
 ) -> None:
     """Like ``load_star``, from a landing folder. Broken lines are quarantined and redeliveries ignored."""
     with store.transaction() as transaction, landed_responses(transaction, landing) as (registry, reports):
-        upsert_cities(transaction, registry, targets)
-        load_reports(transaction, reports, mode, selection)
+        load_reports(transaction, reports, mode, selection, partial(upsert_cities, transaction, registry, targets))
 
 
 def summarise_slices(snapshot: Snapshot) -> DataFrame:

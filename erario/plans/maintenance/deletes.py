@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
 from erario.operators.groups import union_all
+from erario.plans.load.changes import remove_rows
 from erario.plans.maintenance.housekeeping import compact
 from erario.scratch import checkpoint, staged
 from erario.sources.exports import read_table, working_copy
 from erario.sources.store import Snapshot, Store, Transaction
-from erario.tables import ACCOUNTS, CITIES, LEGAL_FLAGS, PERIODS, STAR_TABLES, TARGET_CITIES, Table
+from erario.tables import ACCOUNTS, CITIES, LEGAL_FLAGS, PERIODS, STAR_TABLES, TARGET_CITIES, Table, confirmations
 
 FIRST_YEAR_KEPT = 2019
 
@@ -23,17 +24,21 @@ def _dependents(dimension: Table) -> list[Table]:
     return [table for table in STAR_TABLES if dimension in table.dimensions]
 
 
-def _remove(transaction: Transaction, table: Table, keys: DataFrame) -> None:
-    transaction.overwrite(table, transaction.read(table, table.traced_columns).join(keys, keys.columns, "left_anti"))
+def _remove(transaction: Transaction, dimension: Table, keys: DataFrame, *dependents: Table) -> None:
+    tables = (dimension, confirmations(dimension), *dependents)
+    side_by_side(transaction.spark, *(partial(remove_rows, transaction, table, keys) for table in tables))
 
 
 def delete_cities(store: Store, cities: DataFrame) -> None:
-    """Delete the stored cities whose ``id_ibge`` is in ``cities``, with all their facts, in one commit."""
+    """Delete the stored cities whose ``id_ibge`` is in ``cities``, with all their facts, in one commit.
+
+    Every table that holds cities is bucketed by them, so only their own buckets are read and rewritten.
+    """
     with store.transaction() as transaction:
+        stored = transaction.locate(CITIES, cities).rows.select("id_ibge")
         # Staged, so that Spark knows how few they are and can spare the facts a shuffle.
-        with staged(transaction.read(CITIES, ["id_ibge"]).join(cities, "id_ibge", "left_semi")) as doomed:
-            tables = (CITIES, *_dependents(CITIES))
-            side_by_side(store.spark, *(partial(_remove, transaction, table, doomed) for table in tables))
+        with staged(stored.join(cities, "id_ibge", "left_semi")) as doomed:
+            _remove(transaction, CITIES, doomed, *_dependents(CITIES))
 
 
 def delete_periods(store: Store, periods: DataFrame) -> None:

@@ -18,9 +18,9 @@ def unused_folders(store: Store, table: Table) -> list[str]:
 
     They can be removed once no job that started before that commit is still running, and no write is.
     """
-    base = f"{store.root}/{table.name}"
-    written = [f"{base}/{name}" for name in files.list_names(store.spark, base)]
-    if table.partition_by:
-        partitions = {folder: files.list_names(store.spark, folder) for folder in written}
-        written = [f"{folder}/{name}".rstrip("/") for folder, names in partitions.items() for name in names or [""]]
-    return sorted(set(written) - set(store.snapshot().folders(table)))
+
+    def innermost(folder: str) -> list[str]:
+        levels = [f"{folder}/{name}" for name in files.list_names(store.spark, folder) if "=" in name]
+        return [leaf for level in levels for leaf in innermost(level) or [level]]
+
+    return sorted(set(innermost(f"{store.root}/{table.name}")) - set(store.snapshot().folders(table)))

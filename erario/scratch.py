@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.files import TemporaryFolder
 
+# Takes rows and optionally a column to partition them by, writes them and gives them back as read.
+Stage = Callable[..., DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
@@ -38,14 +41,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
-    """Hold ``rows`` as a Parquet table for the length of the block.
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function that holds rows as a Parquet table until the block ends.
 
     This suits large results that several writes consume: each of them reads only its own columns
     and partitions, and the optimiser sees the true size.
     """
-    spark = rows.sparkSession
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+        def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+            path, levels = f"{folder}/{uuid.uuid4().hex}", [partition_by] if partition_by else []
+            (rows.hint("rebalance", *levels) if levels else rows).write.partitionBy(*levels).parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``staging`` for a single table."""
+    with staging(rows.sparkSession) as stage:
+        yield stage(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.scratch import new_folder
 from erario.sources.store import Store
-from erario.tables import STAR_TABLES, Table
+from erario.tables import FOLDED_KEYS, STAR_TABLES, Table
 
 
 def _export_path(data_dir: str, table: Table) -> str:
@@ -42,6 +42,8 @@ def working_copy(spark: SparkSession, data_dir: str) -> Store:
     """
     original, copy = Store(spark, str(data_dir)).snapshot(), empty_store(spark)
     with copy.transaction() as transaction:
+        if original.marks.get(FOLDED_KEYS):
+            transaction.marks[FOLDED_KEYS] = True
         for table in STAR_TABLES:
             if original.version:
                 transaction.create(table, original.read(table))

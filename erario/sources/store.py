@@ -7,14 +7,15 @@ Files are never changed or removed. One job at a time may write to a store.
 
     root/_manifests/00000002.json
     root/dim_municipio/write=v2-3fa1c09b77d2/part-*.parquet
-    root/fato_fiscal/write=v2-90be1a4c55e0/id_tempo=202301/part-*.parquet
+    root/fato_fiscal/write=v2-90be1a4c55e0/id_tempo=202301/bucket=5-of-8/part-*.parquet
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -25,19 +26,37 @@ from pyspark.sql import functions as F
 from erario import files
 from erario.operators.constraints import conform
 from erario.operators.groups import union_all
+from erario.sources import buckets
 from erario.tables import Table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What a row is taken to need on disk until some have been written.
+_ROW_BYTES = 16
 
 
 @dataclass
 class _Contents:
-    """Where a table's rows are: its own folders, and an outside table less the partitions replaced since."""
+    """Where a table's rows are: its own folders with their bytes, and an outside table less the partitions replaced."""
 
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     linked: str | None = None
     unlinked_partitions: list[int] = field(default_factory=list)
     last_id: int | None = field(default=None, compare=False)
+    n_buckets: int = field(default=1, compare=False)
+
+    def __post_init__(self):
+        # Older manifests list their folders without sizes.
+        if isinstance(self.folders, list):
+            self.folders = dict.fromkeys(self.folders, 0)
+
+
+@dataclass(frozen=True)
+class Portion:
+    """Whole buckets of a table and their ``rows``, lineage included. They lie in ``partitions``; None means any."""
+
+    table: Table
+    rows: DataFrame
+    folders: list[str]
+    partitions: list[int] | None
 
 
 class Snapshot:
@@ -54,31 +73,58 @@ class Snapshot:
     def _contents(self, table: Table) -> _Contents:
         return self._tables.setdefault(table.name, _Contents())
 
-    def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
-        """A table's declared columns, or the chosen ones. A table never written is empty."""
-        contents, parts = self._contents(table), []
-        if contents.folders:
-            base = f"{self.root}/{table.name}"
+    def _scan(
+        self, table: Table, columns: Sequence[str], folders: Collection[str], partitions: list[int] | None = None
+    ) -> DataFrame:
+        contents, base, parts = self._contents(table), f"{self.root}/{table.name}", []
+        # One scan can't mix folders with and without a bucket level.
+        for depth in sorted({folder.count("/") for folder in folders}):
             reader = self.spark.read.schema(table.traced_schema).option("basePath", base)
-            parts.append(reader.parquet(*(f"{base}/{folder}" for folder in contents.folders)))
+            parts.append(reader.parquet(*(f"{base}/{folder}" for folder in folders if folder.count("/") == depth)))
         if contents.linked:
             linked = self.spark.read.schema(table.traced_schema).parquet(contents.linked)
             if contents.unlinked_partitions:
                 partition = F.col(table.partition_by)
                 linked = linked.where(partition.isNull() | ~partition.isin(contents.unlinked_partitions))
-            parts.append(linked)
+            parts.append(linked if partitions is None else linked.where(F.col(table.partition_by).isin(partitions)))
         if not parts:
             parts.append(self.spark.createDataFrame([], table.traced_schema).limit(0))
-        return union_all(part.select(*(columns or table.columns)) for part in parts)
+        return union_all(part.select(*columns) for part in parts)
+
+    def has(self, table: Table) -> bool:
+        """Whether a table has any file."""
+        return bool(self._contents(table).folders or self._contents(table).linked)
+
+    def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
+        """A table's declared columns, or the chosen ones. A table never written is empty."""
+        return self._scan(table, columns or table.columns, self._contents(table).folders)
+
+    def _places_among(self, table: Table, rows: DataFrame, n_buckets: int) -> list[tuple[int, int]]:
+        """The partitions and buckets that ``rows`` fall into, as far as the table has those partitions."""
+        contents, column = self._contents(table), table.partition_by
+        values = {buckets.place_of(table, folder).partition for folder in contents.folders} - {None}
+        held = self.read(table, [column]).distinct() if contents.linked else sorted(values)
+        places = rows.select(column, buckets.bucket_of(table, n_buckets)).distinct()
+        return places.where(F.col(column).isin(held)).collect()
 
     def partitions_among(self, table: Table, rows: DataFrame) -> list[int]:
         """The partitions of a table whose values occur in ``rows``; so never more than the table already has."""
-        contents, column = self._contents(table), table.partition_by
-        names = {folder.rpartition("=")[2] for folder in contents.folders} - {_NULL_PARTITION}
-        held = F.col(column).isin(sorted(map(int, names)))
-        if contents.linked:
-            held = F.col(column).isin(self.read(table, [column]).distinct())
-        return sorted(value for (value,) in rows.select(column).distinct().where(held).collect())
+        return sorted(partition for partition, _ in self._places_among(table, rows, 1))
+
+    def locate(self, table: Table, keys: DataFrame) -> Portion:
+        """The buckets that hold all of a table's rows with these keys. No other folder is even listed.
+
+        ``keys`` has the column that the table is bucketed by, and narrows the search further if it has
+        the partition column too. What reaches the driver is bounded by the number of buckets, not of keys.
+        """
+        contents, partitions, wanted = self._contents(table), None, [(None, 0)]
+        if self.has(table) and table.partition_by in keys.columns:
+            wanted = self._places_among(table, keys, contents.n_buckets)
+            partitions = sorted({partition for partition, _ in wanted})
+        elif contents.folders and contents.n_buckets > 1:
+            wanted = keys.select(F.lit(None), buckets.bucket_of(table, contents.n_buckets)).distinct().collect()
+        folders = buckets.folders_for(table, contents.folders, wanted)
+        return Portion(table, self._scan(table, table.traced_columns, folders, partitions), folders, partitions)
 
     def folders(self, table: Table) -> list[str]:
         """The folders of the store that a table is read from."""
@@ -95,49 +141,83 @@ class Transaction(Snapshot):
         super().__init__(spark, root)
         self._marks_before, self._tables_before = deepcopy((self.marks, self._tables))
 
+    def make_room(self, table: Table, rows: DataFrame, at_most: float = math.inf, size: str | None = None) -> None:
+        """Give a table enough buckets before it takes ``rows``, each of which stands for ``size`` rows or for one.
+
+        They are counted only if ``at_most`` that many rows could outgrow the present buckets.
+        """
+        if table.bucket_by and buckets.buckets_for(self.spark, at_most * _ROW_BYTES) > self._contents(table).n_buckets:
+            counts = rows.groupBy(*table.partitioning).agg(F.sum(size or F.lit(1)).alias("n_rows"))
+            self._grow(table, _ROW_BYTES * counts.agg(F.zeroifnull(F.max("n_rows"))).first()[0])
+
+    def _grow(self, table: Table, partition_bytes: int) -> None:
+        contents = self._contents(table)
+        contents.n_buckets = max(contents.n_buckets, buckets.buckets_for(self.spark, partition_bytes))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{table.name}/{name}"
-        partitioning = [table.partition_by] if table.partition_by else []
-        rows = conform(rows, table)
-        if partitioning or not table.key:
+        contents, name = self._contents(table), f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows, levels = conform(rows, table), table.partitioning
+        if contents.n_buckets > 1:
+            rows = rows.withColumn(buckets.BUCKET, buckets.bucket_name(table, contents.n_buckets))
+            levels = [*levels, buckets.BUCKET]
+        if levels or not table.key:
             # This spreads a large partition over many tasks, and gathers the sparse rows of a log into few files.
-            rows = rows.hint("rebalance", *partitioning)
+            rows = rows.hint("rebalance", *levels)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
-        rows.write.partitionBy(*partitioning).parquet(path)
-        folders = [f"{name}/{part}" for part in files.list_names(self.spark, path)] if partitioning else [name]
-        self._contents(table).folders.extend(folders)
+            rows = rows.sortWithinPartitions(*levels, *table.sort_by)
+        path = f"{self.root}/{table.name}/{name}"
+        rows.write.partitionBy(*levels).parquet(path)
+        contents.folders.update(files.parquet_bytes(self.spark, path, len(levels)))
+        if table.bucket_by:
+            self._grow(table, buckets.largest_partition(table, contents.folders.copy()))
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Start a table afresh from outside rows, whose ids new rows will continue from."""
         self._tables[table.name] = _Contents()
+        self.make_room(table, rows)
         self.append(table, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        self._settle_ids(table)
-        self._tables[table.name] = _Contents(last_id=self._contents(table).last_id)
+        self._take_out(table, list(self._contents(table).folders), None)
         self.append(table, rows)
 
+    def replace(self, portion: Portion, rows: DataFrame) -> None:
+        """Swap a portion of a table for ``rows``, which may be computed from it."""
+        self._take_out(portion.table, portion.folders, portion.partitions)
+        self.append(portion.table, rows)
+
     def drop_partitions(self, table: Table, values: Iterable[int]) -> None:
         """Take whole partitions out of a table, without rewriting any row."""
-        self._settle_ids(table)
-        contents, values = self._contents(table), set(values)
-        dropped = {f"{table.partition_by}={value}" for value in values}
-        contents.folders = [folder for folder in contents.folders if folder.rpartition("/")[2] not in dropped]
-        if contents.linked:
-            contents.unlinked_partitions = sorted(values.union(contents.unlinked_partitions))
+        folders, values = self._contents(table).folders, set(values)
+        self._take_out(table, [name for name in folders if buckets.place_of(table, name).partition in values], values)
 
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
         """Swap some partitions of a table for ``rows``, which may be computed from them."""
         self.drop_partitions(table, values)
         self.append(table, rows)
 
+    def _take_out(self, table: Table, folders: Iterable[str], linked_partitions: Iterable[int] | None) -> None:
+        """The highest id is noted before any row goes, so that it is never given out again."""
+        if table.surrogate:
+            self.last_id(table)
+        contents = self._contents(table)
+        for folder in folders:
+            del contents.folders[folder]
+        if linked_partitions is None:
+            contents.linked, contents.unlinked_partitions = None, []
+        elif contents.linked:
+            contents.unlinked_partitions = sorted({*contents.unlinked_partitions, *linked_partitions})
+
     def link(self, table: Table, path: str) -> None:
-        """Start a table as a copy-on-write copy of the Parquet data at ``path``, which is only read."""
+        """Start a table as a copy-on-write copy of the Parquet data at ``path``, which is only read.
+
+        That data has no buckets, so the first change to a partition brings all of it into the store.
+        """
         self._tables[table.name] = _Contents(linked=path)
+        if buckets.buckets_for(self.spark, files.total_bytes(self.spark, path)) > 1:
+            self.make_room(table, self.read(table))
 
     def last_id(self, table: Table) -> int:
         """The highest surrogate id so far. It is kept like a database sequence, and looked up only once."""
@@ -152,11 +232,6 @@ class Transaction(Snapshot):
         self._contents(table).last_id += count
         return first
 
-    def _settle_ids(self, table: Table) -> None:
-        """Note the highest id before any row goes, so that it is never given out again."""
-        if table.surrogate:
-            self.last_id(table)
-
     def commit(self) -> None:
         """Publish the changes, if any. Raises ``FileExistsError`` if another job has committed meanwhile."""
         unchanged = (self._tables_before.get(name, _Contents()) == now for name, now in self._tables.items())

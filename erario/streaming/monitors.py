@@ -30,6 +30,7 @@ CITY_TOTALS = Table(
     ),
     key=("id_ibge", "ano"),
     partition_by="ano",
+    bucket_by="id_ibge",
 )
 
 FETCH_HEALTH = Table(
@@ -52,23 +53,21 @@ def year_to_date(responses: DataFrame) -> DataFrame:
 
 def _fold_into_totals(transaction: Transaction, responses: DataFrame) -> None:
     arrived = checkpoint(year_to_date(responses).withColumn("n_responses", F.lit(1)))
-    years = transaction.partitions_among(CITY_TOTALS, arrived)
+    portion = transaction.locate(CITY_TOTALS, arrived)
     current = F.max(F.struct("periodo", "load_seq", "spend"))
     totals = (
-        transaction.read(CITY_TOTALS)
-        .where(F.col("ano").isin(years))
-        .unionByName(arrived)
+        portion.rows.unionByName(arrived)
         .groupBy(*CITY_TOTALS.key)
         .agg(current.alias("current"), F.sum("n_responses").alias("n_responses"))
         .select(*CITY_TOTALS.key, "current.*", "n_responses")
     )
-    transaction.replace_partitions(CITY_TOTALS, years, totals)
+    transaction.replace(portion, totals)
 
 
 def track_city_totals(store: Store, reports: DataFrame) -> None:
     """Keep each city's spending per year at its latest bimester's latest pull.
 
-    The written table is the whole state, and a batch rewrites only the years that it mentions.
+    The written table is the whole state, and a batch rewrites only the buckets of its cities and years.
     """
     run_into_store(reports, store, CITY_TOTALS.name, _fold_into_totals)
 

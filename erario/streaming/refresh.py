@@ -1,4 +1,8 @@
-"""Loading the star from streams of registry pages and reports."""
+"""Loading the star from streams of registry pages and reports.
+
+A micro-batch reads and rewrites only the buckets of the cities and accounts that it changes, so its cost
+follows its own size and not the store's.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from erario import files
 from erario.functions.numbers import total
 from erario.operators.responses import EDUCATION_EXPENSES, Selection
+from erario.plans.load.changes import read_with_versions
 from erario.plans.load.dimensions import upsert_cities
 from erario.plans.load.star import load_reports, usable_responses
 from erario.sources.exports import read_table, working_copy
@@ -59,7 +64,7 @@ def stream_municipality_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registry into a copy of the city dimension; ``load_seq`` is the page that each row is from."""
     store, targets = working_copy(spark, data_dir), read_table(spark, data_dir, TARGET_CITIES)
     replay_table(spark, data_dir, REGISTRY_RESPONSES, partial(refresh_cities, store, targets=targets))
-    return store.read(CITIES, CITIES.traced_columns)
+    return read_with_versions(store.snapshot(), CITIES)
 
 
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:

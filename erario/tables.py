@@ -28,7 +28,8 @@ class Table:
     ``key`` identifies a row, and is given out by the store if it is a ``surrogate``. ``unique`` is a
     second, natural key. ``dimensions`` are the tables whose keys it holds. ``lineage`` are optional
     columns that say which response a row came from.
-    On disk it has one folder per value of ``partition_by``, with rows ordered by ``sort_by``.
+    On disk it has one folder per value of ``partition_by``, split by a hash of ``bucket_by`` once it
+    is large, with rows ordered by ``sort_by``.
     """
 
     name: str
@@ -39,8 +40,13 @@ class Table:
     dimensions: tuple[Table, ...] = ()
     lineage: tuple[Field, ...] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def partitioning(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -157,6 +163,7 @@ CITIES = Table(
     ),
     key=("id_ibge",),
     lineage=(_LOAD_SEQ,),
+    bucket_by="id_ibge",
 )
 
 PERIODS = Table(
@@ -190,8 +197,12 @@ ACCOUNTS = Table(
     ),
     key=("cod_conta",),
     lineage=(_LOAD_SEQ,),
+    bucket_by="cod_conta",
 )
 
+# The mark of a store whose account keys have been moved to folded accents. Later loads follow it.
+FOLDED_KEYS = "accounts/fold_accents"
+
 FISCAL_FACTS = Table(
     "fato_fiscal",
     (
@@ -208,6 +219,7 @@ FISCAL_FACTS = Table(
     dimensions=(CITIES, PERIODS, ACCOUNTS),
     lineage=(_LOAD_SEQ, _ITEM_POS),
     partition_by="id_tempo",
+    bucket_by="id_ibge",
     sort_by=("id_ibge",),
 )
 
@@ -234,6 +246,7 @@ INDICATORS = Table(
     surrogate=True,
     unique=("id_ibge", "ano"),
     dimensions=(CITIES,),
+    bucket_by="id_ibge",
 )
 
 STAR_TABLES = (CITIES, PERIODS, ACCOUNTS, FISCAL_FACTS, COMPLEMENTARY_FACTS, INDICATORS)
@@ -259,4 +272,11 @@ QUARANTINE = Table(
 
 def loaded_pulls(facts: Table) -> Table:
     """The log of each load's latest pull per request for a fact table, even if that pull left no fact there."""
-    return Table(f"{facts.name}_pull_log", (*_REQUEST, _LOAD_SEQ, Field("id_tempo", "bigint")), partition_by="id_tempo")
+    fields = (*_REQUEST, _LOAD_SEQ, Field("id_tempo", "bigint"))
+    return Table(f"{facts.name}_pull_log", fields, partition_by="id_tempo", bucket_by="id_ibge")
+
+
+def confirmations(dimension: Table) -> Table:
+    """The log of responses that repeated a dimension's row unchanged, by the row's key."""
+    fields = (*map(dimension.field, dimension.key), _LOAD_SEQ)
+    return Table(f"{dimension.name}_confirmations", fields, bucket_by=dimension.bucket_by)

@@ -254,3 +254,16 @@ def test_backfill_resumes_after_a_stop_and_then_writes_nothing(spark, store, inp
     written = set(tmp_path.rglob("*"))
     backfill_star(*arguments)
     assert set(tmp_path.rglob("*")) == written
+
+
+def test_backfill_commits_several_periods_together_and_numbers_them_as_one_by_one(spark, store, inputs):
+    pulls = [pull(9 - n, 101, [cell("Creche", str(n))], (2023, n), status=500 if n == 2 else 200) for n in range(1, 6)]
+    arguments = (store, inputs[0], frame(spark, REPORT_RESPONSES, pulls))
+    with pytest.raises(BackfillStopped):
+        backfill_star(*arguments, periods_per_commit=2, should_stop=lambda period: period == "2023-4")
+    assert rows_of(store.read(FISCAL_FACTS), "id_fato", "valor") == [(1, 1)]
+
+    version = store.snapshot().version
+    backfill_star(*arguments, periods_per_commit=3)
+    assert store.snapshot().version == version + 1
+    assert rows_of(store.read(FISCAL_FACTS), "id_fato", "valor") == [(1, 1), (2, 3), (3, 4), (4, 5)]

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario import files
-from erario.operators.responses import facts_of, kept_cells
-from erario.plans.load.facts import append_facts
+from erario.operators.responses import EDUCATION_EXPENSES
+from erario.plans.load.facts import append_facts, reports_to_load
 from erario.plans.maintenance.housekeeping import compact, unused_folders
 from erario.plans.maintenance.migration import MigrationError, import_tables
 from erario.scratch import shared_folder, staged
@@ -62,7 +62,7 @@ def test_a_working_copy_leaves_its_export_alone(spark, tmp_path):
 def test_an_empty_batch_writes_nothing(spark, filled, tmp_path):
     before = set(tmp_path.rglob("*"))
     with filled.transaction() as transaction:
-        append_facts(transaction, facts_of(kept_cells(frame(spark, REPORT_RESPONSES, []))))
+        append_facts(transaction, reports_to_load(transaction, frame(spark, REPORT_RESPONSES, []), EDUCATION_EXPENSES))
     assert set(tmp_path.rglob("*")) == before
 
 
