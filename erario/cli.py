@@ -21,15 +21,18 @@ from erario.plans.dashboard.pages import publish_pages
 from erario.plans.dashboard.update import update_pages
 from erario.plans.ingest.fetch import land_from_service, report_requests
 from erario.plans.load.backfill import backfill_star
-from erario.plans.load.indicators import load_sheets
+from erario.plans.load.indicators import load_census_folder, load_sheets
 from erario.plans.load.star import LoadMode, load_export, load_landing
 from erario.plans.maintenance.database_sync import differences, pull_star, push_star
 from erario.plans.maintenance.deletes import delete_cities
 from erario.plans.maintenance.migration import import_export
+from erario.plans.maintenance.rekey import fold_account_keys
 from erario.session import build_session
+from erario.sources.census import holds_census_files
 from erario.sources.database import Database
 from erario.sources.exports import read_tables
 from erario.sources.http import PagedClient
+from erario.sources.ledger import next_load_seq
 from erario.sources.service import TreasuryService
 from erario.sources.sheets import read_sheet_lines
 from erario.sources.store import Store
@@ -69,19 +72,27 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
 
 
 def _service(options: argparse.Namespace) -> TreasuryService:
-    return TreasuryService(PagedClient(options.base_url), options.connections)
+    return TreasuryService(PagedClient(options.base_url), options.connections, options.chunk_size)
+
+
+def _fetch_name(options: argparse.Namespace) -> str:
+    name = options.name or str(next_load_seq())
+    print(f"If this stops, repeat it with --name {name} to carry on.", flush=True)
+    return name
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch some cities' reports, load them into a store and publish its pages, all in one step."""
-    store = Store(spark, options.store)
-    headlines = update_pages(options.cities, options.periods, _service(options), store, options.pages, options.mode)
+    store, service, name = Store(spark, options.store), _service(options), _fetch_name(options)
+    headlines = update_pages(options.cities, options.periods, service, store, options.pages, options.mode, name)
     headlines.show(truncate=False)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a landing folder's spending, revenue and other expenses, flag new accounts and audit the legal minimums."""
-    census = spark.read.schema(SCHOOL_CENSUS.schema).parquet(options.census) if options.census else None
+    census = options.census
+    if census and not holds_census_files(spark, census):
+        census = spark.read.schema(SCHOOL_CENSUS.schema).parquet(census)
     _deliver(audit_responses(Store(spark, options.store), options.landing, census, _targets(spark, options)), options)
 
 
@@ -94,8 +105,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the registry and the target cities' reports from the web service."""
-    requests = report_requests(_targets(spark, options), spark.createDataFrame(options.periods, "ano int, periodo int"))
-    land_from_service(_service(options), requests, options.landing).groupBy("feed", "status").count().show()
+    periods = spark.createDataFrame(options.periods, "ano int, periodo int")
+    requests = report_requests(_targets(spark, options), periods, options.annex)
+    answers = land_from_service(_service(options), requests, options.landing, _fetch_name(options))
+    answers.groupBy("feed", "status").count().show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,6 +138,16 @@ def _load_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
     load_sheets(Store(spark, options.store), read_sheet_lines(spark, options.sheets))
 
 
+def _load_census(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert enrolment and approval rates from a folder of school census CSV files into a store."""
+    _deliver(load_census_folder(Store(spark, options.store), options.census), options)
+
+
+def _rekey(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move a store's accounts and facts to keys with folded accents, which later loads then follow."""
+    _deliver(fold_account_keys(Store(spark, options.store)).where("old_key <> new_key"), options)
+
+
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move an exported star into a store."""
     import_export(Store(spark, options.store), options.data)
@@ -167,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         "landing": {"help": "folder with the JSON Lines feeds entes/ and rreo/"},
         "name": {"help": "name under which the store records this backfill's progress"},
         "sheets": {"help": "folder of <dataset>_*.csv files"},
+        "census": {"help": "folder of the school census's CSV files"},
         "pages": {"help": "new folder for the published tables"},
         "database": {"help": "JSON file with the JDBC url and, optionally, properties and table_names"},
         "base_url": {"help": "address under which the service offers /entes and /rreo"},
@@ -174,25 +198,30 @@ def _parser() -> argparse.ArgumentParser:
         "periods": {"nargs": "+", "type": _period, "help": "year and bimester, such as 2023-1"},
         "--targets": targets,
         "--cities": {"nargs": "+", "type": int, "required": True, "metavar": "ID", "help": "the cities' ids"},
-        "--census": {"help": "Parquet table of the school census"},
+        "--census": {"help": "the school census, as a folder of CSV files or a Parquet table"},
+        "--name": {"help": "name of a stopped fetch to carry on with"},
+        "--chunk-size": {"type": int, "default": TreasuryService.chunk_size, "help": "requests that land together"},
         "--connections": {"type": int, "default": TreasuryService.connections, "help": "simultaneous requests"},
         "--at-once": {"type": int, "default": 1, "metavar": "N", "help": "periods to write and commit together"},
         "--mode": {"choices": get_args(LoadMode), "default": "replace", "help": "default: %(default)s"},
-        "--annex": {"help": "load only the cells of this annex"},
+        "--annex": {"help": "only the cells of this annex"},
         "--fold-accents": {"action": "store_true", "help": "keep accented letters in account keys, unaccented"},
         "--city": {"help": "publish only the page of this exact city name"},
         "--output": {"help": "new folder for the result, as Parquet"},
     }
     load_options = ("--targets", "--annex", "--fold-accents")
+    fetch_options = ("--name", "--connections", "--chunk-size")
     commands = {
-        "update": (_update, "base_url", "store", "pages", "periods", "--cities", "--mode", "--connections"),
+        "update": (_update, "base_url", "store", "pages", "periods", "--cities", "--mode", *fetch_options),
         "audit": (_audit, "landing", "store", "--census", "--targets", "--output"),
-        "fetch": (_fetch, "base_url", "landing", "targets", "periods", "--connections"),
+        "fetch": (_fetch, "base_url", "landing", "targets", "periods", "--annex", *fetch_options),
         "load": (_load, "landing", "store", "--mode", *load_options),
         "refresh": (_refresh, "landing", "store", *load_options),
         "load-export": (_load_export, "data", "store", "--mode"),
         "backfill": (_backfill, "data", "store", "name", "--at-once"),
         "load-sheets": (_load_sheets, "sheets", "store"),
+        "load-census": (_load_census, "census", "store", "--output"),
+        "rekey": (_rekey, "store", "--output"),
         "migrate": (_migrate, "data", "store"),
         "delete-cities": (_delete_cities, "store", "--cities"),
         "pull": (_pull, "database", "store"),

@@ -13,7 +13,7 @@ from erario.plans.accounts.flags import KEYWORD_RULES, FlagRules, flag_unreviewe
 from erario.plans.compliance.minimums import AUDITED_TABLES, VERDICTS, flagged_amounts
 from erario.plans.load.dimensions import upsert_cities
 from erario.plans.load.facts import replace_complementary
-from erario.plans.load.indicators import ENROLMENT, upsert_census
+from erario.plans.load.indicators import ENROLMENT, downloaded_census, upsert_census
 from erario.plans.load.star import landed_responses, load_reports
 from erario.plans.spending.annual import CITY_YEAR
 from erario.sources.exports import read_tables, working_copy
@@ -67,15 +67,16 @@ def verdicts(snapshot: Snapshot) -> DataFrame:
 def audit_responses(
     store: Store,
     responses: tuple[DataFrame, DataFrame] | str,
-    census: DataFrame | None = None,
+    census: DataFrame | str | None = None,
     targets: DataFrame | None = None,
     rules: FlagRules = KEYWORD_RULES,
 ) -> DataFrame:
     """Load all that the audits need into a store, new or old, and return the verdicts that are written with it.
 
-    ``responses`` are the registry's and the reports', or a landing folder. A report's latest pull replaces
-    its spending, revenue and other expenses, so a restatement never adds up and the job is safe to
-    repeat. Accounts that nobody has reviewed are flagged by ``rules``. It all commits at once or not at all.
+    ``responses`` are the registry's and the reports', or a landing folder. ``census`` is a table, or a folder
+    of downloaded CSV files. A report's latest pull replaces its spending, revenue and other expenses, so a
+    restatement never adds up and the job is safe to repeat. Accounts that nobody has reviewed are flagged
+    by ``rules``. It all commits at once or not at all.
     """
     with store.transaction() as transaction:
         known_accounts = transaction.read(ACCOUNTS)
@@ -88,7 +89,10 @@ def audit_responses(
                 flag_unreviewed(transaction, known_accounts, rules)
 
             def load_enrolment() -> None:
-                if census is not None:
+                if isinstance(census, str):
+                    with downloaded_census(transaction, census) as schools:
+                        upsert_census(transaction, schools)
+                elif census is not None:
                     upsert_census(transaction, census)
 
             upsert_cities(transaction, registry, targets)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.plans.dashboard.pages import publish_pages, read_categories
-from erario.plans.ingest.fetch import RecordedService, Service, land_from_service, next_load_seq, report_requests
+from erario.plans.ingest.fetch import RecordedService, Service, land_from_service, report_requests
 from erario.plans.load.star import LoadMode, load_landing
 from erario.scratch import new_folder
 from erario.sources.exports import read_tables, working_copy
+from erario.sources.ledger import next_load_seq
 from erario.sources.store import Store
 from erario.tables import REGISTRY_RESPONSES, REPORT_RESPONSES, TARGET_CITIES
 
@@ -23,20 +24,23 @@ def update_pages(
     store: Store,
     output: str,
     mode: LoadMode = "replace",
+    name: str | None = None,
 ) -> DataFrame:
     """Fetch the registry and the cities' reports, load them, and publish the whole store's pages under ``output``.
 
     ``cities`` are ids or a table with ``id_ibge``; ``periods`` are pairs or a table of ``ano`` and ``periodo``.
     Every answer is kept as a JSON line in a new folder under the store's ``_landing``, and only those are
     loaded. A failed request loads nothing and stops no other. A failed load raises, leaves the store's
-    tables as they were and publishes nothing. Returns the headlines.
+    tables as they were and publishes nothing. Under the ``name`` of an update that was stopped, what that
+    had landed isn't fetched again. Returns the headlines.
     """
-    spark, landing = store.spark, f"{store.root}/_landing/{next_load_seq()}"
+    name = name or str(next_load_seq())
+    spark, landing = store.spark, f"{store.root}/_landing/{name}"
     if not isinstance(cities, DataFrame):
         cities = spark.createDataFrame([(city,) for city in cities], TARGET_CITIES.schema)
     if not isinstance(periods, DataFrame):
         periods = spark.createDataFrame(list(periods), "ano int, periodo int")
-    land_from_service(service, report_requests(cities, periods), landing)
+    land_from_service(service, report_requests(cities, periods), landing, name)
     load_landing(store, landing, cities, mode)
     return publish_pages(spark, store.root, output)
 

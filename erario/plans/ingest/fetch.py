@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import budget
+from erario.functions.numbers import TOTAL
 from erario.operators.calendar import for_each_period
 from erario.operators.groups import first_per_key, union_all
 from erario.operators.ordering import number_rows
-from erario.operators.responses import REQUEST, item_count, succeeded
+from erario.operators.responses import REQUEST, item_count, kept_cell_array, succeeded
 from erario.scratch import new_folder
-from erario.sources import json_lines
 from erario.sources.exports import read_tables
+from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED
+from erario.sources.ledger import FetchLedger, next_load_seq
+from erario.sources.service import TreasuryService
 from erario.tables import FISCAL_FACTS, PERIODS, REPORT_RESPONSES, TARGET_CITIES
 
 NOT_FOUND = 404
 
-# Takes requests (load_seq, id_ibge, ano, periodo, report_type) and adds ``status`` and ``body`` to each.
+# Takes requests (load_seq, id_ibge, ano, periodo, annex, report_type) and adds ``status`` and ``body`` to each.
 ReportSource = Callable[[DataFrame], DataFrame]
 
 
 class Service(Protocol):
     """Where responses come from: the live ``TreasuryService``, or a ``RecordedService``."""
 
+    chunk_size: int | None
+
     def registry(self, spark: SparkSession, first_seq: int) -> DataFrame:
         """The registry's pages as ``load_seq``, ``status`` and ``body``, numbered from ``first_seq``."""
 
@@ -36,23 +41,24 @@ class Service(Protocol):
         """The requests with their ``status`` and ``body``."""
 
 
-def next_load_seq() -> int:
-    """A first ``load_seq`` above those of all earlier fetches: the time in microseconds."""
-    return time.time_ns() // 1000
-
-
-def report_requests(targets: DataFrame, periods: DataFrame) -> DataFrame:
-    """One request per distinct target city and distinct (``ano``, ``periodo``)."""
-    return for_each_period(targets.select("id_ibge").distinct(), periods.select("ano", "periodo"))
+def report_requests(targets: DataFrame, periods: DataFrame, annex: str | None = None) -> DataFrame:
+    """One request per distinct target city and distinct (``ano``, ``periodo``), for one ``annex`` or for all."""
+    requests = for_each_period(targets.select("id_ibge").distinct(), periods.select("ano", "periodo"))
+    return requests.withColumn("annex", F.lit(annex).cast("string"))
 
 
 def replay(recorded: DataFrame) -> ReportSource:
-    """A source that repeats the last recorded answer to each request, or 404 if there is none."""
+    """A source that repeats the last recorded answer to each request, or 404 if there is none.
+
+    Like the service, it sends only the items of the annex that a request names.
+    """
 
     def answer(requests: DataFrame) -> DataFrame:
         last = first_per_key(recorded, REQUEST, [F.desc("load_seq")]).select(*REQUEST, "status", "body")
         # The answers are already sorted by request, and far larger than their compressed size suggests.
-        return requests.join(last.hint("merge"), list(REQUEST), "left").fillna({"status": NOT_FOUND})
+        answers = requests.join(last.hint("merge"), list(REQUEST), "left").fillna({"status": NOT_FOUND})
+        sent = F.filter("body.items", lambda item: F.isnull("annex") | (item["anexo"] == F.col("annex")))
+        return answers.withColumn("body", F.col("body").withField("items", sent))
 
     return answer
 
@@ -63,6 +69,7 @@ class RecordedService:
 
     registry_responses: DataFrame
     report_responses: DataFrame
+    chunk_size: int | None = None
 
     def registry(self, spark: SparkSession, first_seq: int) -> DataFrame:
         """All recorded pages in their order."""
@@ -74,43 +81,80 @@ class RecordedService:
         return replay(self.report_responses)(requests)
 
 
-def land_reports(requests: DataFrame, source: ReportSource, landing: str, first_seq: int | None = None) -> str:
-    """Put the requests to ``source`` and land every answer, failed or not. Returns the new folder."""
-    first_seq = next_load_seq() if first_seq is None else first_seq
-    numbered, _ = number_rows(requests.select(*REQUEST), "load_seq", ["ano", "periodo", "id_ibge"], first_seq)
-    folder = f"{landing}/{json_lines.REPORT_FEED}/{first_seq}"
-    json_lines.land_responses(source(numbered.withColumn("report_type", F.lit(budget.REPORT_TYPE))), folder)
-    return folder
-
-
-def land_from_service(service: Service, requests: DataFrame, landing: str) -> DataFrame:
-    """Land the whole registry and the requested reports from a service, and list what came back."""
-    spark, first_seq = requests.sparkSession, next_load_seq()
-    registry_folder = f"{landing}/{json_lines.REGISTRY_FEED}/{first_seq}"
-    json_lines.land_responses(service.registry(spark, first_seq), registry_folder)
-    folders = {
-        json_lines.REGISTRY_FEED: registry_folder,
-        json_lines.REPORT_FEED: land_reports(requests, service.reports, landing, first_seq),
-    }
-    n_items = F.when(succeeded(), item_count()).otherwise(0).alias("n_items")
+def land_reports(
+    requests: DataFrame,
+    source: ReportSource,
+    ledger: FetchLedger,
+    chunk_size: int | None = None,
+    should_stop: Callable[[], bool] = lambda: False,
+) -> DataFrame:
+    """Ask ``source`` whatever the ledger has no answer for, and land every answer, failed or not.
+
+    ``should_stop`` is asked each time a chunk has landed. Returns all that this fetch has landed so far.
+    """
+    for chunk, asked in ledger.enter_reports(requests, chunk_size).items():
+        answers = source(asked.withColumn("report_type", F.lit(budget.REPORT_TYPE)))
+        ledger.land(REPORT_FEED, chunk, answers, expected=asked.count())
+        if should_stop():
+            break
+    return ledger.answers()
+
+
+def fetch_resumably(
+    cities: DataFrame,
+    periods: DataFrame,
+    annex: str | None,
+    source: ReportSource,
+    landing: str,
+    *,
+    name: str = "reports",
+    chunk_size: int = TreasuryService.chunk_size,
+    should_stop: Callable[[], bool] = lambda: False,
+) -> DataFrame:
+    """Land one answer per city and period, for one annex or for all. Call it again to carry on after any stop.
+
+    A request whose answer has landed under this ``name`` is never made again, whatever its status, so take
+    a new name to retry failures or to look for restatements. A load in replace mode takes a pull for the
+    whole report, so keep pulls of different annexes in different landing folders.
+    """
+    ledger = FetchLedger(cities.sparkSession, landing, name)
+    return land_reports(report_requests(cities, periods, annex), source, ledger, chunk_size, should_stop)
+
+
+def land_from_service(service: Service, requests: DataFrame, landing: str, name: str | None = None) -> DataFrame:
+    """Land the whole registry and the requested reports from a service, and list what came back.
+
+    Under the ``name`` of an earlier fetch, only what that hasn't landed is asked for.
+    """
+    spark = requests.sparkSession
+    ledger = FetchLedger(spark, landing, name or str(next_load_seq()))
+    if not ledger.landed(REGISTRY_FEED):
+        first_seq = ledger.enter_registry()
+        ledger.land(REGISTRY_FEED, first_seq, service.registry(spark, first_seq))
+    land_reports(requests, service.reports, ledger, service.chunk_size)
     return union_all(
-        _read_answers(spark, folder).select(F.lit(feed).alias("feed"), *REQUEST, "status", n_items)
-        for feed, folder in folders.items()
+        ledger.answers(feed).select(F.lit(feed).alias("feed"), *REQUEST, "status", _n_items())
+        for feed in (REGISTRY_FEED, REPORT_FEED)
     )
 
 
-def _read_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REPORT_RESPONSES.schema).json(folder, mode="FAILFAST")
+def _n_items() -> Column:
+    return F.when(succeeded(), item_count()).otherwise(0).alias("n_items")
 
 
-def summarise_answers(spark: SparkSession, folder: str) -> DataFrame:
+def summarise_answers(answers: DataFrame) -> DataFrame:
     """One row per landed report: its status, its items, and how many of them carry an amount."""
-    amounts = F.zeroifnull(F.array_size(F.array_compact("body.items.valor"))).cast("bigint")
-    return _read_answers(spark, folder).select(
-        *REQUEST,
-        "status",
-        F.when(succeeded(), item_count()).otherwise(0).alias("n_items"),
-        F.when(succeeded(), amounts).otherwise(0).alias("n_amounts"),
+    amounts = F.zeroifnull(F.when(succeeded(), F.array_size(F.array_compact("body.items.valor")))).cast("bigint")
+    return answers.select(*REQUEST, "status", _n_items(), amounts.alias("n_amounts"))
+
+
+def facts_per_answer(answers: DataFrame) -> DataFrame:
+    """One row per landed report: its status, its items, and the number and total of the facts that they make."""
+    facts = F.when(succeeded(), F.filter(kept_cell_array(), lambda cell: cell["has_amount"])).otherwise(F.array())
+    amounts = F.array_compact("amounts")
+    total = F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda so_far, amount: (so_far + amount).cast(TOTAL))
+    return answers.withColumn("amounts", facts["valor"]).select(
+        *REQUEST, "status", _n_items(), F.array_size("amounts").cast("bigint").alias("n_facts"), total.alias("total")
     )
 
 
@@ -144,8 +188,21 @@ def fetch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per request, read back from the landed files.
     """
     targets, recorded = read_tables(spark, data_dir, TARGET_CITIES, REPORT_RESPONSES)
-    folder = land_reports(report_requests(targets, recorded), replay(recorded), new_folder(spark, "landing"))
-    return summarise_answers(spark, folder)
+    ledger = FetchLedger(spark, new_folder(spark, "landing"), "reports")
+    return summarise_answers(land_reports(report_requests(targets, recorded), replay(recorded), ledger))
+
+
+def fetch_annex_resume(spark: SparkSession, data_dir: str, annex: str = budget.EDUCATION_ANNEX) -> DataFrame:
+    """Rehearse a restart: fetch one annex from the recorded answers, stop halfway, and start again.
+
+    Returns one row per request with the facts that its landed answer makes, as an unbroken fetch would.
+    """
+    targets, recorded = read_tables(spark, data_dir, TARGET_CITIES, REPORT_RESPONSES)
+    half = max(report_requests(targets, recorded).count() + 1, 2) // 2
+    landing = new_folder(spark, "landing")
+    start = partial(fetch_resumably, targets, recorded, annex, replay(recorded), landing, chunk_size=half)
+    start(should_stop=lambda: True)
+    return facts_per_answer(start())
 
 
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:

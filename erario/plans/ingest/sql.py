@@ -1,6 +1,6 @@
 """What the ingest jobs return, in DuckDB SQL."""
 
-from erario.operators.sql import items
+from erario.operators.sql import facts, items
 from erario.tables import REGISTRY_ITEM_FIELDS, REPORT_ITEM_FIELDS
 
 
@@ -85,17 +85,29 @@ SHEET_MEASUREMENTS_SQL = r"""
                 THEN TRY_CAST(replace(entry, ',', '.') AS DECIMAL(24,4)) END AS amount
     FROM entries"""
 
-FETCHED_REPORTS_SQL = """
-    WITH requests AS (
-        SELECT id_ibge, unnest((SELECT list(DISTINCT {ano: ano, periodo: periodo}) FROM report_responses),
-                               recursive := true)
-        FROM (SELECT DISTINCT id_ibge FROM target_cities)),
-    answers AS (
-        SELECT *, CASE WHEN status = 200 THEN body.items END AS items FROM report_responses
-        QUALIFY load_seq = max(load_seq) OVER (PARTITION BY id_ibge, ano, periodo))
+_REQUESTS = """
+    SELECT id_ibge, unnest((SELECT list(DISTINCT {ano: ano, periodo: periodo}) FROM report_responses),
+                           recursive := true)
+    FROM (SELECT DISTINCT id_ibge FROM target_cities)"""
+
+_LAST_ANSWERS = """
+    SELECT * EXCLUDE (body), CASE WHEN status = 200 THEN body.items END AS items FROM report_responses
+    QUALIFY load_seq = max(load_seq) OVER (PARTITION BY id_ibge, ano, periodo)"""
+
+FETCHED_REPORTS_SQL = f"""
     SELECT id_ibge, ano, periodo, coalesce(status, 404) AS status, coalesce(len(items), 0) AS n_items,
            coalesce(len(list_filter(items, lambda item: item.valor IS NOT NULL)), 0) AS n_amounts
-    FROM requests LEFT JOIN answers USING (id_ibge, ano, periodo)"""
+    FROM ({_REQUESTS}) LEFT JOIN ({_LAST_ANSWERS}) USING (id_ibge, ano, periodo)"""
+
+FETCHED_ANNEX_FACTS_SQL = f"""
+    WITH sent AS (
+        SELECT * EXCLUDE (items), {{items: list_filter(items, lambda item: item.anexo = 'RREO-Anexo 08')}} AS body
+        FROM ({_LAST_ANSWERS})),
+    made AS (
+        SELECT load_seq, count(*) AS n_facts, sum(valor) AS total FROM ({facts(responses="sent")}) GROUP BY load_seq)
+    SELECT id_ibge, ano, periodo, coalesce(status, 404) AS status, coalesce(len(body.items), 0) AS n_items,
+           coalesce(n_facts, 0) AS n_facts, CAST(coalesce(total, 0) AS DECIMAL(30,2)) AS total
+    FROM ({_REQUESTS}) LEFT JOIN sent USING (id_ibge, ano, periodo) LEFT JOIN made USING (load_seq)"""
 
 MISSING_REPORTS_SQL = """
     WITH bimesters AS (

@@ -1,5 +1,6 @@
 """What the maintenance jobs return, in DuckDB SQL."""
 
+from erario.functions.sql import slug, strip
 from erario.tables import LEGAL_FLAGS
 
 
@@ -41,3 +42,22 @@ DISTINCT_FACTS_SQL = """
     SELECT min(id_fato) AS id_fato, id_ibge, id_tempo, cod_conta, anexo_origem, estagio_orcamentario, valor,
            count(*) AS n_copies
     FROM fato_fiscal GROUP BY ALL"""
+
+_NAME = strip("nome_conta")
+
+REKEYED_ACCOUNTS_SQL = f"""
+    WITH keyed AS (
+        SELECT *, {slug(f"strip_accents({_NAME})")} AS folded,
+               CASE WHEN cod_conta = {slug(_NAME)} AND length(folded) <= 100 THEN folded ELSE cod_conta END AS new_key
+        FROM dim_legislacao_contas),
+    merged AS (
+        SELECT new_key, arg_min(nome_conta, cod_conta) AS nome_conta,
+               {", ".join(f"bool_or({flag}) AS {flag}" for flag in LEGAL_FLAGS)}, count(*) AS n_merged
+        FROM keyed GROUP BY new_key),
+    used AS (
+        SELECT coalesce(keyed.new_key, cod_conta) AS new_key, count(*) AS n_facts, sum(valor) AS total
+        FROM (SELECT cod_conta, valor FROM fato_fiscal UNION ALL SELECT cod_conta, valor FROM fato_complementar)
+        LEFT JOIN keyed USING (cod_conta) GROUP BY 1)
+    SELECT new_key AS cod_conta, merged.* EXCLUDE (new_key), coalesce(n_facts, 0) AS n_facts,
+           CAST(coalesce(total, 0) AS DECIMAL(30,2)) AS total
+    FROM merged LEFT JOIN used USING (new_key)"""

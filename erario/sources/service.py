@@ -16,12 +16,13 @@ from erario.sources.http import PagedClient
 from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED
 from erario.tables import REGISTRY_ITEM_FIELDS, REPORT_ITEM_FIELDS, body_type
 
-# The service's query parameters, and the request column that fills each.
+# The service's query parameters, and the request column that fills each. A null is left out.
 REPORT_PARAMETERS = {
     "id_ente": "id_ibge",
     "an_exercicio": "ano",
     "nr_periodo": "periodo",
     "co_tipo_demonstrativo": "report_type",
+    "co_anexo": "annex",
 }
 
 # Each connection asks for so many registry pages before the answers are looked at.
@@ -34,10 +35,14 @@ class RegistryUnavailable(Exception):
 
 @dataclass(frozen=True)
 class TreasuryService:
-    """``connections`` is the number of tasks that call at once; keep it within the service's rate limit."""
+    """``connections`` is the number of tasks that call at once; keep it within the service's rate limit.
+
+    Answers land after every ``chunk_size`` requests, which bounds what a stop or a lost executor repeats.
+    """
 
     client: PagedClient
     connections: int = 4
+    chunk_size: int = 500
 
     def reports(self, requests: DataFrame) -> DataFrame:
         """Add ``status`` and ``body`` to each request, with all pages of its report joined up."""
@@ -46,7 +51,8 @@ class TreasuryService:
         def answer_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index, request in enumerate(batch.to_pylist()):
-                    answer = client.read(REPORT_FEED, {name: request[c] for name, c in REPORT_PARAMETERS.items()})
+                    asked = {name: request[c] for name, c in REPORT_PARAMETERS.items() if request.get(c) is not None}
+                    answer = client.read(REPORT_FEED, asked)
                     answered = batch.slice(index, 1).append_column("status", pa.array([answer.status], pa.int32()))
                     yield answered.append_column("body", pa.array([answer.body()], pa.string()))
 
