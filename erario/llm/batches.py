@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -60,32 +61,63 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "6m")
 
 
+def _as_batches(spark: SparkSession, schema: StructType) -> Callable[[Iterable[Columns]], Iterator[pa.RecordBatch]]:
+    """A function that converts columns by name to the declared types. Those that are left out are null."""
+    bound_batches(spark)
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    fields = to_arrow_schema(schema, prefers_large_types=large)
+
+    def convert(results: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
+        for columns in results:
+            given = {field.name: pa.array(columns[field.name], field.type) for field in fields if field.name in columns}
+            if size := max(map(len, given.values())):
+                arrays = [given[field.name] if field.name in given else pa.nulls(size, field.type) for field in fields]
+                yield pa.record_batch(arrays, schema=fields)
+
+    return convert
+
+
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields columns by name. They are converted to the declared types."""
-    bound_batches(rows.sparkSession)
+    """``mapInArrow`` for a function that yields columns by name."""
     schema = StructType.fromDDL(ddl)
-    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    fields = to_arrow_schema(schema, prefers_large_types=large)
+    convert = _as_batches(rows.sparkSession, schema)
+    return rows.mapInArrow(lambda batches: convert(work(batches)), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
 
-    return rows.mapInArrow(run, schema)
+def _keyed_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        values = np.stack([batch[name].to_numpy() for name in keys], axis=1)
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            yield tuple(values[start].tolist()), batch[start:stop]
 
 
-def map_pieces(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str, by: str = "text", size: int = PIECE_BYTES
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[Columns]],
+    ddl: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``work`` to runs of whole rows of about ``size`` bytes, so that its memory doesn't follow Spark's batches.
+    """Apply ``work`` to the integer key and the batches, in ``order``, of each group. No group is ever held whole."""
 
-    The column ``by`` holds each row's bytes, or their number.
-    """
+    def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for key, runs in groupby(_keyed_runs(batches, keys), itemgetter(0)):
+            yield from work(key, map(itemgetter(1), runs))
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), by_group, ddl)
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch], by: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows of about ``size`` bytes. The column ``by`` holds each row's bytes, or their number."""
+    for batch in batches:
+        sizes = batch[by] if pa.types.is_integer(batch[by].type) else pc.binary_length(batch[by])
+        for piece in bounded_slices(sizes.to_numpy(), size):
+            yield pa.concat_batches([batch[piece]])
 
-    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            sizes = batch[by] if pa.types.is_integer(batch[by].type) else pc.binary_length(batch[by])
-            for piece in bounded_slices(sizes.to_numpy(), size):
-                yield work(pa.concat_batches([batch[piece]]))
 
-    return map_batches(rows, in_pieces, ddl)
+def map_pieces(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str, by: str = "text", size: int = PIECE_BYTES
+) -> DataFrame:
+    """Apply ``work`` to the rows ``in_pieces``, so that its memory doesn't follow Spark's batches."""
+    return map_batches(rows, lambda batches: map(work, in_pieces(batches, by, size)), ddl)

@@ -68,4 +68,5 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    return F.arrow_udf(_judge_pairs, "boolean")(one, other, allowed)
+    in_reach = F.abs(F.length(one) - F.length(other)) <= allowed
+    return in_reach & F.arrow_udf(_judge_pairs, "boolean")(one, other, allowed)

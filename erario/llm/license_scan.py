@@ -17,10 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.arrays import let
 from erario.llm.documents import KEY, beside, texts_of
 from erario.llm.license_templates import TEMPLATES, Template
 from erario.llm.staging import keep
-from erario.llm.words import ALPHANUMERIC_WORD, LOWER_ALPHANUMERIC_WORDS, ascii_lower, let, words_of
+from erario.llm.words import ALPHANUMERIC_WORD, LOWER_ALPHANUMERIC_WORDS, ascii_lower, words_of
 
 # Words are spelled as single characters for ``levenshtein``. This range has 20,000 of equal encoded width.
 _FIRST_SYMBOL = 0x4E00

@@ -4,10 +4,10 @@ A line is normalised by lower-casing it, turning digits into 0 and punctuation i
 are then equal are alike. Two different ones are alike if their edit similarity is high enough. Groups
 are closed under that.
 
-Equal lines collapse before anything is compared, and a cloud of variants is never compared pair by
-pair: lines whose SimHash fingerprints are neighbours in a pigeonhole bucket are chained first. Pairs
-that the chains leave in different groups are checked after that, whatever their fingerprints, since
-a few edits can move a fingerprint anywhere. The groups are those that checking every pair would give.
+Equal lines collapse before anything is compared. The distinct ones are joined on the pigeonhole blocks
+of their SimHash fingerprints, and the pairs that meet are verified by their exact edit distance. A cloud
+of variants is never compared pair by pair: neighbours in a bucket are chained first, and only the pairs
+that the chains leave in different groups are verified after that.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,118 +22,88 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.arrays import let
 from erario.llm.batches import Columns, expand_ranges, map_batches, map_pieces, offsets_of
 from erario.llm.documents import KEY, texts_of, with_findings, with_text
 from erario.llm.edit_join import links_across_groups
 from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
-from erario.llm.pigeonhole import mated_fingerprints
-from erario.llm.simhash import BITS, bit_distance, hash_features, majority_bits
+from erario.llm.pigeonhole import SKETCH, meetings
+from erario.llm.simhash import bit_distance
+from erario.llm.sparse_simhash import SKETCH_BITS
 from erario.llm.staging import Stage, keep, workspace
-from erario.llm.words import WORD, let, split_words
-from erario.operators.groups import with_summary
+from erario.llm.words import WORD, split_words
+from erario.operators.groups import first_per_key, with_summary
 
 TILE_SIDE = 1024
 
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of CJK text.
-_WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}]"
+_WIDE_PUNCTUATION = r"\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}"
 _ASCII_FOLDING = bytes.maketrans(
     (string.digits + string.punctuation).encode(), b"0" * len(string.digits) + b" " * len(string.punctuation)
 )
+_SURVIVES_NORMALISING = rf"[^\s\p{{Punct}}{_WIDE_PUNCTUATION}]"
 
-# What identifies a normalised line, and what identifies one occurrence of it, in order of precedence.
-_LINE = ("fingerprint", "digest")
+# What identifies one occurrence of a line, in order of precedence.
 _PLACE = (*KEY, "line_no")
-
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_ENDS = ("line_id", "other_line_id")
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two different lines are alike.
-
-    They are if one minus their edit distance over the longer length reaches ``min_similarity``. Finding
-    all such pairs takes time quadratic in the distinct lines. Without ``exhaustive``, only lines whose
-    fingerprints meet are compared, which takes about linear time but misses many pairs.
-
-    A fingerprint is cut into ``blocks`` blocks, and two meet if they agree in all but ``sure_bits`` of
-    them. By the pigeonhole principle, those within ``sure_bits`` bits always do. Pairs that meet and
-    differ in at most ``max_bits`` bits are compared first.
+    """When two different lines are alike, and how hard they are looked for.
 
-    Five blocks give bucket keys of 26 bits, which suits up to about a billion distinct lines. Six
-    give 32 bits and eight give 40, for twice and nearly six times the shuffle.
+    They are alike if one minus their edit distance over the longer length reaches ``min_similarity``. They are
+    compared if their fingerprints share a block and differ in at most ``max_bit_share`` of the sketched bits.
+    That finds nearly all lines with changed words, but misses some of one or two words and those with an edit
+    in most words. ``exhaustive`` also compares all other pairs, in time quadratic in the distinct lines.
     """
 
     min_similarity: float = 0.8
-    sure_bits: int = 3
-    max_bits: int = 10
-    blocks: int = 5
-    exhaustive: bool = True
+    max_bit_share: float = 1 / 3
+    exhaustive: bool = False
 
     def __post_init__(self):
-        if not 0 <= self.sure_bits < self.blocks <= BITS or self.max_bits < self.sure_bits:
-            raise ValueError("sure_bits must be below the number of blocks and at most max_bits")
+        if not (0 < self.min_similarity <= 1 and 0 <= self.max_bit_share <= 1):
+            raise ValueError("the similarity and the share of bits must lie between 0 and 1")
 
-    def masks(self) -> list[int]:
-        """The bits on which a bucket's members agree, for each choice of blocks, as signed 64-bit numbers."""
-        blocks = [sum(1 << bit for bit in range(first, BITS, self.blocks)) for first in range(self.blocks)]
-        unsigned = map(sum, combinations(blocks, self.blocks - self.sure_bits))
-        return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in unsigned]
-
-    def in_buckets(self, lines: DataFrame) -> DataFrame:
-        """Each row once for every ``bucket`` of its fingerprint."""
-        keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in self.masks())
-        return lines.withColumn("bucket", F.explode(F.array(*keys)))
+    @property
+    def max_bits(self) -> int:
+        """In how many bits two sketches may differ."""
+        return int(self.max_bit_share * SKETCH_BITS)
 
     def meet(self) -> Column:
         """Whether a bucket member and an ``other_`` one are worth comparing."""
-        close = bit_distance("fingerprint", "other_fingerprint") <= self.max_bits
+        close = sum(bit_distance(word, f"other_{word}") for word in SKETCH) <= self.max_bits
         return (F.col("bucket") == F.col("other_bucket")) & close
 
 
-def _normalised_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " "), _ASCII_FOLDING)
-
+def normalise(lines: pa.Array) -> pa.Array:
+    """The lines in lower case, with 0 for each digit and one space for each run of punctuation and white space."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), f"[{_WIDE_PUNCTUATION}]", " ")
+    words, sizes = split_words(spaced, _ASCII_FOLDING)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), words), pa.scalar(" ", words.type))
 
-def _describe(piece: pa.RecordBatch) -> Columns:
-    """For each line with words, the ``fingerprint`` of their set and a ``digest`` of their sequence."""
-    words, sizes = _normalised_words(piece["line"])
-    coded, worded = words.dictionary_encode(), sizes > 0
-    hashes = hash_features(coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-    codes, sizes = coded.indices.to_numpy(), sizes[worded]
 
-    uses = np.sort(np.repeat(np.arange(len(sizes)) << 32, sizes) | codes)
-    uses = uses[np.diff(uses, prepend=-1) > 0]
-    placed = (hashes[codes] ^ expand_ranges(0, sizes).view(np.uint64) * _MIXER) * _MIXER
-    return {
-        **{name: piece[name].filter(worded) for name in _PLACE},
-        "fingerprint": majority_bits(hashes[uses.astype(np.uint32)], np.bincount(uses >> 32)),
-        "digest": np.add.reduceat(placed ^ placed >> 32, offsets_of(sizes)[:-1]).view(np.int64),
-    }
+def _normalised_lines(piece: pa.RecordBatch) -> Columns:
+    lines = pc.split_pattern(piece["text"], "\n")
+    sizes = lines.value_lengths().to_numpy()
+    keys = {name: np.repeat(piece[name].to_numpy(), sizes) for name in KEY}
+    return {**keys, "line_no": expand_ranges(0, sizes), "line": normalise(lines.flatten())}
 
 
-def _normalise(piece: pa.RecordBatch) -> Columns:
-    words, sizes = _normalised_words(piece["line"])
-    lines = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), words), pa.scalar(" ", words.type))
-    return {"line_id": piece["line_id"], "fingerprint": piece["fingerprint"], "line": lines}
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each normalised ``line`` once, with the place of its first occurrence and a ``line_id``."""
+    occurrences = map_pieces(texts, _normalised_lines, "doc_id long, text_hash long, line_no int, line string")
+    hashed = occurrences.where(F.col("line") != "").withColumn("digest", F.xxhash64("line"))
+    firsts = first_per_key(hashed, ["digest", "line"], _PLACE)
+    return firsts.select(*_PLACE, "line", F.monotonically_increasing_id().alias("line_id"))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _suspects(texts: DataFrame, lines: DataFrame, stage: Stage) -> DataFrame:
-    """The normalised text of the distinct lines that are to be compared."""
-    wanted = lines.select("first.*", "line_id", "fingerprint")
-    wanted = stage(wanted.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "line_id", "fingerprint")).alias("at")))
-
-    def picked(all_lines: Column) -> Column:
-        return F.transform("at", lambda at: at.withField("line", all_lines[at["line_no"]]))
-
-    found = texts.join(wanted, list(KEY)).select(F.inline(let(F.split("text", "\n"), picked)))
-    return map_pieces(found, _normalise, "line_id long, fingerprint long, line string", by="line").distinct()
-
-
 def _successive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         yield {
@@ -145,7 +114,7 @@ def _successive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _chains(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Pair each bucket member with the next. Range partitions split a hot bucket, and ties fall anew in each bucket."""
-    order = "bucket", "fingerprint", F.xxhash64("bucket", "line_id")
+    order = "bucket", *SKETCH, F.xxhash64("bucket", "line_id")
     ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
     ddl = ", ".join(f"{side}{name} long" for side in ("", "other_") for name in members.columns)
     return map_batches(ordered, _successive_rows, ddl).where(similarity.meet())
@@ -179,31 +148,37 @@ def pairs_across_groups(members: DataFrame, stage: Stage, side: int = TILE_SIDE)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    ends = "line_id", "other_line_id"
-    pairs = pairs.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1])).distinct()
-    lines = suspects.select("line_id", "line")
-    compared = pairs.join(lines, ends[0]).join(_as_other(lines), ends[1])
-    return compared.where(is_similar(F.col("line"), F.col("other_line"), similarity.min_similarity)).select(*ends)
+    pairs = pairs.select(F.least(*_ENDS).alias(_ENDS[0]), F.greatest(*_ENDS).alias(_ENDS[1])).distinct()
+    lines = suspects.select("line_id", "line").hint("merge")
+    compared = pairs.join(lines, _ENDS[0]).join(_as_other(lines), _ENDS[1])
+    return compared.where(is_similar(F.col("line"), F.col("other_line"), similarity.min_similarity)).select(*_ENDS)
+
 
+def _with_group(rows: DataFrame, groups: DataFrame, side: str = "") -> DataFrame:
+    joined = rows.join(groups.toDF(f"{side}line_id", "component"), f"{side}line_id", "left")
+    return joined.select(*rows.columns, F.coalesce("component", f"{side}line_id").alias(f"{side}group"))
 
-def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = lines.join(groups, F.col("line_id") == F.col("node"), "left")
-    return joined.select(*lines.columns, F.coalesce("component", "line_id").alias("group"))
 
+def _alike_groups(lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
+    """The place and the ``group`` of each distinct line that was compared with any other."""
+    met = stage(meetings(lines, similarity.min_similarity, similarity.max_bits))
+    pairs = met.where(F.isnull("bucket")).groupBy(*_ENDS).agg(F.bool_or("nearest").alias("nearest"))
+    crowds = met.where(F.isnotnull("bucket")).select("line_id", "bucket", *SKETCH)
+    suspects = lines
+    if not similarity.exhaustive:
+        wanted = stage(met.select(F.explode(F.array(*_ENDS)).alias("line_id")).distinct())
+        suspects = stage(lines.join(wanted, "line_id", "left_semi"))
 
-def _alike_groups(texts: DataFrame, lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    prints = stage(mated_fingerprints(lines, similarity.masks(), similarity.max_bits))
-    mated = lines.join(prints, "fingerprint", "left_semi")
-    suspects = stage(_suspects(texts, lines if similarity.exhaustive else mated, stage))
-    members = similarity.in_buckets(mated.select("line_id", "fingerprint"))
-    chained = linked_groups(_verified(_chains(members, similarity), suspects, similarity))
+    neighbours = pairs.where("nearest").select(*_ENDS).union(_chains(crowds, similarity).select(*_ENDS))
+    chained = linked_groups(_verified(neighbours, suspects, similarity))
     if similarity.exhaustive:
         missed = links_across_groups(_with_group(suspects, chained), similarity.min_similarity, stage)
     else:
-        grouped = stage(_with_group(suspects.select("line_id", "fingerprint"), chained))
-        across = pairs_across_groups(similarity.in_buckets(grouped), stage).where(similarity.meet())
+        others = _with_group(_with_group(pairs.where("NOT nearest"), chained), chained, "other_")
+        in_crowds = pairs_across_groups(stage(_with_group(crowds, chained)), stage).where(similarity.meet())
+        across = others.where(F.col("group") != F.col("other_group")).select(*_ENDS).union(in_crowds.select(*_ENDS))
         missed = _verified(across, suspects, similarity)
-    return _with_group(suspects.select("line_id"), linked_groups(chained.union(missed)))
+    return _with_group(suspects.drop("line"), linked_groups(chained.union(missed)))
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -211,21 +186,23 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
 
     A group's first occurrence is the earliest line of the document with the smallest id. Lines that
     normalise to nothing, such as blank ones and rules, never count as repeated. Rows without an id
-    have no place in that order and take no part.
+    have no place in that order and take no part. A line of any length is compared whole. That takes
+    linear time where its words align, and otherwise some seconds per pair at 100,000 characters.
     """
     texts = texts_of(docs).where(F.isnotnull("doc_id"))
     with workspace(docs.sparkSession) as stage:
-        numbered = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        ddl = "doc_id long, text_hash long, line_no int, fingerprint long, digest long"
-        occurrences = stage(map_pieces(numbered, _describe, ddl, by="line"))
-        lines = occurrences.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("first"))
-        lines = stage(lines.withColumn("line_id", F.monotonically_increasing_id()))
-
-        groups = _alike_groups(texts, lines, similarity, stage)
-        grouped = lines.join(groups, "line_id", "left")
-        firsts = grouped.groupBy(F.coalesce("group", "line_id")).agg(F.min("first").alias("first")).select("first.*")
-        repeats = occurrences.join(firsts, list(_PLACE), "left_anti")
-        return keep(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")), "lines")
+        lines = stage(_distinct_lines(texts))
+        groups = _alike_groups(lines, similarity, stage)
+        numbers = F.transform(F.split("text", "\n"), lambda line, at: F.when(line.rlike(_SURVIVES_NORMALISING), at))
+        roles = texts.select(*KEY, F.array_compact(numbers).alias("worded"))
+        places = {"first": lines, "compared": groups, "leading": first_per_key(groups, ["group"], _PLACE)}
+        for role, rows in places.items():
+            roles = roles.unionByName(rows.select(*KEY, F.col("line_no").alias(role)), allowMissingColumns=True)
+
+        first, compared, leading = map(F.collect_list, places)
+        removed = F.array_except(F.any_value("worded", True), F.concat(F.array_except(first, compared), leading))
+        found = roles.groupBy(*KEY).agg(removed.alias("removed_lines"))
+        return keep(found.where(F.size("removed_lines") > 0), "lines")
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

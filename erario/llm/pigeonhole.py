@@ -1,16 +1,16 @@
-"""Which fingerprints have a close one beside them in a pigeonhole bucket.
+"""The join of lines on the blocks of their fingerprints.
 
-A bucket holds the fingerprints that agree in the bits of one mask. Each fingerprint lies in a bucket
-of every mask and is nearly always alone there, so a Spark row for each would make this join the
-largest shuffle of a job. A task therefore sends all that it has for one shard of buckets as one row.
+Edits that disturb fewer blocks than a fingerprint has leave one whole, so alike lines meet in its bucket. A
+line lies in some twenty buckets and is nearly always alone there, so a Spark row for each would make this
+join the largest shuffle of a job. A task therefore sends all that it has for one shard of buckets as one row.
 
-A crowded bucket is never gathered. A task that finds one among its own rows keeps it apart, and sends
-the bucket's shard just enough members to show that it is crowded.
+A crowded bucket is never gathered or paired here. Its shard gets just enough members from each task to see
+that it is crowded, and all its members are handed on as rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,79 +18,110 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from erario.llm.batches import Columns, map_batches
+from erario.llm.batches import Columns, in_pieces, map_batches, map_groups, stable_order
+from erario.llm.sparse_simhash import N_BLOCKS, line_fingerprints
 
-FINGERPRINTS_PER_SHARD = 1 << 19
-CROWD = 64
+MEMBERS_PER_SHARD = 1 << 18
+CROWD = 32
+SKETCH = ("sketch_0", "sketch_1")
 
+_PIECE_BYTES = 1 << 19
+_BUCKETS_PER_LINE = 18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    """A task's fingerprints, as few whole batches at a time as make ``size``."""
-    held = []
-    for batch in batches:
-        held.append(batch["fingerprint"].to_numpy())
-        if sum(map(len, held)) >= size:
+# A bucket's number has its shard in the upper half, which needn't travel with its members.
+_MEMBER, _SENT_MEMBER = (
+    np.dtype([("bucket", bucket), ("line_id", "<i8"), *((word, "<i8") for word in SKETCH)]) for bucket in ("<i8", "<u4")
+)
+_MEETINGS = "line_id long, other_line_id long, nearest boolean, bucket long, sketch_0 long, sketch_1 long"
+
+
+def _members(piece: pa.RecordBatch, min_length_ratio: float, n_shards: int) -> Iterator[np.ndarray]:
+    for prints in line_fingerprints(piece["line"], min_length_ratio):
+        rows, blocks = np.nonzero(prints.quorum)
+        hashes = ((prints.scale * N_BLOCKS + blocks) << 32 | prints.blocks[prints.quorum]).view(np.uint64) * _MIXER
+        hashes = (hashes ^ hashes >> 29) * _MIXER
+        lines = np.empty(len(prints.rows), _MEMBER)
+        lines["line_id"] = piece["line_id"].to_numpy()[prints.rows]
+        lines[SKETCH[0]], lines[SKETCH[1]] = prints.sketches().T
+        members = lines.take(rows)
+        members["bucket"] = ((hashes >> 32) * np.uint64(n_shards)) >> 32 << 32 | hashes & 0xFFFFFFFF
+        yield members
+
+
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The parts in a row, as few at a time as make a shard's worth."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + len(part)) >= MEMBERS_PER_SHARD:
             yield np.concatenate(held)
-            held = []
-    if held:
+            held, size = [], 0
+    if size:
         yield np.concatenate(held)
 
 
-def _by_bucket(prints: np.ndarray, mask: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The fingerprints in the order of their buckets, and each one's bucket, place in it and the bucket's size."""
-    buckets = (prints & mask).view(np.uint64) * _MIXER
-    order = np.argsort(buckets)
-    buckets = buckets[order]
-    starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-    sizes = np.diff(starts, append=len(buckets))
-    return prints[order], buckets, np.arange(len(buckets)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
-
-
-def _deal(batches: Iterator[pa.RecordBatch], masks: Sequence[int], n_shards: int, crowd: int) -> Iterator[Columns]:
-    for number, piece in enumerate(_pieces(batches, FINGERPRINTS_PER_SHARD)):
-        own_shard = ~(TaskContext.get().partitionId() << 32 | number)
-        for mask in masks:
-            prints, buckets, places, sizes = _by_bucket(piece, mask)
-            sent = places < crowd
-            shards, starts = np.unique((buckets[sent] >> 32) * np.uint64(n_shards) >> 32, return_index=True)
-            parts = dict(zip(shards.tolist(), np.split(prints[sent], starts[1:])))
-            if not sent.all():
-                parts[own_shard] = prints[sizes > crowd]
-            members = [part.astype("<i8").tobytes() for part in parts.values()]
-            yield {"mask": [mask] * len(parts), "shard": list(parts), "members": members}
-
-
-def bucket_shards(prints: DataFrame, masks: Sequence[int], n_shards: int, crowd: int = CROWD) -> DataFrame:
-    """The packed ``members`` that the tasks send to each ``shard`` of each ``mask``. Negative shards hold crowds."""
-    deal = partial(_deal, masks=masks, n_shards=n_shards, crowd=crowd)
-    return map_batches(prints.select("fingerprint"), deal, "mask long, shard long, members binary")
-
-
-def _mated(members: np.ndarray, mask: int, max_bits: int, crowd: int) -> np.ndarray:
-    prints, _, places, sizes = _by_bucket(members, mask)
-    mated = sizes >= crowd
-    at = np.flatnonzero(~mated)
-    for step in range(1, crowd):
-        at = at[places[at] >= step]
-        close = at[np.bitwise_count((prints[at] ^ prints[at - step]).view(np.uint64)) <= max_bits]
-        mated[close] = mated[close - step] = True
-    return np.unique(prints[mated])
-
-
-def mated_fingerprints(
-    prints: DataFrame, masks: Sequence[int], max_bits: int, per_shard: int = FINGERPRINTS_PER_SHARD, crowd: int = CROWD
-) -> DataFrame:
-    """Every distinct ``fingerprint`` that shares a bucket with that of another row at most ``max_bits`` bits away.
+def _by_bucket(members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members in the order of their buckets, and each one's place in its bucket and that bucket's size."""
+    members = members.take(stable_order(members["bucket"]))
+    starts = np.flatnonzero(np.append(True, members["bucket"][1:] != members["bucket"][:-1]))
+    sizes = np.diff(starts, append=len(members))
+    return members, np.arange(len(members)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
 
-    All members of a bucket of ``crowd`` or more rows are given without being compared, so the result may
-    hold too many but never too few. The fingerprints must not be null, and they are read twice.
-    """
 
-    def search(parts: pa.Table) -> pa.Table:
-        members = np.frombuffer(b"".join(parts["members"].to_pylist()), "<i8")
-        return pa.table({"fingerprint": _mated(members, parts["mask"][0].as_py(), max_bits, crowd)})
+def _deal(batches: Iterator[pa.RecordBatch], min_length_ratio: float, n_shards: int, crowd: int) -> Iterator[Columns]:
+    pieces = in_pieces(batches, "line", _PIECE_BYTES)
+    parts = (members for piece in pieces for members in _members(piece, min_length_ratio, n_shards))
+    for number, gathered in enumerate(_gathered(parts), start=1):
+        members, places, _ = _by_bucket(gathered)
+        for surplus, chosen in ((0, places < crowd), (TaskContext.get().partitionId() << 32 | number, places >= crowd)):
+            if len(sent := members.compress(chosen)):
+                starts = np.flatnonzero(np.diff(sent["bucket"] >> 32, prepend=-1))
+                packed = [part.tobytes() for part in np.split(sent.astype(_SENT_MEMBER), starts[1:])]
+                yield {"shard": sent["bucket"][starts] >> 32, "surplus": [surplus] * len(packed), "members": packed}
+
+
+def bucket_shards(lines: DataFrame, min_length_ratio: float, n_shards: int, crowd: int = CROWD) -> DataFrame:
+    """The packed ``members`` for each ``shard``. Beyond a task's first ``crowd`` in a bucket, they are ``surplus``."""
+    deal = partial(_deal, min_length_ratio=min_length_ratio, n_shards=n_shards, crowd=crowd)
+    return map_batches(lines.select("line_id", "line"), deal, "shard long, surplus long, members binary")
+
+
+def _close_pairs(members: np.ndarray, places: np.ndarray, max_bits: int) -> Iterator[Columns]:
+    at, mated, step = np.arange(len(members)), np.zeros(len(members), bool), 1
+    while len(at := at[places[at] >= step]):
+        differing = ((members[word][at] ^ members[word][at - step]).view(np.uint64) for word in SKETCH)
+        close = at[sum(map(np.bitwise_count, differing)) <= max_bits]
+        ends = members["line_id"][close], members["line_id"][close - step]
+        yield {"line_id": np.minimum(*ends), "other_line_id": np.maximum(*ends), "nearest": ~mated[close]}
+        mated[close], step = True, step + 1
+
 
-    shards = bucket_shards(prints, masks, prints.count() // per_shard + 1, crowd)
-    return shards.groupBy("mask", "shard").applyInArrow(search, "fingerprint long").distinct()
+def _search(key: tuple[int, int], batches: Iterator[pa.RecordBatch], max_bits: int, crowd: int) -> Iterator[Columns]:
+    shard, is_surplus = key
+
+    def crowded(some: np.ndarray) -> Columns:
+        return {name: some[name] for name in _MEMBER.names} | {"bucket": some["bucket"].astype(np.int64) | shard << 32}
+
+    held = np.empty(0, _SENT_MEMBER)
+    for arrived in _gathered(np.frombuffer(part.as_buffer(), _SENT_MEMBER) for b in batches for part in b["members"]):
+        members, places, sizes = _by_bucket(np.concatenate([held, arrived]))
+        stays = places < (0 if is_surplus else crowd)
+        yield crowded(members.compress(~stays))
+        held, places, sizes = members.compress(stays), places[stays], sizes[stays]
+    yield crowded(held.compress(sizes >= crowd))
+    few = (1 < sizes) & (sizes < crowd)
+    yield from _close_pairs(held.compress(few), places[few], max_bits)
+
+
+def meetings(
+    lines: DataFrame, min_length_ratio: float, max_bits: int, per_shard: int = MEMBERS_PER_SHARD, crowd: int = CROWD
+) -> DataFrame:
+    """Who meets whom among rows of a unique ``line_id`` and a ``line``, in rows of two kinds.
+
+    Two lines in a bucket of fewer than ``crowd``, whose sketches differ in at most ``max_bits`` bits, give a row
+    with the lower ``line_id`` and the ``other_line_id``. The ``nearest`` of these are at most one per line and
+    bucket. Each member of a larger bucket gives a row with its ``line_id``, the ``bucket`` and its sketch.
+    """
+    shards = bucket_shards(lines, min_length_ratio, lines.count() * _BUCKETS_PER_LINE // per_shard + 1, crowd)
+    return map_groups(shards, ["shard", "surplus"], partial(_search, max_bits=max_bits, crowd=crowd), _MEETINGS)

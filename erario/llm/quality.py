@@ -16,9 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.arrays import let
 from erario.llm.documents import KEY, texts_of, without
 from erario.llm.staging import keep
-from erario.llm.words import WORD, let, words_of
+from erario.llm.words import WORD, words_of
 from erario.operators.groups import with_summary
 
 _SYMBOL = r"[#*$%&|<>]"

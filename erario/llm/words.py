@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +33,6 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, where each text starts among them, and where the last one ends."""
     texts = texts.cast(pa.large_binary())

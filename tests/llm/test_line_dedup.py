@@ -5,16 +5,16 @@ from collections import Counter
 from itertools import combinations
 
 import duckdb
-import numpy as np
+import pytest
 
+from erario.llm import line_dedup, staging
 from erario.llm.edit_similarity import within_edits
-from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines, pairs_across_groups
+from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines, pairs_across_groups, repeated_lines
 from erario.llm.reports import line_dedup_report
-from erario.llm.simhash import fingerprints
 from erario.llm.staging import workspace
 from tests.builders import frame
-from tests.llm.corpora import documents, groups_of, in_order, odd_rows, prose, text_of, write_corpus
-from tests.support import rows_of
+from tests.llm.corpora import documents, groups_of, in_order, odd_rows, prose, sample_rows, text_of, write_corpus
+from tests.support import physical_plan, rows_of
 
 
 def _normalised(line):
@@ -22,17 +22,14 @@ def _normalised(line):
     return b" ".join(spaced.encode().split()).decode()
 
 
-def _by_all_pairs(rows, exhaustive=True):
+def _by_all_pairs(rows):
     """Each row's text after deduplication, and the groups of normalised lines."""
     places = {(n, at, _normalised(line)) for n, text in rows if n and text for at, line in enumerate(text.split("\n"))}
     lines = sorted({line for *_, line in places if line})
-    prints = dict(zip(lines, fingerprints(set(line.encode().split()) for line in lines).view(np.uint64).tolist()))
-    blocks = [sum(1 << bit for bit in range(first, 64, 5)) for first in range(5)]
 
     def alike(one, other):
-        differing = prints[one] ^ prints[other]
-        if differing.bit_count() > 10 or sum(not differing & block for block in blocks) < 2:
-            return exhaustive and within_edits(one, other, max(len(one), len(other)) // 5)
+        if not within_edits(one, other, max(len(one), len(other)) // 4):
+            return False
         # DuckDB counts bytes, so the only letter beyond ASCII in the vocabulary is replaced by one that it lacks.
         spelled = [line.replace("é", "z") for line in (one, other)]
         return 5 * duckdb.execute("SELECT levenshtein(?, ?)", spelled).fetchone()[0] <= max(len(one), len(other))
@@ -54,7 +51,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
         lines = [prose(12, doc_id), []]
         for words in map(list, chance.sample(originals, 2)):
             words[chance.randrange(len(words))] = chance.choice(["one", "other", "third"])
-            # A turned line keeps its fingerprint but fails the edit check, and so breaks the chains in its buckets.
+            # A turned line keeps most of its fingerprint but fails the edit check, which breaks chains.
             turn = len(words) // 2 if chance.random() < 0.4 else 0
             lines.append(words[turn:] + words[:turn])
         rows.append((doc_id, "\n".join(map(text_of, lines))))
@@ -63,17 +60,49 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     assert rows_of(line_dedup_report(spark, write_corpus(tmp_path, rows)), "doc_id", "text") == in_order(expected)
 
     rows = [row for row in rows if row[1] is not None]
-    by_buckets = drop_repeated_lines(documents(spark, rows), LineSimilarity(exhaustive=False))
-    assert rows_of(by_buckets, "doc_id", "text") == in_order(_by_all_pairs(rows, exhaustive=False)[0])
+    exhaustively = drop_repeated_lines(documents(spark, rows), LineSimilarity(exhaustive=True))
+    assert rows_of(exhaustively, "doc_id", "text") == in_order(_by_all_pairs(rows)[0])
 
 
-def test_alike_lines_go_however_far_apart_their_fingerprints_are(spark):
+def test_fingerprints_find_nine_in_ten_of_the_merges_of_all_pairs_without_a_product(spark, sample_dir, monkeypatch):
+    docs, plans, write_table = spark.read.parquet(f"{sample_dir}/documents.parquet"), [], staging.write_table
+
+    def removed(**options):
+        return {(row[0], at) for row in repeated_lines(docs, LineSimilarity(**options)).collect() for at in row[2]}
+
+    places = [(n, at, line) for n, text in sample_rows(sample_dir) for at, line in enumerate(text.split("\n"))]
+    firsts = set({_normalised(line): (n, at) for n, at, line in sorted(places, reverse=True)}.values())
+    exact = removed(exhaustive=True)
+    monkeypatch.setattr(staging, "write_table", lambda *to: plans.append(physical_plan(to[0])) or write_table(*to))
+    found = removed()
+    assert exact - firsts <= found <= exact
+    assert len(found & firsts) >= 0.9 * len(exact & firsts) > 100
+    assert plans and not re.search("Cartesian|NestedLoop", "".join(plans))
+
+    meetings = line_dedup.meetings
+    monkeypatch.setattr(line_dedup, "meetings", lambda *arguments: meetings(*arguments).limit(0))
+    assert removed() == exact - firsts
+
+
+def test_clouds_and_very_long_or_repetitive_lines_collapse(scattered_spark):
+    chance, centre, long = random.Random(3), prose(30, "centre"), prose(12_000, "long")
+    cloud = [[word if chance.random() < 0.97 else f"w{'x' * (n % 7)}{word[:3]}" for word in centre] for n in range(900)]
+    edited = [word if at % 40 else "other" for at, word in enumerate(long)]
+    originals = [centre, long, ["buy", "cheap", "pills"] * 3000, ["日本語の文章をここに書いておきます"]]
+    variants = [*cloud, edited, ["buy", "cheap", "pills"] * 2900, ["日本語の文章をここに書いておきました"]]
+    rows = list(enumerate(map(text_of, originals + variants)))
+    kept = drop_repeated_lines(documents(scattered_spark, rows), drop_emptied=True)
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_exhaustive_search_finds_alike_lines_however_far_apart_their_fingerprints_are(spark):
     # The misspellings are made up for the test: they leave no word of a line as it was.
     originals = [prose(size, size) for size in (1, 3, 8, 12, 20, 40, 86, 200)]
     misspelt = [[f"{word}x" for word in words] for words in originals]
     reworded = [["other", *words[1:]] for words in originals[2:]]
     rows = [(n, "\n".join(map(text_of, lines))) for n, lines in enumerate([originals, misspelt, reworded], 1)]
-    assert rows_of(drop_repeated_lines(documents(spark, rows), drop_emptied=True), "doc_id", "text") == rows[:1]
+    kept = drop_repeated_lines(documents(spark, rows), LineSimilarity(exhaustive=True), drop_emptied=True)
+    assert rows_of(kept, "doc_id", "text") == rows[:1]
 
 
 def test_a_bucket_of_several_large_groups_is_paired_in_small_tiles(spark):
@@ -101,12 +130,10 @@ def test_only_later_occurrences_go_and_other_columns_stay(spark):
     assert rows_of(drop_repeated_lines(documents(spark, rows), drop_emptied=True)) == rows_of(expected)
 
 
-def test_fingerprints_within_the_sure_distance_always_share_a_bucket():
-    chance = random.Random(2)
-    for similarity in (LineSimilarity(), LineSimilarity(sure_bits=4, blocks=7)):
-        for _ in range(200):
-            differing = sum(1 << bit for bit in chance.sample(range(64), similarity.sure_bits))
-            assert any(not differing & mask for mask in similarity.masks())
+@pytest.mark.parametrize("options", [{"min_similarity": 0}, {"max_bit_share": 2}])
+def test_shares_outside_the_unit_interval_are_refused(options):
+    with pytest.raises(ValueError):
+        LineSimilarity(**options)
 
 
 def test_no_documents_give_no_rows(spark, empty_corpus):

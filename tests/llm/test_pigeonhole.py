@@ -1,46 +1,73 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from erario.llm.line_dedup import LineSimilarity
-from erario.llm.pigeonhole import CROWD, bucket_shards, mated_fingerprints
+from erario.llm import pigeonhole
+from erario.llm.pigeonhole import CROWD, bucket_shards, meetings
+from erario.llm.sparse_simhash import line_fingerprints
 from tests.builders import frame
+from tests.llm.corpora import prose, text_of
+from tests.support import rows_of
 
-MASKS = LineSimilarity().masks()
 
+def _reworded(words, share, chance):
+    return text_of(word if chance.random() > share else prose(1, chance.random())[0] for word in words)
 
-def _scattered_fingerprints():
-    """Lone fingerprints, pairs at every distance up to 15 bits, and a cloud around one centre."""
-    chance = random.Random(1)
 
-    def moved(origin, n_bits):
-        return origin ^ sum(1 << bit for bit in chance.sample(range(64), n_bits))
+def _buckets(lines):
+    """The members of each bucket, with their sketches."""
+    buckets = defaultdict(list)
+    for prints in line_fingerprints(pa.array(lines), 0.8):
+        for row, blocks, quorum, sketch in zip(prints.rows.tolist(), prints.blocks, prints.quorum, prints.sketches()):
+            for number in np.flatnonzero(quorum):
+                buckets[prints.scale, number, blocks[number]].append((row, int.from_bytes(sketch.tobytes())))
+    return list(buckets.values())
 
-    origins = [chance.getrandbits(64) for _ in range(400)]
-    pairs = [moved(origin, number % 16) for number, origin in enumerate(origins[:200])]
-    cloud = [moved(origins[-1], 6) for _ in range(200)]
-    return [int.from_bytes(value.to_bytes(8), signed=True) for value in origins + pairs + cloud]
+
+def test_bits_are_balanced_and_differ_the_more_the_more_words_change():
+    chance, originals = random.Random(1), [prose(55, n) for n in range(200)]
+
+    def bits(share, spelling=str):
+        (prints,) = line_fingerprints(pa.array(spelling(_reworded(words, share, chance)) for words in originals), 1)
+        return np.unpackbits(prints.blocks.view(np.uint8))
+
+    distances = [(bits(0) != bits(share)).mean() for share in (0.02, 0.1, 0.3, 1)]
+    assert distances == sorted(distances)
+    assert distances[1] < 0.25
+    sharing_nothing = (bits(0) != bits(0, str.upper)).mean()
+    assert (bits(0).mean(), sharing_nothing) == pytest.approx((0.5, 0.5), abs=0.03)
 
 
 @pytest.mark.parametrize("crowd", [3, 1000])
-def test_mates_are_those_of_comparing_all_pairs_and_the_members_of_crowds(spark, crowd):
-    prints, expected = _scattered_fingerprints(), set()
-    for one in prints:
-        for mask in MASKS:
-            bucket = [other for other in prints if not (one ^ other) & mask]
-            if len(bucket) >= crowd or sum(((one ^ other) % 2**64).bit_count() <= 10 for other in bucket) > 1:
-                expected.add(one)
-    rows = frame(spark, "fingerprint long", [(value,) for value in prints]).repartition(3)
-    found = mated_fingerprints(rows, MASKS, 10, per_shard=100, crowd=crowd)
-    assert 200 < len(expected) < 600
-    assert sorted(row.fingerprint for row in found.collect()) == sorted(expected)
+def test_meetings_are_the_close_pairs_of_small_buckets_and_the_members_of_crowds(spark, monkeypatch, crowd):
+    chance, originals = random.Random(2), [prose(1 + n % 60, n) for n in range(300)]
+    lines = [*map(text_of, originals), *(_reworded(words, n % 5 / 8, chance) for n, words in enumerate(originals))]
+    lines += [_reworded(originals[-1], 0.05, chance) for _ in range(100)]
+    pairs, crowded = [], []
+    for members in _buckets(lines):
+        if len(members) >= crowd:
+            crowded += [(row,) for row, _ in members]
+        else:
+            pairs += [(a, b) for (a, one), (b, other) in combinations(members, 2) if (one ^ other).bit_count() <= 30]
+
+    monkeypatch.setattr(pigeonhole, "MEMBERS_PER_SHARD", 500)
+    rows = frame(spark, "line_id long, line string", list(enumerate(lines))).repartition(3)
+    found = rows_of(meetings(rows, 0.8, 30, per_shard=3000, crowd=crowd), "line_id", "other_line_id")
+    assert len(pairs) > 1000
+    assert [row for row in found if row[1] is not None] == sorted(pairs)
+    assert [row[:1] for row in found if row[1] is None] == sorted(crowded)
 
 
 def test_a_hot_bucket_is_never_gathered_and_loses_no_member(spark):
-    n_rows, n_tasks, mask = 40_000, 8, -1 << 32
-    hot = spark.range(n_rows, numPartitions=n_tasks).toDF("fingerprint")
-    loads = dict(bucket_shards(hot, [mask], 1).groupBy("shard").agg(F.sum(F.length("members") / 8)).collect())
-    assert loads.pop(0) == n_tasks * CROWD
-    assert list(loads.values()) == [n_rows / n_tasks] * n_tasks
-    assert mated_fingerprints(hot, [mask], 1).count() == n_rows
+    n_rows, n_tasks, line = 8_000, 8, text_of(prose(30, 1))
+    n_buckets = len(_buckets([line]))
+    hot = spark.range(n_rows, numPartitions=n_tasks).toDF("line_id").withColumn("line", F.lit(line))
+    loads = dict(bucket_shards(hot, 0.8, 1).groupBy("surplus").agg(F.sum(F.length("members") / 28)).collect())
+    assert loads.pop(0) == n_tasks * CROWD * n_buckets
+    assert list(loads.values()) == [(n_rows / n_tasks - CROWD) * n_buckets] * n_tasks
+    assert meetings(hot, 0.8, 1).count() == n_rows * n_buckets
