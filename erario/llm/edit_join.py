@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, expand_ranges, map_batches, offsets_of
-from erario.llm.edit_similarity import greedy_edits, within_edits
+from erario.llm.edit_similarity import allowed_edits, are_within
 from erario.llm.staging import Stage
 
 BLOCK_CHARACTERS = 1 << 19
@@ -127,7 +127,7 @@ def _batches_of_like_size(reaches: np.ndarray, gaps: np.ndarray) -> Iterator[np.
 
 
 def _tile_links(longer: _Block, shorter: _Block, min_similarity: float) -> Iterator[tuple[int, int]]:
-    allowed = np.floor(np.round(longer.lengths * (1 - min_similarity), 6)).astype(np.int64)
+    allowed = allowed_edits(longer.lengths, min_similarity)
     # Unrelated texts differ in over two thirds of their characters, so they use up their edits within this reach.
     reaches = allowed * 3 // 2 + 12
     profiles, other_profiles = _profiles(longer, shorter)
@@ -149,7 +149,7 @@ def _tile_links(longer: _Block, shorter: _Block, min_similarity: float) -> Itera
             for one, other in zip(ones[close], others[close]):
                 group, other_group = int(groups[one]), int(other_groups[other])
                 texts, most = (longer.lines[one], shorter.lines[other]), int(allowed[one])
-                if group != other_group and (greedy_edits(*texts) <= most or within_edits(*texts, most)):
+                if group != other_group and are_within(*texts, most):
                     all_groups[all_groups == other_group] = group
                     yield group, other_group
 

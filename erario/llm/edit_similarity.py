@@ -55,16 +55,24 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
     return distance <= allowed
 
 
+def are_within(one: str, other: str, allowed: int) -> bool:
+    """``within_edits``, which is computed only where the greedy alignment isn't good enough."""
+    return greedy_edits(one, other) <= allowed or within_edits(one, other, allowed)
+
+
+def allowed_edits(longer: np.ndarray, min_similarity: float) -> np.ndarray:
+    """How many edits leave two texts similar, given the length of the longer one."""
+    return np.floor(np.round(longer * (1 - min_similarity), 6)).astype(np.int64)
+
+
 def _judge_pairs(ones: pa.Array, others: pa.Array, allowed: pa.Array) -> pa.Array:
-    pairs = zip(ones.to_pylist(), others.to_pylist(), allowed.to_pylist())
-    verdicts = (greedy_edits(one, other) <= most or within_edits(one, other, most) for one, other, most in pairs)
-    return pa.array(verdicts, pa.bool_())
+    return pa.array(map(are_within, ones.to_pylist(), others.to_pylist(), allowed.to_pylist()), pa.bool_())
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether one minus the Levenshtein distance over the longer length reaches ``min_similarity``.
 
-    Neither text may be null. The distance itself is computed only where the greedy alignment isn't good enough.
+    Neither text may be null.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")

@@ -13,7 +13,6 @@ that the chains leave in different groups are verified after that.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,19 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.arrays import let
-from erario.llm.batches import Columns, expand_ranges, map_batches, map_pieces, offsets_of
+from erario.llm.batches import Columns, expand_ranges, map_pieces, offsets_of
+from erario.llm.crowds import chains, links_in_crowds
 from erario.llm.documents import KEY, texts_of, with_findings, with_text
 from erario.llm.edit_join import links_across_groups
 from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
 from erario.llm.pigeonhole import SKETCH, meetings
-from erario.llm.simhash import bit_distance
 from erario.llm.sparse_simhash import SKETCH_BITS
 from erario.llm.staging import Stage, keep, workspace
 from erario.llm.words import WORD, split_words
-from erario.operators.groups import first_per_key, with_summary
-
-TILE_SIDE = 1024
+from erario.operators.groups import first_per_key
 
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of CJK text.
 _WIDE_PUNCTUATION = r"\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}"
@@ -72,11 +69,6 @@ class LineSimilarity:
         """In how many bits two sketches may differ."""
         return int(self.max_bit_share * SKETCH_BITS)
 
-    def meet(self) -> Column:
-        """Whether a bucket member and an ``other_`` one are worth comparing."""
-        close = sum(bit_distance(word, f"other_{word}") for word in SKETCH) <= self.max_bits
-        return (F.col("bucket") == F.col("other_bucket")) & close
-
 
 def normalise(lines: pa.Array) -> pa.Array:
     """The lines in lower case, with 0 for each digit and one space for each run of punctuation and white space."""
@@ -100,57 +92,9 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     return firsts.select(*_PLACE, "line", F.monotonically_increasing_id().alias("line_id"))
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
-
-
-def _successive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        yield {
-            **{name: batch[name][:-1] for name in batch.schema.names},
-            **{f"other_{name}": batch[name][1:] for name in batch.schema.names},
-        }
-
-
-def _chains(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Pair each bucket member with the next. Range partitions split a hot bucket, and ties fall anew in each bucket."""
-    order = "bucket", *SKETCH, F.xxhash64("bucket", "line_id")
-    ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
-    ddl = ", ".join(f"{side}{name} long" for side in ("", "other_") for name in members.columns)
-    return map_batches(ordered, _successive_rows, ddl).where(similarity.meet())
-
-
-def pairs_across_groups(members: DataFrame, stage: Stage, side: int = TILE_SIDE) -> DataFrame:
-    """Each two lines that share a ``bucket`` but not a ``group``, once, and the ``tile`` in which they are paired.
-
-    One of the two is a stray, outside the bucket's largest group, so a bucket of one group is never
-    joined. Elsewhere strays and members are dealt into tiles of about ``side`` by ``side``, which
-    bounds the rows and the work of a join key however crowded its bucket is.
-    """
-    sizes = members.groupBy("bucket", "group").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / side).alias("n_rows"),
-        F.ceil(F.sum("count") / side).alias("n_columns"),
-    )
-    mixed = stage(with_summary(members, buckets, ["bucket"]).where(F.col("n_rows") > 0))
-
-    def tiled(lines: DataFrame, one: str, every: str) -> DataFrame:
-        lines = lines.withColumn(one, F.pmod(F.xxhash64("line_id"), F.col(f"n_{one}s")))
-        lines = lines.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-        return lines.select(*members.columns, "largest", F.xxhash64("bucket", "row", "column").alias("tile"))
-
-    strays = tiled(mixed.where(F.col("group") != F.col("largest")), one="row", every="column")
-    others = _as_other(tiled(mixed, one="column", every="row"))
-    together = (F.col("tile") == F.col("other_tile")) & (F.col("bucket") == F.col("other_bucket"))
-    once = (F.col("other_group") == F.col("largest")) | (F.col("other_group") > F.col("group"))
-    return strays.join(others, together & once)
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     pairs = pairs.select(F.least(*_ENDS).alias(_ENDS[0]), F.greatest(*_ENDS).alias(_ENDS[1])).distinct()
-    lines = suspects.select("line_id", "line").hint("merge")
-    compared = pairs.join(lines, _ENDS[0]).join(_as_other(lines), _ENDS[1])
+    compared = pairs.join(lines, "line_id").join(lines.toDF("other_line_id", "other_line"), "other_line_id")
     return compared.where(is_similar(F.col("line"), F.col("other_line"), similarity.min_similarity)).select(*_ENDS)
 
 
@@ -169,15 +113,17 @@ def _alike_groups(lines: DataFrame, similarity: LineSimilarity, stage: Stage) ->
         wanted = stage(met.select(F.explode(F.array(*_ENDS)).alias("line_id")).distinct())
         suspects = stage(lines.join(wanted, "line_id", "left_semi"))
 
-    neighbours = pairs.where("nearest").select(*_ENDS).union(_chains(crowds, similarity).select(*_ENDS))
-    chained = linked_groups(_verified(neighbours, suspects, similarity))
+    texts = suspects.select("line_id", "line").hint("merge")
+    neighbours = pairs.where("nearest").select(*_ENDS).union(chains(crowds, similarity.max_bits))
+    chained = linked_groups(_verified(neighbours, texts, similarity))
     if similarity.exhaustive:
         missed = links_across_groups(_with_group(suspects, chained), similarity.min_similarity, stage)
     else:
         others = _with_group(_with_group(pairs.where("NOT nearest"), chained), chained, "other_")
-        in_crowds = pairs_across_groups(stage(_with_group(crowds, chained)), stage).where(similarity.meet())
-        across = others.where(F.col("group") != F.col("other_group")).select(*_ENDS).union(in_crowds.select(*_ENDS))
-        missed = _verified(across, suspects, similarity)
+        members = stage(_with_group(crowds, chained))
+        missed = _verified(others.where(F.col("group") != F.col("other_group")), texts, similarity).union(
+            links_in_crowds(members, texts, similarity.min_similarity, similarity.max_bits, stage)
+        )
     return _with_group(suspects.drop("line"), linked_groups(chained.union(missed)))
 
 

@@ -2,14 +2,16 @@ import random
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import duckdb
 import pytest
 
 from erario.llm import line_dedup, staging
+from erario.llm.crowds import links_in_crowds, tiles
 from erario.llm.edit_similarity import within_edits
-from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines, pairs_across_groups, repeated_lines
+from erario.llm.line_dedup import LineSimilarity, drop_repeated_lines, repeated_lines
 from erario.llm.reports import line_dedup_report
 from erario.llm.staging import workspace
 from tests.builders import frame
@@ -59,9 +61,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     assert max(map(len, groups.values())) > 15
     assert rows_of(line_dedup_report(spark, write_corpus(tmp_path, rows)), "doc_id", "text") == in_order(expected)
 
-    rows = [row for row in rows if row[1] is not None]
     exhaustively = drop_repeated_lines(documents(spark, rows), LineSimilarity(exhaustive=True))
-    assert rows_of(exhaustively, "doc_id", "text") == in_order(_by_all_pairs(rows)[0])
+    assert rows_of(exhaustively.fillna({"text": ""}), "doc_id", "text") == in_order(expected)
 
 
 def test_fingerprints_find_nine_in_ten_of_the_merges_of_all_pairs_without_a_product(spark, sample_dir, monkeypatch):
@@ -110,11 +111,30 @@ def test_a_bucket_of_several_large_groups_is_paired_in_small_tiles(spark):
     places = [(bucket, group) for bucket, groups in groups_by_bucket.items() for group in groups]
     members = [(line_id, *place) for line_id, place in enumerate(places)]
     with workspace(spark) as stage:
-        found = pairs_across_groups(frame(spark, "line_id long, bucket long, group long", members), stage, side=10)
-        pairs = rows_of(found, "tile", "line_id", "other_line_id")
-    expected = [[a[0], b[0]] for a, b in combinations(members, 2) if a[1] == b[1] and a[2] != b[2]]
-    assert sorted(sorted(ends) for _, *ends in pairs) == expected
-    assert max(Counter(tile for tile, *_ in pairs).values()) < 400 < len(pairs) / 30
+        found = tiles(frame(spark, "line_id long, bucket long, group long", members), stage, side=10).collect()
+    seats = [list(rows) for _, rows in groupby(sorted(found, key=itemgetter("tile")), itemgetter("tile"))]
+    facing = [(a, b) for rows in seats for a in rows if a.stray for b in rows if not b.stray]
+    expected = {frozenset((a[0], b[0])) for a, b in combinations(members, 2) if a[1] == b[1] and a[2] != b[2]}
+    assert {frozenset((a.line_id, b.line_id)) for a, b in facing if a.group != b.group} == expected
+    assert max(Counter(a.tile for a, _ in facing).values()) < 400 < len(expected) / 30
+
+
+def test_tiles_link_the_groups_that_all_pairs_in_their_buckets_would_link(spark):
+    chance = random.Random(4)
+    lines = ["".join(chance.choices("ab", k=chance.randint(13, 15))) for _ in range(90)]
+    buckets = [set(chance.sample(range(4), 2)) for _ in lines]
+    members = [(n, bucket, max(n, 20), 0, 0) for n in range(len(lines)) for bucket in buckets[n]]
+    members = frame(spark, "line_id long, bucket long, group long, sketch_0 long, sketch_1 long", members)
+    with workspace(spark) as stage:
+        links = links_in_crowds(members, frame(spark, "line_id long, line string", enumerate(lines)), 0.85, 0, stage, 9)
+        linked = set(map(frozenset, links.collect()))
+    meeting = ((a, b) for a, b in combinations(range(len(lines)), 2) if buckets[a] & buckets[b])
+    allowed = [len(line) * 3 // 20 for line in lines]
+    similar = [(a, b) for a, b in meeting if within_edits(lines[a], lines[b], max(allowed[a], allowed[b]))]
+    expected = {frozenset((max(a, 20), max(b, 20))) for a, b in similar}
+    groups = groups_of(range(20, 90), lambda *pair: frozenset(pair) in expected)
+    assert 5 < len(set(map(frozenset, groups.values()))) < 65
+    assert groups_of(range(20, 90), lambda *pair: frozenset(pair) in linked) == groups
 
 
 def test_only_later_occurrences_go_and_other_columns_stay(spark):
