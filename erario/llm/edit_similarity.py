@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How many words are compared at a time while they agree.
+_RUN = 64
 # How many words to pass over on each side in search of two that agree again, fewest first.
 _SKIPS = [(left, total - left) for total in range(1, 17) for left in range(total + 1)]
 # Each takes one bit per character of the text, so large alphabets are not held whole.
 _CACHED_CHARACTERS = 256
+# Up to this length, Spark's own distance is quicker than a call to Python.
+_SHORT = 128
 
 
 def greedy_edits(one: str, other: str) -> int:
@@ -20,8 +26,8 @@ def greedy_edits(one: str, other: str) -> int:
     left, right = one.split(" "), other.split(" ")
     at, other_at, edits = 0, 0, 0
     while at < len(left) or other_at < len(right):
-        if left[at : at + 1] == right[other_at : other_at + 1]:
-            at, other_at = at + 1, other_at + 1
+        if agreeing := sum(takewhile(bool, map(eq, left[at : at + _RUN], right[other_at : other_at + _RUN]))):
+            at, other_at = at + agreeing, other_at + agreeing
             continue
         places = ((at + skip, other_at + other_skip) for skip, other_skip in _SKIPS)
         to, other_to = next(((a, b) for a, b in places if left[a : a + 2] == right[b : b + 2]), (len(left), len(right)))
@@ -77,4 +83,6 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
     in_reach = F.abs(F.length(one) - F.length(other)) <= allowed
-    return in_reach & F.arrow_udf(_judge_pairs, "boolean")(one, other, allowed)
+    passes_if_short = (longer > _SHORT) | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    long_texts = (F.when(longer > _SHORT, text).otherwise("") for text in (one, other))
+    return in_reach & passes_if_short & F.arrow_udf(_judge_pairs, "boolean")(*long_texts, allowed)

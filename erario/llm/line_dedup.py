@@ -39,7 +39,7 @@ _WIDE_PUNCTUATION = r"\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01
 _ASCII_FOLDING = bytes.maketrans(
     (string.digits + string.punctuation).encode(), b"0" * len(string.digits) + b" " * len(string.punctuation)
 )
-_SURVIVES_NORMALISING = rf"[^\s\p{{Punct}}{_WIDE_PUNCTUATION}]"
+_SURVIVES_NORMALISING = f"[^[:space:][:punct:]{_WIDE_PUNCTUATION}]"
 
 # What identifies one occurrence of a line, in order of precedence.
 _PLACE = (*KEY, "line_no")
@@ -84,6 +84,15 @@ def _normalised_lines(piece: pa.RecordBatch) -> Columns:
     return {**keys, "line_no": expand_ranges(0, sizes), "line": normalise(lines.flatten())}
 
 
+def _worded_lines(piece: pa.RecordBatch) -> Columns:
+    """The numbers of each text's lines that don't normalise to nothing."""
+    lines = pc.split_pattern(piece["text"], "\n")
+    sizes = lines.value_lengths().to_numpy()
+    worded = np.flatnonzero(pc.match_substring_regex(lines.flatten(), _SURVIVES_NORMALISING))
+    numbers = pa.ListArray.from_arrays(np.searchsorted(worded, offsets_of(sizes)), expand_ranges(0, sizes)[worded])
+    return {**{name: piece[name] for name in KEY}, "worded": numbers}
+
+
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each normalised ``line`` once, with the place of its first occurrence and a ``line_id``."""
     occurrences = map_pieces(texts, _normalised_lines, "doc_id long, text_hash long, line_no int, line string")
@@ -139,15 +148,15 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     with workspace(docs.sparkSession) as stage:
         lines = stage(_distinct_lines(texts))
         groups = _alike_groups(lines, similarity, stage)
-        numbers = F.transform(F.split("text", "\n"), lambda line, at: F.when(line.rlike(_SURVIVES_NORMALISING), at))
-        roles = texts.select(*KEY, F.array_compact(numbers).alias("worded"))
+        roles = map_pieces(texts, _worded_lines, "doc_id long, text_hash long, worded array<int>")
         places = {"first": lines, "compared": groups, "leading": first_per_key(groups, ["group"], _PLACE)}
         for role, rows in places.items():
             roles = roles.unionByName(rows.select(*KEY, F.col("line_no").alias(role)), allowMissingColumns=True)
 
         first, compared, leading = map(F.collect_list, places)
         removed = F.array_except(F.any_value("worded", True), F.concat(F.array_except(first, compared), leading))
-        found = roles.groupBy(*KEY).agg(removed.alias("removed_lines"))
+        # A document's lines are scattered over the tasks, so combining them before the shuffle would gain nothing.
+        found = roles.repartition(*KEY).groupBy(*KEY).agg(removed.alias("removed_lines"))
         return keep(found.where(F.size("removed_lines") > 0), "lines")
 
 
