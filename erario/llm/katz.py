@@ -17,27 +17,27 @@ table is collected or broadcast: blocks of text send their distinct keys to the
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.files import create_text, read_text
 from erario.llm.batches import Columns, offsets_of
-from erario.llm.sharded_tables import SHARD_SCHEMA, Entries, Layout, map_blocks
-from erario.llm.staging import keep, workspace, write_table
+from erario.llm.sharded_tables import SHARD_SCHEMA, TALLY_SIZE, Layout, Role, Source, map_blocks, with_answers
+from erario.llm.staging import Stage, keep, relay, workspace, write_table
 from erario.llm.token_blocks import (
-    build_vocabulary,
+    Tokens,
     count_tokens,
-    ngrams,
     token_blocks,
-    tokens_per_document,
+    vocabulary_layout,
     word_blocks,
+    word_counts,
+    word_keys,
 )
 from erario.scratch import new_folder
 
@@ -50,26 +50,31 @@ _UNIT = 1 << 14
 # What is added to every count in the unigram baseline.
 _BASELINE_PSEUDOCOUNT = 0.5
 
+_Save = Callable[[str, DataFrame], None]
 
-def good_turing(counts_of_counts: Sequence[int]) -> list[int]:
-    """What each count up to ``_LAST_DISCOUNTED`` gives up, in fixed point, given how many n-grams have each count.
 
-    Where too small or too regular a corpus puts Katz's ratio outside (0, 1), half an occurrence is given up.
-    """
-    n, k = counts_of_counts, _LAST_DISCOUNTED
-    trusted = (k + 1) * n[k + 1] / n[1] if n[1] else 1
-    losses = [0]
-    for count in range(1, k + 1):
+def _katz_losses(n: Sequence[float]) -> list[int | None]:
+    """None stands for a count whose discount ratio falls outside (0, 1)."""
+    trusted, losses = (_LAST_DISCOUNTED + 1) * n[_LAST_DISCOUNTED + 1] / n[1] if n[1] else 1, []
+    for count in range(1, _LAST_DISCOUNTED + 1):
         estimate = (count + 1) * n[count + 1] / (count * n[count]) if n[count] else 0
         loss = round((1 - estimate) / (1 - trusted) * count * _UNIT) if trusted < 1 else 0
-        losses.append(loss if 0 < loss < count * _UNIT else _UNIT // 2)
+        losses.append(loss if 0 < loss < count * _UNIT else None)
     return losses
 
 
-class _Lookup(NamedTuple):
-    table: str
-    layout: Layout
-    keys_of: Callable[[np.ndarray], np.ndarray]
+def good_turing(counts_of_counts: Sequence[int]) -> list[int]:
+    """What each count up to ``_LAST_DISCOUNTED`` gives up, in fixed point, given how many n-grams have each count.
+
+    Where noise or copies put a ratio outside (0, 1), the counts of counts are first smoothed by a power law (Gale
+    and Sampson, 1995). Only if a corpus is too small or too regular even for that is half an occurrence given up.
+    """
+    losses, counts = _katz_losses(counts_of_counts), np.arange(1, _LAST_DISCOUNTED + 2)
+    seen = [count for count in counts if counts_of_counts[count]]
+    if None in losses and len(seen) > 1:
+        slope, _ = np.polyfit(np.log(seen), np.log(np.take(counts_of_counts, seen)), 1)
+        losses = _katz_losses([0, *counts**slope])
+    return [0, *(loss or _UNIT // 2 for loss in losses)]
 
 
 @dataclass(frozen=True)
@@ -78,40 +83,72 @@ class KatzSummary:
 
     n_shards: int
     n_tokens: int
-    n_types: int = 0
-    unknown_mass: int = 0
-    unigram_total: int = 0
-    losses: Sequence[Sequence[int]] = ()
+    n_documents: int
+    n_types: int
+    losses: Sequence[Sequence[int]]
+    unigrams_freed: int = 0
 
     @property
     def order(self) -> int:
         """The length of the longest n-grams."""
         return len(self.losses)
 
-    def counts(self, order: int) -> _Lookup:
-        """The table from an n-gram to its count."""
-        return _Lookup(f"counts_{order}", Layout(self.n_shards, order, 1), lambda grams: grams[-order:])
+    def counts(self, order: int) -> Layout:
+        """The table from an n-gram to its count and to that of the n-gram without its first token."""
+        return Layout(self.n_shards, order, [np.add, np.maximum], answer_width=1)
 
-    def contexts(self, order: int) -> _Lookup:
-        """The table from the context of an n-gram to the three terms of its backoff weight.
+    def contexts(self, order: int) -> Layout:
+        """The table from the context of an n-gram to the four terms of its backoff weight.
 
-        They are its followers' counts, what the discounts free of them, and the followers'
-        discounted counts after the shorter context.
+        They are its followers' counts and what the discounts free of them, and both again after the shorter context.
         """
-        return _Lookup(f"contexts_{order}", Layout(self.n_shards, order - 1, 3), lambda grams: grams[-order:-1])
-
-    def lookups(self) -> Iterator[_Lookup]:
-        """All tables that scoring reads."""
-        yield from map(self.counts, range(1, self.order + 1))
-        yield from map(self.contexts, range(2, self.order + 1))
+        return Layout(self.n_shards, order - 1, [np.add] * 4, answer_width=4)
 
     def freed(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What the discount takes from each count, in fixed point."""
         return np.array([*self.losses[order - 1], 0]).take(counts, mode="clip")
 
-    def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
-        """What the discount leaves of each count, in fixed point."""
-        return counts * _UNIT - self.freed(order, counts)
+
+class _Evidence(Tokens):
+    """A token block, with what it was answered in the columns ``counts_<order>`` and ``contexts_<order>``."""
+
+    def __init__(self, block: pa.RecordBatch, summary: KatzSummary, order: int):
+        super().__init__(block)
+        self.summary, self.grams = summary, self.ngrams(order)
+
+    def counts(self, order: int) -> np.ndarray:
+        """The count of the n-gram that ends at each token."""
+        if order == 1:
+            return self.unigram_counts(self.summary.n_documents)
+        return self.summary.counts(order).values_for(self.grams[-order:], self.block[f"counts_{order}"])[0]
+
+    def open_contexts(self, order: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that have to look their context up, and its keys.
+
+        Most needn't: a discounted n-gram shows that its context has no reserve, and the context's count is
+        that of the shorter n-gram at the token before.
+        """
+        is_open = (counts == 0) | (counts > _LAST_DISCOUNTED)
+        is_open[self.starts] = True
+        at = np.flatnonzero(is_open)
+        return at, self.grams[-order:-1].take(at, axis=1)
+
+    def probabilities(self, order: int, unigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's probability given the ``order - 1`` before it, that context's total, and the n-gram's count."""
+        summary, counts = self.summary, unigrams if order == 1 else self.counts(order)
+        kept = counts * _UNIT - summary.freed(order, counts)
+        if order == 1:
+            total, freed = _with_reserve(summary.n_tokens, summary.unigrams_freed)
+            return np.where(counts > 0, kept, freed) / total, np.full(len(counts), total), counts
+        shorter, shorter_totals, shorter_counts = self.probabilities(order - 1, unigrams)
+        at, keys = self.open_contexts(order, counts)
+        count, freed, *covered = summary.contexts(order).values_for(keys, self.block[f"contexts_{order}"])
+        totals = np.roll(shorter_counts, 1) * _UNIT
+        totals[at], freed = _with_reserve(count, freed)
+        uncovered = (shorter_totals[at] - covered[0] * _UNIT + covered[1]) / shorter_totals[at]
+        probabilities = kept / totals
+        probabilities[at] += (counts[at] == 0) * (freed / totals[at] / uncovered) * shorter[at]
+        return probabilities, totals, counts
 
 
 def _with_reserve(count: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,37 +157,101 @@ def _with_reserve(count: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.
     return count * _UNIT + reserve, freed + reserve
 
 
-def _probabilities(summary: KatzSummary, found: dict[str, np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's probability given the ``order - 1`` tokens before it, and the total of that context."""
-    kept = summary.discounted(order, found[summary.counts(order).table][0])
-    if order == 1:
-        return np.where(kept > 0, kept, summary.unknown_mass) / summary.unigram_total, summary.unigram_total
-    shorter, shorter_total = _probabilities(summary, found, order - 1)
-    count, freed, covered = found[summary.contexts(order).table]
-    total, freed = _with_reserve(count, freed)
-    weight = (freed / total) / ((shorter_total - covered) / shorter_total)
-    return np.where(kept > 0, kept / total, weight * shorter), total
+def _occurrences(block: pa.RecordBatch, summary: KatzSummary, order: int) -> np.ndarray:
+    tokens = _Evidence(block, summary, order)
+    return np.vstack([tokens.grams, tokens.taught(), tokens.counts(order - 1)])
+
+
+def _weight_terms(shard: pa.RecordBatch, summary: KatzSummary, order: int) -> np.ndarray:
+    *context, _, counts, shorter = summary.counts(order).entries(shard)
+    return np.stack([*context, counts, summary.freed(order, counts), shorter, summary.freed(order - 1, shorter)])
+
+
+def _ngram_keys(block: pa.RecordBatch, order: int) -> np.ndarray:
+    return Tokens(block).ngrams(order)
+
+
+def _context_keys(block: pa.RecordBatch, summary: KatzSummary, order: int) -> np.ndarray:
+    tokens = _Evidence(block, summary, order)
+    return tokens.open_contexts(order, tokens.counts(order))[1]
 
 
 def _score_block(block: pa.RecordBatch, summary: KatzSummary) -> Columns:
-    grams, lengths = ngrams(block, summary.order), tokens_per_document(block)
-    found = {table: layout.values_for(keys_of(grams), block[table]) for table, layout, keys_of in summary.lookups()}
-    scores = np.log10(_probabilities(summary, found, summary.order)[0])
-    counts = found[summary.counts(1).table][0]
+    tokens = _Evidence(block, summary, summary.order)
+    counts = tokens.counts(1)
+    scores = np.log10(tokens.probabilities(summary.order, counts)[0])
     baseline = (counts + _BASELINE_PSEUDOCOUNT) / (summary.n_tokens + _BASELINE_PSEUDOCOUNT * (summary.n_types + 1))
-    starts = offsets_of(lengths)[:-1]
     return {
         "doc_id": block["doc_ids"].flatten(),
-        "n_tokens": lengths,
-        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-        "unigram_score": np.add.reduceat(np.log10(baseline), starts),
-        "score": np.add.reduceat(scores, starts),
-        "token_scores": pa.ListArray.from_arrays(offsets_of(lengths), scores),
+        "n_tokens": tokens.lengths,
+        "n_known": np.add.reduceat(counts > 0, tokens.starts, dtype=np.int64),
+        "unigram_score": np.add.reduceat(np.log10(baseline), tokens.starts),
+        "score": np.add.reduceat(scores, tokens.starts),
+        "token_scores": pa.ListArray.from_arrays(offsets_of(tokens.lengths), scores),
     }
 
 
-def _block_keys(block: pa.RecordBatch, lookup: _Lookup, order: int) -> np.ndarray:
-    return lookup.keys_of(ngrams(block, order))
+def _scores(blocks: DataFrame, contexts: dict[int, DataFrame], summary: KatzSummary, per_token: bool) -> DataFrame:
+    """Score token blocks that have been answered the counts of all their n-grams."""
+    with workspace(blocks.sparkSession) as stage:
+        answered = blocks
+        for order, table in contexts.items():
+            asking = blocks.select("block", "sizes", "words", f"counts_{order}")
+            keys_of = partial(_context_keys, summary=summary, order=order)
+            answers = summary.contexts(order).look_up(table, asking, keys_of)
+            answered = with_answers(answered, stage(answers), f"contexts_{order}")
+        ddl = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+        if per_token:
+            ddl += ", token_scores array<double>"
+        return keep(map_blocks(answered, partial(_score_block, summary=summary), ddl), "scores")
+
+
+def _tally(table: DataFrame) -> np.ndarray:
+    return np.array(table.agg(*(F.zeroifnull(F.sum(F.col("tally")[count])) for count in range(TALLY_SIZE))).first())
+
+
+def _learn_words(docs: DataFrame, taught: Column, advance: Stage, save: _Save) -> tuple[KatzSummary, DataFrame]:
+    """The unigram model, and the documents as token blocks."""
+    spark, n_documents = docs.sparkSession, docs.where(taught).count()
+    with workspace(spark) as stage:
+        blocks = stage(word_blocks(docs, taught))
+        n_all, n_tokens = count_tokens(blocks)
+        layout = vocabulary_layout(max(n_all // TOKENS_PER_SHARD + 1, spark.sparkContext.defaultParallelism))
+        vocabulary, answers = layout.build(Source(blocks.drop("doc_ids"), word_counts, Role.ADDS_AND_ASKS), stage)
+        save("vocabulary", vocabulary)
+        tally = _tally(vocabulary)
+        tally[min(n_documents, TALLY_SIZE - 1)] += n_documents > 0
+        summary = KatzSummary(layout.n_shards, n_tokens, n_documents, int(tally.sum()), [good_turing(tally)])
+        freed = int(np.dot(tally, summary.freed(1, np.arange(TALLY_SIZE))))
+        return replace(summary, unigrams_freed=freed), advance(token_blocks(blocks, answers, layout))
+
+
+def _learn(
+    docs: DataFrame, taught: Column, order: int, stage: Stage, advance: Stage, save: _Save, last_role: Role
+) -> tuple[KatzSummary, dict[int, DataFrame], DataFrame]:
+    """Count one order after another. Gives the context tables, and the token blocks with the counts they were told.
+
+    Each occurrence of an n-gram brings the shorter one's count along, so the terms of the backoff weights need
+    no look-up. A table of counts is offered to ``save`` and is then dropped.
+    """
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    (summary, blocks), contexts = _learn_words(docs, taught, advance, save), {}
+    for length in range(2, order + 1):
+        role, n_parts = last_role if length == order else Role.ADDS_AND_ASKS, length - 1
+        with workspace(docs.sparkSession) as hold:
+            with workspace(docs.sparkSession) as briefly:
+                occurrences = Source(blocks.drop("doc_ids"), partial(_occurrences, summary=summary, order=length), role)
+                counts, answers = summary.counts(length).build(occurrences, briefly, n_parts)
+                summary = replace(summary, losses=[*summary.losses, good_turing(_tally(counts))])
+                terms = Source(counts, partial(_weight_terms, summary=summary, order=length), Role.ADDS)
+                contexts[length], _ = summary.contexts(length).build(terms, stage, n_parts)
+                save(f"counts_{length}", counts)
+                save(f"contexts_{length}", contexts[length])
+                answers = hold(answers)
+            if role == Role.ADDS_AND_ASKS:
+                blocks = advance(with_answers(blocks, answers, f"counts_{length}"))
+    return summary, contexts, blocks
 
 
 class KatzModel:
@@ -170,94 +271,42 @@ class KatzModel:
         those seen in training. ``unigram_score`` is the log10 probability under add-half unigrams, as a yardstick.
         With ``per_token``, ``token_scores`` lists the terms of the score.
         """
-        summary = self.summary
-        with workspace(self.spark) as stage:
-            with workspace(self.spark) as briefly:
-                blocks = briefly(word_blocks(docs))
-                copies = max(count_tokens(blocks) // (summary.n_shards * TOKENS_PER_SHARD), 1)
-                blocks = stage(token_blocks(blocks, self._table("vocabulary"), summary.n_shards, briefly, copies))
-            answered = blocks
-            for lookup in summary.lookups():
-                keys_of = partial(_block_keys, lookup=lookup, order=summary.order)
-                answers = lookup.layout.look_up(self._table(lookup.table), blocks.drop("doc_ids"), keys_of, copies)
-                answered = answered.join(stage(answers).withColumnRenamed("answer", lookup.table), "block")
-            ddl = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-            if per_token:
-                ddl += ", token_scores array<double>"
-            return keep(map_blocks(answered, partial(_score_block, summary=summary), ddl), "scores")
-
-
-def _occurrences(block: pa.RecordBatch, order: int) -> Entries:
-    grams = ngrams(block, order)
-    return grams, np.ones((1, grams.shape[1]), np.int64)
-
-
-def _counts_of_counts(table: DataFrame, layout: Layout) -> list[int]:
-    """How many n-grams have each count that the discounts need. The last entry is for all higher counts."""
-    size = _LAST_DISCOUNTED + 3
-
-    def tally(shard: pa.RecordBatch) -> Columns:
-        counts = layout.entries(shard["entries"])[1][0]
-        return {"tally": [np.bincount(counts.clip(max=size - 1), minlength=size)]}
-
-    tallies = map_blocks(table, tally, "tally array<long>")
-    return list(tallies.agg(*(F.zeroifnull(F.sum(F.col("tally")[count])) for count in range(size))).first())
-
-
-def _weight_terms(shard: pa.RecordBatch, summary: KatzSummary) -> Entries:
-    order = summary.order
-    grams, (counts,) = summary.counts(order).layout.entries(shard["entries"])
-    (shorter_counts,) = summary.counts(order - 1).layout.values_for(grams[1:], shard["answer"])
-    return grams[:-1], np.stack([counts, summary.freed(order, counts), summary.discounted(order - 1, shorter_counts)])
-
-
-def _write_contexts(counts: DataFrame, shorter_counts: DataFrame, summary: KatzSummary, folder: str) -> None:
-    """Sum the terms of the backoff weights for the summary's highest order."""
-    order, shards = summary.order, counts.withColumnRenamed("shard", "block")
-    layout, contexts = summary.counts(order).layout, summary.contexts(order)
-    with workspace(counts.sparkSession) as stage:
-        answers = summary.counts(order - 1).layout.look_up(
-            shorter_counts, shards, lambda shard: layout.entries(shard["entries"])[0][1:]
-        )
-        answered = shards.join(stage(answers), "block")
-        terms = contexts.layout.sum_by_key(answered, partial(_weight_terms, summary=summary))
-        write_table(terms, f"{folder}/{contexts.table}")
-
-
-def _with_unigram_totals(summary: KatzSummary, tally: Sequence[int]) -> KatzSummary:
-    total, freed = _with_reserve(summary.n_tokens, np.dot(tally, summary.freed(1, np.arange(len(tally)))))
-    return replace(summary, n_types=sum(tally), unknown_mass=int(freed), unigram_total=int(total))
-
-
-def train_katz(docs: DataFrame, order: int = 2, folder: str | None = None) -> KatzModel:
+        summary, layout, contexts = self.summary, vocabulary_layout(self.summary.n_shards), {}
+        with relay(self.spark) as advance:
+            blocks = advance(word_blocks(docs, F.lit(False)))
+            blocks = advance(token_blocks(blocks, layout.look_up(self._table("vocabulary"), blocks, word_keys), layout))
+            for order in range(2, summary.order + 1):
+                name, contexts[order] = f"counts_{order}", self._table(f"contexts_{order}")
+                answers = summary.counts(order).look_up(self._table(name), blocks, partial(_ngram_keys, order=order))
+                blocks = advance(with_answers(blocks, answers, name))
+            return _scores(blocks, contexts, summary, per_token)
+
+
+def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None) -> KatzModel:
     """Count all n-grams of all rows up to ``order``, and write the model to a new ``folder``.
 
     A text's tokens are its words and one end, so a null or empty text teaches only the end. A repeated
     row counts each time. A model of no documents knows no token and gives every text the score 0.
     The summary is written last, so a folder without it is an unfinished model and can't be opened.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "katz-model")
-    with workspace(spark) as stage:
-        with workspace(spark) as briefly:
-            blocks = briefly(word_blocks(docs))
-            n_tokens = count_tokens(blocks)
-            n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, spark.sparkContext.defaultParallelism)
-            vocabulary = write_table(build_vocabulary(blocks, n_shards), f"{folder}/vocabulary")
-            blocks = stage(token_blocks(blocks, vocabulary, n_shards, briefly).select("sizes", "words"))
-
-        summary, shorter_counts = KatzSummary(n_shards, n_tokens), None
-        for length in range(1, order + 1):
-            name, layout, _ = summary.counts(length)
-            counts = write_table(layout.sum_by_key(blocks, partial(_occurrences, order=length)), f"{folder}/{name}")
-            tally = _counts_of_counts(counts, layout)
-            summary = replace(summary, losses=[*summary.losses, good_turing(tally)])
-            if length == 1:
-                summary = _with_unigram_totals(summary, tally)
-            else:
-                _write_contexts(counts, shorter_counts, summary, folder)
-            shorter_counts = counts
+
+    def save(name: str, table: DataFrame) -> None:
+        write_table(table, f"{folder}/{name}")
+
+    with workspace(spark) as stage, relay(spark) as advance:
+        summary, _, _ = _learn(docs, F.lit(True), order, stage, advance, save, Role.ADDS)
     create_text(spark, f"{folder}/summary.json", json.dumps(asdict(summary)))
     return KatzModel(spark, folder)
+
+
+def learn_and_score(docs: DataFrame, taught: Column, order: int = 3) -> tuple[DataFrame, KatzSummary]:
+    """The scores and the summary of ``train_katz(docs.where(taught), order).score(docs)``, without keeping the model.
+
+    The shuffle that counts an n-gram also tells its occurrences the count, and each table is dropped once it
+    has been used, so this takes about half the time and the disk.
+    """
+    with workspace(docs.sparkSession) as stage, relay(docs.sparkSession) as advance:
+        summary, contexts, blocks = _learn(docs, taught, order, stage, advance, lambda *_: None, Role.ADDS_AND_ASKS)
+        return _scores(blocks, contexts, summary, per_token=False), summary

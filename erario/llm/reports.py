@@ -13,7 +13,7 @@ from erario.llm.decontamination import benchmark_matches
 from erario.llm.documents import KEY, beside, read_corpus_table, texts_of
 from erario.llm.fill_in_middle import fill_in_middle, restored
 from erario.llm.identifiers import KINDS
-from erario.llm.katz import train_katz
+from erario.llm.katz import learn_and_score
 from erario.llm.license_scan import find_licenses
 from erario.llm.license_templates import BASE_PHRASES, TEMPLATES
 from erario.llm.line_dedup import repeated_lines, without_lines
@@ -76,13 +76,13 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a Katz trigram model of four fifths of them, beside a unigram baseline."""
     docs = read_corpus_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
-    model = train_katz(docs.where(~held_out), order=3)
-    return model.score(docs).select(
+    scores, summary = learn_and_score(docs, ~held_out, order=3)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.summary.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(summary.n_tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
         F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),

@@ -1,148 +1,222 @@
 """Hash-partitioned tables from integer keys to integer values, for statistics with about one entry per token.
 
 A Spark row per n-gram would cost several times the text itself in every shuffle. Here a task first
-merges the repeats in its block, which also disarms hot keys, and then sends all that it has for one
-shard as a single packed row. Keys and values are matrices with one column per entry.
+merges the repeats in its block, and then sends all that it has for one shard as a single packed row.
+Keys and values are matrices with one column per entry.
+
+A hot key still comes from every block. So a shard takes its rows in helpings of bounded size, first those
+that add to it and then those that only ask, and never holds more than its own entries and one helping.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.batches import Columns, map_batches, stable_order
+from erario.llm.batches import Columns, map_batches, map_groups, stable_order
+from erario.llm.staging import Stage
 from erario.llm.varints import pack, unpack
+from erario.operators.groups import union_all
 
-Entries = tuple[np.ndarray, np.ndarray]
+# ``tally`` says how many entries have each count. Its last element is for all higher counts.
+SHARD_SCHEMA = "shard long, entries binary, tally array<long>"
+TALLY_SIZE = 8
 
-SHARD_SCHEMA = "shard long, entries binary"
+HELPING_BYTES = 16 << 20
+# A row that both adds and asks has to wait for all others, so only so many blocks may send such rows.
+MOST_WAITING_BLOCKS = 1 << 16
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# All keys of a shard have nearly the same hash, so within it they are told apart by another.
+_REMIXER = np.uint64(0xBF58476D1CE4E5B9)
+
+
+class Role(IntEnum):
+    """What the rows of a source want of a table, in the order in which they are served."""
+
+    ADDS = 0
+    ADDS_AND_ASKS = 1
+    ASKS = 2
+
+
+@dataclass(frozen=True)
+class Source:
+    """Rows that are whole blocks, and the keys of a block above the values that it adds, if any.
+
+    Those that ask have a unique number as ``block``.
+    """
 
+    blocks: DataFrame
+    entries_of: Callable[[pa.RecordBatch], np.ndarray]
+    role: Role
 
-def pack_entries(matrix: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
-    """One binary value for each run of ``counts`` entries, or one for them all."""
+
+def _pack_entries(matrix: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
     return pack(matrix.T.ravel(), None if counts is None else counts * len(matrix))
 
 
-def unpack_entries(packed: pa.Array, width: int) -> np.ndarray:
-    """The matrix of all entries in the binary values."""
-    return np.ascontiguousarray(unpack(packed)[0].reshape(-1, width).T)
+def _unpack_entries(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = unpack(packed)
+    return values.reshape(-1, width).T, counts // width
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def map_blocks(blocks: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
     """Apply ``work`` to each row of a table whose rows are whole blocks."""
+    return map_batches(blocks, lambda batches: map(work, _one_by_one(batches)), ddl)
 
-    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (work(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
-    return map_batches(blocks, one_by_one, ddl)
+def _ranks(keys: np.ndarray, mixer: np.uint64 = _MIXER) -> np.ndarray:
+    """A 40-bit hash of each key."""
+    mixed = keys[0].view(np.uint64) * mixer
+    for part in keys[1:]:
+        mixed ^= mixed >> 29
+        mixed ^= part.view(np.uint64)
+        mixed *= mixer
+    return (mixed >> 24).view(np.int64)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and each key's place among them."""
-    order = stable_order(keys[-1])
-    for part in keys[-2::-1]:
-        order = order[stable_order(part[order])]
-    ordered = keys.take(order, axis=1)
-    is_new, places = np.ones(len(order), bool), np.empty_like(order)
-    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
-    places[order] = np.cumsum(is_new) - 1
-    return ordered.compress(is_new, axis=1), places
+def _distinct(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, in the order of rank and then key, and each key's place among them."""
+    order = stable_order(ranks)
+    ranks = ranks[order]
+    tied = np.flatnonzero(ranks[1:] == ranks[:-1])
 
+    def unequal() -> np.ndarray:
+        return (keys.take(order[tied], axis=1) != keys.take(order[tied + 1], axis=1)).any(axis=0)
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> Entries:
-    keys, places = _distinct(keys)
-    sums = np.zeros((len(values), keys.shape[1]), np.int64)
-    for total, terms in zip(sums, values):
-        np.add.at(total, places, terms)
-    return keys, sums
+    if (clashes := unequal()).any():
+        mixed_up = np.flatnonzero(np.isin(ranks, ranks[tied[clashes]]))
+        order[mixed_up] = order[mixed_up][np.lexsort([*keys[:, order[mixed_up]], ranks[mixed_up]])]
+        clashes = unequal()
+    is_new, places = np.ones(len(order), bool), np.empty_like(order)
+    is_new[tied + 1] = clashes
+    places[order] = np.cumsum(is_new) - 1
+    return order.compress(is_new), places
 
 
-def _deal(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts the keys by shard, the shards that get any, and how many each gets."""
-    mixed = np.zeros(keys.shape[1], np.uint64)
-    for part in keys:
-        mixed = (mixed ^ (mixed >> 29) ^ part.view(np.uint64)) * _MIXER
-    shards = ((mixed >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-    return stable_order(shards), *np.unique(shards, return_counts=True)
+def _helpings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= HELPING_BYTES and batch["role"][-1].as_py() != Role.ADDS_AND_ASKS:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is dealt out, and how many integers make a key and a value.
+    """How a table is dealt out, how many integers make a key, and how each value merges. The first is a count.
 
-    The table itself is a DataFrame with one row of packed ``entries`` per ``shard``.
+    An answer has the first ``answer_width`` rows of what ``reply`` makes of a shard's number and values.
     """
 
     n_shards: int
     key_width: int
-    value_width: int
-
-    def entries(self, packed: pa.Array) -> Entries:
-        """The keys and values in packed entries."""
-        matrix = unpack_entries(packed, self.key_width + self.value_width)
-        return matrix[: self.key_width], matrix[self.key_width :]
-
-    def sum_by_key(
-        self,
-        blocks: DataFrame,
-        entries_of: Callable[[pa.RecordBatch], Entries],
-        finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, sums: sums,
-    ) -> DataFrame:
-        """The table of every key's summed values over all blocks. ``finish`` may turn a shard's sums into others."""
+    merges: Sequence[np.ufunc]
+    answer_width: int
+    reply: Callable[[int, np.ndarray], np.ndarray] | None = None
+
+    def entries(self, shard: pa.RecordBatch) -> np.ndarray:
+        """The keys above the values of one row of the table."""
+        return _unpack_entries(shard["entries"], self.key_width + len(self.merges))[0]
+
+    def _shards(self, ranks: np.ndarray) -> np.ndarray:
+        return (ranks >> 9) * self.n_shards >> 31
+
+    def _merged(self, keys: np.ndarray, values: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct entries, and the result of ``_distinct``. Keys beyond the last value add nothing."""
+        firsts, places = _distinct(keys, ranks)
+        entries = np.zeros((len(keys) + len(values), len(firsts)), np.int64)
+        keys.take(firsts, axis=1, out=entries[: len(keys)], mode="clip")
+        for merge, total, terms in zip(self.merges, entries[len(keys) :], values):
+            merge.at(total, places[: len(terms)], terms)
+        return entries, firsts, places
+
+    def _sent(self, source: Source, part: int, n_parts: int) -> DataFrame:
+        """The source's rows for one of ``n_parts`` ranges of shards."""
+        entries_of, role, width = source.entries_of, source.role, self.key_width
+        first, stop = (self.n_shards * bound // n_parts for bound in (part, part + 1))
 
         def send(block: pa.RecordBatch) -> Columns:
-            keys, sums = _summed(*entries_of(block))
-            order, shards, counts = _deal(keys, self.n_shards)
-            return {"shard": shards, "entries": pack_entries(np.vstack([keys, sums]).take(order, axis=1), counts)}
-
-        def merge(parts: pa.Table) -> pa.Table:
-            shard = parts["shard"][0].as_py()
-            keys, sums = _summed(*self.entries(parts["entries"].combine_chunks()))
-            return pa.table([[shard], pack_entries(np.vstack([keys, finish(shard, sums)]))], schema=parts.schema)
-
-        return map_blocks(blocks, send, SHARD_SCHEMA).groupBy("shard").applyInArrow(merge, SHARD_SCHEMA)
+            entries = entries_of(block)[: width if role == Role.ASKS else None]
+            ranks = _ranks(entries[:width])
+            if n_parts > 1:
+                shards = self._shards(ranks)
+                chosen = np.flatnonzero((first <= shards) & (shards < stop))
+                entries, ranks = entries.take(chosen, axis=1), ranks[chosen]
+            entries, firsts, _ = self._merged(entries[:width], entries[width:], ranks)
+            shards = self._shards(ranks[firsts])
+            starts = np.flatnonzero(np.diff(shards, prepend=-1) > 0)
+            asker = {} if role == Role.ADDS else {"block": np.full(len(starts), block["block"][0].as_py())}
+            packed = _pack_entries(entries, np.diff(starts, append=len(shards)))
+            return {"shard": shards[starts], "role": np.full(len(starts), role), "entries": packed, **asker}
+
+        return map_blocks(source.blocks, send, "shard long, role long, block long, entries binary")
+
+    def _served(self, rows: DataFrame, write: bool) -> DataFrame:
+        """The answers to the rows that ask and, with ``write``, the table's rows, which have no ``block``."""
+        width, full_width = self.key_width, self.key_width + len(self.merges)
+
+        def serve(key: tuple[int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            held = np.empty((full_width, 0), np.int64)
+            for helping in _helpings(batches):
+                first_asker, n_adders = np.searchsorted(helping["role"], [Role.ADDS_AND_ASKS, Role.ASKS])
+                added, added_sizes = _unpack_entries(helping["entries"][:n_adders], full_width)
+                asked, asked_sizes = _unpack_entries(helping["entries"][n_adders:], width)
+                keys = np.empty((width, held.shape[1] + added.shape[1] + asked.shape[1]), np.int64)
+                np.concatenate([held[:width], added[:width], asked], axis=1, out=keys)
+                held, _, places = self._merged(keys, np.hstack([held[width:], added[width:]]), _ranks(keys, _REMIXER))
+                if len(sizes := np.append(added_sizes, asked_sizes)[first_asker:]):
+                    replies = (self.reply(*key, held[width:]) if self.reply else held[width:])[: self.answer_width]
+                    answers = _pack_entries(replies.take(places[-sizes.sum() :], axis=1), sizes)
+                    yield {"shard": key * len(sizes), "block": helping["block"][first_asker:], "entries": answers}
+                held = held.compress(held[width] > 0, axis=1)
+            if write:
+                tally = np.bincount(held[width].clip(max=TALLY_SIZE - 1), minlength=TALLY_SIZE)
+                yield {"shard": key, "entries": _pack_entries(held), "tally": [tally]}
+
+        return map_groups(rows, ["shard"], serve, f"block long, {SHARD_SCHEMA}", order=["role"])
+
+    def build(self, source: Source, stage: Stage, n_parts: int = 1) -> tuple[DataFrame, DataFrame]:
+        """The table of what a source adds, and the finished table's answers if the source asks too.
+
+        The shards are built in ``n_parts`` turns, each of which needs that share of the disk for its shuffle.
+        """
+        sources = [source]
+        if source.role == Role.ADDS_AND_ASKS and source.blocks.count() > MOST_WAITING_BLOCKS:
+            sources = [Source(source.blocks, source.entries_of, role) for role in (Role.ADDS, Role.ASKS)]
+        parts = (union_all(self._sent(one, part, n_parts) for one in sources) for part in range(n_parts))
+        served = union_all(stage(self._served(rows, write=True)) for rows in parts)
+        return served.where(F.isnull("block")).drop("block"), served.where(F.isnotnull("block"))
 
     def look_up(
-        self, table: DataFrame, blocks: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], copies: int = 1
+        self, table: DataFrame, blocks: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
     ) -> DataFrame:
-        """One ``answer`` for each numbered ``block`` that has keys, to be read with ``values_for``.
+        """A table's answers to the keys of numbered blocks."""
+        stored = table.select("shard", "entries", F.lit(Role.ADDS.value).alias("role"))
+        requests = self._sent(Source(blocks, keys_of, Role.ASKS), 0, 1)
+        return self._served(requests.unionByName(stored, allowMissingColumns=True), write=False)
 
-        The requests to a shard are shared among ``copies`` tasks, for when they far outnumber its entries.
-        """
+    def values_for(self, keys: np.ndarray, answer: pa.Array) -> np.ndarray:
+        """What a block was answered for each of the keys that it asked about; zeros for those that the table lacks."""
+        values, _ = _unpack_entries(answer.flatten(), self.answer_width)
+        return values.take(_distinct(keys, _ranks(keys))[1], axis=1)
 
-        def ask(block: pa.RecordBatch) -> Columns:
-            keys, _ = _distinct(keys_of(block))
-            order, shards, counts = _deal(keys, self.n_shards)
-            numbers = np.full(len(shards), block["block"][0].as_py())
-            return {"block": numbers, "shard": shards, "entries": pack_entries(keys.take(order, axis=1), counts)}
-
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            requests = requests.drop_columns("copy")
-            asked, counts = unpack(requests["entries"].combine_chunks())
-            keys, values = self.entries(shard["entries"].combine_chunks())
-            distinct, places = _distinct(np.hstack([keys, asked.reshape(-1, self.key_width).T]))
-            known = np.zeros((self.value_width, distinct.shape[1]), np.int64)
-            known[:, places[: keys.shape[1]]] = values
-            found = pack_entries(known.take(places[keys.shape[1] :], axis=1), counts // self.key_width)
-            return pa.table([requests["block"], requests["shard"], found], schema=requests.schema)
-
-        ddl = f"block long, {SHARD_SCHEMA}"
-        requests = map_blocks(blocks, ask, ddl).withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-        shards = table.select("shard", "entries", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
-        parts = requests.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy")).applyInArrow(answer, ddl)
-        in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "entries")))["entries"]
-        return parts.repartition("block").groupBy("block").agg(in_shard_order.alias("answer"))
 
-    def values_for(self, keys: np.ndarray, answer: pa.Array) -> np.ndarray:
-        """The values of the keys that a block looked up; zeros for those that the table lacks."""
-        distinct, places = _distinct(keys)
-        values = np.empty((self.value_width, distinct.shape[1]), np.int64)
-        values[:, _deal(distinct, self.n_shards)[0]] = unpack_entries(answer.flatten(), self.value_width)
-        return values.take(places, axis=1)
+def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
+    """Give each block all its answers in one column, to be read with ``values_for``."""
+    in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "entries")))["entries"]
+    by_block = answers.repartition("block").groupBy("block").agg(in_shard_order.alias(name))
+    return blocks.join(by_block.hint("merge"), "block", "left")

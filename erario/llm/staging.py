@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +45,15 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that holds rows in a table until the block ends."""
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def relay(spark: SparkSession) -> Iterator[Stage]:
+    """A ``workspace`` for successive states of one table: each is removed once the next has been written."""
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(workspace(spark))(rows)
+
+        yield advance

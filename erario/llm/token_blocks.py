@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.batches import Columns, map_pieces, offsets_of
+from erario.llm.batches import Columns, map_pieces, offsets_of, stable_order
 from erario.llm.documents import texts_of
-from erario.llm.sharded_tables import Entries, Layout, map_blocks
+from erario.llm.sharded_tables import Layout, map_blocks, with_answers
 from erario.llm.simhash import hash_features
-from erario.llm.staging import Stage
 from erario.llm.varints import pack, unpack
 from erario.llm.words import LOWER_WORDS, split_words
 
@@ -29,78 +28,96 @@ UNKNOWN, START, END, _FIRST_WORD = range(4)
 
 def _word_block(piece: pa.RecordBatch) -> Columns:
     words, sizes = split_words(piece["text"], LOWER_WORDS)
-    coded = words.dictionary_encode()
+    coded, taught = words.dictionary_encode(), piece["taught"].to_numpy()
     return {
         "doc_ids": [piece["doc_id"].to_pylist()],
         "sizes": pack(sizes),
+        "taught": pack(taught),
         "n_tokens": [len(words) + len(sizes)],
+        "n_taught": [np.dot(sizes + 1, taught)],
         "codes": pack(coded.indices.to_numpy()),
         "hashes": [hash_features(coded.dictionary.cast(pa.large_binary()).to_pylist()).astype("<u8").tobytes()],
     }
 
 
-def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Numbered blocks of whole documents, each with the ``hashes`` of its distinct words and ``codes`` into them."""
-    ddl = "doc_ids array<long>, sizes binary, n_tokens long, codes binary, hashes binary"
-    blocks = map_pieces(texts_of(docs).drop("text_hash"), _word_block, ddl, size=block_bytes)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+def word_blocks(docs: DataFrame, taught: Column) -> DataFrame:
+    """Numbered blocks of whole documents, each with the ``hashes`` of its distinct words and ``codes`` into them.
 
+    ``taught`` says which documents count toward a model; null is no.
+    """
+    texts = texts_of(docs, F.when(taught, 1).otherwise(0).alias("taught")).drop("text_hash")
+    ddl = "doc_ids array<long>, sizes binary, taught binary, n_tokens long, n_taught long, codes binary, hashes binary"
+    return map_pieces(texts, _word_block, ddl, size=BLOCK_BYTES).withColumn("block", F.monotonically_increasing_id())
 
-def count_tokens(blocks: DataFrame) -> int:
-    """All words, and one end for each document."""
-    return blocks.agg(F.sum("n_tokens")).first()[0] or 0
 
+def count_tokens(blocks: DataFrame) -> tuple[int, int]:
+    """The words and ends of all documents, and of the taught ones."""
+    return tuple(blocks.agg(F.zeroifnull(F.sum("n_tokens")), F.zeroifnull(F.sum("n_taught"))).first())
 
-def vocabulary_layout(n_shards: int) -> Layout:
-    """From the two halves of a word's hash to its number."""
-    return Layout(n_shards, key_width=2, value_width=1)
-
-
-def _word_keys(block: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(block["hashes"][0].as_py(), "<u4").reshape(-1, 2).T.astype(np.int64, order="C")
-
-
-def _word_counts(block: pa.RecordBatch) -> Entries:
-    return _word_keys(block), np.bincount(unpack(block["codes"])[0])[None]
 
-
-def _number_words(shard: int, counts: np.ndarray, n_shards: int) -> np.ndarray:
+def _numbers_and_counts(shard: int, counts: np.ndarray, n_shards: int) -> np.ndarray:
     """Interleaving the shards' own ranks gives unique numbers in about the order of frequency, with no global sort."""
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    return _FIRST_WORD + ranks * n_shards + shard
+    return np.vstack([np.where(counts > 0, _FIRST_WORD + ranks * n_shards + shard, UNKNOWN), counts])
 
 
-def build_vocabulary(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """The table that numbers all words of the word blocks."""
-    number = partial(_number_words, n_shards=n_shards)
-    return vocabulary_layout(n_shards).sum_by_key(blocks.select("codes", "hashes"), _word_counts, number)
+def vocabulary_layout(n_shards: int) -> Layout:
+    """From the three parts of a word's hash to its count. Answers have the word's number before the count."""
+    return Layout(n_shards, 3, [np.add], answer_width=2, reply=partial(_numbers_and_counts, n_shards=n_shards))
 
 
-def token_blocks(blocks: DataFrame, vocabulary: DataFrame, n_shards: int, stage: Stage, copies: int = 1) -> DataFrame:
-    """Word blocks with their ``words`` as numbers of the vocabulary, or ``UNKNOWN``."""
-    layout = vocabulary_layout(n_shards)
+def word_keys(block: pa.RecordBatch) -> np.ndarray:
+    """The vocabulary's keys for a word block."""
+    hashes = np.frombuffer(block["hashes"][0].as_py(), "<i8")
+    return np.stack([hashes & 0xFFFFFFF, hashes >> 28 & 0xFFFFFFF, hashes >> 56 & 0xFF])
 
-    def translate(block: pa.RecordBatch) -> Columns:
-        numbers = layout.values_for(_word_keys(block), block["answer"])[0]
-        kept = {name: block[name] for name in ("block", "doc_ids", "sizes")}
-        return {**kept, "words": pack(numbers[unpack(block["codes"])[0]])}
 
-    answers = stage(layout.look_up(vocabulary, blocks.select("block", "hashes"), _word_keys, copies))
-    ddl = "block long, doc_ids array<long>, sizes binary, words binary"
-    return map_blocks(blocks.join(answers, "block", "left"), translate, ddl)
+def word_counts(block: pa.RecordBatch) -> np.ndarray:
+    """The vocabulary's entries for a word block."""
+    keys, taught = word_keys(block), np.repeat(unpack(block["taught"])[0] > 0, unpack(block["sizes"])[0])
+    return np.vstack([keys, np.bincount(unpack(block["codes"])[0][taught], minlength=keys.shape[1])])
 
 
-def tokens_per_document(block: pa.RecordBatch) -> np.ndarray:
-    """How many tokens each document of a block has, its end included."""
-    return unpack(block["sizes"])[0] + 1
+def token_blocks(blocks: DataFrame, answers: DataFrame, layout: Layout) -> DataFrame:
+    """Word blocks with their ``words`` as the numbers that the vocabulary answered, and those words' ``counts``."""
 
-
-def ngrams(block: pa.RecordBatch, order: int) -> np.ndarray:
-    """The n-gram that ends at each token of a token block, padded with ``START`` before a document."""
-    lengths = tokens_per_document(block)
-    grams = np.empty((order, lengths.sum()), np.int64)
-    grams[-1] = np.insert(unpack(block["words"])[0], np.cumsum(lengths - 1), END)
-    for row in reversed(range(order - 1)):
-        grams[row, 1:] = grams[row + 1, :-1]
-        grams[row, offsets_of(lengths)[:-1]] = START
-    return grams
+    def translate(block: pa.RecordBatch) -> Columns:
+        numbers, counts = layout.values_for(word_keys(block), block["answer"])
+        kept = {name: block[name] for name in ("block", "doc_ids", "sizes", "taught")}
+        by_number = counts[np.unique(numbers, return_index=True)[1]]
+        return {**kept, "words": pack(numbers[unpack(block["codes"])[0]]), "counts": pack(by_number)}
+
+    ddl = "block long, doc_ids array<long>, sizes binary, taught binary, words binary, counts binary"
+    return map_blocks(with_answers(blocks, answers, "answer"), translate, ddl)
+
+
+class Tokens:
+    """The tokens of one token block: each document's words and its end."""
+
+    def __init__(self, block: pa.RecordBatch):
+        self.block, self.words = block, unpack(block["words"])[0]
+        self.lengths = unpack(block["sizes"])[0] + 1
+        self.starts = offsets_of(self.lengths)[:-1]
+
+    def _with_ends(self, by_word: np.ndarray, at_end: int) -> np.ndarray:
+        return np.insert(by_word, np.cumsum(self.lengths - 1), at_end)
+
+    def taught(self) -> np.ndarray:
+        """One for each token that counts toward a model, else zero."""
+        return np.repeat(unpack(self.block["taught"])[0], self.lengths)
+
+    def unigram_counts(self, n_ends: int) -> np.ndarray:
+        """How often each token was taught."""
+        order, counts = stable_order(self.words), np.empty_like(self.words)
+        firsts = np.flatnonzero(np.diff(self.words[order], prepend=-1) > 0)
+        counts[order] = np.repeat(unpack(self.block["counts"])[0], np.diff(firsts, append=len(order)))
+        return self._with_ends(counts, n_ends)
+
+    def ngrams(self, order: int) -> np.ndarray:
+        """The n-gram that ends at each token, padded with ``START`` before a document."""
+        grams = np.empty((order, self.lengths.sum()), np.int64)
+        grams[-1] = self._with_ends(self.words, END)
+        for row in reversed(range(order - 1)):
+            grams[row, 1:] = grams[row + 1, :-1]
+            grams[row, self.starts] = START
+        return grams

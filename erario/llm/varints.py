@@ -1,4 +1,7 @@
-"""Non-negative integers as base-128 varints, so that a Spark row can carry many of them in few bytes."""
+"""Non-negative integers as base-128 varints, so that a Spark row can carry many of them in few bytes.
+
+The first four bytes of each are made and read as one 32-bit word. Few values have more.
+"""
 
 from __future__ import annotations
 
@@ -6,37 +9,52 @@ import numpy as np
 import pyarrow as pa
 
 from erario.llm.batches import offsets_of
+from erario.llm.words import utf8_bytes
 
 _MORE = 0x80
+_WORD_BYTES, _WORD_BITS = 4, 28
+
+
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and how many each has."""
+    longer, words = np.flatnonzero(values >= 1 << _WORD_BITS), values.astype("<u4")
+    words = words & 0x3FFF | words << 2 & 0x3FFF0000
+    words += words & 0x3F803F80
+    words[longer] |= 1 << 31
+    # A byte is written if it or a later one holds anything.
+    later = words >> 8
+    later |= later >> 8
+    later |= words >> 24
+    more = (later | (later & 0x7F7F7F) + 0x7F7F7F) & 0x808080
+    data, sizes = (words | more).view(np.uint8).compress((more << 1 | 1).view(bool)), np.bitwise_count(more) + 1
+    if len(longer):
+        rest, rest_sizes = _encode(values[longer] >> _WORD_BITS)
+        data = np.insert(data, np.repeat(offsets_of(sizes)[longer + 1], rest_sizes), rest)
+        sizes[longer] += rest_sizes
+    return data, sizes
 
 
 def pack(values: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
     """One binary value for each run of ``counts`` integers, or one for them all."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    bounds = offsets[offsets_of([len(values)] if counts is None else counts)]
-    while len(values):
-        more = values >= _MORE
-        data[places] = values.astype(np.uint8) | more * np.uint8(_MORE)
-        longer = np.flatnonzero(more)
-        places, values = places[longer] + 1, values[longer] >> 7
+    data, sizes = _encode(values)
+    bounds = np.array([0, len(data)]) if counts is None else offsets_of(sizes)[offsets_of(counts)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def _decode(words_at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    words = words_at.take(starts)
+    ends = ~words & 0x80808080
+    words &= (ends ^ (ends - 1)) & 0x7F7F7F7F
+    words -= (words & 0x7F007F00) >> 1
+    values = (words & 0x3FFF | words >> 16 << 14).astype(np.int64)
+    if len(longer := np.flatnonzero(ends == 0)):
+        values[longer] |= _decode(words_at, starts[longer] + _WORD_BYTES) << _WORD_BITS
+    return values
+
+
 def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The integers of all binary values in a row, and how many each value holds."""
-    packed = packed.cast(pa.large_binary())
-    _, offsets, buffer = packed.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
-    data = np.frombuffer(buffer, np.uint8)[bounds[0] : bounds[-1]]
-    starts = np.append(0, np.flatnonzero(data < _MORE) + 1)
-    byte = data[starts[:-1]]
-    values, longer, step = (byte & (_MORE - 1)).astype(np.int64), np.flatnonzero(byte >= _MORE), 1
-    while len(longer):
-        byte = data[starts[longer] + step]
-        values[longer] |= (byte & (_MORE - 1)).astype(np.int64) << 7 * step
-        longer, step = longer[byte >= _MORE], step + 1
-    return values, np.diff(np.searchsorted(starts, bounds - bounds[0]))
+    data, bounds = utf8_bytes(packed)
+    starts = np.flatnonzero(np.append(True, data < _MORE))
+    words_at = np.ndarray(len(data), "<u4", np.append(data, np.zeros(_WORD_BYTES, np.uint8)), strides=1).copy()
+    return _decode(words_at, starts[:-1]), np.diff(np.searchsorted(starts, bounds))

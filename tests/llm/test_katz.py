@@ -1,13 +1,15 @@
 import math
 import random
+import statistics
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from erario.llm import katz
-from erario.llm.katz import KatzModel, train_katz
+from erario.llm import token_blocks
+from erario.llm.katz import KatzModel, good_turing, learn_and_score, train_katz
 from erario.llm.reports import language_model_report
 from tests.llm.corpora import ascii_lower, documents, in_order, odd_rows, plain_words, sample_rows, text_of
 from tests.support import rows_of
@@ -26,19 +28,27 @@ class TextbookKatz:
             for skip in range(order):
                 self.followers[gram[skip:-1]][gram[-1]] += 1
         self.tallies = Counter((len(h), count) for h, after in self.followers.items() for count in after.values())
-        self.weight, self.total = cache(self.weight), cache(self.total)
+        self.weight, self.total, self.ratios = cache(self.weight), cache(self.total), cache(self.ratios)
 
     def grams(self, text):
         padded = [" "] * (self.order - 1) + _tokens(text)
         return zip(*(padded[skip:] for skip in range(self.order)))
 
+    def ratios(self, length):
+        def katz(n):
+            common = 6 * n[6] / n[1] if n[1] else 1
+            usable = (r for r in range(1, 6) if n[r] and common < 1)
+            ratios = {r: ((r + 1) * n[r + 1] / n[r] / r - common) / (1 - common) for r in usable}
+            return {r: ratio for r, ratio in ratios.items() if 0 < ratio < 1}
+
+        n = [self.tallies[length, r] for r in range(7)]
+        points = [(math.log(r), math.log(n[r])) for r in range(7) if n[r]]
+        if len(katz(n)) < 5 and len(points) > 1:
+            n = [r and r ** statistics.linear_regression(*zip(*points)).slope for r in range(7)]
+        return katz(n)
+
     def discounted(self, context, count):
-        if count > 5:
-            return count
-        n = [self.tallies[len(context), r] for r in range(7)]
-        common = 6 * n[6] / n[1] if n[1] else 1
-        ratio = ((count + 1) * n[count + 1] / n[count] / count - common) / (1 - common) if common < 1 else 1
-        return count * ratio if 0 < ratio < 1 else count - 0.5
+        return count if count > 5 else count * self.ratios(len(context)).get(count, 1 - 0.5 / count)
 
     def total(self, context):
         counts = self.followers[context].values()
@@ -76,8 +86,7 @@ def trigrams(spark, training):
 def test_trigram_scores_are_those_of_the_definition(spark, training, trigrams, monkeypatch):
     chance = random.Random(2)
     rows = [*training, *((n, _skewed_text(chance, 30)) for n in range(300, 340)), (400, "always apart"), odd_rows()[-1]]
-    # So few tokens per shard that the requests to each are shared among several tasks.
-    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 500)
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 2000)
     found = rows_of(KatzModel(spark, trigrams.folder).score(documents(spark, rows)), "doc_id", "n_tokens", "score")
     textbook = TextbookKatz([text for _, text in training], 3)
     expected = in_order((doc_id, len(_tokens(text)), textbook.score(text)) for doc_id, text in rows)
@@ -110,7 +119,27 @@ def test_the_report_counts_exactly_and_beats_its_baseline_on_held_out_documents(
     assert sum(row.score - row.base_score for row in report if row.held_out) > 0
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_learning_while_scoring_follows_the_definition_at_other_orders(spark, training, order):
+    scores, summary = learn_and_score(documents(spark, training), F.col("doc_id") % 3 > 0, order)
+    textbook = TextbookKatz([text for doc_id, text in training if (doc_id or 0) > 0 and doc_id % 3], order)
+    expected = in_order((doc_id, len(_tokens(text)), textbook.score(text)) for doc_id, text in training)
+    found = rows_of(scores, "doc_id", "n_tokens", "score")
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-4)
+    assert summary.n_tokens == textbook.followers[()].total()
+
+
+def test_a_bump_from_copies_is_smoothed_instead_of_taking_the_fixed_discount():
+    losses = good_turing([0, 90_000, 9_000, 3_000, 1_200, 2_500, 400, 0])
+    assert len(set(losses)) == len(losses)
+    assert good_turing([0] * 8)[1] not in losses
+
+
+def test_the_report_of_no_documents_has_no_rows(spark, empty_corpus):
+    assert language_model_report(spark, empty_corpus).collect() == []
+
+
 def test_a_model_of_no_documents_scores_every_text_zero(spark):
-    model = train_katz(documents(spark, []))
+    model = train_katz(documents(spark, []), order=2)
     assert rows_of(model.score(documents(spark, [(1, "a b"), (2, None)]))) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert model.score(documents(spark, [])).collect() == []
