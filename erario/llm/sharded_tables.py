@@ -57,10 +57,6 @@ class Source:
     role: Role
 
 
-def _pack_entries(matrix: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
-    return pack(matrix.T.ravel(), None if counts is None else counts * len(matrix))
-
-
 def _unpack_entries(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     values, counts = unpack(packed)
     return values.reshape(-1, width).T, counts // width
@@ -85,7 +81,7 @@ def _ranks(keys: np.ndarray, mixer: np.uint64 = _MIXER) -> np.ndarray:
     return (mixed >> 24).view(np.int64)
 
 
-def _distinct(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_keys(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first occurs, in the order of rank and then key, and each key's place among them."""
     order = stable_order(ranks)
     ranks = ranks[order]
@@ -136,8 +132,8 @@ class Layout:
         return (ranks >> 9) * self.n_shards >> 31
 
     def _merged(self, keys: np.ndarray, values: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct entries, and the result of ``_distinct``. Keys beyond the last value add nothing."""
-        firsts, places = _distinct(keys, ranks)
+        """The distinct entries, and the result of ``distinct_keys``. Keys beyond the last value add nothing."""
+        firsts, places = distinct_keys(keys, ranks)
         entries = np.zeros((len(keys) + len(values), len(firsts)), np.int64)
         keys.take(firsts, axis=1, out=entries[: len(keys)], mode="clip")
         for merge, total, terms in zip(self.merges, entries[len(keys) :], values):
@@ -160,7 +156,7 @@ class Layout:
             shards = self._shards(ranks[firsts])
             starts = np.flatnonzero(np.diff(shards, prepend=-1) > 0)
             asker = {} if role == Role.ADDS else {"block": np.full(len(starts), block["block"][0].as_py())}
-            packed = _pack_entries(entries, np.diff(starts, append=len(shards)))
+            packed = pack(entries.T, np.diff(starts, append=len(shards)))
             return {"shard": shards[starts], "role": np.full(len(starts), role), "entries": packed, **asker}
 
         return map_blocks(source.blocks, send, "shard long, role long, block long, entries binary")
@@ -180,12 +176,12 @@ class Layout:
                 held, _, places = self._merged(keys, np.hstack([held[width:], added[width:]]), _ranks(keys, _REMIXER))
                 if len(sizes := np.append(added_sizes, asked_sizes)[first_asker:]):
                     replies = (self.reply(*key, held[width:]) if self.reply else held[width:])[: self.answer_width]
-                    answers = _pack_entries(replies.take(places[-sizes.sum() :], axis=1), sizes)
+                    answers = pack(replies.take(places[-sizes.sum() :], axis=1).T, sizes)
                     yield {"shard": key * len(sizes), "block": helping["block"][first_asker:], "entries": answers}
                 held = held.compress(held[width] > 0, axis=1)
             if write:
                 tally = np.bincount(held[width].clip(max=TALLY_SIZE - 1), minlength=TALLY_SIZE)
-                yield {"shard": key, "entries": _pack_entries(held), "tally": [tally]}
+                yield {"shard": key, "entries": pack(held.T), "tally": [tally]}
 
         return map_groups(rows, ["shard"], serve, f"block long, {SHARD_SCHEMA}", order=["role"])
 
@@ -212,7 +208,7 @@ class Layout:
     def values_for(self, keys: np.ndarray, answer: pa.Array) -> np.ndarray:
         """What a block was answered for each of the keys that it asked about; zeros for those that the table lacks."""
         values, _ = _unpack_entries(answer.flatten(), self.answer_width)
-        return values.take(_distinct(keys, _ranks(keys))[1], axis=1)
+        return values.take(distinct_keys(keys, _ranks(keys))[1], axis=1)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:

@@ -15,28 +15,52 @@ from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, map_pieces, offsets_of, stable_order
 from erario.llm.documents import texts_of
-from erario.llm.sharded_tables import Layout, map_blocks, with_answers
+from erario.llm.sharded_tables import Layout, distinct_keys, map_blocks, with_answers
 from erario.llm.simhash import hash_features
 from erario.llm.varints import pack, unpack
-from erario.llm.words import LOWER_WORDS, split_words
+from erario.llm.words import LOWER_WORDS, utf8_bytes
 
 BLOCK_BYTES = 4 << 20
 
 # The tokens that aren't words of the vocabulary, and the number of the first that is.
 UNKNOWN, START, END, _FIRST_WORD = range(4)
 
+_SHORT_WORD_BYTES = 24
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the texts in a row, and how many words each text has."""
+    data, bounds = utf8_bytes(texts)
+    lowered = np.insert(data, bounds, ord(" ")).tobytes().translate(LOWER_WORDS) + b" " * 8
+    data = np.frombuffer(lowered, np.uint8)
+    edges = np.flatnonzero(np.diff((data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09))) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    # Words are hashed eight bytes at a time, all at once. The few long ones are hashed one by one.
+    chunks, hashes = np.ndarray(len(data) - 7, "<u8", data, strides=1), lengths.view(np.uint64) * _MIXER
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        at = np.flatnonzero(lengths > done)
+        mixed = (hashes[at] ^ chunks[starts[at] + done] & _LOW_BYTES.take(lengths[at] - done, mode="clip")) * _MIXER
+        mixed = (mixed ^ mixed >> 32) * _MIXER
+        hashes[at] = mixed ^ mixed >> 29
+    at = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+    hashes[at] = hash_features(lowered[start:stop] for start, stop in edges.reshape(-1, 2)[at].tolist())
+    return hashes, np.diff(np.searchsorted(starts, bounds + np.arange(len(bounds))))
+
 
 def _word_block(piece: pa.RecordBatch) -> Columns:
-    words, sizes = split_words(piece["text"], LOWER_WORDS)
-    coded, taught = words.dictionary_encode(), piece["taught"].to_numpy()
+    (words, sizes), taught = word_hashes(piece["text"]), piece["taught"].to_numpy()
+    firsts, codes = distinct_keys(words[None], (words >> 24).view(np.int64))
     return {
         "doc_ids": [piece["doc_id"].to_pylist()],
         "sizes": pack(sizes),
         "taught": pack(taught),
         "n_tokens": [len(words) + len(sizes)],
         "n_taught": [np.dot(sizes + 1, taught)],
-        "codes": pack(coded.indices.to_numpy()),
-        "hashes": [hash_features(coded.dictionary.cast(pa.large_binary()).to_pylist()).astype("<u8").tobytes()],
+        "codes": pack(codes),
+        "hashes": [words[firsts].astype("<u8").tobytes()],
     }
 
 

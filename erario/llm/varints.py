@@ -5,6 +5,8 @@ The first four bytes of each are made and read as one 32-bit word. Few values ha
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,6 +15,8 @@ from erario.llm.words import utf8_bytes
 
 _MORE = 0x80
 _WORD_BYTES, _WORD_BITS = 4, 28
+# So many values, or twice as many bytes, are worked on at a time, which keeps the steps within the processor's cache.
+_STRIP = 1 << 15
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,9 +39,18 @@ def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(values: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
-    """One binary value for each run of ``counts`` integers, or one for them all."""
-    data, sizes = _encode(values)
-    bounds = np.array([0, len(data)]) if counts is None else offsets_of(sizes)[offsets_of(counts)]
+    """One binary value for each run of ``counts`` integers, or of rows of a matrix; or one for them all."""
+    cuts, parts, n_bytes = offsets_of([len(values)] if counts is None else counts), [], 0
+    bounds, width = np.empty_like(cuts), math.prod(values.shape[1:])
+    for start in range(0, len(values) + 1, step := _STRIP // width):
+        part, sizes = _encode(values[start : start + step].ravel())
+        within = slice(*np.searchsorted(cuts, [start, start + step]))
+        ends = np.append(0, cuts[within] - start) * width
+        between = np.add.reduceat(np.append(sizes, np.uint8(0)), ends, dtype=np.int32)[:-1] * (np.diff(ends) > 0)
+        bounds[within] = n_bytes + np.cumsum(between)
+        parts.append(part)
+        n_bytes += len(part)
+    data = np.concatenate(parts)
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
@@ -46,15 +59,23 @@ def _decode(words_at: np.ndarray, starts: np.ndarray) -> np.ndarray:
     ends = ~words & 0x80808080
     words &= (ends ^ (ends - 1)) & 0x7F7F7F7F
     words -= (words & 0x7F007F00) >> 1
-    values = (words & 0x3FFF | words >> 16 << 14).astype(np.int64)
+    values = words & 0x3FFF | words >> 16 << 14
     if len(longer := np.flatnonzero(ends == 0)):
-        values[longer] |= _decode(words_at, starts[longer] + _WORD_BYTES) << _WORD_BITS
+        values = values.astype(np.int64)
+        values[longer] |= _decode(words_at, starts[longer] + _WORD_BYTES).astype(np.int64) << _WORD_BITS
     return values
 
 
 def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The integers of all binary values in a row, and how many each value holds."""
-    data, bounds = utf8_bytes(packed)
-    starts = np.flatnonzero(np.append(True, data < _MORE))
-    words_at = np.ndarray(len(data), "<u4", np.append(data, np.zeros(_WORD_BYTES, np.uint8)), strides=1).copy()
-    return _decode(words_at, starts[:-1]), np.diff(np.searchsorted(starts, bounds))
+    (data, bounds), parts, n_values = utf8_bytes(packed), [], 0
+    padded, cuts = np.concatenate([np.zeros(1, np.uint8), data, np.zeros(4 * _WORD_BYTES, np.uint8)]), bounds.copy()
+    words_at = np.ndarray(len(padded) - _WORD_BYTES, "<u4", padded, offset=1, strides=1)
+    for start in range(0, len(data) + 1, 2 * _STRIP):
+        stop = start + 2 * _STRIP
+        starts = np.flatnonzero(padded[start : min(stop, len(data))] < _MORE)
+        parts.append(_decode(words_at[start : stop + 3 * _WORD_BYTES].copy(), starts))
+        within = slice(*np.searchsorted(bounds, [start, stop]))
+        cuts[within] = n_values + np.searchsorted(starts, bounds[within] - start)
+        n_values += len(starts)
+    return np.concatenate(parts, dtype=np.int64), np.diff(cuts)

@@ -10,6 +10,7 @@ from erario.llm.batches import bounded_slices, stable_order
 from erario.llm.relative_lz import ReferenceBlock
 from erario.llm.simhash import fingerprints
 from erario.llm.suffix_array import SuffixArray
+from erario.llm.token_blocks import word_hashes
 from erario.llm.varints import pack, unpack
 from erario.llm.words import LOWER_WORDS, split_words
 from tests.llm.corpora import ascii_lower, plain_words
@@ -26,6 +27,22 @@ def test_varints_come_back_from_any_slice(runs):
     assert (values.tolist(), counts.tolist()) == (sum(runs[1:], []), [len(run) for run in runs[1:]])
 
 
+def test_varints_come_back_across_strips():
+    draw = np.random.default_rng(1)
+    counts = np.append(draw.integers(0, 3, 500) * draw.integers(0, 900, 500), [0, 2**15])
+    values = draw.integers(0, 2**63, counts.sum()) >> draw.integers(0, 64, counts.sum())
+    assert all(map(np.array_equal, unpack(pack(values, counts)), (values, counts)))
+
+
+@examples
+@given(st.lists(st.lists(st.sampled_from([*"aA \t\x00é", "b" * 7, "b" * 23])).map("".join), min_size=2))
+def test_word_hashes_are_equal_exactly_where_the_words_are(texts):
+    hashes, sizes = word_hashes(pa.array(texts)[1:])
+    words = [plain_words(ascii_lower(text)) for text in texts[1:]]
+    assert sizes.tolist() == list(map(len, words))
+    assert len(set(hashes)) == len(set(sum(words, []))) == len(set(zip(hashes, sum(words, []), strict=True)))
+
+
 @examples
 @given(st.lists(numbers))
 def test_stable_order_is_a_stable_sort(keys):

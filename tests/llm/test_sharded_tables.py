@@ -15,7 +15,7 @@ N_BLOCKS = 300
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)), min_size=1))
 def test_keys_stay_apart_when_their_hashes_collide(pairs):
     keys = np.array(pairs).T
-    firsts, places = sharded_tables._distinct(keys, keys.sum(axis=0) % 3)
+    firsts, places = sharded_tables.distinct_keys(keys, keys.sum(axis=0) % 3)
     assert len(firsts) == len(set(pairs))
     assert np.array_equal(keys[:, firsts][:, places], keys)
 
