@@ -13,7 +13,7 @@ import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import accumulate
 from operator import itemgetter
 
@@ -56,15 +56,14 @@ def _pattern_spans(text: str) -> list[dict]:
     return sorted(spans, key=itemgetter("start"))
 
 
-@cache
 def _run_patterns(min_length: int) -> list[re.Pattern]:
     alphabets = (f"[A-Za-z0-9{signs}]" for signs in ("+/_-", "+/", "_-"))
     return [re.compile(f"(?<!{alphabet})({alphabet}{{{min_length},}})={{0,2}}") for alphabet in alphabets]
 
 
-def _tokens(text: str, min_length: int) -> Iterator[re.Match]:
+def _tokens(text: str, run_patterns: list[re.Pattern]) -> Iterator[re.Match]:
     """The long runs of key characters. One that fits no encoding gives its base64 and base64url runs instead."""
-    either, *alphabets = _run_patterns(min_length)
+    either, *alphabets = run_patterns
     for run in either.finditer(text):
         if any(alphabet.fullmatch(run[0]) for alphabet in alphabets):
             yield run
@@ -73,12 +72,12 @@ def _tokens(text: str, min_length: int) -> Iterator[re.Match]:
             yield from sorted(parts.values(), key=lambda part: (part.start(), -part.end()))
 
 
-def _candidates(text: str, known: list[dict], min_length: int) -> Iterator[dict]:
+def _candidates(text: str, known: list[dict], run_patterns: list[re.Pattern]) -> Iterator[dict]:
     """The tested tokens that don't lie within a span of a known shape. A ``holder`` is a token around another."""
     starts = [span["start"] for span in known]
     reach = list(accumulate((span["stop"] for span in known), max, initial=0))
     holder = None
-    for match in _tokens(text, min_length):
+    for match in _tokens(text, run_patterns):
         token = match[1]
         if reach[bisect_right(starts, match.start())] < match.end(1) and (encoding := infer_encoding(token)):
             bits = -math.log2(max(randomness(token, encoding), 2.0**-_MOST_BITS))
@@ -96,10 +95,10 @@ def _candidates(text: str, known: list[dict], min_length: int) -> Iterator[dict]
 
 
 def _scan(piece: pa.RecordBatch, min_length: int) -> Columns:
-    found = []
+    found, run_patterns = [], _run_patterns(min_length)
     for text in piece["text"].to_pylist():
         known = _pattern_spans(text)
-        found.append(sorted([*known, *_candidates(text, known, min_length)], key=itemgetter("start")))
+        found.append(sorted([*known, *_candidates(text, known, run_patterns)], key=itemgetter("start")))
     return {"doc_id": piece["doc_id"], "spans": found}
 
 

@@ -1,12 +1,13 @@
 """Every password, token and key here is made up for the test."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from erario.llm.randomness import ENCODINGS, infer_encoding, runs, serial_correlation, uniformity
+from erario.llm.randomness import ENCODINGS, infer_encoding, randomness, runs, serial_correlation, uniformity
 from erario.llm.reports import secret_report
 from erario.llm.secret_scan import clearing_bars, find_secrets
 from tests.builders import frame
@@ -72,6 +73,23 @@ def test_random_keys_are_found_and_identifiers_are_cleared(spark):
     assert flagged[0] <= 0.01 * len(names)
 
 
+def test_reported_tokens_are_those_that_plain_benjamini_hochberg_does_not_clear(spark):
+    chance, strata, expected = random.Random(2), {}, set()
+    for _ in range(600):
+        alphabet = chance.sample("".join(ENCODINGS["base62"]), chance.choice([8, 25, 62]))
+        token = "".join(chance.choices(alphabet, k=chance.randrange(20, 70)))
+        if encoding := infer_encoding(token):
+            p_value = 2 ** (math.ceil(8 * math.log2(max(randomness(token, encoding), 2**-64))) / 8)
+            strata.setdefault((encoding, len(token).bit_length()), []).append((p_value, token))
+    for tested in map(sorted, strata.values()):
+        cleared = max((rank for rank, (p, _) in enumerate(tested, 1) if p <= 0.02 * rank / len(tested)), default=0)
+        expected |= {token for _, token in tested[cleared:]}
+    tokens = [token for tested in strata.values() for _, token in tested]
+    found = find_secrets(documents(spark, list(enumerate(tokens)))).where("size(spans) > 0")
+    assert 100 < len(expected) < len(tokens) - 100
+    assert {tokens[row.doc_id] for row in found.collect()} == expected
+
+
 def test_the_bar_for_clearing_follows_each_stratum(spark):
     # Evidence 48 is a p-value of 1/64, and evidence 160 one of about a millionth.
     strata = {"mostly words": [160] * 8 + [48, 0], "mostly keys": [160, 48] + [0] * 8, "only keys": [48] + [0] * 9}
