@@ -10,6 +10,7 @@ Only built-in Spark functions are used, and every signal is computed within the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,8 +25,7 @@ from erario.operators.groups import with_summary
 
 _SYMBOL = r"[#*$%&|<>]"
 
-# The prior counts for at least and at most so many documents.
-_PRIOR_STRENGTHS = (5.0, 1000.0)
+Host = Column | str | None
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,12 @@ class BetaPrior(NamedTuple):
     mean: float
     strength: float
 
+    def shrunk(self, n_failed: Column, n_docs: Column) -> Column:
+        """A host's expected rate: its own if the prior has no strength, and the mean if that is infinite."""
+        if self.strength == math.inf:
+            return F.lit(self.mean)
+        return (n_failed + self.mean * self.strength) / (n_docs + self.strength)
+
 
 def _words_in_repeated_windows(words: Column, window: int) -> Column:
     """How many words lie in a window that occurs twice or more. Windows are compared by 64-bit hashes."""
@@ -89,14 +95,17 @@ def _words_in_repeated_windows(words: Column, window: int) -> Column:
     return F.when(F.size(words) <= window, 0).otherwise(let(hashes, count))
 
 
-def _host_name(host: Column | str) -> Column:
+def _host_name(docs: DataFrame, host: Host) -> Column:
+    if host is None:
+        host = "source" if "source" in docs.columns else F.lit(None)
     return (F.col(host) if isinstance(host, str) else host).cast("string")
 
 
-def quality_signals(docs: DataFrame, host: Column | str = "source", repeat_window: int = 8) -> DataFrame:
+def quality_signals(docs: DataFrame, host: Host = None, repeat_window: int = 8) -> DataFrame:
     """Each row's key, ``host`` and the counts that the rules look at. Lines without a word aren't counted."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    parts = texts_of(docs, _host_name(host).alias("host")).withColumns({"words": words_of("text"), "lines": lines})
+    texts = texts_of(docs, _host_name(docs, host).alias("host"))
+    parts = texts.withColumns({"words": words_of("text"), "lines": lines})
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -111,37 +120,36 @@ def quality_signals(docs: DataFrame, host: Column | str = "source", repeat_windo
 def fit_prior(hosts: DataFrame) -> BetaPrior:
     """Fit a beta prior to the hosts' ``n_docs`` and ``n_failed`` by the method of moments (Kleinman, 1973).
 
-    The less the hosts differ beyond what chance explains, the stronger the prior.
+    The less the hosts differ beyond what chance explains, the stronger the prior. Its strength is infinite
+    if they don't, or if there is no telling, and zero if every host either always or never fails.
     """
     size, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
     sums = (F.sum(term) for term in (size, failed, size * size, failed * failed / size))
     n_hosts, n_docs, n_failed, size_squares, weighted_squares = hosts.agg(F.count("*"), *sums).first()
-    weakest, strongest = _PRIOR_STRENGTHS
     if not n_hosts:
-        return BetaPrior(0.0, strongest)
+        return BetaPrior(0.0, math.inf)
     mean = n_failed / n_docs
     excess_spread = weighted_squares - n_failed * mean - mean * (1 - mean) * (n_hosts - 1)
     greatest_excess = mean * (1 - mean) * (n_docs - size_squares / n_docs - (n_hosts - 1))
     if excess_spread <= 0 or greatest_excess <= 0:
-        return BetaPrior(mean, strongest)
-    return BetaPrior(mean, min(max(greatest_excess / excess_spread - 1, weakest), strongest))
+        return BetaPrior(mean, math.inf)
+    return BetaPrior(mean, max(greatest_excess / excess_spread - 1, 0.0))
 
 
 def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per ``host`` with its counts, its shrunk ``host_failure_rate`` and ``host_rejected``."""
     tallies = F.count("*").alias("n_docs"), F.count_if(rules.any_failed()).alias("n_failed")
     hosts = keep(signals.where(F.isnotnull("host")).groupBy("host").agg(*tallies), "hosts")
-    prior = fit_prior(hosts)
-    rate = (F.col("n_failed") + prior.mean * prior.strength) / (F.col("n_docs") + prior.strength)
+    rate = fit_prior(hosts).shrunk(F.col("n_failed"), F.col("n_docs"))
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate})
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_documents(docs: DataFrame, host: Host = None, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row's signals, ``base_failed``, its host's verdict and whether it is ``kept``.
 
-    ``host`` is a column or an expression, such as ``parse_url(url, 'HOST')``. A document with a null
-    host is judged on its own. Null and empty texts fail for being short. A repeated row counts
-    toward its host each time, and a rate exactly at the limit passes.
+    ``host`` is a column or an expression, such as ``parse_url(url, 'HOST')``, and by default ``source``.
+    A document with a null host, or in a table without ``source``, is judged on its own. Null and empty texts fail
+    for being short. A repeated row counts toward its host each time, and a rate exactly at the limit passes.
     """
     signals = keep(quality_signals(docs, host, rules.repeat_window), "quality-signals")
     verdicts = host_verdicts(signals, rules).select("host", "host_failure_rate", "host_rejected")
@@ -150,6 +158,6 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
     return judged.withColumns({"base_failed": failed, "kept": ~(failed | F.col("host_rejected"))})
 
 
-def drop_low_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_low_quality(docs: DataFrame, host: Host = None, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps."""
-    return without(docs, judge_documents(docs, host, rules).where(~F.col("kept")), host=_host_name(host))
+    return without(docs, judge_documents(docs, host, rules).where(~F.col("kept")), host=_host_name(docs, host))

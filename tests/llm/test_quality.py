@@ -1,5 +1,7 @@
+import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -34,7 +36,7 @@ def test_signals_are_those_of_plain_counting(spark, sample_dir, tmp_path):
 @pytest.fixture(scope="module")
 def hosted(spark):
     """Documents of hosts with so many good and so many bad ones. Only the good ones have positive ids."""
-    hosts = {"farm": (10, 90), "tiny": (1, 2), None: (1, 30), **{f"site {n}": (30, n) for n in range(12)}}
+    hosts = {"farm": (10, 90), "tiny": (1, 2), None: (1, 30), **{f"site {n}": (30, n % 12) for n in range(96)}}
     good, spam = text_of(prose(25, "good")), "$$$ " + "### ".join(prose(25, "spam"))
     rows = [(1, good, "en", host) for host, (n_good, _) in hosts.items() for _ in range(n_good)]
     rows += [(-1, spam if h == "farm" else None, None, h) for h, (_, n_bad) in hosts.items() for _ in range(n_bad)]
@@ -57,7 +59,42 @@ def test_the_prior_recovers_the_distribution_that_the_hosts_were_drawn_from(spar
     sizes = [chance.randrange(1, 200) for _ in range(3000)]
     hosts = [(size, chance.binomialvariate(size, chance.betavariate(4, 16))) for size in sizes]
     assert fit_prior(frame(spark, "n_docs long, n_failed long", hosts)) == pytest.approx((0.2, 20), rel=0.1)
-    assert fit_prior(frame(spark, "n_docs long, n_failed long", [(10, 1)])) == (0.1, 1000)
+    assert fit_prior(frame(spark, "n_docs long, n_failed long", [(10, 1)])) == (0.1, math.inf)
+
+
+def _shrunk_rates(hosts):
+    """The moment estimate of the correlation within hosts and the posterior means, in exact fractions."""
+    total = sum(size for size, _ in hosts)
+    mean = Fraction(sum(failed for _, failed in hosts), total)
+    spread = sum(size * (Fraction(failed, size) - mean) ** 2 for size, failed in hosts) / (mean * (1 - mean))
+    most = sum(size * (1 - Fraction(size, total)) for size, _ in hosts)
+    correlation = min(max((spread - len(hosts) + 1) / (most - len(hosts) + 1), 0), 1)
+    trust = [size * correlation / (1 + (size - 1) * correlation) for size, _ in hosts]
+    return [mean + weight * (Fraction(failed, size) - mean) for weight, (size, failed) in zip(trust, hosts)]
+
+
+def _drawn_hosts(seed):
+    chance = random.Random(seed)
+    sizes = chance.choices(range(1, 9), k=150)
+    return [(size, chance.binomialvariate(size, chance.betavariate(0.5, 1))) for size in sizes]
+
+
+@pytest.mark.parametrize(
+    ("hosts", "n_rejected"),
+    [([(4, 0)] * 95 + [(4, 4)] * 5, 5), ([(10, 1)] * 20 + [(1, 1)], 0), (_drawn_hosts(1), None)],
+)
+def test_host_rates_and_verdicts_are_those_of_the_plain_formulas(spark, hosts, n_rejected):
+    good, spam = text_of(prose(25, "good")), "### ".join(prose(25, "spam"))
+    rows = [(n, spam if at < bad else good, "en", str(n)) for n, (size, bad) in enumerate(hosts) for at in range(size)]
+    found = rows_of(judge_documents(documents(spark, rows)).select("doc_id", "host_failure_rate", "kept").distinct())
+    assert found == [(n, pytest.approx(float(rate)), rate <= 0.5) for n, rate in enumerate(_shrunk_rates(hosts))]
+    rejected = sum(not kept for *_, kept in found)
+    assert rejected > 20 if n_rejected is None else rejected == n_rejected
+
+
+def test_without_a_source_column_each_document_is_judged_on_its_own(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, text_of(prose(25, 1))), (2, "short"), (3, None)])
+    assert rows_of(drop_low_quality(docs), "doc_id") == [(1,)]
 
 
 def test_no_documents_give_no_rows(spark, empty_corpus):
