@@ -1,46 +1,45 @@
 """Benchmark passages in training documents, found with suffix arrays of the training text.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
-binary-searches every suffix of every benchmark item in it. The documents stay where they are read;
-the benchmark comes to them in blocks of bounded size.
+binary-searches every suffix of every benchmark item in it. The documents stay where they are read, and
+are read and indexed once. The benchmark is streamed past each array from the shared folder, in blocks of
+bounded size, so neither the driver nor a task ever holds it whole.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z lower-cased.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.batches import Columns, map_pieces, offsets_of
-from erario.llm.documents import texts_of, without
-from erario.llm.staging import keep
+from erario import files
+from erario.llm.batches import Columns, in_pieces, map_batches, offsets_of
+from erario.llm.documents import KEY, texts_of, without
+from erario.llm.staging import keep, locate_in_task, write_table
 from erario.llm.suffix_array import SuffixArray
 from erario.llm.words import LOWER_ALPHANUMERIC_WORDS, split_words
-from erario.operators.groups import union_all
+from erario.scratch import shared_folder
 
 SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _NO_WORD = -1
-_ITEM_OVERHEAD_BYTES = 16
+_ITEMS_PER_READ = 1 << 14
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items, dealt by hash into as many broadcasts as their measured size calls for."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).where(F.col("text") != "").distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+def _benchmark_blocks(paths: Sequence[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for system, path in map(locate_in_task, paths):
+        with pq.ParquetFile(path, filesystem=system) as file:
+            for group in range(file.num_row_groups):
+                batches = file.iter_batches(_ITEMS_PER_READ, [group], use_threads=False)
+                yield from in_pieces(batches, "text", block_bytes)
 
 
 def _locate(positions: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,27 +49,60 @@ def _locate(positions: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners, positions - starts[owners]
 
 
-def _search_shard(shard: pa.RecordBatch, block: Broadcast, window: int) -> Columns:
+def _passages(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge each item's overlapping matches. Gives the first match, the length and the longest match of each run."""
+    starts = items * (1 << 40) + starts
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate((starts + lengths)[order])
+    opening = np.flatnonzero(starts >= np.append(0, reach)[:-1])
+    stops, longest = (np.maximum.reduceat(values, opening) for values in (reach, lengths[order]))
+    return order[opening], stops - starts[opening], longest
+
+
+def search_shard(
+    shard: pa.RecordBatch, blocks: Iterable[pa.RecordBatch], window: int, merge: bool
+) -> Iterator[Columns]:
+    """Index a shard of documents once, and give its matches or merged passages with one block after another."""
     words, doc_sizes = split_words(shard["text"], LOWER_ALPHANUMERIC_WORDS)
     coded = words.dictionary_encode()
     end_marks = len(coded.dictionary) + np.arange(len(doc_sizes))
     index = SuffixArray(np.insert(coded.indices.to_numpy(), np.cumsum(doc_sizes), end_marks))
 
-    item_words, item_sizes = split_words(block.value["text"].combine_chunks(), LOWER_ALPHANUMERIC_WORDS)
-    item_codes = pc.index_in(item_words, coded.dictionary).fill_null(_NO_WORD).to_numpy()
-    query = np.insert(item_codes, np.cumsum(item_sizes), _NO_WORD)
-    in_query, in_shard, lengths = index.maximal_matches(query, np.repeat(item_sizes.clip(1, window), item_sizes + 1))
+    for block in blocks:
+        item_words, item_sizes = split_words(block["text"], LOWER_ALPHANUMERIC_WORDS)
+        item_codes = pc.index_in(item_words, coded.dictionary).fill_null(_NO_WORD).to_numpy()
+        query = np.insert(item_codes, np.cumsum(item_sizes), _NO_WORD)
+        min_lengths = np.repeat(item_sizes.clip(1, window), item_sizes + 1)
+        in_query, in_shard, lengths = index.maximal_matches(query, min_lengths)
+        items, item_starts = _locate(in_query, item_sizes)
+        found = {"length": lengths, "item_start": item_starts}
+        if merge:
+            firsts, lengths, longest = _passages(items, in_shard, lengths)
+            items, in_shard, found = items[firsts], in_shard[firsts], {"length": lengths, "longest_match": longest}
+        docs, starts = _locate(in_shard, doc_sizes)
+        found |= {"start": starts, "item_id": block["item_id"].take(items)}
+        yield found | {name: shard[name].take(docs) for name in KEY}
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, merge: bool, shard_bytes: int, block_bytes: int
+) -> DataFrame:
+    if window < 1:
+        raise ValueError("the window needs at least one word")
+    spark = docs.sparkSession
+    items = benchmark.select("item_id", F.col("text").cast("string")).where(F.col("text") != "").distinct()
+    item_type, last = items.schema["item_id"].dataType.simpleString(), "longest_match" if merge else "item_start"
+    with files.TemporaryFolder(spark, shared_folder(spark)) as temporary:
+        folder = f"{files.create_folder(spark, f'{temporary}/benchmark')}/items"
+        write_table(items, folder)
+        paths = [f"{folder}/{name}" for name in files.list_names(spark, folder)]
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for shard in in_pieces(batches, "text", shard_bytes):
+                yield from search_shard(shard, _benchmark_blocks(paths, block_bytes), window, merge)
 
-    docs, starts = _locate(in_shard, doc_sizes)
-    items, item_starts = _locate(in_query, item_sizes)
-    return {
-        "doc_id": shard["doc_id"].take(docs),
-        "text_hash": shard["text_hash"].take(docs),
-        "start": starts,
-        "length": lengths,
-        "item_id": block.value["item_id"].combine_chunks().take(items),
-        "item_start": item_starts,
-    }
+        ddl = f"doc_id long, text_hash long, start long, length long, item_id {item_type}, {last} long"
+        return keep(map_batches(texts_of(docs), search, ddl).distinct(), "benchmark-matches")
 
 
 def benchmark_matches(
@@ -85,19 +117,19 @@ def benchmark_matches(
     A row holds the document's key, the match's ``start`` and ``length`` in words, the ``item_id`` and
     the ``item_start``. An item with fewer words than the window must occur whole, and one without
     words matches nothing. Repeated documents and items give each match once. Documents and items
-    without an id are matched like any other. The documents are read once per block of the benchmark.
+    without an id are matched like any other.
     """
-    if window < 1:
-        raise ValueError("the window needs at least one word")
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    ddl = f"doc_id long, text_hash long, start long, length long, item_id {item_type}, item_start long"
-    searches = [
-        map_pieces(texts_of(docs), partial(_search_shard, block=block, window=window), ddl, size=shard_bytes)
-        for block in _benchmark_blocks(benchmark, block_bytes)
-    ]
-    return keep(union_all(searches).distinct(), "benchmark-matches")
+    return _search(docs, benchmark, window, False, shard_bytes, block_bytes)
+
+
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The ``benchmark_matches``, with an item's overlapping ones merged, so that a repetitive text gives one row.
+
+    In place of the ``item_start``, a row has the length of its ``longest_match``.
+    """
+    return _search(docs, benchmark, window, True, SHARD_BYTES, BENCHMARK_BLOCK_BYTES)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows that have no match with the benchmark. An empty benchmark keeps them all."""
-    return without(docs, benchmark_matches(docs, benchmark, window))
+    return without(docs, leaked_passages(docs, benchmark, window))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import bpe
-from erario.llm.decontamination import benchmark_matches
+from erario.llm.decontamination import leaked_passages
 from erario.llm.documents import KEY, beside, read_corpus_table, texts_of
 from erario.llm.fill_in_middle import fill_in_middle, restored
 from erario.llm.identifiers import KINDS
@@ -92,11 +92,11 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document match the benchmark, and which items. An item without an id isn't listed."""
     docs = read_corpus_table(spark, data_dir)
-    matches = benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    matches = leaked_passages(docs, read_corpus_table(spark, data_dir, "benchmark"))
     found = matches.groupBy(*KEY).agg(
         F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("stop"))).alias("spans"),
         F.collect_set(F.col("item_id").cast("string")).alias("items"),
-        F.max("length").alias("longest_match"),
+        F.max("longest_match").alias("longest_match"),
     )
     found = found.withColumn("n_hit", total_length(merged(F.col("spans"))))
     n_words = F.regexp_count("text", F.lit(ALPHANUMERIC_WORD)).cast("long").alias("n_words")

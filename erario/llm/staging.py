@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.files import TemporaryFolder
@@ -19,6 +22,11 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of a path as Hadoop writes it, for tasks that open files themselves."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new folder and read them back.
 

@@ -17,14 +17,13 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.files import create_folder
 from erario.llm.batches import PIECE_BYTES, Columns, map_batches
-from erario.llm.staging import workspace
+from erario.llm.staging import locate_in_task, workspace
 from erario.llm.warc_records import Archive, Record, compress_record, format_head, parse_head
 from erario.operators.groups import with_summary
 
@@ -49,11 +48,6 @@ _RECORD_COLUMNS = {
 }
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a path as Hadoop writes it."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def _record_id(page_id: int | None) -> str:
     return f"<{uuid.uuid4().urn}>" if page_id is None else f"<{_PAGE_URN}{page_id}>"
 
@@ -84,7 +78,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) ->
     """Write a task's pages under a hidden name and then move them in place, so that a repeated task leaves one file."""
     if (first := next(batches, None)) is None:
         return
-    system, root = _locate(folder)
+    system, root = locate_in_task(folder)
     draft, n_records = f"{root}/_draft-{uuid.uuid4().hex}", 0
     with system.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES) as archive:
         for batch in chain([first], batches):
@@ -143,7 +137,7 @@ def _describe(path: str, record: Record) -> dict:
 def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[Columns]:
     rows, held = [], 0
     for split in (split for batch in batches for split in batch.to_pylist()):
-        system, path = _locate(split["path"])
+        system, path = locate_in_task(split["path"])
         with system.open_input_file(path) as file:
             for record in Archive(file).records(split["start"], split["start"] + split_bytes):
                 rows.append(_describe(split["path"], record))

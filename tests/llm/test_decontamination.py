@@ -1,8 +1,13 @@
-from erario.llm import sql
-from erario.llm.decontamination import benchmark_matches, drop_contaminated
+import re
+
+import pyarrow as pa
+
+from erario.llm import decontamination, sql
+from erario.llm.decontamination import benchmark_matches, drop_contaminated, leaked_passages, search_shard
 from erario.llm.reports import contamination_report
+from erario.llm.suffix_array import SuffixArray
 from tests.builders import frame
-from tests.llm.corpora import documents, odd_rows, plain_words, prose, text_of, write_corpus
+from tests.llm.corpora import ascii_lower, documents, odd_rows, plain_words, prose, sha256, text_of, write_corpus
 from tests.support import assert_same_table, rows_of, run_sql
 
 ITEMS = "item_id long, text string"
@@ -38,6 +43,39 @@ def test_the_report_matches_its_sql_on_odd_and_repetitive_texts(spark, tmp_path)
     assert_same_table(contamination_report(spark, folder).toArrow(), run_sql(sql.BENCHMARK_OVERLAP_SQL, folder))
 
 
+def _by_windows(doc_id, text, benchmark):
+    def words_of(some):
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(some)))
+
+    words, hit, items = words_of(text), set(), set()
+    for item_id, item in ((item_id, words_of(item)) for item_id, item in benchmark if words_of(item)):
+        size = min(len(item), 10)
+        windows = {item[at : at + size] for at in range(len(item) - size + 1)}
+        for at in (at for at in range(len(words)) if words[at : at + size] in windows):
+            hit.update(range(at, at + size))
+            items.add(str(item_id))
+    return doc_id, len(words), len(hit), len(items), sha256(",".join(sorted(items))), bool(hit)
+
+
+def test_the_report_equals_a_plain_window_search_and_a_long_repetition_is_one_passage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 100)
+    benchmark = [*BENCHMARK[:-1], (2, "ha " * 300), (3, "ho ha " * 7)]
+    rows = [*ROWS, (7, "Ha! " * 100_000), (8, "ha ho " * 9 + "ha " * 11), (9, None)]
+    report = contamination_report(spark, write_corpus(tmp_path, rows, benchmark))
+    assert rows_of(report.drop("longest_match")) == [_by_windows(*row, benchmark) for row in rows]
+    passages = leaked_passages(documents(spark, rows[6:7]), frame(spark, ITEMS, benchmark))
+    assert rows_of(passages.drop("text_hash")) == [(7, 0, 100_000, 2, 300)]
+
+
+def test_a_shard_is_indexed_once_however_many_blocks_the_benchmark_has(monkeypatch):
+    built = []
+    monkeypatch.setattr(decontamination, "SuffixArray", lambda tokens: built.append(tokens) or SuffixArray(tokens))
+    shard = pa.record_batch({"doc_id": [1], "text_hash": [0], "text": ["one two three"]})
+    blocks = (pa.record_batch({"item_id": [n], "text": [text]}) for n, text in enumerate(["two", "four", "three"]))
+    assert [found["start"].tolist() for found in search_shard(shard, blocks, 10, True)] == [[1], [], [2]]
+    assert len(built) == 1
+
+
 def test_contaminated_rows_go_and_the_others_stay_whole(spark):
     clean = [ROWS[1], (1, "same id, other text"), *odd_rows()]
     docs = documents(spark, [*clean, ROWS[0], ROWS[0], (None, "what s É")])

@@ -5,13 +5,15 @@ import random
 from datetime import UTC, datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from erario.llm.reports import warc_round_trip
 from erario.llm.warc import page_id_of, read_warc, write_warc
 from erario.llm.warc_records import Archive, compress_record
 from tests.builders import frame
-from tests.llm.corpora import in_order, prose, sha256, text_of
+from tests.llm.corpora import in_order, prose, sha256, text_of, write_corpus
 from tests.support import rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -82,3 +84,15 @@ def test_foreign_records_and_damage_are_listed(spark, tmp_path):
     (tmp_path / "empty.warc.gz").write_bytes(b"")
     found = rows_of(read_warc(spark, str(tmp_path), split_bytes=16), "record_type", "payload")
     assert found == [("damaged", None), ("resource", b"plain")]
+
+
+def test_the_round_trip_of_the_sample_equals_plain_bookkeeping(spark, sample_dir, tmp_path):
+    pages = [tuple(page.values()) for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()]
+    pages += [(-n, None, html) for n, html in enumerate(2 * [None, "", "x" * 99, "é" * 50], 1)]
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload), *record))
+    assert rows_of(warc_round_trip(spark, write_corpus(tmp_path, pages=pages))) == expected
