@@ -3,13 +3,15 @@
 Every word k-gram of every document is joined by hash to the places where it stands in a template.
 A hit votes for a diagonal: the document position at which the template would begin. Words that are
 added or left out shift the rest of a notice to a nearby diagonal, so neighbouring diagonals are
-merged into one candidate. Its span is then verified by its edit distance in words from the template.
+merged into one candidate. The spans around it are verified by their edit distance in words.
+A hit takes the few words around it along for that, so no text is ever shuffled.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z lower-cased.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -42,12 +44,19 @@ class _Wording(NamedTuple):
         max_edits = math.floor(round(len(words) * (1 - template.min_similarity), 6))
         return cls(template.label, words, min(gram_words, len(words)), max_edits)
 
-    def as_column(self) -> Column:
+    def record(self) -> dict:
         """An edit spoils at most ``gram`` k-grams, so a span that can pass has at least ``min_votes``."""
-        min_votes = len(self.words) - self.gram + 1 - self.gram * self.max_edits
-        numbers = {"gram": self.gram, "max_edits": self.max_edits, "min_votes": min_votes}
-        words = F.split(F.lit(" ".join(self.words)), " ").alias("words")
-        return F.struct(F.lit(self.label).alias("label"), words, *(F.lit(n).alias(name) for name, n in numbers.items()))
+        return self._asdict() | {"min_votes": len(self.words) - self.gram + 1 - self.gram * self.max_edits}
+
+    def places_in(self, other: _Wording) -> list[int]:
+        """Where this wording stands in a longer one."""
+        spare = len(other.words) - len(self.words)
+        return [at for at in range(spare + 1) if spare and other.words[at : at + len(self.words)] == self.words]
+
+
+def _constant(value: object, ddl: str) -> Column:
+    """A nested literal in one call to Spark, which folds it when it plans."""
+    return F.parse_json(F.lit(json.dumps(value))).cast(ddl)
 
 
 def _gram_hashes(words: Column, gram: int) -> Column:
@@ -56,7 +65,7 @@ def _gram_hashes(words: Column, gram: int) -> Column:
 
 
 def _hits(worded: DataFrame, wordings: Column, grams: Sequence[int]) -> DataFrame:
-    """The ``position`` and ``diagonal`` of every k-gram that a document shares with a ``template``."""
+    """The ``diagonal`` of each k-gram shared with a ``template``, and the ``context`` from word ``first`` on."""
 
     def hashed(rows: DataFrame, *columns: str) -> DataFrame:
         by_length = F.array(*(_gram_hashes(F.col("words"), gram) for gram in grams))
@@ -64,42 +73,55 @@ def _hits(worded: DataFrame, wordings: Column, grams: Sequence[int]) -> DataFram
         return lists.select(*columns, "gram_no", F.posexplode_outer("hashes").alias("position", "hash"))
 
     templates = worded.sparkSession.range(1).select(F.posexplode(wordings).alias("template", "wording"))
-    templates = templates.select("template", "wording.*").withColumn("last", F.size("words") - F.col("gram"))
-    places = hashed(templates, "template", "gram", "last").withColumnRenamed("position", "place")
+    templates = templates.select("template", "wording.*").withColumns(
+        {"last": F.size("words") - F.col("gram"), "span": F.size("words") + 2 * F.col("max_edits")}
+    )
+    places = hashed(templates, "template", "gram", "last", "span", "max_edits").withColumnRenamed("position", "place")
     places = places.where((F.lit(list(grams))[F.col("gram_no")] == F.col("gram")) & (F.col("place") <= F.col("last")))
-    hits = hashed(worded, *KEY).join(F.broadcast(places.select("hash", "template", "place")), "hash")
-    return hits.select(*KEY, "template", "position", (F.col("position") - F.col("place")).alias("diagonal"))
+    hits = hashed(worded, *KEY, "words").join(F.broadcast(places.drop("gram_no")), "hash")
+    diagonal = F.col("position") - F.col("place")
+    first = F.greatest(diagonal - F.col("max_edits"), F.lit(0))
+    context = F.array_join(F.slice("words", first + 1, F.col("span")), " ")
+    return hits.select(*KEY, "template", diagonal.alias("diagonal"), first.alias("first"), context.alias("context"))
 
 
 def _candidates(hits: DataFrame, wordings: Column, reach: int) -> DataFrame:
-    """For each document with enough votes, its ``candidates``: a template, and a span that may hold it.
+    """The diagonals that have enough votes for their template to stand there.
 
-    Each diagonal is merged with those within the template's allowed edits of it, and the span runs from
-    its start to the end of any of them. Unlike a chain of neighbours, that stays about as long as the
-    template however repetitive the text is.
+    Each diagonal is merged with those within the template's allowed edits of it. Unlike a chain of
+    neighbours, that stays about as long as the template however repetitive the text is.
     """
     wording, diagonal = wordings[F.col("template")], F.col("diagonal")
-    votes = hits.groupBy(*KEY, "template", "diagonal").agg(F.count("*").alias("votes"))
+    votes = hits.groupBy(*hits.columns).agg(F.count("*").alias("votes"))
     nearby = Window.partitionBy(*KEY, "template").orderBy("diagonal").rangeBetween(-reach, reach)
     votes = votes.withColumn("nearby", F.collect_list(F.struct("diagonal", "votes")).over(nearby))
     band = F.filter("nearby", lambda other: F.abs(other["diagonal"] - diagonal) <= wording["max_edits"])
     band_votes = F.aggregate(band, F.lit(0).cast("long"), lambda total, other: total + other["votes"])
-    stops = F.transform(band, lambda other: other["diagonal"] + F.size(wording["words"]))
-    spans = votes.where(band_votes >= wording["min_votes"]).withColumn("stop", F.explode(stops))
-    span = F.struct("template", F.greatest(diagonal, F.lit(0)).alias("start"), "stop")
-    return spans.groupBy(*KEY).agg(F.collect_set(span).alias("candidates"))
+    return votes.where(band_votes >= wording["min_votes"])
+
+
+def _measured(candidates: DataFrame, wordings: Column, symbols: Column) -> DataFrame:
+    """Each document's ``spans``: around each candidate, the one that has the fewest ``edits`` from the template."""
+    wording, diagonal, first = wordings[F.col("template")], F.col("diagonal"), F.col("first")
 
+    def spelled(words: Column) -> Column:
+        return F.concat_ws("", F.transform(words, lambda word: symbols[F.array_position(wording["words"], word)]))
 
-def _measured(words: Column, candidate: Column, wordings: Column, symbols: Column) -> Column:
-    """A candidate, cut off at the end of the text, with its number of ``edits`` from the template."""
-    wanted, start = wordings[candidate["template"]]["words"], candidate["start"]
-    stop = F.greatest(F.least(candidate["stop"], F.size(words)), start)
+    def best_span(texts: Column) -> Column:
+        found, wanted = texts[0], texts[1]
 
-    def spelled(some_words: Column) -> Column:
-        return F.concat_ws("", F.transform(some_words, lambda word: symbols[F.array_position(wanted, word)]))
+        def measure(start: Column, stop: Column) -> Column:
+            edits = F.levenshtein(F.substr(found, start - first + 1, stop - start), wanted)
+            return F.struct(edits.alias("edits"), start.alias("start"), stop.alias("stop"))
 
-    edits = F.levenshtein(spelled(F.slice(words, start + 1, stop - start)), spelled(wanted))
-    return candidate.withField("stop", stop).withField("edits", edits)
+        slack, end = wording["max_edits"], diagonal + F.length(wanted)
+        stops = F.sequence(*(F.least(end + shift, first + F.length(found)) for shift in (-slack, slack)))
+        starts = F.sequence(first, F.greatest(diagonal + slack, first))
+        return F.array_min(F.flatten(F.transform(starts, lambda a: F.transform(stops, lambda b: measure(a, b)))))
+
+    best = let(F.array(spelled(F.split("context", " ")), spelled(wording["words"])), best_span)
+    spans = candidates.select(*KEY, "template", F.inline(F.array(best)))
+    return spans.groupBy(*KEY).agg(F.collect_set(F.struct("template", "start", "stop", "edits")).alias("spans"))
 
 
 def _best_fits(measured: Column, wordings: Column, reach: int) -> Column:
@@ -147,17 +169,28 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     The templates are broadcast; their size doesn't depend on the corpus.
     """
     prepared = [_Wording.of(template, gram_words) for template in templates]
-    wordings = F.array(*(wording.as_column() for wording in prepared))
+    fields = "label: string, words: array<string>, gram: int, max_edits: int, min_votes: int"
+    wordings = _constant([wording.record() for wording in prepared], f"array<struct<{fields}>>")
     reach, longest = max(w.max_edits for w in prepared), max(len(w.words) for w in prepared)
     symbols = F.split(F.lit(" ".join(chr(_FIRST_SYMBOL + n) for n in range(longest + 1))), " ")
     texts, words = texts_of(docs), words_of(ascii_lower("text"), ALPHANUMERIC_WORD)
 
     hits = _hits(texts.withColumn("words", words), wordings, sorted({w.gram for w in prepared}))
-    found = beside(texts, keep(_candidates(hits, wordings, reach), "license-candidates"))
-    candidates = F.coalesce("candidates", F.array())
-    measured = let(
-        F.when(F.isnotnull("candidates"), words),
-        lambda bound: F.transform(candidates, lambda candidate: _measured(bound, candidate, wordings, symbols)),
-    )
-    n_words = F.regexp_count("text", F.lit(ALPHANUMERIC_WORD)).cast("long")
-    return found.select("doc_id", n_words.alias("n_words"), _best_fits(measured, wordings, reach).alias("matches"))
+    spans = _measured(_candidates(hits, wordings, reach), wordings, symbols)
+    matches = keep(spans.select(*KEY, _best_fits(F.col("spans"), wordings, reach).alias("matches")), "license-matches")
+    counted = texts.select(*KEY, F.regexp_count("text", F.lit(ALPHANUMERIC_WORD)).cast("long").alias("n_words"))
+    return beside(counted, matches).select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
+
+
+def specific_labels(matches: Column, templates: Sequence[Template] = TEMPLATES) -> Column:
+    """The distinct labels of those matches that aren't merely part of a longer wording found at the same place.
+
+    So "Creative Commons Attribution-NonCommercial" is ``cc-by-nc`` and not also the more permissive ``cc-by``.
+    """
+    prepared, count = [_Wording.of(template, 1) for template in templates], len(templates)
+    # A match is known by one number, made of its start and its template.
+    parts = [[at * count + n for n, part in enumerate(prepared) for at in part.places_in(whole)] for whole in prepared]
+    parts, labels = _constant(parts, "array<array<long>>"), _constant([w.label for w in prepared], "array<string>")
+    found = F.transform(matches, lambda match: match["start"] * count + match["template"])
+    implied = F.transform(matches, lambda m: F.transform(parts[m["template"]], lambda part: m["start"] * count + part))
+    return F.array_distinct(F.transform(F.array_except(found, F.flatten(implied)), lambda key: labels[key % count]))

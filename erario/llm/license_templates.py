@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -26,16 +27,50 @@ LICENSE_NAMES = (
     Template("apache-2.0", "Apache License, Version 2.0"),
     Template("bsd", "BSD 2-Clause"),
     Template("bsd", "BSD 3-Clause"),
-    Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
     Template("cc0", "CC0 1.0"),
     Template("lgpl", "Lesser General Public License"),
     Template("mit", "MIT License"),
     Template("mpl", "Mozilla Public License"),
 )
 
+# The conditions that a Creative Commons licence adds to attribution, and how their names are spelled out.
+_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_COMBINATIONS = (("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa"))
+
+CREATIVE_COMMONS_NAMES = (
+    *(Template("-".join(("cc-by", *codes)), "-".join(("CC BY", *codes))) for codes in _COMBINATIONS),
+    *(
+        Template("-".join(("cc-by", *codes)), "-".join(("Creative Commons Attribution", *names)))
+        for codes in ((), *_COMBINATIONS)
+        for names in product(*map(_CONDITIONS.get, codes))
+    ),
+)
+
+# How the SPDX identifiers of each label begin. Those of Creative Commons are names already.
+_SPDX_PREFIXES = {
+    "agpl": "AGPL",
+    "apache-2.0": "Apache-2.0",
+    "bsd": "BSD",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "unlicense": "Unlicense",
+}
+
+# The GNU identifiers are unmistakable even without the tag.
+_GNU_VERSIONS = ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")
+
+SPDX_TAGS = (
+    *(Template(label, f"SPDX-License-Identifier: {prefix}") for label, prefix in _SPDX_PREFIXES.items()),
+    *(Template(version.partition("-")[0].lower(), version) for version in _GNU_VERSIONS),
+)
+
 # The opening sentences of the licences' standard notices, which are often reworded a little.
 NOTICES = (
     Template(
@@ -77,4 +112,4 @@ NOTICES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain", 0.8),
 )
 
-TEMPLATES = (*BASE_PHRASES, *LICENSE_NAMES, *NOTICES)
+TEMPLATES = (*BASE_PHRASES, *LICENSE_NAMES, *CREATIVE_COMMONS_NAMES, *SPDX_TAGS, *NOTICES)

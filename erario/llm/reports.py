@@ -14,7 +14,7 @@ from erario.llm.documents import KEY, beside, read_corpus_table, texts_of
 from erario.llm.fill_in_middle import fill_in_middle, restored
 from erario.llm.identifiers import KINDS
 from erario.llm.katz import learn_and_score
-from erario.llm.license_scan import find_licenses
+from erario.llm.license_scan import find_licenses, specific_labels
 from erario.llm.license_templates import BASE_PHRASES, TEMPLATES
 from erario.llm.line_dedup import repeated_lines, without_lines
 from erario.llm.near_dedup import near_duplicate_groups
@@ -146,18 +146,23 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the base phrases stand in each document, all its licence labels, and its best match's similarity."""
+    """Where the base phrases stand in each document, its licence labels, and its best match's similarity.
+
+    ``labels`` always has those of the base phrases. Filter on ``licenses``, which has only the most specific ones.
+    """
     is_base = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
     found = find_licenses(read_corpus_table(spark, data_dir))
-    return found.withColumn("base", F.filter("matches", lambda match: match["template"].isin(is_base))).select(
+    base = F.filter("matches", lambda match: match["template"].isin(is_base))
+    return found.withColumns({"base": base, "specific": specific_labels(F.col("matches"))}).select(
         "doc_id",
         "n_words",
         _size("base").alias("n_base"),
         F.array_min("base.start").alias("first_word"),
         F.array_max("base.start").alias("last_word"),
         _listed(F.col("base.label")).alias("base_labels"),
-        _listed(F.col("matches.label")).alias("labels"),
+        _listed(F.concat("base.label", "specific")).alias("labels"),
         F.zeroifnull(F.array_max("matches.similarity")).alias("score"),
+        _listed(F.col("specific")).alias("licenses"),
     )
 
 

@@ -11,6 +11,7 @@ whose size doesn't depend on the number of rows, pass through the driver.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -36,7 +37,8 @@ class CompressedVectors:
 
     def decoded(self, code: Column) -> Column:
         """The vector that a code stands for, each component in the middle of its quantisation step."""
-        centres = F.from_json(F.lit(str(((self.codebooks + 0.5) / self.scale).tolist())), "array<array<array<double>>>")
+        listed = json.dumps(((self.codebooks + 0.5) / self.scale).tolist())
+        centres = F.parse_json(F.lit(listed)).cast("array<array<array<double>>>")
 
         def entry_of(codebook: Column, part: Column) -> Column:
             return codebook[F.conv(F.hex(F.substring(code, part + 1, 1)), 16, 10).cast("int")]

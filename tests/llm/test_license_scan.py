@@ -1,9 +1,12 @@
+import random
 import re
 
+from erario.llm import staging
 from erario.llm.license_scan import find_licenses
 from erario.llm.license_templates import NOTICES, Template
 from erario.llm.reports import license_report
 from tests.llm.corpora import ascii_lower, documents, in_order, odd_rows, prose, sample_rows, text_of, write_corpus
+from tests.support import physical_plan, rows_of
 
 PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 
@@ -56,5 +59,46 @@ def test_every_standard_notice_is_recognised_with_a_word_added(spark):
         assert [match.label for match in row.matches if match.similarity < 1] == [NOTICES[row.doc_id].label]
 
 
+def test_a_restrictive_licence_is_not_taken_for_a_permissive_one(spark, tmp_path):
+    cases = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ("cc-by-nc-nd", "cc-by-nc-nd"),
+        "Creative Commons Attribution Share-Alike, or Creative Commons Attribution": ("cc-by,cc-by-sa",) * 2,
+        "Under CC BY-NC-ND 4.0": ("cc-by,cc-by-nc-nd", "cc-by-nc-nd"),
+        "// SPDX-License-Identifier: Apache-2.0": ("apache-2.0", "apache-2.0"),
+        "# SPDX-License-Identifier: GPL-3.0-only": ("gpl", "gpl"),
+        'license = "GPL-3.0-only"': ("gpl", "gpl"),
+        "GNU Lesser General Public License": ("gpl,lgpl", "lgpl"),
+    }
+    report = license_report(spark, write_corpus(tmp_path, list(enumerate(cases))))
+    assert [row[1:] for row in rows_of(report, "doc_id", "labels", "licenses")] == list(cases.values())
+
+
+def _least_edits(notice, words):
+    """The edit distance from the notice to the nearest passage of the words."""
+    row = [0] * (len(words) + 1)
+    for wanted in notice:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_reworded_notices_score_as_a_sliding_edit_distance_and_no_text_is_shuffled(spark, tmp_path, monkeypatch):
+    chance, notice, plans, write_table = random.Random(1), prose(30, "notice"), [], staging.write_table
+    monkeypatch.setattr(staging, "write_table", lambda *to: plans.append(physical_plan(to[0])) or write_table(*to))
+
+    def reworded(share):
+        variants = (chance.choice([[], ["x"], [word, "x"]]) if chance.random() < share else [word] for word in notice)
+        return [*prose(chance.randrange(9), share), *sum(variants, []), *prose(chance.randrange(9), -share)]
+
+    texts = [reworded(n / 1000) for n in range(300)]
+    docs = spark.read.parquet(f"{write_corpus(tmp_path, list(enumerate(map(text_of, texts))))}/documents.parquet")
+    found = find_licenses(docs, [Template("made-up", text_of(notice), 0.8)])
+    expected = [(n, edits if (edits := _least_edits(notice, words)) <= 6 else None) for n, words in enumerate(texts)]
+    assert rows_of(found.selectExpr("doc_id", "round(30 * (1 - array_max(matches.similarity)))")) == expected
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join([*plans, physical_plan(found)]))
+    assert shuffled and not re.search(r"\b(text|words)#", "".join(shuffled))
+
+
 def test_no_documents_give_no_rows(spark, empty_corpus):
     assert license_report(spark, empty_corpus).collect() == []
