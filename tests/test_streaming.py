@@ -1,9 +1,11 @@
 """Late rows, restarts and repeated batches. The responses and the broken lines are made up."""
 
+from datetime import date, datetime
+
 import pytest
 
 from erario.cli import main
-from erario.sources.store import Transaction
+from erario.sources.store import Store, Transaction
 from erario.streaming.archive import ARCHIVE, archive_lines
 from erario.streaming.batches import read_stream, run_into_store
 from erario.streaming.monitors import CITY_TOTALS, FETCH_HEALTH, track_city_totals, track_fetch_health
@@ -45,6 +47,22 @@ def test_a_batch_counts_once_whether_the_job_dies_before_or_after_its_commit(
     assert rows_of(store.read(table), count) == [(2,)]
 
 
+def test_health_days_end_at_midnight_utc_and_only_over_a_tenth_of_failures_alerts(spark, store, deliver, tmp_path):
+    last_moment, midnight = datetime(2023, 3, 1, 23, 59, 59, 999_999), datetime(2023, 3, 2)
+    moments = [last_moment] * 10 + [midnight] * 9
+    statuses = {0: 429, 10: 500}
+    items = [[cell("Creche", "1")] * (n % 3) for n in range(19)]
+    pulls = [pull(n, 1, items[n], status=statuses.get(n, 200), fetched_at=at) for n, at in enumerate(moments)]
+    deliver(REPORT_RESPONSES, pulls)
+    abroad = spark.newSession()
+    abroad.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    track_fetch_health(Store(abroad, store.root), read_stream(abroad, f"{tmp_path}/landing", REPORT_RESPONSES))
+    assert rows_of(store.read(FETCH_HEALTH)) == [
+        (date(2023, 3, 1), 10, 1, 1, 3, 9, False),
+        (date(2023, 3, 2), 9, 1, 0, 3, 8, True),
+    ]
+
+
 def test_batches_run_with_adaptive_execution_which_splits_their_hot_keys(store, deliver):
     plans = []
 
