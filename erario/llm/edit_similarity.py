@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import takewhile
+from itertools import takewhile, zip_longest
 from operator import eq
 
 import numpy as np
@@ -61,9 +61,27 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
     return distance <= allowed
 
 
+def _without_common_ends(one: str, other: str) -> tuple[str, str]:
+    """What both texts begin and end with never adds to their distance."""
+    for _ in range(2):
+        size = min(len(one), len(other))
+        differs = np.not_equal(*(np.frombuffer(text[:size].encode("utf-32-le"), "<u4") for text in (one, other)))
+        common = differs.argmax() if differs.any() else size
+        one, other = one[common:][::-1], other[common:][::-1]
+    return one, other
+
+
+def _substitution_edits(one: str, other: str) -> int:
+    """The edits of pairing the words by position. The edit distance is at most that."""
+    pairs = zip_longest(one.split(" "), other.split(" "))
+    return sum(max(len(left or ""), len(right or "")) + 1 for left, right in pairs if left != right)
+
+
 def are_within(one: str, other: str, allowed: int) -> bool:
-    """``within_edits``, which is computed only where the greedy alignment isn't good enough."""
-    return greedy_edits(one, other) <= allowed or within_edits(one, other, allowed)
+    """``within_edits``, which is computed only where no cheaper alignment is good enough."""
+    if _substitution_edits(one, other) <= allowed or greedy_edits(one, other) <= allowed:
+        return True
+    return within_edits(*_without_common_ends(one, other), allowed)
 
 
 def allowed_edits(longer: np.ndarray, min_similarity: float) -> np.ndarray:

@@ -31,8 +31,7 @@ _QUORUM = (3, 3, 4, 4, 5)
 _MIXER = 0x9E3779B97F4A7C15
 # Votes are counted in bytes. Only a line made for the purpose gives a block more.
 _MOST_VOTERS = 127
-# Each byte with its eight bits spread over eight bytes, so that one addition counts them all.
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).view(np.uint64)
+_LOW_BITS = np.uint64(0x0101010101010101)
 
 
 class Fingerprints(NamedTuple):
@@ -49,8 +48,10 @@ class Fingerprints(NamedTuple):
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+    values.sort()
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return values.compress(is_new)
 
 
 def _grams(lines: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,30 +71,35 @@ def _grams(lines: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
 def _ballots(lines: pa.Array, scale: int) -> np.ndarray:
     """The distinct votes in order: the number of the block among all lines' in the upper half, its 32 bits below."""
     (grams, bounds), ballots = _grams(lines, scale), []
+    starts_character = grams.astype(np.uint8) & 0xC0 != 0x80
     for first_block in range(0, N_BLOCKS, 2**scale):
         hashes = grams * np.uint64(pow(_MIXER, first_block + 1, 2**64))
-        voters = np.flatnonzero(hashes <= np.uint64(min(N_BLOCKS << (64 - scale), 2**64) - 1))
-        # An n-gram starts where a character does.
-        voters = voters[grams[voters] & 0xC0 != 0x80]
-        hashes = hashes[voters]
-        firsts = np.arange(first_block, len(lines) * N_BLOCKS, N_BLOCKS, dtype=np.uint64)
-        blocks = np.repeat(firsts, np.diff(np.searchsorted(voters, bounds))) + (hashes >> (64 - scale))
-        ballots.append(blocks << 32 | ((hashes ^ hashes >> 29) * np.uint64(_MIXER)) >> 32)
+        voters = np.flatnonzero(starts_character & (hashes <= np.uint64(min(N_BLOCKS << (64 - scale), 2**64) - 1)))
+        hashes = hashes.take(voters)
+        firsts = np.arange(first_block, len(lines) * N_BLOCKS, N_BLOCKS, dtype=np.uint32)
+        blocks = np.repeat(firsts, np.diff(np.searchsorted(voters, bounds)))
+        lower, upper = hashes.astype(np.uint32), hashes.view(np.uint32)[1::2].copy()
+        lower ^= upper
+        lower *= _MIXER >> 32
+        hashes.view(np.uint32)[::2], hashes.view(np.uint32)[1::2] = lower ^ lower >> 16, blocks + (upper >> 32 - scale)
+        ballots.append(hashes)
     return _distinct(np.concatenate(ballots))
 
 
 def _majorities(ballots: np.ndarray, n_voters: np.ndarray) -> np.ndarray:
     """For each run of ``n_voters`` ballots, the bits that most of them have set. The first one breaks ties."""
-    starts, counted = offsets_of(n_voters)[:-1], np.minimum(n_voters, _MOST_VOTERS)
-    stops, first_stops = starts + counted, starts + (counted > 0)
+    bounds = offsets_of(n_voters)
+    votes = np.append(ballots.astype(np.uint32), np.uint32(0))
+    casting_votes = votes.take(bounds[:-1]) * (n_voters > 0)
     # With this much added, a byte's highest bit tells whether its count exceeds the number of voters.
-    handicap = (_MOST_VOTERS - counted).view(np.uint64) * _SPREAD[255]
-    blocks, running = np.zeros(len(counted), np.uint64), np.zeros(len(ballots) + 1, np.uint64)
-    for byte in range(4):
-        # The running sums wrap around, but their differences are right.
-        np.cumsum(_SPREAD.take(ballots.view(np.uint8)[byte::8]), out=running[1:])
-        ayes = 2 * running.take(stops) + running.take(first_stops) - 3 * running.take(starts)
-        blocks |= ((ayes + handicap) >> 7 & _SPREAD[255]) << byte
+    handicap = np.maximum(_MOST_VOTERS - n_voters, 0).view(np.uint64) * _LOW_BITS
+    blocks, running = np.zeros(len(n_voters), np.uint64), np.zeros(len(votes) + 1, np.uint64)
+    votes, casting_votes = (some | some.astype(np.uint64) >> 4 << 32 for some in (votes, casting_votes))
+    for bit in range(4):
+        # Eight bits are counted at once. The running sums wrap around, but their differences are right.
+        np.cumsum(votes >> bit & _LOW_BITS, out=running[1:])
+        ayes = 2 * np.diff(running.take(bounds)) + (casting_votes >> bit & _LOW_BITS)
+        blocks |= ((ayes + handicap) >> 7 & _LOW_BITS) << bit
     return (blocks | blocks >> 28).astype(np.uint32)
 
 

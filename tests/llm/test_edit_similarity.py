@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from erario.llm.edit_similarity import greedy_edits, is_similar, within_edits
+from erario.llm.edit_similarity import are_within, greedy_edits, is_similar, within_edits
 from tests.builders import frame
 from tests.llm.corpora import prose, text_of
 
@@ -18,6 +18,7 @@ def test_the_shortcut_never_changes_the_verdict(spark):
     for *texts, distance, similar in judged.select("*", is_similar(one, other, 0.8)).collect():
         assert greedy_edits(*texts) >= distance
         assert within_edits(*texts, distance) and not within_edits(*texts, distance - 1)
+        assert are_within(*texts, distance) and not are_within(*texts, distance - 1)
         assert similar == (5 * distance <= max(map(len, texts)))
 
 
