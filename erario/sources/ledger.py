@@ -78,6 +78,8 @@ class FetchLedger:
         """Number the distinct requests that aren't answered yet, and enter them in chunks, or in one without a size."""
         if chunk_size is not None and chunk_size < 1:
             raise ValueError("a chunk needs at least one request")
+        if not files.exists(self.spark, f"{self.landing}/{REPORT_FEED}"):
+            files.create_folder(self.spark, f"{self.landing}/{REPORT_FEED}")
         pending = conform(requests, REPORT_REQUESTS).select(*_REQUEST).distinct()
         if self.landed(REPORT_FEED):
             pending = with_membership(pending, "answered", self.answered().select(*_REQUEST)).where("NOT answered")
