@@ -31,15 +31,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new folder and read them back.
 
     The shuffle files that led to them are released at once rather than at some later garbage
-    collection, so a job needs the disk of its largest step, not that of all its steps.
+    collection, so a job needs the disk of its largest step, not that of all its steps. A session that
+    has made its own choice about that is left alone.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        if spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+            restore.callback(spark.conf.unset, _RELEASE_SHUFFLES)
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
