@@ -22,7 +22,8 @@ import corpus_pipeline
 from erario.llm import reports
 from erario.session import build_session
 
-settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}
+java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.extraJavaOptions": java_options}
 settings |= {"spark.checkpoint.dir": f"{data_dir}/shared", "spark.driver.memory": "2g"}
 spark = build_session("local[4]", settings)
 assert not spark.sparkContext.parallelize([0], 1).map(can_import).first()
