@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from erario.functions.arrays import let
 from erario.llm.batches import Columns, expand_ranges, map_pieces, offsets_of
 from erario.llm.crowds import chains, links_in_crowds
-from erario.llm.documents import KEY, texts_of, with_findings, with_text
+from erario.llm.documents import KEY, beside, texts_of, with_findings, with_text
 from erario.llm.edit_join import links_across_groups
 from erario.llm.edit_similarity import is_similar
 from erario.llm.linking import linked_groups
@@ -32,14 +32,13 @@ from erario.llm.pigeonhole import SKETCH, meetings
 from erario.llm.sparse_simhash import SKETCH_BITS
 from erario.llm.staging import Stage, keep, workspace
 from erario.llm.words import WORD, split_words
-from erario.operators.groups import first_per_key
+from erario.operators.groups import first_per_key, union_all
 
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of CJK text.
-_WIDE_PUNCTUATION = r"\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}"
+_WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}]"
 _ASCII_FOLDING = bytes.maketrans(
     (string.digits + string.punctuation).encode(), b"0" * len(string.digits) + b" " * len(string.punctuation)
 )
-_SURVIVES_NORMALISING = f"[^[:space:][:punct:]{_WIDE_PUNCTUATION}]"
 
 # What identifies one occurrence of a line, in order of precedence.
 _PLACE = (*KEY, "line_no")
@@ -72,7 +71,7 @@ class LineSimilarity:
 
 def normalise(lines: pa.Array) -> pa.Array:
     """The lines in lower case, with 0 for each digit and one space for each run of punctuation and white space."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), f"[{_WIDE_PUNCTUATION}]", " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_PUNCTUATION, " ")
     words, sizes = split_words(spaced, _ASCII_FOLDING)
     return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), words), pa.scalar(" ", words.type))
 
@@ -84,21 +83,13 @@ def _normalised_lines(piece: pa.RecordBatch) -> Columns:
     return {**keys, "line_no": expand_ranges(0, sizes), "line": normalise(lines.flatten())}
 
 
-def _worded_lines(piece: pa.RecordBatch) -> Columns:
-    """The numbers of each text's lines that don't normalise to nothing."""
-    lines = pc.split_pattern(piece["text"], "\n")
-    sizes = lines.value_lengths().to_numpy()
-    worded = np.flatnonzero(pc.match_substring_regex(lines.flatten(), _SURVIVES_NORMALISING))
-    numbers = pa.ListArray.from_arrays(np.searchsorted(worded, offsets_of(sizes)), expand_ranges(0, sizes)[worded])
-    return {**{name: piece[name] for name in KEY}, "worded": numbers}
-
-
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised ``line`` once, with the place of its first occurrence and a ``line_id``."""
+    """Each normalised ``line`` once, with the place of its first occurrence and a ``line_id``. Empty ones all stay."""
     occurrences = map_pieces(texts, _normalised_lines, "doc_id long, text_hash long, line_no int, line string")
-    hashed = occurrences.where(F.col("line") != "").withColumn("digest", F.xxhash64("line"))
-    firsts = first_per_key(hashed, ["digest", "line"], _PLACE)
-    return firsts.select(*_PLACE, "line", F.monotonically_increasing_id().alias("line_id"))
+    keys = {"digest": F.xxhash64("line"), "own_place": F.when(F.col("line") == "", F.struct(*_PLACE))}
+    firsts = first_per_key(occurrences.withColumns(keys), [*keys, "line"], _PLACE)
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return firsts.select(*_PLACE, "line", F.isnull("own_place").alias("worded"), line_id)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -136,28 +127,42 @@ def _alike_groups(lines: DataFrame, similarity: LineSimilarity, stage: Stage) ->
     return _with_group(suspects.drop("line"), linked_groups(chained.union(missed)))
 
 
-def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The key of each document that has repeated lines, and their numbers from 0 as ``removed_lines``.
+def kept_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The key of each document that keeps any line, and those lines' numbers from 0 as ``kept_lines``.
 
     A group's first occurrence is the earliest line of the document with the smallest id. Lines that
     normalise to nothing, such as blank ones and rules, never count as repeated. Rows without an id
     have no place in that order and take no part. A line of any length is compared whole. That takes
     linear time where its words align, and otherwise some seconds per pair at 100,000 characters.
     """
-    texts = texts_of(docs).where(F.isnotnull("doc_id"))
     with workspace(docs.sparkSession) as stage:
-        lines = stage(_distinct_lines(texts))
-        groups = _alike_groups(lines, similarity, stage)
-        roles = map_pieces(texts, _worded_lines, "doc_id long, text_hash long, worded array<int>")
-        places = {"first": lines, "compared": groups, "leading": first_per_key(groups, ["group"], _PLACE)}
-        for role, rows in places.items():
-            roles = roles.unionByName(rows.select(*KEY, F.col("line_no").alias(role)), allowMissingColumns=True)
-
-        first, compared, leading = map(F.collect_list, places)
-        removed = F.array_except(F.any_value("worded", True), F.concat(F.array_except(first, compared), leading))
+        lines = stage(_distinct_lines(texts_of(docs).where(F.isnotnull("doc_id"))))
+        groups = _alike_groups(lines.where("worded"), similarity, stage)
+        roles = {"first": lines, "compared": groups, "leading": first_per_key(groups, ["group"], _PLACE)}
+        places = union_all(rows.select(*_PLACE, F.lit(role).alias("role")) for role, rows in roles.items())
+        first, compared, leading = (F.collect_list(F.when(F.col("role") == role, F.col("line_no"))) for role in roles)
         # A document's lines are scattered over the tasks, so combining them before the shuffle would gain nothing.
-        found = roles.repartition(*KEY).groupBy(*KEY).agg(removed.alias("removed_lines"))
-        return keep(found.where(F.size("removed_lines") > 0), "lines")
+        by_document = places.repartition(*KEY).groupBy(*KEY)
+        return keep(by_document.agg(F.concat(F.array_except(first, compared), leading).alias("kept_lines")), "lines")
+
+
+def line_count(text: Column | str) -> Column:
+    """One more than a text's line feeds."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+
+
+def removed_lines(n_lines: Column) -> Column:
+    """The numbers of the lines that go, for a keyed row beside its ``kept_lines``; null if none does."""
+    kept = F.coalesce("kept_lines", F.array())
+    loses_any = F.isnotnull("doc_id") & (F.size(kept) < n_lines)
+    return F.when(loses_any, F.array_except(F.sequence(F.lit(0), n_lines - 1), kept))
+
+
+def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The key of each document that has other lines than its ``kept_lines``, and their numbers as ``removed_lines``."""
+    counted = texts_of(docs).select(*KEY, line_count("text").alias("n_lines")).distinct()
+    found = beside(counted, kept_lines(docs, similarity)).withColumn("removed_lines", removed_lines(F.col("n_lines")))
+    return found.where(F.isnotnull("removed_lines")).select(*KEY, "removed_lines")
 
 
 def without_lines(text: Column, numbers: Column) -> Column:
@@ -177,7 +182,8 @@ def drop_repeated_lines(
 
     With ``drop_emptied``, a document goes if the removal leaves nothing of it but white space.
     """
-    found = with_findings(docs, repeated_lines(docs, similarity))
+    found = with_findings(docs, kept_lines(docs, similarity))
+    found = found.withColumn("removed_lines", removed_lines(line_count("document.text")))
     found = found.withColumn("rest", without_lines(F.col("document.text"), F.col("removed_lines")))
     if drop_emptied:
         found = found.where(F.isnull("removed_lines") | F.col("rest").rlike(WORD))

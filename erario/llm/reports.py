@@ -16,7 +16,7 @@ from erario.llm.identifiers import KINDS
 from erario.llm.katz import learn_and_score
 from erario.llm.license_scan import find_licenses, specific_labels
 from erario.llm.license_templates import BASE_PHRASES, TEMPLATES
-from erario.llm.line_dedup import repeated_lines, without_lines
+from erario.llm.line_dedup import kept_lines, line_count, removed_lines, without_lines
 from erario.llm.near_dedup import near_duplicate_groups
 from erario.llm.personal_data import find_personal_data
 from erario.llm.quality import judge_documents
@@ -50,9 +50,10 @@ def _written(spans: Column) -> Column:
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat or nearly repeat an earlier one, and which those are."""
     docs = read_corpus_table(spark, data_dir)
-    return beside(texts_of(docs), repeated_lines(docs)).select(
+    found = beside(texts_of(docs), kept_lines(docs)).withColumn("n_lines", line_count("text"))
+    return found.withColumn("removed_lines", removed_lines(F.col("n_lines"))).select(
         "doc_id",
-        _size(F.split(F.nullif("text", F.lit("")), "\n")).alias("n_lines"),
+        F.when(F.col("text") == "", 0).otherwise(F.col("n_lines")).cast("long").alias("n_lines"),
         _size("removed_lines").alias("n_removed"),
         F.concat_ws(",", F.col("removed_lines").cast("array<string>")).alias("removed"),
         without_lines(F.col("text"), F.col("removed_lines")).alias("text"),
