@@ -94,7 +94,9 @@ def _search(
     item_type, last = items.schema["item_id"].dataType.simpleString(), "longest_match" if merge else "item_start"
     with files.TemporaryFolder(spark, shared_folder(spark)) as temporary:
         folder = f"{files.create_folder(spark, f'{temporary}/benchmark')}/items"
-        write_table(items, folder)
+        # Every shard opens every file, so there are no more of them than the size calls for.
+        size = benchmark.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        write_table(items.repartition(size // BENCHMARK_BLOCK_BYTES + 1), folder)
         paths = [f"{folder}/{name}" for name in files.list_names(spark, folder)]
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
