@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from erario.llm.batches import Columns, map_batches, map_groups, stable_order
 from erario.llm.staging import Stage
 from erario.llm.varints import pack, unpack
-from erario.operators.groups import union_all
 
 # ``tally`` says how many entries have each count. Its last element is for all higher counts.
 SHARD_SCHEMA = "shard long, entries binary, tally array<long>"
@@ -193,8 +193,9 @@ class Layout:
         sources = [source]
         if source.role == Role.ADDS_AND_ASKS and source.blocks.count() > MOST_WAITING_BLOCKS:
             sources = [Source(source.blocks, source.entries_of, role) for role in (Role.ADDS, Role.ASKS)]
-        parts = (union_all(self._sent(one, part, n_parts) for one in sources) for part in range(n_parts))
-        served = union_all(stage(self._served(rows, write=True)) for rows in parts)
+        parts = ([self._sent(one, part, n_parts) for one in sources] for part in range(n_parts))
+        tables = (stage(self._served(reduce(DataFrame.union, sent), write=True)) for sent in parts)
+        served = reduce(DataFrame.union, tables)
         return served.where(F.isnull("block")).drop("block"), served.where(F.isnotnull("block"))
 
     def look_up(
