@@ -3,7 +3,8 @@
 Spark splits the texts into words and counts them, and each distinct word is encoded. The ids then
 go back to the words' positions on two ways. The most frequent words, which are a bounded number and
 include every hot key, are joined on the map side. The long tail goes through a shuffle join. A text
-waits for its tail as a list of places in the frequent-word table, a third of its size.
+waits for its tail in the shared folder, as a list of places in the frequent-word table and under a
+number of its own, so it isn't split again and no group of copies meets in one task.
 
 Decoding is a map-side join of the ids with the broadcast table of pieces.
 """
@@ -26,11 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, bound_batches, bounded_slices, map_batches, map_pieces, offsets_of
-from erario.llm.documents import KEY, texts_of
+from erario.llm.documents import texts_of
 from erario.llm.staging import keep, workspace
 from erario.llm.varints import pack, unpack
 from erario.llm.words import words_of
-from erario.operators.groups import with_summary
 
 FREQUENT_WORDS = 1 << 19
 
@@ -60,19 +60,26 @@ def read_definition(tokenizer_path: str) -> str:
     return json.dumps({**definition, "truncation": None, "padding": None})
 
 
+def _id_lists(varints: pa.Array) -> pa.Array:
+    ids, sizes = unpack(varints)
+    return pa.ListArray.from_arrays(offsets_of(sizes), ids.astype(np.int32))
+
+
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[Columns]:
     tokenizer = None
     for batch in batches:
         tokenizer = tokenizer or tokenizers.Tokenizer.from_str(definition.value)
-        ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-        yield {"word": batch["word"], "count": batch["count"], "ids": ids}
+        lists = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
+        ids = pa.array(lists, pa.list_(pa.int32()))
+        varints = pack(ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
+        yield {"word": batch["word"], "count": batch["count"], "ids": ids, "varints": varints}
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
+    """Every distinct ``word`` of the texts, with its ``count`` and its ``ids``, which ``varints`` holds packed."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     counted = texts_of(docs).select(F.explode(words_of("text", _WORD)).alias("word")).groupBy("word").count()
-    ddl = "word string, count long, ids array<int>"
+    ddl = "word string, count long, ids array<int>, varints binary"
     return map_batches(counted, partial(_encode_words, definition=definition), ddl)
 
 
@@ -84,7 +91,8 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
         if (taken := taken + n_words) > limit:
             too_rare = count
             break
-    return short.where(F.col("count") > too_rare).sort(F.desc("count"), "word").select("word", "ids").toArrow()
+    chosen = short.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return pa.table({"word": chosen["word"], "ids": _id_lists(chosen["varints"].combine_chunks())})
 
 
 def _look_up(piece: pa.RecordBatch, frequent: Broadcast) -> Columns:
@@ -93,17 +101,34 @@ def _look_up(piece: pa.RecordBatch, frequent: Broadcast) -> Columns:
     places = pc.add(pc.index_in(words, frequent.value["word"]), 1).fill_null(_RARE).to_numpy()
     rare = np.flatnonzero(places == _RARE)
     return {
-        **{name: piece[name] for name in KEY},
+        "doc_id": piece["doc_id"],
         "places": pack(places, sizes),
         "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets_of(sizes)), words.take(rare)),
     }
 
 
+def _placed(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Each row's ``doc_id``, ``places`` and ``rare`` words. Its number, ``row``, is fixed by being written."""
+    words, size = words_of("text", _WORD).alias("words"), F.octet_length("text").alias("size")
+    split, ddl = texts_of(docs).select("doc_id", words, size), "doc_id long, places binary, rare array<string>"
+    placed = map_pieces(split, partial(_look_up, frequent=frequent), ddl, by="size", size=_LOOKUP_BYTES)
+    return keep(placed.withColumn("row", F.monotonically_increasing_id()), "word-places")
+
+
+def _rare_ids(placed: DataFrame, table: DataFrame) -> DataFrame:
+    """For each ``row`` with rare words, their packed ids in order."""
+    rare = placed.select("row", F.posexplode("rare").alias("position", "word"))
+    found = rare.join(table.hint("merge"), "word").select("row", "position", "varints")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "varints")))["varints"]
+    # A text's words are scattered over the tasks, so combining them before the shuffle would gain nothing.
+    return found.repartition("row").groupBy("row").agg(in_order.alias("rare_ids"))
+
+
 def _assemble(piece: pa.RecordBatch, frequent: Broadcast, pieces: Broadcast | None) -> Columns:
     """Put the ids of frequent and of rare words together by position."""
     places, sizes = unpack(piece["places"])
     known = frequent.value["ids"]
-    rare = piece["rare_ids"].flatten().cast(known.type)
+    rare = _id_lists(piece["rare_ids"].flatten())
     places[places == _RARE] = len(known) + 1 + np.arange(len(rare))
     by_word = pa.concat_arrays([*known.chunks, rare]).take(places - 1)
     ids = pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(sizes)), by_word.values)
@@ -131,20 +156,14 @@ def encode(
     """
     spark = docs.sparkSession
     with workspace(spark) as stage:
-        table = stage(word_table(docs, tokenizer_path))
+        table = stage(word_table(docs, tokenizer_path).drop("ids"))
         frequent = spark.sparkContext.broadcast(_most_frequent(table, frequent_words))
-        words, size = words_of("text", _WORD).alias("words"), F.octet_length("text").alias("size")
-        split = texts_of(docs).select(*KEY, words, size)
-        ddl = "doc_id long, text_hash long, places binary, rare array<string>"
-        placed = map_pieces(split, partial(_look_up, frequent=frequent), ddl, by="size", size=_LOOKUP_BYTES)
-
-        rare = placed.select(*KEY, F.posexplode("rare").alias("position", "word")).join(table, "word")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare_ids = keep(rare.groupBy(*KEY).agg(in_order.alias("rare_ids")), "rare-words")
+        placed = _placed(docs, frequent)
+        rare_ids = keep(_rare_ids(placed, table), "rare-words")
     pieces = spark.sparkContext.broadcast(_piece_table(tokenizer_path)) if "decoded" in columns else None
     assemble = partial(_assemble, frequent=frequent, pieces=pieces)
     ddl = ", ".join(["doc_id long", *(f"{name} {_COLUMN_TYPES[name]}" for name in columns)])
-    joined = with_summary(placed.drop("rare"), rare_ids, KEY)
+    joined = placed.drop("rare").join(rare_ids.hint("merge"), "row", "left")
     return map_pieces(joined, assemble, ddl, by="places", size=_PLACES_PER_PIECE)
 
 

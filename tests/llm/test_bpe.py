@@ -32,6 +32,28 @@ def test_ids_equal_the_tokenizers_whichever_way_a_word_takes(spark, tokenizer, f
     assert rows_of(bpe.encode(documents(spark, rows), default_tokenizer(), frequent_words)) == in_order(expected)
 
 
+def test_the_word_table_has_each_word_once_with_its_own_ids(spark, tokenizer):
+    docs = documents(spark, [(1, "one two two<|endoftext|>three"), (2, "one two, né"), (3, None)])
+    counts = {"one": 2, " two": 2, " two<|endoftext|>three": 1, ",": 1, " né": 1}
+    expected = {word: (n, tokenizer.encode(word, add_special_tokens=False).ids) for word, n in counts.items()}
+    table = bpe.word_table(docs, default_tokenizer()).collect()
+    assert len(table) == len(counts)
+    assert {row["word"]: (row["count"], row["ids"]) for row in table} == expected
+
+
+def test_repeated_rows_in_many_partitions_each_get_their_rare_words_once(scattered_spark, tokenizer):
+    rows = [(7, "same rare words, same id")] * 40 + [(None, "no id")] * 3 + [(7, "the id again")]
+    encoded = bpe.encode(documents(scattered_spark, rows).repartition(6), default_tokenizer(), frequent_words=1)
+    expected = [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in rows]
+    assert rows_of(encoded) == in_order(expected)
+
+
+def test_the_result_never_goes_back_to_the_texts(spark, tmp_path):
+    documents(spark, [(1, "a few words")]).write.parquet(source := str(tmp_path / "texts"))
+    files = bpe.encode(spark.read.parquet(source), default_tokenizer()).inputFiles()
+    assert files and not any(source in name for name in files)
+
+
 def test_decoding_equals_the_tokenizers_even_for_broken_sequences(spark, tokenizer):
     chance = random.Random(1)
     id_lists = [[], [50256, 0], [99_999, 5], list(range(50257)), *(chance.choices(range(256), k=9) for _ in range(300))]
