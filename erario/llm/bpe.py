@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, bound_batches, bounded_slices, map_batches, map_pieces, offsets_of
 from erario.llm.documents import texts_of
-from erario.llm.staging import keep, workspace
+from erario.llm.staging import Stage, keep, workspace
 from erario.llm.varints import pack, unpack
 from erario.llm.words import words_of
 
@@ -115,10 +115,10 @@ def _placed(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     return keep(placed.withColumn("row", F.monotonically_increasing_id()), "word-places")
 
 
-def _rare_ids(placed: DataFrame, table: DataFrame) -> DataFrame:
-    """For each ``row`` with rare words, their packed ids in order."""
+def _rare_ids(placed: DataFrame, table: DataFrame, stage: Stage) -> DataFrame:
+    """For each ``row`` with rare words, their packed ids in order. Staging the join frees its shuffles' disk."""
     rare = placed.select("row", F.posexplode("rare").alias("position", "word"))
-    found = rare.join(table.hint("merge"), "word").select("row", "position", "varints")
+    found = stage(rare.join(table.hint("merge"), "word").select("row", "position", "varints"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "varints")))["varints"]
     # A text's words are scattered over the tasks, so combining them before the shuffle would gain nothing.
     return found.repartition("row").groupBy("row").agg(in_order.alias("rare_ids"))
@@ -159,7 +159,7 @@ def encode(
         table = stage(word_table(docs, tokenizer_path).drop("ids"))
         frequent = spark.sparkContext.broadcast(_most_frequent(table, frequent_words))
         placed = _placed(docs, frequent)
-        rare_ids = keep(_rare_ids(placed, table), "rare-words")
+        rare_ids = keep(_rare_ids(placed, table, stage), "rare-words")
     pieces = spark.sparkContext.broadcast(_piece_table(tokenizer_path)) if "decoded" in columns else None
     assemble = partial(_assemble, frequent=frequent, pieces=pieces)
     ddl = ", ".join(["doc_id long", *(f"{name} {_COLUMN_TYPES[name]}" for name in columns)])
