@@ -26,6 +26,8 @@ from erario.llm.simhash import BITS, bit_distance, fingerprints
 from erario.llm.staging import keep, workspace
 from erario.operators.groups import with_summary
 
+FINGERPRINTS_PER_TASK = 100_000
+
 
 def _shingles(text: bytes, length: int) -> Iterable[bytes]:
     words = text.lower().split()
@@ -81,15 +83,20 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2, segment_bits:
     """
     if segment_bits not in (2, 4, 8, 16) or max_distance < 0:
         raise ValueError("segments have 2, 4, 8 or 16 bits, and the distance can't be negative")
-    points = distinct.select("fingerprint", _grid_point(F.col("fingerprint"), segment_bits).alias("point"))
+    # A fingerprint goes to dozens of cells, so its few bytes say nothing about the tasks or the join that it needs.
+    n_tasks = max(distinct.count() // FINGERPRINTS_PER_TASK + 1, distinct.sparkSession.sparkContext.defaultParallelism)
+    shares = distinct.select("fingerprint").repartition(n_tasks, "fingerprint")
+    points = shares.withColumn("point", _grid_point(F.col("fingerprint"), segment_bits))
 
-    def spread(steps: int, name: str) -> DataFrame:
+    def spread(steps: int) -> DataFrame:
         cells = _cells_within(F.col("point"), steps, segment_bits)
-        return points.select(F.col("fingerprint").alias(name), F.explode(cells).alias("cell"))
+        return points.select("fingerprint", F.explode(cells).alias("cell"))
 
-    met = spread(max_distance // 2, "fingerprint").join(spread(max_distance - max_distance // 2, "other"), "cell")
+    # At an even distance both sides have the same plan, down to their column names, and so share one shuffle.
+    near, far = spread(max_distance // 2).alias("near"), spread(max_distance - max_distance // 2).alias("far")
+    met = near.join(far.hint("merge"), "cell").select("near.fingerprint", F.col("far.fingerprint").alias("other"))
     verified = (F.col("fingerprint") < F.col("other")) & (bit_distance("fingerprint", "other") <= max_distance)
-    return met.where(verified).select("fingerprint", "other").distinct()
+    return met.where(verified).distinct()
 
 
 def near_duplicate_groups(

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     text_of,
     write_corpus,
 )
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def _fingerprint(text):
@@ -55,6 +55,14 @@ def test_the_grid_join_loses_no_close_pair(spark, distance, segment_bits):
     assert rows_of(found) == [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
+def test_both_sides_of_the_grid_join_share_one_shuffle_of_the_cells(spark, tmp_path):
+    frame(spark, "fingerprint long", [(0,), (3,), (-1,)]).write.parquet(f"{tmp_path}/prints")
+    found = close_fingerprints(spark.read.parquet(f"{tmp_path}/prints"))
+    assert rows_of(found) == [(0, 3)]
+    executed = physical_plan(found).partition("== Initial Plan ==")[0]
+    assert executed.count("Generate") == 1 and "ReusedExchange" in executed and "Broadcast" not in executed
+
+
 def test_groups_are_joined_up_across_tasks(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = frame(spark, "one long, other long", [*zip(chain, chain[1:]), (50, 51), (51, 50), (60, 60)])
