@@ -37,7 +37,14 @@ from erario.sources.service import TreasuryService
 from erario.sources.sheets import read_sheet_lines
 from erario.sources.store import Store
 from erario.streaming.refresh import refresh_from_landing
-from erario.tables import REGISTRY_RESPONSES, REPORT_RESPONSES, SCHOOL_CENSUS, TARGET_CITIES
+from erario.tables import (
+    FISCAL_FACTS,
+    REGISTRY_RESPONSES,
+    REPORT_RESPONSES,
+    SCHOOL_CENSUS,
+    TARGET_CITIES,
+    change_history,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -130,7 +137,14 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load only the files that have landed since the last refresh, replacing reloaded reports."""
-    refresh_from_landing(Store(spark, options.store), options.landing, _targets(spark, options), _selection(options))
+    store = Store(spark, options.store)
+    refresh_from_landing(store, options.landing, _targets(spark, options), _selection(options), options.mode)
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the reports that loads in merge mode have added, restated or emptied."""
+    history = Store(spark, options.store).read(change_history(FISCAL_FACTS))
+    _deliver(history.where(history["version"] > options.since), options)
 
 
 def _load_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -204,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         "--connections": {"type": int, "default": TreasuryService.connections, "help": "simultaneous requests"},
         "--at-once": {"type": int, "default": 1, "metavar": "N", "help": "periods to write and commit together"},
         "--mode": {"choices": get_args(LoadMode), "default": "replace", "help": "default: %(default)s"},
+        "--since": {"type": int, "default": 0, "metavar": "VERSION", "help": "only what later commits changed"},
         "--annex": {"help": "only the cells of this annex"},
         "--fold-accents": {"action": "store_true", "help": "keep accented letters in account keys, unaccented"},
         "--city": {"help": "publish only the page of this exact city name"},
@@ -216,7 +231,8 @@ def _parser() -> argparse.ArgumentParser:
         "audit": (_audit, "landing", "store", "--census", "--targets", "--output"),
         "fetch": (_fetch, "base_url", "landing", "targets", "periods", "--annex", *fetch_options),
         "load": (_load, "landing", "store", "--mode", *load_options),
-        "refresh": (_refresh, "landing", "store", *load_options),
+        "refresh": (_refresh, "landing", "store", "--mode", *load_options),
+        "changes": (_changes, "store", "--since", "--output"),
         "load-export": (_load_export, "data", "store", "--mode"),
         "backfill": (_backfill, "data", "store", "name", "--at-once"),
         "load-sheets": (_load_sheets, "sheets", "store"),

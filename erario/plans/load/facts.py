@@ -49,7 +49,9 @@ AUDITED_SELECTIONS = (FUNDING_REVENUE, OTHER_EXPENSES)
 # Takes the cells that are about to be loaded, and stores the accounts and periods that they need.
 DimensionLoad = Callable[[Transaction, DataFrame], None]
 
-_CELL_FIELDS = ("cod_conta", "anexo_origem", "estagio_orcamentario", "valor")
+# What a report's facts share, and what tells them apart.
+SLICE = ("id_ibge", "id_tempo")
+CELL_FIELDS = ("cod_conta", "anexo_origem", "estagio_orcamentario", "valor")
 
 
 def validate_facts(facts: DataFrame, cities: DataFrame | None, table: Table = FISCAL_FACTS) -> Validation:
@@ -58,15 +60,16 @@ def validate_facts(facts: DataFrame, cities: DataFrame | None, table: Table = FI
     return checked if cities is None else checked.referring_to(cities, "id_ibge")
 
 
-def _storable_cells() -> Column:
-    return F.expr(f"filter(cells, cell -> cell.has_amount AND {fits('cell', FISCAL_FACTS, _CELL_FIELDS, ['valor'])})")
+def storable_cells() -> Column:
+    """The cells of a report that have an amount and fit a fact table."""
+    return F.expr(f"filter(cells, cell -> cell.has_amount AND {fits('cell', FISCAL_FACTS, CELL_FIELDS, ['valor'])})")
 
 
 def reports_to_load(snapshot: Snapshot, responses: DataFrame, *selections: Selection) -> DataFrame:
     """The ``kept_reports``, keyed as the store's accounts are, each with the ``n_facts`` that a fact table can hold."""
     if snapshot.marks.get(FOLDED_KEYS):
         selections = [replace(selection, fold_accents=True) for selection in selections]
-    return kept_reports(responses, *selections).withColumn("n_facts", F.array_size(_storable_cells()))
+    return kept_reports(responses, *selections).withColumn("n_facts", F.array_size(storable_cells()))
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class NewFacts:
         transaction.make_room(self.table, self.offsets, at_most=self.count, size="n_facts")
         first_id = transaction.reserve_ids(self.table, self.count)
         placed = self.reports.join(self.offsets.select("load_seq", "offset"), "load_seq").select(
-            "load_seq", "id_ibge", "id_tempo", "offset", F.posexplode(_storable_cells()).alias("place", "cell")
+            "load_seq", "id_ibge", "id_tempo", "offset", F.posexplode(storable_cells()).alias("place", "cell")
         )
         return placed.selectExpr(f"offset + place + {first_id} AS id_fato", "load_seq", "id_ibge", "id_tempo", "cell.*")
 
@@ -157,25 +160,29 @@ def replace_slices(
     newest: DataFrame,
     table: Table = FISCAL_FACTS,
     load_dimensions: DimensionLoad | None = None,
+    only: DataFrame | None = None,
 ) -> None:
     """Make each of the ``newest_reports`` the only source of its city's facts in its period.
 
     What to clear follows from the pulls and not from their facts, so a report that comes back empty
     empties its slice. A report costs the reading and writing of one bucket of its period.
+    Given ``only`` some slices, the other reports leave their stored facts alone, but are still checked and logged.
     """
     pulls = newest.drop("cells")
+    rewritten = newest if only is None else newest.join(only.select(*SLICE), list(SLICE), "left_semi")
 
     def swap_facts(new: NewFacts) -> None:
-        portion = transaction.locate(table, pulls)
-        others = portion.rows.join(pulls, ["id_ibge", "id_tempo"], "left_anti")
+        slices = rewritten.select(*SLICE)
+        portion = transaction.locate(table, slices)
+        others = portion.rows.join(slices, list(SLICE), "left_anti")
         transaction.replace(portion, others.unionByName(new.with_ids(transaction).select(*others.columns)))
 
     with staging(transaction.spark) as stage:
-        new = _prepare(transaction, table, newest, stage, load_dimensions)
+        new = _prepare(transaction, table, rewritten, stage, load_dimensions)
         side_by_side(
             transaction.spark,
             partial(swap_facts, new),
-            partial(new.write_rejects, transaction),
+            partial(replace(new, reports=newest).write_rejects, transaction),
             lambda: log_versions(transaction, transaction.locate(loaded_pulls(table), pulls), pulls),
         )
 

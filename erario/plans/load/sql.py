@@ -125,6 +125,32 @@ APPENDED_STAR_SLICES_SQL = f"WITH {_APPENDED_STAR} {_SLICES}"
 
 REPLACED_STAR_SLICES_SQL = f"WITH {REPLACED_STAR} {_SLICES}"
 
+_FACT_VALUES = "id_ibge, id_tempo, cod_conta, anexo_origem, estagio_orcamentario, valor"
+
+
+def _slice_totals(rows: str) -> str:
+    return f"SELECT id_ibge, id_tempo, count(*) AS n, sum(valor) AS amount FROM ({rows}) GROUP BY ALL"
+
+
+MERGED_REPORTS_SQL = f"""
+    WITH {REPLACED_STAR},
+    earlier AS (SELECT {_FACT_VALUES} FROM fato_fiscal), later AS (SELECT {_FACT_VALUES} FROM facts),
+    pulls AS (
+        SELECT id_ibge, CAST(ano AS BIGINT) * 100 + periodo AS id_tempo, max(load_seq) AS load_seq
+        FROM report_responses WHERE status = 200 GROUP BY ALL)
+    SELECT id_ibge, id_tempo, load_seq,
+           CASE WHEN added.n IS NULL AND removed.n IS NULL THEN 'unchanged' WHEN was.n IS NULL THEN 'new'
+                WHEN kept.n IS NULL THEN 'emptied' ELSE 'restated' END AS outcome,
+           coalesce(added.n, 0) AS n_added, coalesce(removed.n, 0) AS n_removed,
+           CAST(coalesce(kept.amount, 0) - coalesce(was.amount, 0) AS DECIMAL(30,2)) AS difference,
+           coalesce(kept.n, 0) AS n_facts, CASE outcome WHEN 'unchanged' THEN 0 ELSE n_facts END AS n_written,
+           CAST(coalesce(kept.amount, 0) AS DECIMAL(30,2)) AS total
+    FROM pulls
+    LEFT JOIN ({_slice_totals("FROM earlier")}) was USING (id_ibge, id_tempo)
+    LEFT JOIN ({_slice_totals("FROM later")}) kept USING (id_ibge, id_tempo)
+    LEFT JOIN ({_slice_totals("FROM later EXCEPT ALL FROM earlier")}) added USING (id_ibge, id_tempo)
+    LEFT JOIN ({_slice_totals("FROM earlier EXCEPT ALL FROM later")}) removed USING (id_ibge, id_tempo)"""
+
 TOTALS_BEFORE_AND_AFTER_SQL = f"""
     WITH {_APPENDED_STAR}
     SELECT nome_municipio, earlier.basis AS basis_before, earlier.total_mde AS total_before,

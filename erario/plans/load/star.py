@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
-from erario.functions.numbers import total
+from erario.functions.numbers import TOTAL, total
 from erario.operators.responses import EDUCATION_EXPENSES, Selection, cells_of
 from erario.plans.dashboard.totals import city_sums, headline_totals
 from erario.plans.ingest.landing import first_deliveries
 from erario.plans.load.dimensions import upsert_accounts_and_periods, upsert_cities
-from erario.plans.load.facts import append_facts, newest_reports, replace_slices, reports_to_load
+from erario.plans.load.facts import SLICE, append_facts, newest_reports, replace_slices, reports_to_load
+from erario.plans.load.merge import merge_slices
 from erario.scratch import new_folder, staged, staging
 from erario.sources import json_lines
 from erario.sources.exports import empty_store, read_table, read_tables, working_copy
@@ -34,9 +35,11 @@ from erario.tables import (
     REPORT_ITEM_FIELDS,
     REPORT_RESPONSES,
     TARGET_CITIES,
+    change_history,
+    loaded_pulls,
 )
 
-LoadMode = Literal["append", "replace"]
+LoadMode = Literal["append", "replace", "merge"]
 
 
 def load_reports(
@@ -66,7 +69,8 @@ def load_reports(
             append_facts(transaction, kept, FISCAL_FACTS, load_dimensions)
         else:
             newest = newest_reports(transaction, kept, FISCAL_FACTS, stage)
-            replace_slices(transaction, newest, FISCAL_FACTS, load_dimensions)
+            reload = merge_slices if mode == "merge" else replace_slices
+            reload(transaction, newest, FISCAL_FACTS, load_dimensions)
 
 
 def load_star(
@@ -80,7 +84,8 @@ def load_star(
     """Load registry and report responses into a store: all of it, or nothing if anything fails.
 
     ``append`` adds the facts of every successful pull, so a report pulled twice counts twice.
-    ``replace`` keeps only each report's latest pull and is safe to repeat. Rows that the star can't
+    ``replace`` keeps only each report's latest pull and is safe to repeat. ``merge`` leaves the same
+    amounts, but rewrites only the reports that differ from what is stored. Rows that the star can't
     hold go to the rejects table, and the rest of their response still loads.
     """
     with store.transaction() as transaction:
@@ -149,6 +154,25 @@ def load_star_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_slices(load_export(working_copy(spark, data_dir), data_dir, "replace"))
 
 
+def load_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the responses into a copy of the star, rewriting only changed reports, and say what became of each.
+
+    There is one row per city and period with a successful pull. ``outcome`` is new, restated, emptied or unchanged,
+    and ``difference`` what that did to the total. The last three columns are read back from the stored facts.
+    """
+    snapshot = load_export(working_copy(spark, data_dir), data_dir, "merge")
+    pulls = snapshot.read(loaded_pulls(FISCAL_FACTS)).groupBy(*SLICE).agg(F.max("load_seq").alias("load_seq"))
+    changes = snapshot.read(change_history(FISCAL_FACTS), [*SLICE, "outcome", "n_added", "n_removed", "difference"])
+    facts = snapshot.read(FISCAL_FACTS, FISCAL_FACTS.traced_columns).groupBy(*SLICE)
+    stored = facts.agg(
+        F.count("*").alias("n_facts"), F.count("load_seq").alias("n_written"), total(F.col("valor")).alias("total")
+    )
+    reports = pulls.join(changes, list(SLICE), "left").join(stored, list(SLICE), "left")
+    counts = {name: F.zeroifnull(name) for name in ("n_added", "n_removed", "n_facts", "n_written")}
+    amounts = {name: F.zeroifnull(name).cast(TOTAL) for name in ("difference", "total")}
+    return reports.fillna({"outcome": "unchanged"}).withColumns(counts | amounts)
+
+
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the star and show each city's headline total before and after the load."""
 

@@ -16,7 +16,7 @@ from erario.functions.numbers import total
 from erario.operators.responses import EDUCATION_EXPENSES, Selection
 from erario.plans.load.changes import read_with_versions
 from erario.plans.load.dimensions import upsert_cities
-from erario.plans.load.star import load_reports, usable_responses
+from erario.plans.load.star import LoadMode, load_reports, usable_responses
 from erario.sources.exports import read_table, working_copy
 from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED, stream_lines, with_line_ids
 from erario.sources.store import Store, Transaction
@@ -37,13 +37,19 @@ def refresh_cities(store: Store, registry: DataFrame, targets: DataFrame | None
     run_into_store(registry, store, "cities", partial(upsert_cities, targets=targets))
 
 
-def refresh_facts(store: Store, reports: DataFrame, selection: Selection = EDUCATION_EXPENSES) -> None:
-    """Load newly landed reports in replace mode. A late pull never displaces a newer one."""
-    run_into_store(reports, store, "facts", partial(load_reports, mode="replace", selection=selection))
+def refresh_facts(
+    store: Store, reports: DataFrame, selection: Selection = EDUCATION_EXPENSES, mode: LoadMode = "replace"
+) -> None:
+    """Load newly landed reports. When replacing or merging, a late pull never displaces a newer one."""
+    run_into_store(reports, store, "facts", partial(load_reports, mode=mode, selection=selection))
 
 
 def refresh_from_landing(
-    store: Store, landing: str, targets: DataFrame | None = None, selection: Selection = EDUCATION_EXPENSES
+    store: Store,
+    landing: str,
+    targets: DataFrame | None = None,
+    selection: Selection = EDUCATION_EXPENSES,
+    mode: LoadMode = "replace",
 ) -> None:
     """Load the JSON Lines files that have landed since the last refresh: the registry first, then the reports."""
 
@@ -53,7 +59,7 @@ def refresh_from_landing(
 
     def load_report_lines(transaction: Transaction, lines: DataFrame) -> None:
         with usable_responses(transaction, with_line_ids(lines), REPORT_ITEM_FIELDS) as reports:
-            load_reports(transaction, reports, "replace", selection)
+            load_reports(transaction, reports, mode, selection)
 
     for feed, load_lines in ((REGISTRY_FEED, load_registry_lines), (REPORT_FEED, load_report_lines)):
         if files.exists(store.spark, f"{landing}/{feed}"):

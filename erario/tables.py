@@ -283,3 +283,11 @@ def confirmations(dimension: Table) -> Table:
     """The log of responses that repeated a dimension's row unchanged, by the row's key."""
     fields = (*map(dimension.field, dimension.key), _LOAD_SEQ)
     return Table(f"{dimension.name}_confirmations", fields, bucket_by=dimension.bucket_by)
+
+
+def change_history(facts: Table) -> Table:
+    """How merging loads changed a fact table, per city and period. ``version`` is the store's commit."""
+    counts = (Field(name, "bigint") for name in ("n_before", "n_added", "n_removed"))
+    fields = (Field("version", "int"), Field("id_ibge", "bigint"), Field("id_tempo", "bigint"), _LOAD_SEQ)
+    fields += (Field("outcome", "string"), *counts, Field("difference", "decimal(30,2)"))
+    return Table(f"{facts.name}_changes", fields, partition_by="id_tempo", bucket_by="id_ibge")
