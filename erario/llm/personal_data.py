@@ -24,7 +24,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, map_pieces
@@ -79,6 +79,16 @@ class Lexicon(NamedTuple):
     patterns: DataFrame
     instances: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write both tables to a new folder. Guard it like the corpus: the hash of a short number is easily guessed."""
+        for name, table in self._asdict().items():
+            table.write.parquet(f"{folder}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Lexicon:
+        """Read back what ``save`` wrote."""
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls._fields))
+
 
 def _context(text: str) -> list[str]:
     return [_MASK if re.search(_TELLTALE, token) else token for token in _CONTEXT_TOKEN.findall(text.lower())]
@@ -133,11 +143,18 @@ def _trusted_patterns(edges: DataFrame, believed: DataFrame, settings: Bootstrap
     return scored.where(F.col("confidence") >= settings.min_confidence)
 
 
+def _edges(mentions: DataFrame) -> DataFrame:
+    return mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
+
+
+def _surest(beliefs: DataFrame) -> DataFrame:
+    best = beliefs.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    return best.select("instance", "best.kind", "best.confidence")
+
+
 def _discovered_instances(open_edges: DataFrame, patterns: DataFrame) -> DataFrame:
     """An instance is as sure as its best pattern. Overlapping windows aren't independent, so they don't add up."""
-    vouched = with_summary(open_edges, patterns, ["pattern"]).where(F.isnotnull("kind"))
-    best = vouched.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.select("instance", "best.kind", "best.confidence")
+    return _surest(with_summary(open_edges, patterns, ["pattern"]).where(F.isnotnull("kind")))
 
 
 def bootstrap(scanned: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Lexicon:
@@ -147,28 +164,40 @@ def bootstrap(scanned: DataFrame, settings: Bootstrapping = Bootstrapping()) ->
     """
     mentions = scanned.select(F.inline("mentions"))
     with workspace(scanned.sparkSession) as stage:
-        edges = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+        edges = stage(_edges(mentions))
         seeds = mentions.where(F.isnotnull("kind")).groupBy("instance").agg(F.max("kind").alias("kind"))
         believed = seeds = stage(seeds.withColumn("confidence", F.lit(1.0)))
-        open_edges = mentions.where(F.isnull("kind")).select("instance", F.explode("patterns").alias("pattern"))
+        open_edges = stage(_edges(mentions.where(F.isnull("kind"))))
         for _ in range(settings.iterations):
             patterns = stage(_trusted_patterns(edges, believed, settings))
-            discovered = stage(_discovered_instances(open_edges.distinct(), patterns))
+            discovered = stage(_discovered_instances(open_edges, patterns))
             if discovered.isEmpty():
                 break
             believed = seeds.unionByName(discovered.join(seeds, "instance", "left_anti"))
         return Lexicon(keep(patterns, "context-patterns"), keep(discovered, "discovered-identifiers"))
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def _recognised_instances(scanned: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The instances that a lexicon knows, and the scanned candidates that its patterns vouch for."""
+    candidates = scanned.select(F.inline("mentions")).where(F.isnull("kind"))
+    return _surest(lexicon.instances.unionByName(_discovered_instances(_edges(candidates), lexicon.patterns)))
+
+
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), lexicon: Lexicon | None = None
+) -> DataFrame:
     """One row for each row of ``docs``, whatever its ``doc_id``, with its key and its ``spans``.
 
     A span has a ``kind`` of ``KINDS``, a ``start`` and ``stop`` in code points, a ``confidence``, and says whether it
     was ``discovered`` from its context. Seeds are always reported, with confidence 1. A discovered instance is
     reported wherever it stands. Spans are in the order of their kinds, then by start. Null and empty texts
     have none, and repeated rows sway no score.
+
+    A small batch has too few seeds to teach anything. Given the ``lexicon`` of a larger corpus, nothing is learned
+    from ``docs``: its patterns and instances are applied as they are, so they can be reviewed and filtered first.
     """
     scanned = scan_mentions(docs, settings)
+    instances = bootstrap(scanned, settings).instances if lexicon is None else _recognised_instances(scanned, lexicon)
 
     def span(source: Column, confidence: Column, discovered: bool) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), source["kind"])
@@ -177,7 +206,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     candidates = scanned.select(*KEY, F.inline("mentions")).where(F.isnull("kind")).drop("kind", "patterns")
-    found = with_summary(candidates, bootstrap(scanned, settings).instances, ["instance"]).where(F.isnotnull("kind"))
+    found = with_summary(candidates, instances, ["instance"]).where(F.isnotnull("kind"))
     found_span = span(F.struct("kind", "start", "stop"), F.col("confidence"), True)
     found = found.groupBy(*KEY).agg(F.collect_set(found_span).alias("found"))
 
@@ -200,12 +229,14 @@ def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(("".join(pieces(text, found)) if found else None for text, found in pairs), texts.type)
 
 
-def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), lexicon: Lexicon | None = None
+) -> DataFrame:
     """The documents with a placeholder such as ``<EMAIL>`` for each span. Overlapping spans share the first one's.
 
     Texts without personal data, null ones included, stay as they are.
     """
-    findings = find_personal_data(docs, settings).where(F.size("spans") > 0).dropDuplicates(list(KEY))
+    findings = find_personal_data(docs, settings, lexicon).where(F.size("spans") > 0).dropDuplicates(list(KEY))
     text = F.col("document.text")
     redacted = F.arrow_udf(_redact, "string")(F.when(F.isnotnull("spans"), text), "spans")
     return with_text(with_findings(docs, findings), F.coalesce(redacted, text))

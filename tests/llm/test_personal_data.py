@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from erario.llm.identifiers import KINDS, known_identifiers
-from erario.llm.personal_data import Bootstrapping, bootstrap, find_personal_data, redact_personal_data, scan_mentions
+from erario.llm.personal_data import (
+    Bootstrapping,
+    Lexicon,
+    bootstrap,
+    find_personal_data,
+    redact_personal_data,
+    scan_mentions,
+)
 from erario.llm.reports import personal_data_report
 from tests.llm.corpora import documents, in_order, odd_rows, sample_rows, sha256, write_corpus
 from tests.support import rows_of
@@ -99,6 +106,20 @@ def test_graph_scores_equal_a_plain_iteration(spark):
     assert trusted["call us at <number>"][1] == "phone"
 
 
+def test_a_saved_lexicon_finds_unseen_identifiers_in_a_batch_too_small_to_learn_from(spark, tmp_path):
+    bootstrap(scan_mentions(documents(spark, two_step_corpus()))).save(f"{tmp_path}/lexicon")
+    lexicon = Lexicon.load(spark, f"{tmp_path}/lexicon")
+    texts = ["Do call us at 555-7777 or a@example.com", "Noted 5557777", "Noted 5551003", "See order number 812345"]
+    rows = [*enumerate(texts), (0, texts[0]), *odd_rows()]
+    docs = documents(spark, rows)
+    assert discovered(find_personal_data(docs), rows) == set()
+
+    redacted = ["Do call us at <PHONE> or <EMAIL>", "Noted <PHONE>", "Noted <PHONE>", texts[3]]
+    expected = in_order([*enumerate(redacted), (0, redacted[0]), *odd_rows()])
+    assert rows_of(redact_personal_data(docs, lexicon=lexicon), "doc_id", "text") == expected
+    assert rows_of(find_personal_data(documents(spark, []), lexicon=lexicon)) == []
+
+
 def test_copies_of_one_seed_teach_nothing(spark):
     rows = [*((n, "call us at +1 200 555 0100") for n in range(200)), (200, "call us at 555-0199")]
     assert discovered(find_personal_data(documents(spark, rows)), rows) == set()
