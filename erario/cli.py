@@ -19,7 +19,7 @@ from erario.operators.responses import EDUCATION_EXPENSES, Selection
 from erario.plans.compliance.audit_load import audit_responses
 from erario.plans.dashboard.pages import publish_pages
 from erario.plans.dashboard.update import update_pages
-from erario.plans.ingest.fetch import land_from_service, report_requests
+from erario.plans.ingest.fetch import fetch_progress, land_from_service, report_requests
 from erario.plans.load.backfill import backfill_star
 from erario.plans.load.indicators import load_census_folder, load_sheets
 from erario.plans.load.star import LoadMode, load_export, load_landing
@@ -32,7 +32,7 @@ from erario.sources.census import holds_census_files
 from erario.sources.database import Database
 from erario.sources.exports import read_tables
 from erario.sources.http import PagedClient
-from erario.sources.ledger import next_load_seq
+from erario.sources.ledger import FetchLedger, next_load_seq
 from erario.sources.service import TreasuryService
 from erario.sources.sheets import read_sheet_lines
 from erario.sources.store import Store
@@ -91,8 +91,8 @@ def _fetch_name(options: argparse.Namespace) -> str:
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch some cities' reports, load them into a store and publish its pages, all in one step."""
     store, service, name = Store(spark, options.store), _service(options), _fetch_name(options)
-    headlines = update_pages(options.cities, options.periods, service, store, options.pages, options.mode, name)
-    headlines.show(truncate=False)
+    wanted = options.cities, options.periods
+    update_pages(*wanted, service, store, options.pages, options.mode, name, options.attempts).show(truncate=False)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,10 +114,15 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the registry and the target cities' reports from the web service."""
     periods = spark.createDataFrame(options.periods, "ano int, periodo int")
     requests = report_requests(_targets(spark, options), periods, options.annex)
-    answers = land_from_service(_service(options), requests, options.landing, _fetch_name(options))
+    answers = land_from_service(_service(options), requests, options.landing, _fetch_name(options), options.attempts)
     answers.groupBy("feed", "status").count().show()
 
 
+def _fetch_status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show per period how many of a fetch's requests are done, worth retrying or refused."""
+    _deliver(fetch_progress(FetchLedger(spark, options.landing, options.name)).orderBy("ano", "periodo"), options)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load everything in a landing folder into a store."""
     store = Store(spark, options.store)
@@ -202,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"help": "a store, or an export with one <table>.parquet per table"},
         "store": {"help": "folder of the store"},
         "landing": {"help": "folder with the JSON Lines feeds entes/ and rreo/"},
-        "name": {"help": "name under which the store records this backfill's progress"},
+        "name": {"help": "name under which the job's progress is recorded"},
         "sheets": {"help": "folder of <dataset>_*.csv files"},
         "census": {"help": "folder of the school census's CSV files"},
         "pages": {"help": "new folder for the published tables"},
@@ -214,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         "--cities": {"nargs": "+", "type": int, "required": True, "metavar": "ID", "help": "the cities' ids"},
         "--census": {"help": "the school census, as a folder of CSV files or a Parquet table"},
         "--name": {"help": "name of a stopped fetch to carry on with"},
+        "--attempts": {"type": int, "default": 1, "help": "turns for a request that is throttled or meets an outage"},
         "--chunk-size": {"type": int, "default": TreasuryService.chunk_size, "help": "requests that land together"},
         "--connections": {"type": int, "default": TreasuryService.connections, "help": "simultaneous requests"},
         "--at-once": {"type": int, "default": 1, "metavar": "N", "help": "periods to write and commit together"},
@@ -225,11 +231,12 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "new folder for the result, as Parquet"},
     }
     load_options = ("--targets", "--annex", "--fold-accents")
-    fetch_options = ("--name", "--connections", "--chunk-size")
+    fetch_options = ("--name", "--connections", "--chunk-size", "--attempts")
     commands = {
         "update": (_update, "base_url", "store", "pages", "periods", "--cities", "--mode", *fetch_options),
         "audit": (_audit, "landing", "store", "--census", "--targets", "--output"),
         "fetch": (_fetch, "base_url", "landing", "targets", "periods", "--annex", *fetch_options),
+        "fetch-status": (_fetch_status, "landing", "name", "--output"),
         "load": (_load, "landing", "store", "--mode", *load_options),
         "refresh": (_refresh, "landing", "store", "--mode", *load_options),
         "changes": (_changes, "store", "--since", "--output"),

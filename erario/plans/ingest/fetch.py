@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions import budget
@@ -18,14 +18,16 @@ from erario.operators.ordering import number_rows
 from erario.operators.responses import REQUEST, item_count, kept_cell_array, succeeded
 from erario.scratch import new_folder
 from erario.sources.exports import read_tables
+from erario.sources.http import is_transient
 from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED
 from erario.sources.ledger import FetchLedger, next_load_seq
 from erario.sources.service import TreasuryService
 from erario.tables import FISCAL_FACTS, PERIODS, REPORT_RESPONSES, TARGET_CITIES
 
 NOT_FOUND = 404
+UNAVAILABLE = 503
 
-# Takes requests (load_seq, id_ibge, ano, periodo, annex, report_type) and adds ``status`` and ``body`` to each.
+# Takes requests (load_seq, id_ibge, ano, periodo, annex, attempt, report_type) and adds ``status`` and ``body`` to each.
 ReportSource = Callable[[DataFrame], DataFrame]
 
 
@@ -47,6 +49,11 @@ def report_requests(targets: DataFrame, periods: DataFrame, annex: str | None =
     return requests.withColumn("annex", F.lit(annex).cast("string"))
 
 
+def _only_requested_annex(answers: DataFrame) -> DataFrame:
+    sent = F.filter("body.items", lambda item: F.isnull("annex") | (item["anexo"] == F.col("annex")))
+    return answers.withColumn("body", F.col("body").withField("items", sent))
+
+
 def replay(recorded: DataFrame) -> ReportSource:
     """A source that repeats the last recorded answer to each request, or 404 if there is none.
 
@@ -57,8 +64,25 @@ def replay(recorded: DataFrame) -> ReportSource:
         last = first_per_key(recorded, REQUEST, [F.desc("load_seq")]).select(*REQUEST, "status", "body")
         # The answers are already sorted by request, and far larger than their compressed size suggests.
         answers = requests.join(last.hint("merge"), list(REQUEST), "left").fillna({"status": NOT_FOUND})
-        sent = F.filter("body.items", lambda item: F.isnull("annex") | (item["anexo"] == F.col("annex")))
-        return answers.withColumn("body", F.col("body").withField("items", sent))
+        return _only_requested_annex(answers)
+
+    return answer
+
+
+def replay_in_turn(recorded: DataFrame, attempts: int) -> ReportSource:
+    """A source that answers the nth of a request's ``attempts`` with its nth recorded pull, failures included.
+
+    Where the record has no such pull, a first attempt gets 404 and a later one 503.
+    """
+
+    def answer(requests: DataFrame) -> DataFrame:
+        asked = recorded.join(requests.select(*REQUEST), list(REQUEST), "left_semi")
+        turn = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("load_seq")).alias("attempt")
+        # Spark applies this limit before the shuffle too, so a much-pulled report fills no task.
+        turns = asked.select(*REQUEST, turn, "status", "body").where(F.col("attempt") <= attempts)
+        unrecorded = F.when(F.col("attempt") == 1, NOT_FOUND).otherwise(UNAVAILABLE)
+        answers = requests.join(turns.hint("merge"), [*REQUEST, "attempt"], "left")
+        return _only_requested_annex(answers.withColumn("status", F.coalesce("status", unrecorded)))
 
     return answer
 
@@ -87,16 +111,24 @@ def land_reports(
     ledger: FetchLedger,
     chunk_size: int | None = None,
     should_stop: Callable[[], bool] = lambda: False,
+    attempts: int = 1,
 ) -> DataFrame:
     """Ask ``source`` whatever the ledger has no answer for, and land every answer, failed or not.
 
-    ``should_stop`` is asked each time a chunk has landed. Returns all that this fetch has landed so far.
+    Requests that failed for a passing reason are asked again once all others have had their turn, until they have
+    had ``attempts`` in all, earlier starts included. ``should_stop`` is asked each time a chunk has landed.
+    Returns all that this fetch has landed so far, the failures before a success too.
     """
-    for chunk, asked in ledger.enter_reports(requests, chunk_size).items():
-        answers = source(asked.withColumn("report_type", F.lit(budget.REPORT_TYPE)))
-        ledger.land(REPORT_FEED, chunk, answers, expected=asked.count())
-        if should_stop():
+    if attempts < 1:
+        raise ValueError("a request needs at least one attempt")
+    for _ in range(attempts):
+        if not (chunks := ledger.enter_reports(requests, chunk_size, attempts)):
             break
+        for chunk, asked in chunks.items():
+            answers = source(asked.withColumn("report_type", F.lit(budget.REPORT_TYPE)))
+            ledger.land(REPORT_FEED, chunk, answers, expected=asked.count())
+            if should_stop():
+                return ledger.answers()
     return ledger.answers()
 
 
@@ -110,34 +142,49 @@ def fetch_resumably(
     name: str = "reports",
     chunk_size: int = TreasuryService.chunk_size,
     should_stop: Callable[[], bool] = lambda: False,
+    attempts: int = 1,
 ) -> DataFrame:
     """Land one answer per city and period, for one annex or for all. Call it again to carry on after any stop.
 
-    A request whose answer has landed under this ``name`` is never made again, whatever its status, so take
-    a new name to retry failures or to look for restatements. A load in replace mode takes a pull for the
-    whole report, so keep pulls of different annexes in different landing folders.
+    A request whose answer has landed under this ``name`` is made again only if that was a transient failure and
+    ``attempts`` allows another. So raise that after an outage, and take a new name to look for restatements. A load
+    in replace mode takes a pull for the whole report, so keep pulls of different annexes in different landing folders.
     """
     ledger = FetchLedger(cities.sparkSession, landing, name)
-    return land_reports(report_requests(cities, periods, annex), source, ledger, chunk_size, should_stop)
+    return land_reports(report_requests(cities, periods, annex), source, ledger, chunk_size, should_stop, attempts)
 
 
-def land_from_service(service: Service, requests: DataFrame, landing: str, name: str | None = None) -> DataFrame:
+def land_from_service(
+    service: Service, requests: DataFrame, landing: str, name: str | None = None, attempts: int = 1
+) -> DataFrame:
     """Land the whole registry and the requested reports from a service, and list what came back.
 
-    Under the ``name`` of an earlier fetch, only what that hasn't landed is asked for.
+    Under the ``name`` of an earlier fetch, only what that hasn't landed is asked for, and what has ``attempts`` left.
     """
     spark = requests.sparkSession
     ledger = FetchLedger(spark, landing, name or str(next_load_seq()))
     if not ledger.landed(REGISTRY_FEED):
         first_seq = ledger.enter_registry()
         ledger.land(REGISTRY_FEED, first_seq, service.registry(spark, first_seq))
-    land_reports(requests, service.reports, ledger, service.chunk_size)
+    land_reports(requests, service.reports, ledger, service.chunk_size, attempts=attempts)
     return union_all(
         ledger.answers(feed).select(F.lit(feed).alias("feed"), *REQUEST, "status", _n_items())
         for feed in (REGISTRY_FEED, REPORT_FEED)
     )
 
 
+def fetch_progress(ledger: FetchLedger) -> DataFrame:
+    """Per period, the calls that a fetch has landed, and how many requests are done, worth retrying or refused."""
+    transient = is_transient(F.col("status"))
+    periods = ledger.outcomes().groupBy("ano", "periodo")
+    return periods.agg(
+        F.sum("n_attempts").alias("n_calls"),
+        F.count_if(succeeded()).alias("n_done"),
+        F.count_if(transient).alias("n_to_retry"),
+        F.count_if(~succeeded() & ~transient).alias("n_refused"),
+    )
+
+
 def _n_items() -> Column:
     return F.when(succeeded(), item_count()).otherwise(0).alias("n_items")
 
@@ -205,6 +252,18 @@ def fetch_annex_resume(spark: SparkSession, data_dir: str, annex: str = budget.E
     return facts_per_answer(start())
 
 
+def fetch_with_retries(spark: SparkSession, data_dir: str, attempts: int = 3) -> DataFrame:
+    """Fetch every target city's reports from the recorded pulls in their order, asking again after transient failures.
+
+    Returns one row per request with the attempts that it took, and the status and items of its last landed answer.
+    """
+    targets, recorded = read_tables(spark, data_dir, TARGET_CITIES, REPORT_RESPONSES)
+    ledger, source = FetchLedger(spark, new_folder(spark, "landing"), "reports"), replay_in_turn(recorded, attempts)
+    answers = land_reports(report_requests(targets, recorded), source, ledger, attempts=attempts)
+    last = ledger.outcomes().join(answers.select("load_seq", _n_items()), "load_seq")
+    return last.select(*REQUEST, "n_attempts", "status", "n_items")
+
+
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a backfill: the reports still missing, and whether each was never requested, empty or failed."""
     return reports_to_fetch(*read_tables(spark, data_dir, TARGET_CITIES, PERIODS, REPORT_RESPONSES, FISCAL_FACTS))

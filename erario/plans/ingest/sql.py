@@ -122,3 +122,18 @@ MISSING_REPORTS_SQL = """
            CASE WHEN count(load_seq) = 0 THEN 'never_requested'
                 WHEN bool_or(status = 200) THEN 'empty' ELSE 'failed' END AS reason
     FROM missing LEFT JOIN report_responses USING (id_ibge, ano, periodo) GROUP BY id_ibge, ano, periodo"""
+
+RETRIED_REPORTS_SQL = """
+    WITH turns AS (
+        SELECT *, row_number() OVER (PARTITION BY id_ibge, ano, periodo ORDER BY load_seq) AS attempt
+        FROM report_responses),
+    calls AS (
+        FROM (SELECT DISTINCT id_ibge FROM target_cities), (SELECT DISTINCT ano, periodo FROM report_responses),
+             range(1, 4) attempts(attempt)),
+    answers AS (
+        SELECT id_ibge, ano, periodo, attempt, coalesce(status, CASE attempt WHEN 1 THEN 404 ELSE 503 END) AS answer,
+               CASE WHEN status = 200 THEN coalesce(len(body.items), 0) ELSE 0 END AS n_items
+        FROM calls LEFT JOIN turns USING (id_ibge, ano, periodo, attempt))
+    SELECT id_ibge, ano, periodo, attempt AS n_attempts, answer AS status, n_items
+    FROM answers WHERE attempt = 3 OR (answer <> 429 AND answer < 500)
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY id_ibge, ano, periodo)"""

@@ -23,6 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNREACHABLE = 599
 
 
+def is_transient(status):
+    """Whether asking again may help: after throttling, a server error or no answer. Takes a number or a column."""
+    return (status == HTTPStatus.TOO_MANY_REQUESTS.value) | (status >= HTTPStatus.INTERNAL_SERVER_ERROR.value)
+
+
 class Answer(NamedTuple):
     """An HTTP status and, on success, the items read and whether more follow."""
 
@@ -78,7 +83,7 @@ class PagedClient:
     def _with_retries(self, url: str, promised: bool) -> Answer:
         page = self._page(url, promised)
         for retry in range(self.attempts - 1):
-            if page.status != HTTPStatus.TOO_MANY_REQUESTS and page.status < HTTPStatus.INTERNAL_SERVER_ERROR:
+            if not is_transient(page.status):
                 break
             time.sleep(self.backoff * 2**retry)
             page = self._page(url, promised)

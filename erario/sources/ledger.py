@@ -3,7 +3,8 @@
 A fetch lands its answers in chunks, each named after its first ``load_seq``. A chunk's requests are entered
 in the ledger before they are made. Its answers are written out of sight and then moved into the feed by one
 rename, and an entry counts only once that folder is there. So the ledger and the landed lines can't disagree,
-wherever the job dies. One job at a time may run under a name.
+wherever the job dies. A request that is tried again gets a new entry with a higher ``load_seq``, so its attempts
+are counted across restarts and its newest answer wins in a load. One job at a time may run under a name.
 
     landing/_ledger/<name>/rreo/<first>-<stop>/chunk=<load_seq>/part-*.parquet
     landing/rreo/<load_seq>/part-*.json
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from erario import files
 from erario.operators.constraints import conform
-from erario.operators.groups import with_membership
+from erario.operators.groups import with_membership, with_summary
 from erario.operators.ordering import number_rows
+from erario.sources.http import is_transient
 from erario.sources.json_lines import REGISTRY_FEED, REPORT_FEED, land_responses
 from erario.tables import REPORT_REQUESTS, REPORT_RESPONSES
 
@@ -74,17 +76,38 @@ class FetchLedger:
         folders = [f"{self.landing}/{feed}/{chunk}" for chunk in self.landed(feed)]
         return self.spark.read.schema(REPORT_RESPONSES.schema).json(folders, mode="FAILFAST")
 
-    def enter_reports(self, requests: DataFrame, chunk_size: int | None) -> dict[int, DataFrame]:
-        """Number the distinct requests that aren't answered yet, and enter them in chunks, or in one without a size."""
+    def outcomes(self) -> DataFrame:
+        """Each answered request with its ``n_attempts``, and the ``load_seq`` and ``status`` of its last answer."""
+        attempts = self.answered().join(self.answers().select("load_seq", "status"), "load_seq")
+        return attempts.groupBy(*_REQUEST).agg(
+            F.count("*").alias("n_attempts"),
+            F.max("load_seq").alias("load_seq"),
+            F.max_by("status", "load_seq").alias("status"),
+        )
+
+    def _pending(self, requests: DataFrame, attempts: int) -> DataFrame:
+        wanted = conform(requests, REPORT_REQUESTS).select(*_REQUEST).distinct()
+        if not self.landed(REPORT_FEED):
+            return wanted
+        if attempts == 1:
+            # The entries alone settle this, so no landed line is parsed.
+            return with_membership(wanted, "answered", self.answered().select(*_REQUEST)).where("NOT answered")
+        tried = with_summary(wanted, self.outcomes().drop("load_seq"), _REQUEST)
+        worth_another = is_transient(F.col("status")) & (F.col("n_attempts") < attempts)
+        attempt = (F.zeroifnull("n_attempts") + 1).alias("attempt")
+        return tried.where(F.isnull("n_attempts") | worth_another).select(*_REQUEST, attempt)
+
+    def enter_reports(self, requests: DataFrame, chunk_size: int | None, attempts: int = 1) -> dict[int, DataFrame]:
+        """Number the distinct requests that are still open, and enter them in chunks, or in one without a size.
+
+        A request is open if it has no answer, or fewer than ``attempts`` of which the last is a transient failure.
+        """
         if chunk_size is not None and chunk_size < 1:
             raise ValueError("a chunk needs at least one request")
         if not files.exists(self.spark, f"{self.landing}/{REPORT_FEED}"):
             files.create_folder(self.spark, f"{self.landing}/{REPORT_FEED}")
-        pending = conform(requests, REPORT_REQUESTS).select(*_REQUEST).distinct()
-        if self.landed(REPORT_FEED):
-            pending = with_membership(pending, "answered", self.answered().select(*_REQUEST)).where("NOT answered")
         first = self._first_unused_seq(REPORT_FEED)
-        numbered, count = number_rows(pending, "load_seq", _REQUEST, first)
+        numbered, count = number_rows(self._pending(requests, attempts), "load_seq", _REQUEST, first)
         plan = f"{self._folder(REPORT_FEED)}/{first}-{first + count}"
         if count:
             chunk = F.col("load_seq") - (F.col("load_seq") - first) % (chunk_size or count)

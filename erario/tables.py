@@ -91,7 +91,11 @@ _REQUEST = (Field("id_ibge", "bigint"), Field("ano", "int"), Field("periodo", "i
 # Incoming data. ``load_seq`` is unique within a feed and rises from one load to the next.
 
 # A request without an annex asks for all of them.
-REPORT_REQUESTS = Table("report_requests", (_LOAD_SEQ, *_REQUEST, Field("annex", "string")), key=("load_seq",))
+REPORT_REQUESTS = Table(
+    "report_requests",
+    (_LOAD_SEQ, *_REQUEST, Field("annex", "string"), Field("attempt", "int", default="1")),
+    key=("load_seq",),
+)
 
 REPORT_RESPONSES = Table(
     "report_responses",

@@ -9,7 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from erario import cli, files
-from erario.plans.ingest.fetch import fetch_annex_resume, fetch_resumably
+from erario.plans.ingest.fetch import fetch_annex_resume, fetch_resumably, fetch_with_retries
 from erario.plans.ingest.landing import read_report_cells
 from erario.sources import ledger
 from erario.sources.http import PagedClient
@@ -25,10 +25,13 @@ CITY_IDS = range(1, 8)
 
 @pytest.fixture
 def get(tmp_path):
-    """City 2 is unknown to it. While the file ``broken`` names a city, a request for that one kills its task."""
-    log, broken = tmp_path / "calls", tmp_path / "broken"
-    log.touch()
-    broken.touch()
+    """City 2 is unknown to it. While the file ``broken`` names a city, a request for that one kills its task.
+
+    The cities that the file ``down`` names get status 503.
+    """
+    log, broken, down = tmp_path / "calls", tmp_path / "broken", tmp_path / "down"
+    for path in (log, broken, down):
+        path.touch()
 
     def answer(url, timeout):
         query = dict(parse_qsl(urlsplit(url).query))
@@ -36,6 +39,8 @@ def get(tmp_path):
             raise MemoryError("machine lost")
         with log.open("a") as calls:
             calls.write(f"{json.dumps(query)}\n")
+        if query.get("id_ente") in down.read_text().split():
+            return 503, b""
         items = [{"anexo": query.get("co_anexo", "all"), "conta": query.get("id_ente")}]
         return (404, b"") if query.get("id_ente") == "2" else (200, json.dumps({"items": items}).encode())
 
@@ -44,7 +49,7 @@ def get(tmp_path):
 
 @pytest.fixture
 def start(spark, tmp_path, get):
-    service = TreasuryService(PagedClient("https://treasury.invalid", backoff=0, get=get), connections=1)
+    service = TreasuryService(PagedClient("https://treasury.invalid", attempts=1, get=get), connections=1)
     cities = frame(spark, TARGET_CITIES, [(city,) for city in (*CITY_IDS, 1)])
     periods = frame(spark, "ano int, periodo int", [(2023, 1)])
     arguments = {"annex": ANNEX, "source": service.reports, "landing": f"{tmp_path}/landing", "chunk_size": 3}
@@ -119,6 +124,48 @@ def test_the_fetch_command_carries_on_under_its_name_without_reading_the_registr
     assert rows_of(read_report_cells(spark, f"{tmp_path}/landing"), "id_ibge", "anexo") == [(1, ANNEX), (3, ANNEX)]
 
 
+def test_only_transient_failures_are_retried_and_attempts_are_counted_across_restarts(spark, tmp_path, start):
+    (tmp_path / "down").write_text("3 6")
+    start(chunk_size=9, attempts=2, should_stop=lambda: True)
+    (tmp_path / "down").write_text("6")
+    for _ in range(2):
+        start(chunk_size=9, attempts=3)
+        assert calls(tmp_path) == Counter([*CITY_IDS, 3, 6, 6])
+    outcomes = FetchLedger(spark, f"{tmp_path}/landing", "reports").outcomes().where("id_ibge IN (1, 2, 3, 6)")
+    assert rows_of(outcomes, "id_ibge", "n_attempts", "status") == [(1, 1, 200), (2, 1, 404), (3, 2, 200), (6, 3, 503)]
+    assert rows_of(read_report_cells(spark, f"{tmp_path}/landing"), "id_ibge") == list(zip([1, 3, 4, 5, 7]))
+    with pytest.raises(ValueError):
+        start(attempts=0)
+
+
+def test_the_commands_show_an_outage_and_make_up_for_it(spark, tmp_path, get, monkeypatch):
+    monkeypatch.setattr(cli, "PagedClient", partial(PagedClient, attempts=1, get=get))
+    targets = f"{write_export(tmp_path, {TARGET_CITIES: [(1,), (2,), (3,)]})}/target_cities.parquet"
+
+    def progress_after(attempts):
+        landing, options = f"{tmp_path}/landing", ["--name", "march", "--connections", "1", "--attempts", attempts]
+        cli.main(["fetch", "https://treasury.invalid", landing, targets, "2023-1", *options])
+        cli.main(["fetch-status", landing, "march", "--output", f"{tmp_path}/progress-{attempts}"])
+        return rows_of(spark.read.parquet(f"{tmp_path}/progress-{attempts}"))
+
+    (tmp_path / "down").write_text("3")
+    assert progress_after("1") == [(2023, 1, 3, 1, 1, 1)]
+    (tmp_path / "down").write_text("")
+    assert progress_after("5") == [(2023, 1, 4, 2, 0, 1)]
+
+
+def test_recorded_pulls_answer_the_attempts_in_turn(run):
+    statuses = {1: [200, 500], 2: [429, 500, 200], 3: [500, 500, 500, 200], 4: [500], 5: [503, 404, 200]}
+    pulls = [
+        pull(10 * city + turn, city, [cell("Creche", "1")] * turn, status=status)
+        for city, recorded in statuses.items()
+        for turn, status in enumerate(recorded, 1)
+    ]
+    tables = {REPORT_RESPONSES: pulls, TARGET_CITIES: list(zip(range(1, 7)))}
+    found = run(fetch_with_retries, tables, "id_ibge", "n_attempts", "status", "n_items")
+    assert found == [(1, 1, 200, 1), (2, 3, 200, 3), (3, 3, 500, 0), (4, 3, 503, 0), (5, 2, 404, 0), (6, 1, 404, 0)]
+
+
 def test_items_of_other_annexes_decide_neither_the_code_field_nor_the_totals(run):
     other = partial(cell, annex="RREO-Anexo 02")
     pulls = [
