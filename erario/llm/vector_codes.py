@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm.staging import keep, workspace
+from erario import files
+from erario.llm.staging import Stage, keep, workspace
 
 _MOST_ENTRIES = 256
 _ASSIGNMENT = "struct<entries: array<int>, distances: array<long>>"
@@ -45,6 +46,19 @@ class CompressedVectors:
 
         return F.flatten(F.transform(centres, entry_of))
 
+    def save(self, folder: str) -> None:
+        """Write the rows to a new folder. The codebooks come last, so a folder that has them is complete."""
+        self.rows.write.parquet(f"{folder}/rows")
+        described = {"scale": self.scale, "shape": self.codebooks.shape, "components": self.codebooks.ravel().tolist()}
+        files.create_text(self.rows.sparkSession, f"{folder}/codebooks.json", json.dumps(described))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CompressedVectors:
+        """Read back what ``save`` wrote."""
+        described = json.loads(files.read_text(spark, f"{folder}/codebooks.json"))
+        codebooks = np.array(described["components"], np.int64).reshape(described["shape"])
+        return cls(spark.read.parquet(f"{folder}/rows"), codebooks, described["scale"])
+
 
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each part, the lowest index among its nearest entries, and their squared distance."""
@@ -110,6 +124,28 @@ def _quantised(vectors: DataFrame, scale: int, n_parts: int, carry: Sequence[str
     return rows.where(finite).select("row", vector.alias("vector"))
 
 
+def _code_rows(quantised: DataFrame, codebooks: np.ndarray, rounds: int, scale: int, stage: Stage) -> CompressedVectors:
+    """Move the codebooks for some rounds, and code the rows whose vectors have their length."""
+    n_parts, _, width = codebooks.shape
+    fitting = F.array_size("vector").eqNullSafe(n_parts * width)
+    rows, misfits = quantised.where(fitting), quantised.where(~fitting)
+    # At first every entry counts as moved, so every part is compared with its whole codebook.
+    moved, zeros = np.ones(codebooks.shape[:2], bool), F.array_repeat(F.lit(0), n_parts)
+    rows = rows.withColumn("assignment", F.struct(zeros, zeros).cast(_ASSIGNMENT))
+    for _ in range(rounds):
+        rows = stage(_assigned(rows, codebooks, moved))
+        before, codebooks = codebooks, _centroids(rows, codebooks)
+        moved = (codebooks != before).any(axis=2)
+
+    digits = F.transform("assignment.entries", lambda entry: F.lpad(F.hex(entry), 2, "0"))
+    error = F.aggregate("assignment.distances", F.lit(0).cast("long"), lambda total, more: total + more)
+    results = {"code": F.unhex(F.array_join(digits, "")), "error": error}
+    coded = _assigned(rows, codebooks, moved).withColumns(results).select("row", *results)
+    coded = keep(coded.unionByName(misfits.select("row"), allowMissingColumns=True), "vector-codes")
+    row = F.col("row").withField("code", F.col("code")).withField("error", F.col("error"))
+    return CompressedVectors(coded.select(row.alias("row")).select("row.*"), codebooks, scale)
+
+
 def compress_vectors(
     vectors: DataFrame,
     n_parts: int = 16,
@@ -136,22 +172,23 @@ def compress_vectors(
         quantised = stage(_quantised(vectors, scale, n_parts, carry))
         size = F.array_size("vector")
         dimension = quantised.agg(F.mode(size, deterministic=True)).first()[0] or n_parts
-        rows, misfits = quantised.where(size == dimension), quantised.where(~size.eqNullSafe(dimension))
-
+        rows = quantised.where(size == dimension)
         seeds = rows.orderBy(F.asc_nulls_last("row.vec_id"), "vector").limit(n_entries).select("vector").collect()
         codebooks = np.array(seeds, np.int64).reshape(len(seeds), n_parts, dimension // n_parts).swapaxes(0, 1)
-        # At first every entry counts as moved, so every part is compared with its whole codebook.
-        moved, zeros = np.ones(codebooks.shape[:2], bool), F.array_repeat(F.lit(0), n_parts)
-        rows = rows.withColumn("assignment", F.struct(zeros, zeros).cast(_ASSIGNMENT))
-        for _ in range(rounds):
-            rows = stage(_assigned(rows, codebooks, moved))
-            before, codebooks = codebooks, _centroids(rows, codebooks)
-            moved = (codebooks != before).any(axis=2)
-
-        digits = F.transform("assignment.entries", lambda entry: F.lpad(F.hex(entry), 2, "0"))
-        error = F.aggregate("assignment.distances", F.lit(0).cast("long"), lambda total, more: total + more)
-        results = {"code": F.unhex(F.array_join(digits, "")), "error": error}
-        coded = _assigned(rows, codebooks, moved).withColumns(results).select("row", *results)
-        coded = keep(coded.unionByName(misfits.select("row"), allowMissingColumns=True), "vector-codes")
-    row = F.col("row").withField("code", F.col("code")).withField("error", F.col("error"))
-    return CompressedVectors(coded.select(row.alias("row")).select("row.*"), codebooks, scale)
+        return _code_rows(quantised, codebooks, rounds, scale, stage)
+
+
+def compress_like(
+    trained: CompressedVectors, vectors: DataFrame, rounds: int = 0, carry: Sequence[str] = ()
+) -> CompressedVectors:
+    """``compress_vectors``, starting from the codebooks and the scale of an earlier result.
+
+    Without rounds the codebooks stay, so the new codes can be stored beside the earlier ones. With rounds, training
+    goes on over these vectors, and earlier codes no longer apply. A vector of another length gets a null code.
+    Raises ``ValueError`` if the codebooks are empty, as those of an empty table are.
+    """
+    if rounds < 0 or not trained.codebooks.size:
+        raise ValueError("the codebooks must have entries, and the rounds can't be negative")
+    with workspace(vectors.sparkSession) as stage:
+        quantised = stage(_quantised(vectors, trained.scale, len(trained.codebooks), carry))
+        return _code_rows(quantised, trained.codebooks, rounds, trained.scale, stage)

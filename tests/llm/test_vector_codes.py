@@ -4,13 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from erario.llm import vector_codes
 from erario.llm.reports import vector_code_report
-from erario.llm.vector_codes import compress_vectors, nearest_entries, reassign
+from erario.llm.vector_codes import CompressedVectors, compress_like, compress_vectors, nearest_entries, reassign
 from tests.builders import frame
 from tests.llm.corpora import in_order, sha256, write_corpus
 from tests.support import rows_of
@@ -90,6 +91,29 @@ def test_misfits_stay_uncoded_and_codes_decode(spark):
     ]
 
 
+def test_saved_codebooks_code_later_rows_alike_and_training_can_go_on(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [(n, [draw.randint(-40, 40) / 64 for _ in range(4)]) for n in range(120)]
+    vectors = frame(spark, VECTORS, rows)
+    compress_vectors(vectors, n_parts=2, n_entries=5, rounds=1).save(f"{tmp_path}/codes")
+    trained = CompressedVectors.load(spark, f"{tmp_path}/codes")
+
+    later = compress_like(trained, frame(spark, VECTORS, [*rows[100:], (500, [0.5] * 6), (501, None)]))
+    assert np.array_equal(later.codebooks, trained.codebooks)
+    assert rows_of(later.rows) == [*rows_of(trained.rows)[100:], (500, None, None)]
+    assert rows_of(compress_like(trained, frame(spark, VECTORS, [])).rows) == []
+
+    resumed, unbroken = compress_like(trained, vectors, rounds=1), compress_vectors(vectors, n_parts=2, n_entries=5)
+    assert np.array_equal(resumed.codebooks, unbroken.codebooks)
+    assert rows_of(resumed.rows) == rows_of(unbroken.rows) != rows_of(trained.rows)
+
+
+def test_codebooks_of_no_rows_code_nothing(spark, tmp_path):
+    compress_vectors(frame(spark, VECTORS, []), rounds=0).save(f"{tmp_path}/codes")
+    with pytest.raises(ValueError, match="must have entries"):
+        compress_like(CompressedVectors.load(spark, f"{tmp_path}/codes"), frame(spark, VECTORS, []))
+
+
 def test_no_rows(spark, empty_corpus):
     report = vector_code_report(spark, empty_corpus)
     assert report.columns == ["vec_id", "code", "error", "label_error", "codebooks_sha256"]
