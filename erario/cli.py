@@ -24,7 +24,7 @@ from erario.plans.load.backfill import backfill_star
 from erario.plans.load.indicators import load_census_folder, load_sheets
 from erario.plans.load.star import LoadMode, load_export, load_landing
 from erario.plans.maintenance.database_sync import differences, pull_star, push_star
-from erario.plans.maintenance.deletes import delete_cities
+from erario.plans.maintenance.deletes import delete_accounts, delete_cities, delete_periods
 from erario.plans.maintenance.migration import import_export
 from erario.plans.maintenance.rekey import fold_account_keys
 from erario.session import build_session
@@ -39,6 +39,7 @@ from erario.sources.store import Store
 from erario.streaming.refresh import refresh_from_landing
 from erario.tables import (
     FISCAL_FACTS,
+    PERIODS,
     REGISTRY_RESPONSES,
     REPORT_RESPONSES,
     SCHOOL_CENSUS,
@@ -178,6 +179,19 @@ def _delete_cities(spark: SparkSession, options: argparse.Namespace) -> None:
     delete_cities(Store(spark, options.store), cities)
 
 
+def _delete_periods(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Retire a store's periods before a year, with their facts."""
+    store = Store(spark, options.store)
+    periods = store.read(PERIODS)
+    delete_periods(store, periods.where(periods["ano"] < options.before))
+
+
+def _delete_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete accounts from a store unless facts use them, and say which went."""
+    accounts = spark.createDataFrame([(account,) for account in options.accounts], "cod_conta string")
+    _deliver(delete_accounts(Store(spark, options.store), accounts), options)
+
+
 def _pull(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the star from a database into a store."""
     pull_star(_database(spark, options), Store(spark, options.store))
@@ -217,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
         "periods": {"nargs": "+", "type": _period, "help": "year and bimester, such as 2023-1"},
         "--targets": targets,
         "--cities": {"nargs": "+", "type": int, "required": True, "metavar": "ID", "help": "the cities' ids"},
+        "--accounts": {"nargs": "+", "required": True, "metavar": "KEY", "help": "the accounts' keys"},
+        "--before": {"type": int, "required": True, "metavar": "YEAR", "help": "the first year to keep"},
         "--census": {"help": "the school census, as a folder of CSV files or a Parquet table"},
         "--name": {"help": "name of a stopped fetch to carry on with"},
         "--attempts": {"type": int, "default": 1, "help": "turns for a request that is throttled or meets an outage"},
@@ -247,6 +263,8 @@ def _parser() -> argparse.ArgumentParser:
         "rekey": (_rekey, "store", "--output"),
         "migrate": (_migrate, "data", "store"),
         "delete-cities": (_delete_cities, "store", "--cities"),
+        "delete-periods": (_delete_periods, "store", "--before"),
+        "delete-accounts": (_delete_accounts, "store", "--accounts", "--output"),
         "pull": (_pull, "database", "store"),
         "push": (_push, "store", "database"),
         "publish": (_publish, "data", "pages", "--city"),

@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
 from erario.operators.groups import union_all
+from erario.plans.compliance.audit_load import AUDIT_VERDICTS
 from erario.plans.load.changes import remove_rows
 from erario.plans.maintenance.housekeeping import compact
 from erario.scratch import checkpoint, staged
 from erario.sources.exports import read_table, working_copy
 from erario.sources.store import Snapshot, Store, Transaction
-from erario.tables import ACCOUNTS, CITIES, LEGAL_FLAGS, PERIODS, STAR_TABLES, TARGET_CITIES, Table, confirmations
+from erario.tables import (
+    ACCOUNTS,
+    CITIES,
+    FISCAL_FACTS,
+    LEGAL_FLAGS,
+    PERIODS,
+    STAR_TABLES,
+    TARGET_CITIES,
+    Table,
+    change_history,
+    confirmations,
+)
 
 FIRST_YEAR_KEPT = 2019
 
@@ -32,23 +44,25 @@ def _remove(transaction: Transaction, dimension: Table, keys: DataFrame, *depend
 def delete_cities(store: Store, cities: DataFrame) -> None:
     """Delete the stored cities whose ``id_ibge`` is in ``cities``, with all their facts, in one commit.
 
-    Every table that holds cities is bucketed by them, so only their own buckets are read and rewritten.
+    Their audit verdicts and change history go too. Every table that holds cities is bucketed by them, so only
+    their own buckets are read and rewritten.
     """
     with store.transaction() as transaction:
         stored = transaction.locate(CITIES, cities).rows.select("id_ibge")
         # Staged, so that Spark knows how few they are and can spare the facts a shuffle.
         with staged(stored.join(cities, "id_ibge", "left_semi")) as doomed:
-            _remove(transaction, CITIES, doomed, *_dependents(CITIES))
+            _remove(transaction, CITIES, doomed, *_dependents(CITIES), AUDIT_VERDICTS, change_history(FISCAL_FACTS))
 
 
 def delete_periods(store: Store, periods: DataFrame) -> None:
     """Delete the stored periods whose ``id_tempo`` is in ``periods``, with their fiscal facts, in one commit.
 
-    Facts are partitioned by period, so they go without being rewritten. Yearly indicators are untouched.
+    Facts and their change history are partitioned by period, so they go without being rewritten. Yearly
+    indicators and verdicts are untouched.
     """
     with store.transaction() as transaction:
         doomed = transaction.read(PERIODS, ["id_tempo"]).join(periods, "id_tempo", "left_semi")
-        for table in _dependents(PERIODS):
+        for table in filter(transaction.has, (*_dependents(PERIODS), change_history(FISCAL_FACTS))):
             transaction.drop_partitions(table, transaction.partitions_among(table, doomed))
         _remove(transaction, PERIODS, doomed)
 
