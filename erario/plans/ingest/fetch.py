@@ -27,7 +27,7 @@ from erario.tables import FISCAL_FACTS, PERIODS, REPORT_RESPONSES, TARGET_CITIES
 NOT_FOUND = 404
 UNAVAILABLE = 503
 
-# Takes requests (load_seq, id_ibge, ano, periodo, annex, attempt, report_type) and adds ``status`` and ``body`` to each.
+# Takes requests (load_seq, id_ibge, ano, periodo, annex, attempt, report_type) and adds ``status`` and ``body``.
 ReportSource = Callable[[DataFrame], DataFrame]
 
 
