@@ -14,10 +14,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.concurrency import side_by_side
 from erario.functions import budget
 from erario.functions.labels import period_year
 from erario.functions.numbers import TOTAL, total
 from erario.operators.groups import filter_or_all, first_per_key, with_group_totals
+from erario.operators.lookups import hot_keys, look_up
 from erario.operators.ordering import with_rank, with_row_number
 from erario.scratch import checkpoint
 from erario.sources.exports import read_tables
@@ -29,15 +31,21 @@ _AMOUNTS = ("everything", "details", "parents", "cumulative_parents")
 _SHOWN = ("nome_municipio", "details", "everything")
 
 
-def with_account_names(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``nome_conta``. An account that the dimension lacks goes by its code."""
-    named = rows.join(accounts.select("cod_conta", "nome_conta"), "cod_conta", "left")
+def with_account_names(rows: DataFrame, accounts: DataFrame, hot: Sequence[str | None] = ()) -> DataFrame:
+    """Add ``nome_conta``. An account that the dimension lacks goes by its code. ``hot`` is as in ``look_up``."""
+    named = look_up(rows, accounts.select("cod_conta", "nome_conta"), "cod_conta", "left", hot)
     return named.withColumn("nome_conta", F.coalesce("nome_conta", "cod_conta"))
 
 
 def join_star(facts: DataFrame, cities: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every fact of a known city, with that city's columns and the name of its account."""
-    wide = with_account_names(facts.join(cities, "id_ibge"), accounts)
+    """Every fact of a known city, with that city's columns and the name of its account.
+
+    Most facts use a few standard accounts. Those, and much-reloaded cities, are looked up where their facts lie.
+    """
+    hot_cities, hot_accounts = side_by_side(
+        facts.sparkSession, lambda: hot_keys(facts, "id_ibge"), lambda: hot_keys(facts, "cod_conta")
+    )
+    wide = with_account_names(look_up(facts, cities, "id_ibge", "inner", hot_cities), accounts, hot_accounts)
     return wide.select(*FISCAL_FACTS.columns, *CITIES.columns[1:], "nome_conta")
 
 
