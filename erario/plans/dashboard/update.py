@@ -30,7 +30,7 @@ def update_pages(
     """Fetch the registry and the cities' reports, load them, and publish the whole store's pages under ``output``.
 
     ``cities`` are ids or a table with ``id_ibge``; ``periods`` are pairs or a table of ``ano`` and ``periodo``.
-    Every answer is kept as a JSON line in a new folder under the store's ``_landing``, and only those are
+    Every answer is kept as a JSON line, gzipped, in a new folder under the store's ``_landing``, and only those are
     loaded. A failed request loads nothing and stops no other. A failed load raises, leaves the store's
     tables as they were and publishes nothing. Under the ``name`` of an update that was stopped, what that
     had landed isn't fetched again, except for transient failures that have ``attempts`` left. Returns the headlines.
@@ -41,7 +41,7 @@ def update_pages(
         cities = spark.createDataFrame([(city,) for city in cities], TARGET_CITIES.schema)
     if not isinstance(periods, DataFrame):
         periods = spark.createDataFrame(list(periods), "ano int, periodo int")
-    land_from_service(service, report_requests(cities, periods), landing, name, attempts)
+    land_from_service(service, report_requests(cities, periods), landing, name, attempts, compression="gzip")
     load_landing(store, landing, cities, mode)
     return publish_pages(spark, store.root, output)
 

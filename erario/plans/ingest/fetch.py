@@ -155,14 +155,20 @@ def fetch_resumably(
 
 
 def land_from_service(
-    service: Service, requests: DataFrame, landing: str, name: str | None = None, attempts: int = 1
+    service: Service,
+    requests: DataFrame,
+    landing: str,
+    name: str | None = None,
+    attempts: int = 1,
+    compression: str | None = None,
 ) -> DataFrame:
     """Land the whole registry and the requested reports from a service, and list what came back.
 
     Under the ``name`` of an earlier fetch, only what that hasn't landed is asked for, and what has ``attempts`` left.
+    ``compression`` names a codec for the landed files, such as ``gzip``.
     """
     spark = requests.sparkSession
-    ledger = FetchLedger(spark, landing, name or str(next_load_seq()))
+    ledger = FetchLedger(spark, landing, name or str(next_load_seq()), compression)
     if not ledger.landed(REGISTRY_FEED):
         first_seq = ledger.enter_registry()
         ledger.land(REGISTRY_FEED, first_seq, service.registry(spark, first_seq))

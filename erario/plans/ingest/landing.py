@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.groups import first_per_key
+from erario.operators.groups import without_repeats
 from erario.operators.responses import PULL, explode_items, item_count, succeeded
 from erario.scratch import checkpoint, new_folder
 from erario.sources import json_lines, sheets
@@ -19,7 +19,7 @@ _LINE_KINDS = ("blank", "corrupt", "incomplete", "repeated", "failed", "empty",
 
 def first_deliveries(parsed: DataFrame) -> DataFrame:
     """Each response among parsed lines once, as it was first delivered."""
-    return first_per_key(json_lines.valid_lines(parsed), ["feed", "load_seq"], ["line_id"])
+    return without_repeats(json_lines.valid_lines(parsed), ["feed", "load_seq"], ["line_id"])
 
 
 def read_responses(spark: SparkSession, landing: str, feed: str, item_fields: tuple[str, ...]) -> DataFrame:

@@ -24,9 +24,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NEXT_FRACTIONAL_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
-def land_responses(responses: DataFrame, folder: str) -> None:
-    """Write responses to a new folder, one JSON line each."""
-    responses.select(*(name for name in ENVELOPE if name in responses.columns), "body").write.json(folder)
+def land_responses(responses: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write responses to a new folder, one JSON line each. Readers tell a file's ``compression`` from its name."""
+    lines = responses.select(*(name for name in ENVELOPE if name in responses.columns), "body")
+    lines.write.json(folder, compression=compression)
 
 
 def land_lines(lines: DataFrame, landing: str, feed: str, in_order: bool = False) -> None:

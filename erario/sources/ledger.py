@@ -41,11 +41,12 @@ def next_load_seq() -> int:
 
 @dataclass(frozen=True)
 class FetchLedger:
-    """The progress of the fetch called ``name`` in a landing folder."""
+    """The progress of the fetch called ``name`` in a landing folder. New lines are written with ``compression``."""
 
     spark: SparkSession
     landing: str
     name: str
+    compression: str | None = None
 
     def _folder(self, feed: str) -> str:
         return f"{self.landing}/_ledger/{self.name}/{feed}"
@@ -123,7 +124,7 @@ class FetchLedger:
     def land(self, feed: str, chunk: int, responses: DataFrame, expected: int | None = None) -> None:
         """Land all of an entered chunk's responses or, if anything fails or their number isn't as expected, none."""
         with files.TemporaryFolder(self.spark, f"{self.landing}/_drafts") as draft:
-            land_responses(responses, f"{draft}/lines")
+            land_responses(responses, f"{draft}/lines", self.compression)
             if expected is not None and (found := self.spark.read.text(f"{draft}/lines").count()) != expected:
                 raise IncompleteAnswers(f"{expected} requests got {found} answers")
             files.move(self.spark, f"{draft}/lines", f"{self.landing}/{feed}/{chunk}")
