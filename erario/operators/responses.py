@@ -34,6 +34,9 @@ FACT_COLUMNS = (
     "valor",
 )
 
+# Up to so many stages, finding a cell's among them costs less than searching its text.
+_FEW_STAGES = 32
+
 
 def succeeded() -> Column:
     """Whether the service answered. The items of any other response are not to be trusted."""
@@ -95,9 +98,13 @@ class Selection:
     keep_annex: bool = False
     fold_accents: bool = False
 
-    def selects(self, cell: Column) -> Column:
-        """Whether a struct of item fields is selected."""
-        selected = mentions(cell["coluna"], self.stage) & mentions(cell["conta"], *self.keywords)
+    def selects(self, cell: Column, stages: Column | None = None) -> Column:
+        """Whether a struct of item fields is selected. ``stages`` may list the selected ones of its report."""
+        selected = mentions(cell["coluna"], self.stage)
+        if stages is not None:
+            listed = F.array_contains(stages, cell["coluna"]).eqNullSafe(True)
+            selected = F.when(F.size(stages) <= _FEW_STAGES, listed).otherwise(selected)
+        selected &= mentions(cell["conta"], *self.keywords)
         if self.excluded:
             selected &= ~mentions(cell["conta"], *self.excluded)
         return selected if self.annex is None else cell["anexo"].eqNullSafe(self.annex) & selected
@@ -127,9 +134,21 @@ def _kept_items(selection: Selection) -> Column:
         selected = response["selected"]
         return let(F.filter(selected, is_detail), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(selected))
 
-    items = F.when(sends("cod_conta") | sends("co_conta"), F.col("body.items")).otherwise(F.array())
-    selected = F.filter(F.transform(items, lambda item, place: item.withField("item_pos", place)), selection.selects)
-    return let(F.struct(selected.alias("selected"), sends("cod_conta").alias("sends_cod_conta")), prefer_details)
+    def has(field: str) -> Column:
+        # Unlike ``sends``, this stops at the first value, but needs whole items.
+        return F.exists("body.items", lambda item: item[field].isNotNull())
+
+    def selected_items(stages: Column) -> Column:
+        def placed(item: Column, place: Column) -> Column:
+            return F.when(selection.selects(item, stages), item.withField("item_pos", place))
+
+        items = F.when(has("cod_conta") | has("co_conta"), F.col("body.items")).otherwise(F.array())
+        return F.filter(F.transform(items, placed), lambda item: item.isNotNull())
+
+    # A stage heads a whole column of a report, so each is searched once and not per cell.
+    stages = F.filter(F.array_distinct("body.items.coluna"), lambda stage: mentions(stage, selection.stage))
+    selected = let(stages, selected_items)
+    return let(F.struct(selected.alias("selected"), has("cod_conta").alias("sends_cod_conta")), prefer_details)
 
 
 def report_cells(responses: DataFrame, *, keep_all: bool = False, **selections: Selection) -> DataFrame:

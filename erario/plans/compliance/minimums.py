@@ -76,6 +76,15 @@ def flagged_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFr
     return of_latest_bimester(_flagged_facts(fiscal, complementary, periods, accounts), **_audited_sums())
 
 
+def audited_slices(fiscal: DataFrame, complementary: DataFrame, periods: DataFrame) -> DataFrame:
+    """The ``id_ibge`` and ``id_tempo`` of the facts that ``flagged_amounts`` goes by. No other fact affects it."""
+    cumulative = fiscal.unionByName(complementary).where(budget.is_cumulative(F.col("estagio_orcamentario")))
+    bimesters = periods.where(budget.is_bimester(F.col("periodo_cod")))
+    slices = cumulative.select("id_ibge", "id_tempo").distinct().join(bimesters, "id_tempo")
+    place = F.rank().over(Window.partitionBy(*CITY_YEAR).orderBy(F.desc("periodo_cod")))
+    return slices.withColumn("place", place).where(F.col("place") == 1).select("id_ibge", "id_tempo")
+
+
 def closing_amounts(fiscal: DataFrame, complementary: DataFrame, periods: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ``flagged_amounts`` of the finished years, for which only closing bimesters are read."""
     years = _flagged_facts(fiscal, complementary, closing_periods(periods), accounts).groupBy(*CITY_YEAR, "periodo_cod")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from erario.concurrency import side_by_side
 from erario.operators.constraints import Validation, fits, validate
+from erario.operators.groups import possibly_among
 from erario.operators.ordering import with_offsets
 from erario.operators.responses import (
     EDUCATION_EXPENSES,
@@ -201,7 +202,8 @@ def replace_complementary(
     Accounts and periods that the new facts lack are added; those already known are left alone.
     """
     with staging(transaction.spark) as stage:
-        reports = stage(reports_to_load(transaction, responses, *selections))
+        current = possibly_among(responses, latest_pulls(responses).select("load_seq"))
+        reports = stage(reports_to_load(transaction, current, *selections))
         newest = newest_reports(transaction, reports, COMPLEMENTARY_FACTS, stage)
         replace_slices(transaction, newest, COMPLEMENTARY_FACTS, _insert_missing_dimensions)
 
