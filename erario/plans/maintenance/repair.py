@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,21 @@ from erario.sources.exports import working_copy
 from erario.sources.store import Store
 from erario.tables import FISCAL_FACTS, Field, Table
 
+FACTS_PER_TASK = 500_000
+
 
 def distinct_facts(facts: DataFrame) -> DataFrame:
     """The first of each set of facts that differ only in their id, with the set's ``n_copies``.
 
     Facts that differ in their amount all stay, because different labels can share an account key.
+    Most facts have no copy, so grouping them before the shuffle would hold a whole input split in memory
+    for little gain. They are dealt into shares of a fixed size first.
     """
     content = [name for name in FISCAL_FACTS.columns if name != "id_fato"]
     lineage = [name for name in facts.columns if name not in FISCAL_FACTS.columns]
-    first = facts.groupBy(*content).agg(
+    n_tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(facts.count() / FACTS_PER_TASK))
+    shares = facts.repartition(n_tasks, *content)
+    first = shares.groupBy(*content).agg(
         F.min("id_fato").alias("id_fato"),
         F.count("*").alias("n_copies"),
         *(F.min_by(name, "id_fato").alias(name) for name in lineage),
