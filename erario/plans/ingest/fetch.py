@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from erario.functions import budget
 from erario.functions.numbers import TOTAL
 from erario.operators.calendar import for_each_period
-from erario.operators.groups import first_per_key, union_all
+from erario.operators.groups import first_per_key, possibly_among, union_all, without_repeats
 from erario.operators.ordering import number_rows
-from erario.operators.responses import REQUEST, item_count, kept_cell_array, succeeded
+from erario.operators.responses import PULL, REQUEST, item_count, kept_cell_array, succeeded
 from erario.scratch import new_folder
 from erario.sources.exports import read_tables
 from erario.sources.http import is_transient
@@ -54,17 +54,33 @@ def _only_requested_annex(answers: DataFrame) -> DataFrame:
     return answers.withColumn("body", F.col("body").withField("items", sent))
 
 
+def _with_recorded_answers(requests: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``body`` of the pull that each request's ``recorded_seq`` names, null if there is none.
+
+    Bodies are far larger than their compressed size suggests, so they are never sorted or held: they stream past a
+    hash table of the requests. Few that nobody asked for are shuffled at all.
+    """
+    named = [F.col("recorded_seq").alias("load_seq"), *REQUEST]
+    pulls = possibly_among(pulls.dropna(subset=list(REQUEST)), requests.select(*named))
+    if len(annexes := requests.select("annex").distinct().take(2)) == 1 and annexes[0].annex is not None:
+        # The items that no request wants are left behind before the shuffle.
+        pulls = _only_requested_annex(pulls.withColumn("annex", F.lit(annexes[0].annex)))
+    bodies = pulls.select(F.struct(*PULL).alias("_pull"), "status", "body")
+    answers = requests.withColumn("_pull", F.struct(*named)).hint("shuffle_hash").join(bodies, "_pull", "left")
+    return _only_requested_annex(answers.drop("_pull", "recorded_seq"))
+
+
 def replay(recorded: DataFrame) -> ReportSource:
     """A source that repeats the last recorded answer to each request, or 404 if there is none.
 
     Like the service, it sends only the items of the annex that a request names.
     """
+    pulls = cache(lambda: without_repeats(recorded, PULL, ["load_seq"]))
 
     def answer(requests: DataFrame) -> DataFrame:
-        last = first_per_key(recorded, REQUEST, [F.desc("load_seq")]).select(*REQUEST, "status", "body")
-        # The answers are already sorted by request, and far larger than their compressed size suggests.
-        answers = requests.join(last.hint("merge"), list(REQUEST), "left").fillna({"status": NOT_FOUND})
-        return _only_requested_annex(answers)
+        last = recorded.groupBy(*REQUEST).agg(F.max("load_seq").alias("recorded_seq"))
+        answers = _with_recorded_answers(requests.join(last, list(REQUEST), "left"), pulls())
+        return answers.fillna({"status": NOT_FOUND})
 
     return answer
 
