@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erario.functions import budget
 from erario.functions.numbers import TOTAL
 from erario.operators.calendar import for_each_period
-from erario.operators.groups import first_per_key, possibly_among, union_all, without_repeats
+from erario.operators.groups import possibly_among, union_all, without_repeats
 from erario.operators.ordering import number_rows
 from erario.operators.responses import PULL, REQUEST, item_count, kept_cell_array, succeeded
 from erario.scratch import new_folder
@@ -90,15 +90,16 @@ def replay_in_turn(recorded: DataFrame, attempts: int) -> ReportSource:
 
     Where the record has no such pull, a first attempt gets 404 and a later one 503.
     """
+    pulls = cache(lambda: without_repeats(recorded, PULL, ["load_seq"]))
 
     def answer(requests: DataFrame) -> DataFrame:
-        asked = recorded.join(requests.select(*REQUEST), list(REQUEST), "left_semi")
+        asked = possibly_among(recorded.select(*PULL), requests.select(*REQUEST))
         turn = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("load_seq")).alias("attempt")
         # Spark applies this limit before the shuffle too, so a much-pulled report fills no task.
-        turns = asked.select(*REQUEST, turn, "status", "body").where(F.col("attempt") <= attempts)
+        turns = asked.select(*REQUEST, turn, F.col("load_seq").alias("recorded_seq")).where(F.col("attempt") <= attempts)
         unrecorded = F.when(F.col("attempt") == 1, NOT_FOUND).otherwise(UNAVAILABLE)
-        answers = requests.join(turns.hint("merge"), [*REQUEST, "attempt"], "left")
-        return _only_requested_annex(answers.withColumn("status", F.coalesce("status", unrecorded)))
+        answers = _with_recorded_answers(requests.join(turns, [*REQUEST, "attempt"], "left"), pulls())
+        return answers.withColumn("status", F.coalesce("status", unrecorded))
 
     return answer
 
