@@ -52,11 +52,12 @@ def run_into_store(
 def replay_table(spark: SparkSession, data_dir: str, table: Table, job: Callable[[DataFrame], None]) -> None:
     """Put recorded rows through a streaming job: land them in a few deliveries, and run it after each.
 
-    Rows are dealt out by a hash of their key, so every delivery mixes early and late ones.
+    Rows are dealt out by a hash of their key, so every delivery mixes early and late ones. Each delivery is
+    written by a scan of its own, because a partitioned write would sort every task's whole responses in memory.
     """
     waiting, landing = new_folder(spark, "deliveries"), files.create_folder(spark, new_folder(spark, "landing"))
-    delivery = F.pmod(F.xxhash64(*table.key), REPLAYED_DELIVERIES)
-    read_table(spark, data_dir, table).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    for number, name in enumerate(files.list_names(spark, waiting)):
-        files.move(spark, f"{waiting}/{name}", f"{landing}/{number}")
+    rows, delivery = read_table(spark, data_dir, table), F.pmod(F.xxhash64(*table.key), REPLAYED_DELIVERIES)
+    for (number,) in sorted(rows.select(delivery).distinct().collect()):
+        rows.where(delivery == number).write.parquet(f"{waiting}/{number}")
+        files.move(spark, f"{waiting}/{number}", f"{landing}/{number}")
         job(read_stream(spark, landing, table))
