@@ -208,12 +208,21 @@ def replace_complementary(
         replace_slices(transaction, newest, COMPLEMENTARY_FACTS, _insert_missing_dimensions)
 
 
-def append_complementary(store: Store, responses: DataFrame, selection: Selection) -> None:
+def _latest_reports(snapshot: Snapshot, responses: DataFrame, selection: Selection) -> DataFrame:
+    """The ``reports_to_load`` of each request's latest pull. Only their kept cells are shuffled, never whole bodies."""
+    latest = latest_pulls(responses).select("load_seq").distinct()
+    # A semi join would be moved below the selection of the cells; an inner join stays.
+    return reports_to_load(snapshot, possibly_among(responses, latest), selection).join(latest, "load_seq")
+
+
+def append_complementary(store: Store, responses: DataFrame, selection: Selection, latest_only: bool = False) -> None:
     """Append the selected cells of all pulls and cities to the complementary facts, with their accounts and periods.
 
     A restated report is added to the original, so feed the audits with ``replace_complementary`` instead.
+    With ``latest_only``, a pull is left out if ``responses`` hold a later successful one of the same report.
     """
-    with store.transaction() as transaction, staged(reports_to_load(transaction, responses, selection)) as reports:
+    to_load = _latest_reports if latest_only else reports_to_load
+    with store.transaction() as transaction, staged(to_load(transaction, responses, selection)) as reports:
         append_facts(transaction, reports, COMPLEMENTARY_FACTS, upsert_accounts_and_periods, check_cities=False)
 
 
@@ -250,5 +259,5 @@ def build_other_expense_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, so that no cell counts twice.
     """
     store, responses = empty_store(spark), read_table(spark, data_dir, REPORT_RESPONSES)
-    append_complementary(store, responses.join(latest_pulls(responses), "load_seq", "left_semi"), OTHER_EXPENSES)
+    append_complementary(store, responses, OTHER_EXPENSES, latest_only=True)
     return store.read(COMPLEMENTARY_FACTS, FACT_COLUMNS)
