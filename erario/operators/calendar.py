@@ -10,8 +10,12 @@ def for_each_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat every row once per distinct row of ``periods``, adding those columns.
 
     The rows are dealt into blocks and each block is joined with its own copy of the calendar, so
-    neither side has to fit on one machine.
+    neither side has to fit on one machine. Every block gets a task of its own: Spark would size the
+    tasks by the two small inputs, and leave their whole product to one of them.
     """
     n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = periods.distinct().withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return rows.withColumn("_block", F.pmod(F.hash(*rows.columns), n_blocks)).join(copies, "_block").drop("_block")
+    blocks = rows.withColumn("_block", F.pmod(F.hash(*rows.columns), n_blocks))
+    # Either side may be broadcast, and then the other decides the tasks.
+    blocks, copies = (side.repartitionById(n_blocks, "_block") for side in (blocks, copies))
+    return blocks.join(copies, "_block").drop("_block")
