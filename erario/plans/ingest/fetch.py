@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from erario.functions import budget
 from erario.functions.numbers import TOTAL
 from erario.operators.calendar import for_each_period
-from erario.operators.groups import possibly_among, union_all, without_repeats
+from erario.operators.groups import possibly_among, union_all, with_matches, without_repeats
 from erario.operators.ordering import number_rows
 from erario.operators.responses import PULL, REQUEST, item_count, kept_cell_array, succeeded
 from erario.scratch import new_folder
@@ -54,19 +54,22 @@ def _only_requested_annex(answers: DataFrame) -> DataFrame:
     return answers.withColumn("body", F.col("body").withField("items", sent))
 
 
-def _with_recorded_answers(requests: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Add the ``status`` and ``body`` of the pull that each request's ``recorded_seq`` names, null if there is none.
+def _with_recorded_answers(requests: DataFrame, choices: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``body`` of the pull that is chosen for each request, null if there is none.
 
+    ``choices`` names that pull as ``recorded_seq``, beside the columns of a request that decide it.
     Bodies are far larger than their compressed size suggests, so they are never sorted or held: they stream past a
     hash table of the requests. Few that nobody asked for are shuffled at all.
     """
+    n_requests = requests.count()
+    chosen = with_matches(requests, choices, choices.drop("recorded_seq").columns, n_requests)
     named = [F.col("recorded_seq").alias("load_seq"), *REQUEST]
-    pulls = possibly_among(pulls.dropna(subset=list(REQUEST)), requests.select(*named))
+    pulls = possibly_among(pulls.dropna(subset=list(REQUEST)), chosen.select(*named))
     if len(annexes := requests.select("annex").distinct().take(2)) == 1 and annexes[0].annex is not None:
         # The items that no request wants are left behind before the shuffle.
         pulls = _only_requested_annex(pulls.withColumn("annex", F.lit(annexes[0].annex)))
     bodies = pulls.select(F.struct(*PULL).alias("_pull"), "status", "body")
-    answers = requests.withColumn("_pull", F.struct(*named)).hint("shuffle_hash").join(bodies, "_pull", "left")
+    answers = with_matches(chosen.withColumn("_pull", F.struct(*named)), bodies, ["_pull"], n_requests)
     return _only_requested_annex(answers.drop("_pull", "recorded_seq"))
 
 
@@ -79,7 +82,7 @@ def replay(recorded: DataFrame) -> ReportSource:
 
     def answer(requests: DataFrame) -> DataFrame:
         last = recorded.groupBy(*REQUEST).agg(F.max("load_seq").alias("recorded_seq"))
-        answers = _with_recorded_answers(requests.join(last, list(REQUEST), "left"), pulls())
+        answers = _with_recorded_answers(requests, last, pulls())
         return answers.fillna({"status": NOT_FOUND})
 
     return answer
@@ -98,7 +101,7 @@ def replay_in_turn(recorded: DataFrame, attempts: int) -> ReportSource:
         # Spark applies this limit before the shuffle too, so a much-pulled report fills no task.
         turns = asked.select(*REQUEST, turn, F.col("load_seq").alias("recorded_seq")).where(F.col("attempt") <= attempts)
         unrecorded = F.when(F.col("attempt") == 1, NOT_FOUND).otherwise(UNAVAILABLE)
-        answers = _with_recorded_answers(requests.join(turns, [*REQUEST, "attempt"], "left"), pulls())
+        answers = _with_recorded_answers(requests, turns, pulls())
         return answers.withColumn("status", F.coalesce("status", unrecorded))
 
     return answer
